@@ -1,0 +1,56 @@
+"""Learn one named weight vector per class from rows that carry a `label`."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
+
+from rowloom.cluster.scratch import materialize
+from rowloom.cluster.sizes import collect_small
+from rowloom.functions.vectors import literal
+from rowloom.limits import DOUBLE_BYTES, MODEL_BYTES
+from rowloom.matrix import RowMatrix
+from rowloom.models.regression import LinearModel
+from rowloom.operators.adding import add_rows
+from rowloom.operators.layout import fill_zeros, merge_entries, to_dense, to_sparse
+
+
+def logistic_regression(labelled: RowMatrix, penalty: float, tolerance: float = 1e-7, max_passes: int = 1000) -> LinearModel:
+    """Multinomial logistic regression: the mean log loss plus `penalty` times the sum of squared weights.
+
+    The penalty applies to the weights of the unscaled features, and not to the intercepts.
+    """
+    labelled, width = to_dense(labelled.keep("label")), labelled.width
+    most = MODEL_BYTES.of(labelled.spark) // (DOUBLE_BYTES * (width + 1))
+    names = sorted(row["label"] for row in collect_small(labelled.rows.select("label").distinct(), most, "classes"))
+    if len(names) < 2:
+        return LinearModel(names, np.zeros((len(names), width)), np.zeros(len(names)))
+    index = F.array_position(literal(names, "array<string>"), F.col("label")) - 1
+    examples = labelled.rows.select(index.cast("double").alias("label"), array_to_vector("vec").alias("features"))
+    # MLlib's penalty is half the squared norm.
+    trainer = LogisticRegression(
+        family="multinomial", regParam=2 * penalty, standardization=False, tol=tolerance, maxIter=max_passes
+    )
+    fitted = trainer.fit(examples)
+    return LinearModel(names, fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
+
+
+def naive_bayes(labelled: RowMatrix, smoothing: float = 1.0) -> RowMatrix:
+    """Multinomial naive Bayes: for each class `name`, the log-probability of every column, and its log prior.
+
+    The prior is the label `intercept`, since it is added to a score in the same way. Within a record,
+    repeated entries add up first and negative values then count as 0.
+    """
+    records = (merge_entries(labelled) if labelled.is_sparse else to_sparse(labelled)).keep(F.col("label").alias("name"))
+    counts = records.with_rows(records.rows.withColumn("entries", F.filter("entries", lambda item: item["value"] > 0)))
+    classes = materialize(add_rows(counts, ["name"]).rows, "class-totals")
+    mass = F.aggregate("entries.value", F.lit(smoothing * labelled.width), lambda total, value: total + value)
+    # As a second array, the mass is computed once per class instead of once per column.
+    log_shares = F.zip_with(
+        "vec", F.array_repeat("mass", labelled.width), lambda total, whole: F.log((total + smoothing) / whole)
+    )
+    log_prior = F.log(F.col("n") / classes.agg(F.sum("n")).scalar())
+    totals = fill_zeros(labelled.with_rows(classes.withColumn("mass", mass))).rows
+    return labelled.with_rows(totals.select("name", log_prior.alias("intercept"), log_shares.alias("vec")))
