@@ -11,12 +11,22 @@ from rowloom.limits import BROADCAST_BYTES, KEY_ROWS
 # Only this many of the heaviest keys are split. Every other key then has under a 100,000th of all rows,
 # and is joined or grouped in the ordinary way.
 MAX_SPLIT_KEYS = 100_000
+# A key right at the limit is seen this often, which estimates its count to within some 6%.
+_PROBES_AT_LIMIT = 256
 
 
-def heavy_keys(counts: DataFrame, load: Column, limit: int) -> DataFrame | None:
-    """The rows of a per-key summary whose `load` exceeds `limit`, ready to broadcast; None if there are none."""
-    heaviest = counts.where(load > limit).orderBy(load.desc()).limit(MAX_SPLIT_KEYS).toArrow()
-    return F.broadcast(counts.sparkSession.createDataFrame(heaviest)) if heaviest.num_rows else None
+def heavy_keys(frame: DataFrame, key: str, limit: int, **counted: Column) -> DataFrame | None:
+    """The keys for which any of the `counted` conditions holds in over `limit` rows, ready to broadcast.
+
+    Each comes with its counts; None stands for no such key. The counts only steer how the work is
+    split and never reach a result, so they are estimated from a thinned-out scan instead of a full shuffle.
+    """
+    fraction = min(1.0, _PROBES_AT_LIMIT / limit)
+    estimates = ((F.count_if(condition) / fraction).alias(name) for name, condition in counted.items())
+    load = F.greatest(F.lit(0), *counted)
+    heaviest = frame.sample(fraction, seed=0).groupBy(key).agg(*estimates).where(load > limit).orderBy(load.desc())
+    found = heaviest.limit(MAX_SPLIT_KEYS).toArrow()
+    return F.broadcast(frame.sparkSession.createDataFrame(found)) if found.num_rows else None
 
 
 def piece_count(rows: Column, limit: int) -> Column:
@@ -29,18 +39,18 @@ class Lookup:
 
     A table within the broadcast limit is broadcast, and the facts stay where they are. A larger one is
     joined by shuffle, with the facts of each heavy key spread over salted copies of that key's row. The
-    heavy keys are found once, so iterative solvers keep one `Lookup` for all their passes.
+    heavy keys are found once, so iterative solvers keep one `Lookup` for all their passes. If the facts are
+    costly to compute, pass as `like` a cheaper frame in which the same keys are heavy.
     """
 
-    def __init__(self, facts: DataFrame, key: str, table_bytes: int):
+    def __init__(self, facts: DataFrame, key: str, table_bytes: int, like: DataFrame | None = None):
         spark = facts.sparkSession
         self._facts, self._key = facts, key
         self._broadcast = table_bytes <= BROADCAST_BYTES.of(spark)
         self._key_rows = KEY_ROWS.of(spark)
         self._heavy = None
         if not self._broadcast:
-            counts = facts.groupBy(key).agg(F.count("*").alias("_rows"))
-            self._heavy = heavy_keys(counts, F.col("_rows"), self._key_rows)
+            self._heavy = heavy_keys(facts if like is None else like, key, self._key_rows, _rows=F.lit(True))
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         if self._broadcast:

@@ -7,6 +7,7 @@ size, so no single process receives more than a bounded number of bytes.
 from __future__ import annotations
 
 import math
+import operator
 import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -59,7 +60,7 @@ class BlockCache:
             return total
 
         try:
-            total = _reduce_partitions(self._blocks, partition_total, np.add, math.prod(shape))
+            total = _reduce_partitions(self._blocks, partition_total, operator.iadd, math.prod(shape))
         finally:
             shared.destroy()
         return np.zeros(shape) if total is None else total
@@ -93,7 +94,7 @@ def _reduce_partitions(
     fan_in = min(_MAX_FAN_IN, max(2, _MAX_MERGED_BYTES // max(1, numbers * DOUBLE_BYTES)))
     partitions = summaries.rdd.getNumPartitions()
     if partitions <= fan_in:
-        return _merge_all(merge, (pickle.loads(row.payload) for row in summaries.collect()))
+        return _merge_all(merge, (pickle.loads(payload.as_buffer()) for payload in summaries.toArrow()["payload"]))
 
     def merge_present(*pair: Summary | None) -> Summary | None:
         return _merge_all(merge, (summary for summary in pair if summary is not None))

@@ -12,11 +12,14 @@ from importlib.resources.abc import Traversable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from rowloom.cluster.files import SharedPath
 from rowloom.cluster.scratch import scratch_path
+from rowloom.functions.blocks import vector_column
+from rowloom.matrix import RowMatrix
 
+_NUMBERS_PER_SLICE = 1 << 20
 _PACKAGE = __name__.partition(".")[0]
 _shipped_to: set[str] = set()
 _lock = threading.Lock()
@@ -42,6 +45,18 @@ def map_batches(
     return map_partitions(frame, lambda batches: (result for batch in batches for result in function(batch)), schema)
 
 
+def map_vectors(matrix: RowMatrix, function: Callable[[pa.RecordBatch], np.ndarray], width: int) -> RowMatrix:
+    """Replace the vectors of each slice of rows by the dense block that `function` makes of it, keeping the labels."""
+    labels, step = matrix.labels, max(1, _NUMBERS_PER_SLICE // max(1, width))
+
+    def replace(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for rows in (batch.slice(start, step) for start in range(0, batch.num_rows, step)):
+            yield pa.record_batch({**{label: rows[label] for label in labels}, "vec": vector_column(function(rows))})
+
+    fields = [*(matrix.rows.schema[label] for label in labels), StructField("vec", ArrayType(DoubleType()))]
+    return RowMatrix(map_batches(matrix.rows, replace, StructType(fields)), width)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application, so they need no install."""
     with _lock:

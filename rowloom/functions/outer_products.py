@@ -13,6 +13,7 @@ from rowloom.functions.blocks import chunks_by_cost, concatenated_ranges, factor
 
 Ids = TypeVar("Ids", Column, np.ndarray)
 
+_ENTRY = np.dtype([("col_id", np.int64), ("value", np.float64)])
 _HASH_PRIME = 2**31 - 1
 _HASH_MULTIPLIER = 1_327_217_885
 _TERMS_PER_STEP = 1 << 17
@@ -43,26 +44,26 @@ class Cells(NamedTuple):
 
 
 class Segments(NamedTuple):
-    """Lists of entries, stored end to end as one structured array with `col_id`, `value` and maybe `scale`."""
+    """Lists of entries, stored end to end in one structured array."""
 
     offsets: np.ndarray
     entries: np.ndarray
 
     @classmethod
-    def from_lists(cls, lists: pa.ListArray, dtype: np.dtype) -> Segments:
+    def from_lists(cls, lists: pa.ListArray) -> Segments:
         flat = lists.flatten()
-        entries = np.empty(len(flat), dtype)
-        for name in dtype.names:
+        entries = np.empty(len(flat), _ENTRY)
+        for name in _ENTRY.names:
             entries[name] = flat.field(name).to_numpy()
         offsets = lists.offsets.to_numpy().astype(np.int64)
         return cls(offsets - offsets[0], entries)
 
     @classmethod
-    def from_bytes(cls, packed: pa.ChunkedArray, dtype: np.dtype) -> Segments:
+    def from_bytes(cls, packed: pa.ChunkedArray) -> Segments:
         joined = pa.concat_arrays(packed.cast(pa.large_binary()).chunks)
         _, offsets, content = joined.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(joined) + 1) // dtype.itemsize
-        return cls(bounds, np.frombuffer(content, dtype, bounds[-1]))
+        bounds = np.frombuffer(offsets, np.int64, len(joined) + 1) // _ENTRY.itemsize
+        return cls(bounds, np.frombuffer(content, _ENTRY, bounds[-1]))
 
     def to_bytes(self) -> pa.Array:
         """One binary value per segment, which Spark shuffles without looking at its entries."""
@@ -100,13 +101,10 @@ def route_to_tiles(left: Segments, right: Segments, tiles: int) -> Iterator[pa.R
         )
 
 
-def add_outer_products(left: Segments, right: Segments) -> Iterator[tuple[Cells, np.ndarray]]:
-    """The non-zero cells of the sum of `outer(left[i], right[i])`, a few whole result rows at a time.
-
-    With each cell comes its divisor: the product of its two columns' scales, or 1 without scales.
-    """
-    row_ids, row_slots, row_scales = _index_columns(left.entries)
-    col_ids, col_slots, col_scales = _index_columns(right.entries)
+def add_outer_products(left: Segments, right: Segments) -> Iterator[Cells]:
+    """The non-zero cells of the sum of `outer(left[i], right[i])`, a few whole result rows at a time."""
+    row_ids, row_slots = factorize(left.entries["col_id"])
+    col_ids, col_slots = factorize(right.entries["col_id"])
     order = np.argsort(row_slots, kind="stable")
     row_slots, factors, owners = row_slots[order], left.entries["value"][order], left.owners[order]
     firsts, lengths = right.offsets[owners], right.lengths[owners]
@@ -119,7 +117,7 @@ def add_outer_products(left: Segments, right: Segments) -> Iterator[tuple[Cells,
         terms = np.repeat(factors[step], lengths[step]) * right_values[partners]
         keys, sums = _non_zero_sums(keys, terms, (rows.stop - rows.start) * len(col_ids))
         row, col = np.divmod(keys, len(col_ids))
-        yield Cells(row_ids[rows][row], col_ids[col], sums), row_scales[rows][row] * col_scales[col]
+        yield Cells(row_ids[rows][row], col_ids[col], sums)
 
 
 def top_per_row(cells: Cells, scores: np.ndarray, count: int) -> Cells:
@@ -135,14 +133,6 @@ def top_per_row(cells: Cells, scores: np.ndarray, count: int) -> Cells:
     return cells.take(ranked[concatenated_ranges(starts, np.minimum(np.diff(starts, append=len(ranked)), count))])
 
 
-def _index_columns(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ids, slots = factorize(entries["col_id"])
-    scales = np.ones(len(ids))
-    if "scale" in entries.dtype.names:
-        scales[slots] = entries["scale"]
-    return ids, slots, scales
-
-
 def _non_zero_sums(keys: np.ndarray, terms: np.ndarray, key_range: int) -> tuple[np.ndarray, np.ndarray]:
     distinct = None
     if key_range > _MAX_SLOTS_PER_TERM * len(keys):

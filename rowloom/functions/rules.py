@@ -1,82 +1,78 @@
-"""The conditions that make a record usable, each with the reason given to a record that fails it.
-
-None uses a higher-order function, so screening stays in whole-stage code generation with the scan.
-"""
+"""The conditions that make a record usable, each with the reason given to a record that fails it."""
 
 from __future__ import annotations
 
-import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowloom.functions.vectors import is_finite
-
 
 class Rule(NamedTuple):
-    """A record breaks the rule unless `holds` is true; null counts as broken."""
+    """A SQL condition that must be true; null counts as broken.
+
+    With `each`, it is a condition on every element `e` of that array column.
+    """
 
     reason: str
-    holds: Column
+    condition: str
+    each: str | None = None
 
 
 def dense_rules(width: int, finite: bool) -> list[Rule]:
-    vec = F.col("vec")
     rules = [
-        Rule("null_vector", vec.isNotNull()),
-        Rule("wrong_width", F.size(vec) == width),
-        Rule("null_element", _has_no_null(vec, math.nan)),
+        Rule("null_vector", "vec IS NOT NULL"),
+        Rule("wrong_width", f"size(vec) = {width}"),
+        Rule("null_element", "e IS NOT NULL", each="vec"),
     ]
-    return [*rules, Rule("not_finite", _all_between(vec, -math.inf, math.inf))] if finite else rules
+    return [*rules, finite_rule("e", each="vec")] if finite else rules
 
 
-def sparse_rules(width: int | Column, finite: bool) -> list[Rule]:
-    col_ids, values = F.col("entries.col_id"), F.col("entries.value")
+def sparse_rules(width: int | str, finite: bool) -> list[Rule]:
     rules = [
-        Rule("null_vector", F.col("entries").isNotNull()),
-        Rule("wrong_width", F.col("size") == width),
-        Rule("null_element", _has_no_null(col_ids, -1) & _has_no_null(values, math.nan)),
-        Rule("bad_index", _all_between(col_ids, -1, width)),
+        Rule("null_vector", "entries IS NOT NULL"),
+        Rule("wrong_width", f"size = {width}"),
+        Rule("null_element", "e.col_id IS NOT NULL AND e.value IS NOT NULL", each="entries"),
+        Rule("bad_index", f"e.col_id >= 0 AND e.col_id < {width}", each="entries"),
     ]
-    return [*rules, Rule("not_finite", _all_between(values, -math.inf, math.inf))] if finite else rules
+    return [*rules, finite_rule("e.value", each="entries")] if finite else rules
 
 
 def cell_rules(width: int | None, finite: bool) -> list[Rule]:
     """Without a `width`, any column id is allowed."""
-    col_id, value = F.col("col_id"), F.col("value")
-    rules = [Rule("null_id", F.col("row_id").isNotNull() & col_id.isNotNull()), Rule("null_element", value.isNotNull())]
+    rules = [Rule("null_id", "row_id IS NOT NULL AND col_id IS NOT NULL"), Rule("null_element", "value IS NOT NULL")]
     if width is not None:
-        rules.append(Rule("bad_index", (col_id >= 0) & (col_id < width)))
-    return [*rules, Rule("not_finite", is_finite(value))] if finite else rules
+        rules.append(Rule("bad_index", f"col_id >= 0 AND col_id < {width}"))
+    return [*rules, finite_rule("value")] if finite else rules
+
+
+def finite_rule(number: str, each: str | None = None) -> Rule:
+    """NaN fails too, because Spark orders it above infinity."""
+    return Rule("not_finite", f"abs({number}) < double('Infinity')", each)
 
 
 def row_id_rule(num_rows: int) -> Rule:
-    return Rule("bad_row_id", (F.col("row_id") >= 0) & (F.col("row_id") < num_rows))
+    return Rule("bad_row_id", f"row_id >= 0 AND row_id < {num_rows}")
 
 
 def filled_rule(column: str) -> Rule:
-    return Rule(f"null_{column}", F.col(column).isNotNull())
+    return Rule(f"null_{column}", f"{column} IS NOT NULL")
 
 
 def all_hold(rules: Sequence[Rule]) -> Column:
-    """A plain conjunction, so that its simple parts are pushed down into the scan."""
-    return reduce(operator.and_, (rule.holds for rule in rules))
+    """One conjunction, whose plain parts are pushed down into the scan and which walks each array once."""
+    conditions: dict[str | None, list[str]] = {}
+    for rule in rules:
+        conditions.setdefault(rule.each, []).append(f"({rule.condition})")
+    return F.expr(" AND ".join(_over(each, " AND ".join(parts)) for each, parts in conditions.items()))
 
 
 def first_fault(rules: Sequence[Rule]) -> Column:
     """The reason of the first broken rule, or null for a usable record."""
-    return F.coalesce(*(F.when(rule.holds, None).otherwise(rule.reason) for rule in rules))
-
-
-def _has_no_null(array: Column, rare_value: float) -> Column:
-    # A search that finds nothing answers false only if it met no null. The few arrays for which it
-    # answers otherwise are settled by sorting, which puts nulls first.
-    return F.array_contains(array, rare_value).eqNullSafe(False) | F.get(F.sort_array(array), 0).isNotNull()
+    faults = (f"if({_over(rule.each, rule.condition)}, NULL, '{rule.reason}')" for rule in rules)
+    return F.expr(f"coalesce({', '.join(faults)})")
 
 
-def _all_between(array: Column, above: float, below: float | Column) -> Column:
-    return (F.size(array) == 0) | ((F.array_min(array) > above) & (F.array_max(array) < below))
+def _over(array: str | None, condition: str) -> str:
+    return condition if array is None else f"forall({array}, e -> {condition})"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -25,11 +24,6 @@ def vector_literal(vector: ArrayLike) -> Column:
     return literal(np.asarray(vector, dtype=float).tolist(), "array<double>")
 
 
-def is_finite(value: Column) -> Column:
-    """False for NaN too, which Spark orders above infinity."""
-    return (value > -math.inf) & (value < math.inf)
-
-
 def minus(vec: Column, other: Column) -> Column:
     return F.zip_with(vec, other, lambda x, y: x - y)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rowloom.cluster.joins import lookup_join
 from rowloom.cluster.scratch import materialize
+from rowloom.cluster.tasks import map_vectors
 from rowloom.cluster.threads import run_together
 from rowloom.functions.blocks import dense_block
 from rowloom.functions.hashing import random_vector
@@ -18,7 +19,6 @@ from rowloom.functions.vectors import dense_dot, divided, element_terms
 from rowloom.matrix import RowMatrix
 from rowloom.operators.adding import add_rows
 from rowloom.operators.products import RepeatedProduct, swap_axes
-from rowloom.operators.projection import map_vectors
 
 
 class Factors(NamedTuple):
@@ -30,7 +30,7 @@ class Factors(NamedTuple):
 
 
 def factorize(
-    ratings: DataFrame, rank: int = 8, iterations: int = 4, penalty: float = 4.0, offset_penalty: float = 2.0, seed: int = 0
+    ratings: DataFrame, rank: int, iterations: int, penalty: float = 4.0, offset_penalty: float = 2.0, seed: int = 0
 ) -> Factors:
     """Fit distinct cells. The penalties are relative to the spread of the values, so units do not matter.
 

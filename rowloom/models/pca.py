@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowloom.cluster.tasks import map_vectors
 from rowloom.functions.blocks import as_dense_block, dense_block
 from rowloom.matrix import RowMatrix
 from rowloom.models.eigen import NOISE_RATIO, gram_operator, leading_eigenpairs, with_fixed_signs
 from rowloom.operators.centering import subtract_vector
 from rowloom.operators.covariance import column_moments, moments
 from rowloom.operators.layout import to_sparse
-from rowloom.operators.projection import map_vectors, times_array
+from rowloom.operators.projection import times_array
 
 # Errors are ranked by this many decimals, so that the order of summation cannot decide a tie.
 ERROR_DECIMALS = 6

@@ -54,7 +54,7 @@ def ridge_regression(features: RowMatrix, responses: RowMatrix, penalty: float)
 
 
 def sparse_least_squares(
-    features: RowMatrix, responses: RowMatrix, penalty: float, response: int = 0, tolerance: float = 1e-7
+    features: RowMatrix, responses: RowMatrix, penalty: float, response: int = 0, tolerance: float = 5e-7
 ) -> np.ndarray:
     """The same objective for one response column and no intercept, over a matrix too wide for normal equations.
 
@@ -73,13 +73,16 @@ def sparse_least_squares(
 
 
 def _conjugate_gradients(blocks: BlockCache, width: int, penalty: float, tolerance: float) -> np.ndarray:
-    """One pass per step. Scaling by the diagonal evens out the very unequal frequencies of the columns."""
+    """Solve the normal equations without forming them, at one pass per step."""
     weights = np.zeros(width)
     sums = blocks.accumulate(_add_problem_sums, np.empty(0), (2, width + 1))
     pairs = sums[1, -1]
     if not pairs:
         return weights
-    right_side, mean_square, diagonal = sums[0, :-1] / pairs, sums[0, -1] / pairs, sums[1, :-1] / pairs + penalty
+    right_side, mean_square, squares = sums[0, :-1] / pairs, sums[0, -1] / pairs, sums[1, :-1] / pairs
+    # Scaling by the diagonal evens out the very unequal frequencies of the columns. With fewer pairs than
+    # columns it does harm instead, by scattering the many eigenvalues that equal the penalty.
+    diagonal = squares + penalty if pairs > np.count_nonzero(squares) else 1.0
     residual = right_side
     direction = residual / diagonal
     for _ in range(_MAX_PASSES):

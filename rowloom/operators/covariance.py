@@ -102,7 +102,9 @@ def class_scatter(matrix: RowMatrix, label: str = "label") -> DataFrame:
     parts = F.concat(minus(F.col("vec"), F.col("_centre")), "_centre")
     summary = moments(RowMatrix(records.select(parts.alias("vec")), 2 * width))
     scatter = _NOTHING if summary is None else summary.scatter
-    return grid(matrix.spark, within_scatter=scatter[:width, :width], between_scatter=scatter[width:, width:])
+    # The cross terms would vanish for exact class means, so adding them repairs the error of the stored ones.
+    between = scatter[width:, width:] + scatter[:width, width:] + scatter[width:, :width]
+    return grid(matrix.spark, within_scatter=scatter[:width, :width], between_scatter=between)
 
 
 def _wide_scatter_matrix(matrix: RowMatrix) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from rowloom.cluster.tasks import map_vectors
 from rowloom.errors import ShapeError
+from rowloom.functions.blocks import as_dense_block
 from rowloom.functions.rules import cell_rules
 from rowloom.functions.vectors import (
     collect_entries,
@@ -61,9 +65,11 @@ def to_sparse(matrix: Matrix, width: int | None = None, row_ids: DataFrame | Non
 
 def to_dense(matrix: Matrix, width: int | None = None, row_ids: DataFrame | None = None) -> RowMatrix:
     """Dense rows. Takes the same inputs as `to_sparse`."""
-    if not isinstance(matrix, RowMatrix):
-        return fill_zeros(to_sparse(matrix, width, row_ids))
-    return fill_zeros(merge_entries(matrix))
+    rows = matrix if isinstance(matrix, RowMatrix) else to_sparse(matrix, width, row_ids)
+    if not rows.is_sparse:
+        return rows
+    require_fits_in_task(rows.spark, rows.width, "one dense row")
+    return map_vectors(rows, partial(as_dense_block, width=rows.width), rows.width)
 
 
 def merge_entries(matrix: RowMatrix) -> RowMatrix:
@@ -74,7 +80,7 @@ def merge_entries(matrix: RowMatrix) -> RowMatrix:
 
 
 def fill_zeros(matrix: RowMatrix) -> RowMatrix:
-    """Dense rows from sparse ones that repeat no column. Dense rows pass through."""
+    """`to_dense` for a few aggregated rows that repeat no column: slower per row, but it needs no Python worker."""
     if not matrix.is_sparse:
         return matrix
     require_fits_in_task(matrix.spark, matrix.width, "one dense row")

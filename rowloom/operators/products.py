@@ -13,16 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowloom.cluster.joins import Lookup, lookup_join
+from rowloom.cluster.joins import Lookup
 from rowloom.cluster.scratch import materialize
+from rowloom.cluster.sizes import byte_size
 from rowloom.cluster.tasks import map_partitions
 from rowloom.cluster.threads import run_together
 from rowloom.errors import ShapeError
 from rowloom.functions.blocks import dense_block, sparse_block, vector_column
 from rowloom.functions.rules import row_id_rule
-from rowloom.functions.vectors import UNROLLED_WIDTH, entry
+from rowloom.functions.vectors import entry
 from rowloom.limits import DOUBLE_BYTES, fits_in_task
-from rowloom.matrix import Matrix, RowMatrix
+from rowloom.matrix import Matrix, RowMatrix, records_of
 from rowloom.operators.adding import add_cells, add_rows, add_scaled_rows
 from rowloom.operators.layout import elements, merge_entries, to_cells
 from rowloom.operators.scorer import Scorer
@@ -48,7 +49,7 @@ def transpose(matrix: Matrix, num_rows: int | None = None, num_partitions: int |
 
 
 def swap_axes(cells: DataFrame) -> DataFrame:
-    """The transpose of cells that are already distinct; it needs no shuffle."""
+    """Transpose cell records one by one, without adding them up and so without a shuffle."""
     return cells.select(F.col("col_id").alias("row_id"), F.col("row_id").alias("col_id"), "value")
 
 
@@ -62,12 +63,17 @@ def transpose_times(a: Matrix, b: Matrix, shape_a: Shape = (None, None), shape_b
         return _sum_dense_outer_products(pairs.drop("row_id"), a.width, b.width)
     if _is_dense(a):
         return swap_axes(transpose_times(b, a))
-    return _cells_times(transpose(a), b)
+    return matmul(swap_axes(_as_log(a)), b)
 
 
 def matmul(a: Matrix, b: Matrix) -> DataFrame:
     """The ordinary product `a * b`, in which the columns of `a` meet the row ids of `b`."""
-    return _cells_times(to_cells(a), b)
+    if _is_dense(b):
+        return elements(times_dense(a, b).keep("row_id")).where(F.col("value") != 0)
+    factors = run_together(
+        records_of(a).sparkSession, lambda: materialize(transpose(a), "left"), lambda: materialize(to_cells(b), "right")
+    )
+    return sparse_product(*factors)
 
 
 def chain_product(left: RowMatrix, middle: Matrix, right: Matrix) -> DataFrame:
@@ -75,16 +81,17 @@ def chain_product(left: RowMatrix, middle: Matrix, right: Matrix) -> DataFrame:
 
     Going from the left keeps the intermediate product at one short vector per column of `middle`.
     """
-    return transpose_times(cells_times_rows(transpose(middle), left), right)
+    return transpose_times(times_dense(swap_axes(_as_log(middle)), left), right)
 
 
-def cells_times_rows(cells: DataFrame, dense: RowMatrix) -> RowMatrix:
-    """The product of distinct cells and dense rows, as dense rows.
+def times_dense(matrix: Matrix, dense: RowMatrix) -> RowMatrix:
+    """The ordinary product with dense rows, as dense rows: each cell looks up one vector and scales it.
 
     Each result row's `n` is its total weight: the sum of its cells, each once per record that it met.
     """
-    paired = dense.with_rows(_with_partner_rows(cells, dense))
-    return add_scaled_rows(paired, ["row_id"], F.col("value"), count=F.col("value") * F.col("n"))
+    partners = materialize(add_rows(dense, ["row_id"]).rows.withColumnRenamed("row_id", "col_id"), "summed-rows")
+    paired = Lookup(to_cells(matrix), "col_id", byte_size(partners), like=_as_log(matrix)).join(partners)
+    return add_scaled_rows(dense.with_rows(paired), ["row_id"], F.col("value"), count=F.col("value") * F.col("n"))
 
 
 class RepeatedProduct:
@@ -107,12 +114,12 @@ class RepeatedProduct:
         return add_scaled_rows(dense.with_rows(self.pairs(dense)), ["row_id"], F.col("value")).keep("row_id")
 
 
-def weighted_means(cells: DataFrame, dense: RowMatrix) -> DataFrame:
-    """For each row of distinct `cells`, the mean of the `dense` records that it weights.
+def weighted_means(weights: Matrix, dense: RowMatrix) -> DataFrame:
+    """For each row of `weights`, the weighted mean of the `dense` records that its columns name.
 
     One row per `row_id` and `col_id`, with the total `weight`, and a `value` that is null if that is zero.
     """
-    sums = elements(cells_times_rows(cells, dense))
+    sums = elements(times_dense(weights, dense))
     return sums.select("row_id", "col_id", F.col("n").alias("weight"), F.try_divide("value", "n").alias("value"))
 
 
@@ -163,22 +170,9 @@ def _check_declared_shapes(a: Matrix, b: Matrix, shape_a: Shape, shape_b: Shape)
             raise ShapeError(f"a factor declares {declared} columns but has {matrix.width}")
 
 
-def _cells_times(cells: DataFrame, b: Matrix) -> DataFrame:
-    if _is_dense(b):
-        return elements(cells_times_rows(cells, b).keep("row_id")).where(F.col("value") != 0)
-    if isinstance(b, RowMatrix) and b.width <= UNROLLED_WIDTH:
-        terms = _with_partner_rows(cells, b).select("row_id", F.col("value").alias("factor"), F.inline("entries"))
-        return add_cells(terms.withColumn("value", F.col("factor") * F.col("value")))
-    factors = run_together(
-        cells.sparkSession, lambda: materialize(swap_axes(cells), "left"), lambda: materialize(to_cells(b), "right")
-    )
-    return sparse_product(*factors)
-
-
-def _with_partner_rows(cells: DataFrame, matrix: RowMatrix) -> DataFrame:
-    """Each cell beside the summed row of `matrix` that its `col_id` names."""
-    partners = materialize(add_rows(matrix, ["row_id"]).rows.withColumnRenamed("row_id", "col_id"), "summed-rows")
-    return lookup_join(cells, partners, "col_id")
+def _as_log(matrix: Matrix) -> DataFrame:
+    """The matrix as cell records that still have to be added up."""
+    return elements(matrix.keep("row_id")) if isinstance(matrix, RowMatrix) else matrix
 
 
 def _sum_dense_outer_products(pairs: DataFrame, height: int, width: int) -> DataFrame:

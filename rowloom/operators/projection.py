@@ -9,12 +9,11 @@ import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from rowloom.cluster.joins import Lookup
-from rowloom.cluster.tasks import map_batches
+from rowloom.cluster.tasks import map_vectors
 from rowloom.errors import ShapeError
-from rowloom.functions.blocks import dense_block, sparse_block, vector_column
+from rowloom.functions.blocks import dense_block, sparse_block
 from rowloom.functions.hashing import random_signs
 from rowloom.limits import require_fits_in_task
 from rowloom.matrix import RowMatrix
@@ -59,17 +58,6 @@ def random_projection(matrix: RowMatrix, width: int, seed: int = 0) -> RowMatrix
     return _multiply(matrix, lambda columns: random_signs(columns, width, seed) / np.sqrt(width), width)
 
 
-def map_vectors(matrix: RowMatrix, function: Callable[[pa.RecordBatch], np.ndarray], width: int) -> RowMatrix:
-    """Replace the vectors of each batch by the dense block that `function` makes of it, keeping the labels."""
-    labels = matrix.labels
-
-    def replace(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
-        return [pa.record_batch({**{label: batch[label] for label in labels}, "vec": vector_column(function(batch))})]
-
-    fields = [*(matrix.rows.schema[label] for label in labels), StructField("vec", ArrayType(DoubleType()))]
-    return RowMatrix(map_batches(matrix.rows, replace, StructType(fields)), width)
-
-
 def _multiply(matrix: RowMatrix, factor_rows: Callable[[np.ndarray], np.ndarray], result_width: int) -> RowMatrix:
     width = matrix.width
 

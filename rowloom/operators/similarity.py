@@ -5,29 +5,43 @@ All take distinct cells and read them several times, so pass a stored or materia
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.cluster.joins import lookup_join
 from rowloom.cluster.scratch import materialize
+from rowloom.cluster.sizes import collect_up_to
 from rowloom.functions.hashing import uniform
 from rowloom.functions.outer_products import Cells, top_per_row
+from rowloom.limits import BROADCAST_BYTES, DOUBLE_BYTES
 from rowloom.operators.ordering import top_per_group
 from rowloom.operators.products import swap_axes
-from rowloom.operators.sparse_product import sparse_product
+from rowloom.operators.sparse_product import Finish, keep_all, sparse_product
 
 # Cosines are ranked by this many decimals, so that the order of summation cannot decide a tie.
 COSINE_DECIMALS = 9
+_SCALING_ERROR = 1e-13
 
 
 def similar_columns(cells: DataFrame, count: int) -> DataFrame:
-    """For each `col_id`, the `count` other columns with the highest positive `cosine`, by `rank`. Exact."""
-    scaled = _with_column_norms(cells)
-    ranked = _strongest(scaled, scaled, count, decimals=COSINE_DECIMALS)
-    return ranked.select(
-        F.col("row_id").alias("col_id"), "rank", F.col("col_id").alias("other_id"), F.col("value").alias("cosine")
-    )
+    """For each `col_id`, the `count` other columns with the highest positive `cosine`, by `rank`. Exact.
+
+    While the columns' lengths can be broadcast, they divide the finished dot products. Otherwise the
+    columns are scaled beforehand, and cosines within the error of that scaling count as zero.
+    """
+    spark = cells.sparkSession
+    norms = collect_up_to(_column_norms(cells), BROADCAST_BYTES.of(spark) // (2 * DOUBLE_BYTES))
+    if norms is None:
+        cells, to_cosines = _unit_columns(cells), _without_scaling_noise
+    else:
+        shared = spark.sparkContext.broadcast([column.to_numpy() for column in norms.sort_by("col_id").columns])
+        to_cosines = partial(_divided_by_norms, shared)
+    ranked = _strongest(cells, cells, count, lambda found: to_cosines(_off_diagonal(found)), COSINE_DECIMALS)
+    return ranked.selectExpr("row_id AS col_id", "rank", "col_id AS other_id", "value AS cosine")
 
 
 def similar_columns_approx(cells: DataFrame, threshold: float, error: float = 0.04, seed: int = 0) -> DataFrame:
@@ -38,10 +52,9 @@ def similar_columns_approx(cells: DataFrame, threshold: float, error: float = 0.
     estimates are unbiased, with a standard deviation of about `error` at worst. A column of n cells keeps
     at most about `sqrt(n) / error` of them, so popular columns stop dominating the cost.
     """
-    unit = F.col("value") / F.col("scale")
-    kept = _with_column_norms(cells).where(uniform(seed, "row_id", "col_id") * error < F.abs(unit))
-    value = F.signum(unit) * F.greatest(F.abs(unit), F.lit(error))
-    sample = kept.select("row_id", "col_id", value.alias("value"))
+    size = F.abs("value")
+    kept = _unit_columns(cells).where(uniform(seed, "row_id", "col_id") * error < size)
+    sample = kept.withColumn("value", F.signum("value") * F.greatest(size, F.lit(error)))
 
     def strong_pairs(found: Cells) -> Cells:
         return found.take((found.row_id < found.col_id) & (found.value >= threshold))
@@ -58,26 +71,45 @@ def recommend(cells: DataFrame, neighbours: int, count: int) -> DataFrame:
     """
     owned = cells.where(F.col("value") > 0)
     marks = owned.withColumn("value", F.lit(1.0))
-    links = _strongest(marks, marks, neighbours).drop("rank")
+    links = _strongest(marks, marks, neighbours, _off_diagonal).drop("rank")
     # A link of minus infinity from each column to itself rules out what a row has, with no anti-join.
     vetoes = owned.select(F.col("col_id").alias("row_id"), "col_id", F.lit(-np.inf).alias("value")).distinct()
     ranked = _strongest(swap_axes(owned), materialize(links.unionByName(vetoes), "neighbours"), count)
     return ranked.select("row_id", "rank", "col_id", F.col("value").alias("score"))
 
 
-def _with_column_norms(cells: DataFrame) -> DataFrame:
-    norms = cells.groupBy("col_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("scale"))
-    return lookup_join(cells, materialize(norms.where(F.col("scale") > 0), "column-norms"), "col_id")
+def _column_norms(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("col_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+
+
+def _unit_columns(cells: DataFrame) -> DataFrame:
+    norms = materialize(_column_norms(cells).where(F.col("norm") > 0), "column-norms")
+    return lookup_join(cells, norms, "col_id").selectExpr("row_id", "col_id", "value / norm AS value")
+
+
+def _off_diagonal(found: Cells) -> Cells:
+    return found._replace(value=np.where(found.row_id == found.col_id, 0.0, found.value))
+
+
+def _divided_by_norms(shared: Broadcast, found: Cells) -> Cells:
+    ids, norms = shared.value
+    return found._replace(value=found.value / (norms[ids.searchsorted(found.row_id)] * norms[ids.searchsorted(found.col_id)]))
+
+
+def _without_scaling_noise(found: Cells) -> Cells:
+    return found.take(found.value > _SCALING_ERROR)
 
 
-def _strongest(left: DataFrame, right: DataFrame, count: int, decimals: int | None = None) -> DataFrame:
-    """The largest positive cells of each row of a product, ranked. A matrix's own product skips its diagonal."""
-    skip_diagonal = left is right
+def _strongest(
+    left: DataFrame, right: DataFrame, count: int, prepare: Finish = keep_all, decimals: int | None = None
+) -> DataFrame:
+    """The largest positive cells of each row of a product, ranked. The others never leave their task."""
 
     def contenders(found: Cells) -> Cells:
-        wanted = found.value > 0
-        found = found.take(wanted & (found.row_id != found.col_id) if skip_diagonal else wanted)
-        return top_per_row(found, found.value if decimals is None else np.rint(found.value * 10.0**decimals), count)
+        found = prepare(found)
+        scores = found.value if decimals is None else np.rint(found.value * 10.0**decimals)
+        best = top_per_row(found, np.where(found.value > 0, scores, -np.inf), count)
+        return best.take(best.value > 0)
 
     score = F.col("value") if decimals is None else F.rint(F.col("value") * 10.0**decimals)
     return top_per_group(sparse_product(left, right, contenders), ["row_id"], [score.desc(), F.asc("col_id")], count)

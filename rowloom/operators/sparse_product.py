@@ -26,9 +26,10 @@ from rowloom.cluster.tasks import map_batches, map_partitions
 from rowloom.functions.outer_products import Cells, Segments, add_outer_products, band_of, route_to_tiles
 from rowloom.limits import SEGMENT_ENTRIES, TILE_TERMS
 from rowloom.matrix import CELLS_SCHEMA
+from rowloom.operators.adding import add_cells
 
-# Picks the wanted cells among finished ones. It may see a result row in several parts.
-Keep = Callable[[Cells], Cells]
+# Filters or rescales complete sums before they leave their task. It may see a result row in several parts.
+Finish = Callable[[Cells], Cells]
 
 _SIDES = ("left", "right")
 _MIN_TILE_TERMS = 100_000
@@ -42,35 +43,31 @@ def upper_triangle(cells: Cells) -> Cells:
     return cells.take(cells.row_id <= cells.col_id)
 
 
-def sparse_product(left: DataFrame, right: DataFrame, keep: Keep = keep_all) -> DataFrame:
-    """The non-zero cells of `transpose(left) * right`. Both are distinct cells, and are read twice.
+def sparse_product(left: DataFrame, right: DataFrame, finish: Finish = keep_all) -> DataFrame:
+    """The non-zero cells of `transpose(left) * right`. Both are distinct cells, and are read twice."""
+    return sum_outer_products(materialize(_paired_segments(left, right), "segments"), finish)
 
-    If the cells carry a `scale` that is constant per column, each finished sum is divided by the scales
-    of its two columns. Sums that cancel then still come out as exactly zero.
-    """
-    return sum_outer_products(materialize(_paired_segments(left, right), "segments"), keep)
 
-
-def sum_outer_products(pairs: DataFrame, keep: Keep = keep_all) -> DataFrame:
+def sum_outer_products(pairs: DataFrame, finish: Finish = keep_all) -> DataFrame:
     """Sum the outer products of the entry lists `left` and `right`. Without `right`, `left` serves as both."""
     spark = pairs.sparkSession
     budget = TILE_TERMS.of(spark)
     light_terms, heavy_rows = _measure_result_rows(pairs, budget)
     busy_cluster = min(spark.sparkContext.defaultParallelism, light_terms // _MIN_TILE_TERMS)
     tiles = max(1, busy_cluster, math.ceil(light_terms / budget))
-    light = _add_in_tiles(pairs, heavy_rows, tiles, keep)
-    return light.union(_add_in_place(pairs, heavy_rows, keep)) if len(heavy_rows) else light
+    light = _add_in_tiles(pairs, heavy_rows, tiles, finish)
+    return light.union(_add_in_place(pairs, heavy_rows, finish)) if len(heavy_rows) else light
 
 
 def _paired_segments(left: DataFrame, right: DataFrame) -> DataFrame:
     """One record per shared row, or per combination of a long row's left and right segments."""
     limit = SEGMENT_ENTRIES.of(left.sparkSession)
-    entry = F.struct(*(name for name in ("col_id", "value", "scale") if name in left.columns))
+    entry = F.struct("col_id", "value")
     on_left, on_right = left.select("row_id", entry.alias("left")), right.select("row_id", entry.alias("right"))
     both = on_left.unionByName(on_right, allowMissingColumns=True)
     cells, keys = on_left if left is right else both, ["row_id"]
-    lengths = cells.groupBy("row_id").agg(F.count("left").alias("n_left"), F.count(cells.columns[-1]).alias("n_right"))
-    long_rows = heavy_keys(lengths, F.greatest("n_left", "n_right"), limit)
+    is_left, is_right = F.col("left").isNotNull(), F.col(cells.columns[-1]).isNotNull()
+    long_rows = heavy_keys(cells, "row_id", limit, n_left=is_left, n_right=is_right)
     if long_rows is not None:
         cells = both.join(long_rows, "row_id", "left")
         for side in _SIDES:
@@ -101,45 +98,32 @@ def _measure_result_rows(pairs: DataFrame, budget: int) -> tuple[int, np.ndarray
     return light_terms or 0, np.array(heavy_rows, dtype=np.int64)
 
 
-def _add_in_tiles(pairs: DataFrame, heavy_rows: np.ndarray, tiles: int, keep: Keep) -> DataFrame:
-    dtype = _entry_dtype(pairs)
-
+def _add_in_tiles(pairs: DataFrame, heavy_rows: np.ndarray, tiles: int, finish: Finish) -> DataFrame:
     def route(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        left, right = _unpack(batch, dtype)
+        left, right = _unpack(batch)
         return route_to_tiles(left.where(~np.isin(left.entries["col_id"], heavy_rows)), right, tiles)
 
     def add_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if received := list(batches):
-            left, right = (Segments.from_bytes(pa.Table.from_batches(received)[side], dtype) for side in _SIDES)
+            left, right = (Segments.from_bytes(pa.Table.from_batches(received)[side]) for side in _SIDES)
             received.clear()
-            for cells, divisors in add_outer_products(left, right):
-                yield keep(cells._replace(value=cells.value / divisors)).to_batch()
+            yield from (finish(cells).to_batch() for cells in add_outer_products(left, right))
 
     routed = map_batches(pairs, route, "tile int, left binary, right binary")
     return map_partitions(routed.repartitionById(tiles, "tile"), add_tile, CELLS_SCHEMA)
 
 
-def _add_in_place(pairs: DataFrame, heavy_rows: np.ndarray, keep: Keep) -> DataFrame:
-    dtype = _entry_dtype(pairs)
-
+def _add_in_place(pairs: DataFrame, heavy_rows: np.ndarray, finish: Finish) -> DataFrame:
     def add_share(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        left, right = _unpack(batch, dtype)
-        for cells, divisors in add_outer_products(left.where(np.isin(left.entries["col_id"], heavy_rows)), right):
-            yield cells.to_batch().append_column("divisor", pa.array(divisors))
-
-    def select(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
-        return [keep(Cells(*(column.to_numpy() for column in batch.columns))).to_batch()]
-
-    shares = map_batches(pairs, add_share, f"{CELLS_SCHEMA}, divisor double")
-    sums = shares.groupBy("row_id", "col_id").agg((F.sum("value") / F.max("divisor")).alias("value"))
-    return map_batches(sums.where(F.col("value") != 0), select, CELLS_SCHEMA)
+        left, right = _unpack(batch)
+        return map(Cells.to_batch, add_outer_products(left.where(np.isin(left.entries["col_id"], heavy_rows)), right))
 
+    def finish_sums(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        return [finish(Cells(*(column.to_numpy() for column in batch.columns))).to_batch()]
 
-def _entry_dtype(pairs: DataFrame) -> np.dtype:
-    names = pairs.schema["left"].dataType.elementType.names
-    return np.dtype([(name, np.int64 if name == "col_id" else np.float64) for name in names])
+    return map_batches(add_cells(map_batches(pairs, add_share, CELLS_SCHEMA)), finish_sums, CELLS_SCHEMA)
 
 
-def _unpack(batch: pa.RecordBatch, dtype: np.dtype) -> tuple[Segments, Segments]:
-    sides = [Segments.from_lists(column, dtype) for column in batch.columns]
+def _unpack(batch: pa.RecordBatch) -> tuple[Segments, Segments]:
+    sides = [Segments.from_lists(column) for column in batch.columns]
     return sides[0], sides[-1]

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from rowloom.cluster.scratch import materialize
 from rowloom.errors import DependentColumnsError
 from rowloom.matrix import Layout
-from rowloom.models.classifiers import logistic_regression, naive_bayes
 from rowloom.models.factorization import factorize, predict
 from rowloom.models.kmeans import kmeans
+from rowloom.models.logistic import logistic_regression
+from rowloom.models.naive_bayes import naive_bayes
 from rowloom.models.pca import fit_pca, fit_stochastic_pca, reduce_rows
 from rowloom.models.qr import orthonormalize
 from rowloom.models.regression import ridge_regression, sparse_least_squares

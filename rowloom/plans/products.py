@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from rowloom.functions.rules import row_id_rule
+from rowloom.functions.vectors import UNROLLED_WIDTH
 from rowloom.matrix import Layout, RowMatrix
-from rowloom.operators.layout import assemble_rows
-from rowloom.operators.products import matmul, transpose, transpose_times
+from rowloom.operators.layout import assemble_rows, to_dense, to_sparse
+from rowloom.operators.products import matmul, times_dense, transpose, transpose_times
 from rowloom.plans.inputs import load_matrix
 from rowloom.sources.matrices import in_sorted_files
 from rowloom.sources.output import staged_output
@@ -77,5 +78,8 @@ def matmul_job(
         a = load_matrix(output, path_a, layout_a, None, finite=True, side="a")
         b = load_matrix(output, path_b, layout_b, width_b, finite=True, side="b")
         width = b.width if isinstance(b, RowMatrix) else width_b
-        product = matmul(a, b)
-        output.write(product if width is None else assemble_rows(product, width).rows)
+        if isinstance(b, RowMatrix) and (not b.is_sparse or width <= UNROLLED_WIDTH):
+            # Summing whole vectors yields the rows directly, where cells would need one more shuffle.
+            output.write(to_sparse(times_dense(a, to_dense(b.keep("row_id"))).keep("row_id")).rows)
+        else:
+            output.write(matmul(a, b) if width is None else assemble_rows(matmul(a, b), width).rows)

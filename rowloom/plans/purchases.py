@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowloom.cluster.joins import Lookup
 from rowloom.cluster.threads import run_together
-from rowloom.functions.vectors import is_finite
+from rowloom.functions.rules import finite_rule
 from rowloom.operators.adding import add_cells
 from rowloom.operators.layout import assemble_rows
 from rowloom.sources.output import staged_output
@@ -28,7 +28,7 @@ def purchase_matrix_job(
     orders = spark.read.schema("o_orderkey bigint, o_custkey bigint").parquet(orders_path).toDF("order_id", "row_id")
     parts = spark.read.schema("p_partkey bigint").parquet(part_path).toDF("col_id").where(F.col("col_id") >= 0)
     lines = spark.read.schema("l_orderkey bigint, l_partkey bigint, l_quantity double").parquet(lineitem_path)
-    lines = lines.toDF("order_id", "col_id", "value").where(is_finite(F.col("value")))
+    lines = lines.toDF("order_id", "col_id", "value").where(finite_rule("value").condition)
     with staged_output(spark, output_path) as output:
         (order_bytes, _), (customer_bytes, num_rows), (part_bytes, num_cols) = run_together(
             spark, lambda: _bytes_and_bound(orders), lambda: _bytes_and_bound(customers), lambda: _bytes_and_bound(parts)

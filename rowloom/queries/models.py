@@ -19,6 +19,7 @@ FEATURE_COMPONENTS = 5
 TERM_COMPONENTS = 10
 TERM_SINGULAR_VECTORS = 5
 INTEREST_RANK = 10
+TASTE_FACTORS = 4
 ITERATIONS = 10
 
 
@@ -131,7 +132,7 @@ def held_out_interest_predictions(spark: SparkSession, data_dir: str) -> DataFra
     """A fifth of the user and item pairs, predicted by low-rank factors that were learnt from the others."""
     shop = Shop(spark, data_dir)
     output = shop.new_output("factors")
-    jobs.factorize_job(spark, shop.path(INTERESTS), output, hold_out_one_in=5)
+    jobs.factorize_job(spark, shop.path(INTERESTS), output, rank=TASTE_FACTORS, hold_out_one_in=5)
     return shop.read_back(f"{output}/{jobs.HELD_OUT}", "row_id bigint, col_id bigint, rating double, prediction double")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowloom.matrix import CELLS_SCHEMA, Layout
 from rowloom.operators.layout import elements, to_dense
-from rowloom.operators.products import chain_product, gram, gram_times, transpose, weighted_means
+from rowloom.operators.products import chain_product, gram, gram_times, swap_axes, weighted_means
 from rowloom.plans.products import matmul_job, transpose_job, transpose_times_job
 from rowloom.queries import sql
 from rowloom.queries.shop import FEATURES, INTERESTS, RESPONSES, TAGS, TERMS, Shop, Table
@@ -160,7 +160,7 @@ ITEM_FEATURE_PROFILES_SQL = sql.statement(
 def item_feature_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item described by the mean features of its users, weighted by their interest."""
     shop = Shop(spark, data_dir)
-    return weighted_means(transpose(shop.matrix(INTERESTS)), shop.matrix(FEATURES)).withColumnRenamed("row_id", "item_id")
+    return weighted_means(swap_axes(shop.matrix(INTERESTS)), shop.matrix(FEATURES)).withColumnRenamed("row_id", "item_id")
 
 
 def _stored_transpose(shop: Shop, table: Table) -> DataFrame:

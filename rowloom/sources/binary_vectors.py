@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import struct
 from collections.abc import Iterator
 from enum import Enum
@@ -20,12 +19,13 @@ from rowloom.functions.vectors import dense_from_entries, entries_from_dense, me
 from rowloom.matrix import Layout, RowMatrix
 from rowloom.sources.output import StagedOutput, staged_output
 from rowloom.sources.sequence_files import (
+    TEXT_CLASS,
     Header,
     Record,
+    decode_text,
     encode_text,
     read_header,
     read_sequence_files,
-    read_text,
     write_sequence_files,
 )
 
@@ -40,7 +40,7 @@ class KeyType(str, Enum):
 KEY_CLASSES = {
     KeyType.INT: "org.apache.hadoop.io.IntWritable",
     KeyType.LONG: "org.apache.hadoop.io.LongWritable",
-    KeyType.TEXT: "org.apache.hadoop.io.Text",
+    KeyType.TEXT: TEXT_CLASS,
 }
 VECTOR_CLASS = "org.apache.mahout.math.VectorWritable"
 DENSE, SEQUENTIAL, NAMED, SINGLE_PRECISION = 1, 2, 4, 8
@@ -57,14 +57,14 @@ def read_binary_vectors(spark: SparkSession, path: str, layout: Layout | None =
     sample = SharedPath(spark, path).first_data_file()
     if sample is None:
         raise InputError(f"{path} holds no files")
-    key, key_type = ("name", "string") if read_header(sample).key_class == KEY_CLASSES[KeyType.TEXT] else ("row_id", "bigint")
+    key, key_type = ("name", "string") if read_header(sample).key_class == TEXT_CLASS else ("row_id", "bigint")
     records = read_sequence_files(spark, path, _decode, f"key {key_type}, {Layout.DENSE.ddl}, {Layout.SPARSE.ddl}")
     if layout is None:
         first = records.select(F.col("vec").isNull()).first()
         layout = Layout.SPARSE if first and first[0] else Layout.DENSE
     size, entries, vec = F.col("size"), F.col("entries"), F.col("vec")
     if layout is Layout.DENSE:
-        spread_out = F.when(all_hold(sparse_rules(size, finite=False)), dense_from_entries(merged_entries(entries), size))
+        spread_out = F.when(all_hold(sparse_rules("size", finite=False)), dense_from_entries(merged_entries(entries), size))
         vector = [F.coalesce(vec, spread_out).alias("vec")]
     else:
         vector = [size, F.coalesce(entries, entries_from_dense(vec)).alias("entries")]
@@ -118,8 +118,8 @@ def _decode(header: Header, records: list[Record]) -> dict[str, pa.Array]:
     """Each record fills either `vec` or `entries`, as it is stored."""
     if header.value_class != VECTOR_CLASS or header.key_class not in KEY_CLASSES.values():
         raise InputError(f"records of {header.key_class} and {header.value_class} are not keyed vectors")
-    if header.key_class == KEY_CLASSES[KeyType.TEXT]:
-        keys = [read_text(io.BytesIO(key)) for key, _ in records]
+    if header.key_class == TEXT_CLASS:
+        keys = [decode_text(key) for key, _ in records]
     else:
         keys = [int.from_bytes(key, signed=True) for key, _ in records]
     sizes, dense, positions, values = zip(*(_decode_vector(value) for _, value in records))

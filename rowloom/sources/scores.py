@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+import struct
+from collections.abc import Iterator
 from enum import Enum
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowloom.cluster.files import SharedPath
 from rowloom.errors import InputError
 from rowloom.sources.output import StagedOutput, staged_output
-from rowloom.sources.side_files import PART_PREFIX
+from rowloom.sources.sequence_files import (
+    TEXT_CLASS,
+    Header,
+    Record,
+    decode_text,
+    encode_text,
+    read_sequence_files,
+    write_sequence_files,
+)
 
-# The Hadoop classes of a sequence file of scores.
-_KEY_CLASS = "org.apache.hadoop.io.Text"
-_VALUE_CLASS = "org.apache.hadoop.io.DoubleWritable"
-_INPUT_FORMAT = "org.apache.hadoop.mapred.SequenceFileInputFormat"
-_OUTPUT_FORMAT = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
-# A parallel listing would hand the files over in any order.
-_LIST_IN_ORDER = {"mapreduce.input.fileinputformat.list-status.num-threads": "1"}
-
-_SCHEMA = "key string, score double"
+DOUBLE_CLASS = "org.apache.hadoop.io.DoubleWritable"
 
 
 class ScoreFormat(str, Enum):
@@ -42,16 +45,21 @@ def stage_scores(output: StagedOutput, scores: DataFrame, file_format: ScoreForm
     if ScoreFormat(file_format) is ScoreFormat.PARQUET:
         output.write(scores)
     else:
-        scores.rdd.map(tuple).saveAsHadoopFile(output.data_path, _OUTPUT_FORMAT, _KEY_CLASS, _VALUE_CLASS)
+        write_sequence_files(scores, output.data_path, TEXT_CLASS, DOUBLE_CLASS, _encode)
 
 
 def read_score_files(spark: SparkSession, path: str) -> DataFrame:
     """Scores from sequence files. Partitions and rows follow the files in name order."""
-    folder = SharedPath(spark, path)
-    if not folder.exists():
-        raise InputError(f"{path} does not exist")
-    files = [f"{folder.uri}/{name}" for name in folder.child_names() if name.startswith(PART_PREFIX)]
-    if not files:
-        return spark.createDataFrame([], _SCHEMA)
-    pairs = spark.sparkContext.hadoopFile(",".join(files), _INPUT_FORMAT, _KEY_CLASS, _VALUE_CLASS, conf=_LIST_IN_ORDER)
-    return spark.createDataFrame(pairs, _SCHEMA, verifySchema=False)
+    return read_sequence_files(spark, path, _decode, "key string, score double").select("key", "score")
+
+
+def _encode(batch: pa.RecordBatch) -> Iterator[Record]:
+    return zip(map(encode_text, batch["key"].to_numpy(False)), map(struct.Struct(">d").pack, batch["score"].to_numpy()))
+
+
+def _decode(header: Header, records: list[Record]) -> dict[str, pa.Array]:
+    if (header.key_class, header.value_class) != (TEXT_CLASS, DOUBLE_CLASS):
+        raise InputError(f"records of {header.key_class} and {header.value_class} are not keyed scores")
+    keys, values = zip(*records)
+    scores = np.frombuffer(b"".join(values), ">f8").astype(float)
+    return {"key": pa.array(list(map(decode_text, keys)), pa.string()), "score": pa.array(scores)}

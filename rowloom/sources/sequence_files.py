@@ -1,8 +1,8 @@
-"""Hadoop sequence files as raw key and value bytes, for record classes that are not on Spark's classpath.
+"""Hadoop sequence files as DataFrames, by way of their raw key and value bytes.
 
-Spark's own sequence file support insists on loading those classes. A file is a header and then runs of
-records, each run preceded by the file's 16-byte sync marker. That marker makes files splittable, so a
-large file is read by many tasks.
+Spark's own support needs RDDs, and the records' Java classes on every executor. A file is a header and
+then runs of records, each run preceded by the file's 16-byte sync marker. That marker makes files
+splittable, so a large file is read by many tasks.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from rowloom.limits import SPLIT_BYTES
 MAGIC = b"SEQ\x06"
 SYNC_ESCAPE = b"\xff\xff\xff\xff"
 SYNC_LENGTH = 16
+TEXT_CLASS = "org.apache.hadoop.io.Text"
 CODECS = {
     "org.apache.hadoop.io.compress.DefaultCodec": zlib.decompress,
     "org.apache.hadoop.io.compress.DeflateCodec": zlib.decompress,
@@ -69,7 +70,10 @@ def read_header(file: SharedPath) -> Header:
 def read_sequence_files(
     spark: SparkSession, path: str, decode: Callable[[Header, list[Record]], dict[str, pa.Array]], fields: str
 ) -> DataFrame:
-    """The `fields` that `decode` makes of each record, with its `file_name` and a `pos` that rises within the file."""
+    """The `fields` that `decode` makes of each record, with its `file_name` and a `pos` that rises within the file.
+
+    Partitions, and the rows in them, follow the files in name order.
+    """
     split_bytes = SPLIT_BYTES.of(spark)
     files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
     splits = files.select("path", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start"))
@@ -85,7 +89,7 @@ def read_sequence_files(
                     place = {"file_name": pa.repeat(uri.rpartition("/")[2], len(chunk)), "pos": pa.array(places)}
                     yield pa.record_batch({**decode(header, list(records)), **place})
 
-    return map_batches(splits.repartition(tasks), read_splits, f"{fields}, file_name string, pos bigint")
+    return map_batches(splits.repartitionByRange(tasks, "path", "start").sortWithinPartitions("path", "start"), read_splits, f"{fields}, file_name string, pos bigint")
 
 
 def write_sequence_files(
@@ -118,7 +122,11 @@ def encode_text(text: str) -> bytes:
     return struct.pack("b", -112 - len(count)) + count + content
 
 
-def read_text(stream: BinaryIO) -> str:
+def decode_text(content: bytes) -> str:
+    return content[1:].decode() if content[0] < 128 else _read_text(io.BytesIO(content))
+
+
+def _read_text(stream: BinaryIO) -> str:
     return stream.read(_read_count(stream)).decode()
 
 
@@ -142,13 +150,13 @@ def _parse_header(content: bytes, uri: str) -> Header:
     stream = io.BytesIO(content)
     if stream.read(len(MAGIC)) != MAGIC:
         raise InputError(f"{uri} is not a sequence file")
-    key_class, value_class = read_text(stream), read_text(stream)
+    key_class, value_class = _read_text(stream), _read_text(stream)
     compressed, in_blocks = stream.read(2)
-    codec = read_text(stream) if compressed else None
+    codec = _read_text(stream) if compressed else None
     if codec is not None and codec not in CODECS:
         raise InputError(f"{uri} is compressed with {codec}, which is not supported")
     for _ in range(2 * int.from_bytes(stream.read(4))):
-        read_text(stream)
+        _read_text(stream)
     return Header(key_class, value_class, codec, bool(in_blocks), stream.read(SYNC_LENGTH))
 
 

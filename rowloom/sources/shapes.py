@@ -31,7 +31,7 @@ class Size:
     different names get a list with one name each. An explicit `number` overrides them all.
     """
 
-    field: str | Sequence[str] | None = None
+    field: Sequence[str] | str | None = None
     number: int | None = None
 
 
@@ -45,7 +45,9 @@ class DeclaredSizes:
         self._folders = folders
 
     def find(self, field: str | Sequence[str]) -> int | None:
-        names = [field] * len(self._folders) if isinstance(field, str) else field
+        names = [field] if isinstance(field, str) else list(field)
+        if len(names) == 1:
+            names *= len(self._folders)
         if len(names) != len(self._folders):
             raise ShapeError(f"{len(names)} field names were given for {len(self._folders)} shape folders")
         found = [folder[name] for folder, name in zip(self._folders, names) if name in folder]
