@@ -12,6 +12,7 @@ from rowloom.matrix import CELLS_SCHEMA
 from rowloom.models.pca import fit_pca, worst_reconstructed
 from rowloom.models.svd import power_iteration
 from rowloom.plans import models as jobs
+from rowloom.queries import sql
 from rowloom.queries.shop import FEATURES, INTERESTS, RESPONSES, TERMS, Shop, Table
 from rowloom.sources.models import COMPONENTS, read_coefficients
 
@@ -123,6 +124,20 @@ def class_weights_from_features(spark: SparkSession, data_dir: str) -> DataFrame
     return _stored_classifier(Shop(spark, data_dir), FEATURES, jobs.logistic_regression_job)
 
 
+CLASS_WEIGHTS_FROM_TERMS_SQL = sql.statement(
+    sql.S,
+    sql.columns(20000),
+    "classes AS (SELECT label, count(*) AS n FROM s JOIN row_labels USING (row_id) WHERE label IS NOT NULL GROUP BY ALL)",
+    """totals AS (
+           SELECT label, col_id, sum(value) AS total FROM s_cells JOIN row_labels USING (row_id)
+           WHERE value > 0 GROUP BY ALL)""",
+    """SELECT label AS name, -1::BIGINT AS col_id, ln(n / sum(n) OVER ()) AS weight FROM classes
+       UNION ALL
+       SELECT label, col_id, ln((coalesce(total, 0) + 1) / sum(coalesce(total, 0) + 1) OVER (PARTITION BY label))
+       FROM classes CROSS JOIN all_columns LEFT JOIN totals USING (label, col_id)""",
+)
+
+
 def class_weights_from_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class weights learnt from the search terms by naive Bayes. The log prior has `col_id` -1."""
     return _stored_classifier(Shop(spark, data_dir), TERMS, jobs.naive_bayes_job)
