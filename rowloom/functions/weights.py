@@ -14,11 +14,12 @@ _SCORES_PER_SLICE = 1 << 19
 
 
 class WeightSet:
-    """Weights from a table with a `name` and the vector columns of the rows to score, ordered by name."""
+    """Weights from a table with a `name`, an `intercept` and the rows' own vector columns, ordered by name."""
 
     def __init__(self, table: pa.Table, width: int):
         table = table.sort_by("name")
         self.names: pa.Array = table["name"].combine_chunks()
+        self._intercepts = table["intercept"].to_numpy()
         if "vec" in table.column_names:
             self._scorer = _DenseScorer(table["vec"].combine_chunks(), width)
         else:
@@ -30,7 +31,9 @@ class WeightSet:
             step = max(1, _SCORES_PER_SLICE // len(self.names))
             for start in range(0, batch.num_rows, step):
                 rows = batch.slice(start, step)
-                yield rows, self._scorer(rows)
+                scores = self._scorer(rows)
+                scores += self._intercepts
+                yield rows, scores
 
 
 def best_per_row(scores: np.ndarray, count: int) -> np.ndarray:

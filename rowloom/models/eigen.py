@@ -82,11 +82,11 @@ def leading_eigenpairs(
     found = Spectrum(np.empty(0), np.empty((0, width)))
     while (missing := min(count, width) - len(found.values)) > 0:
         start = random.standard_normal((missing + _EXTRA_VECTORS, width))
-        more = _search(multiply, start, found.vectors, missing, tolerance, noise)
+        more, leak = _search(multiply, start, found.vectors, missing, tolerance, noise)
         if not len(more.values):
             break
         found = Spectrum(np.concatenate([found.values, more.values]), np.vstack([found.vectors, more.vectors]))
-        noise = max(noise, NOISE_RATIO * found.values[0])
+        noise = max(noise, NOISE_RATIO * found.values[0], 10 * leak)
     return found.take(np.argsort(-found.values, kind="stable"))
 
 
@@ -99,9 +99,13 @@ def with_fixed_signs(vectors: np.ndarray) -> np.ndarray:
 
 def _search(
     multiply: Multiply, block: np.ndarray, excluded: np.ndarray, count: int, tolerance: float, noise: float
-) -> Spectrum:
-    """Grow a basis by the residuals of its best approximations, until the wanted ones have converged."""
-    size = len(block)
+) -> tuple[Spectrum, float]:
+    """Grow a basis by the residuals of its best approximations, until the wanted ones have converged.
+
+    Their inexactness *leaks* into the next search as a false eigenvalue, whose size is returned too. If
+    another search will follow, this one goes on for as long as that leak keeps shrinking.
+    """
+    size, leak = len(block), np.inf
     basis = images = np.empty((0, block.shape[1]))
     block = _orthonormal(block, excluded)
     for step in range(_MAX_PASSES):
@@ -111,13 +115,15 @@ def _search(
         best = Spectrum(values[:size], rotation[:size] @ basis)
         residuals = rotation[:size] @ images - best.values[:, None] * best.vectors
         wanted = np.flatnonzero(best.values[:count] > max(noise, _RESOLVED_RATIO * values[0]))
-        if step and np.all(np.linalg.norm(residuals[wanted], axis=1) <= tolerance * best.values[wanted]):
-            return best.take(wanted)
+        errors = np.linalg.norm(residuals[wanted], axis=1) / best.values[wanted]
+        earlier_leak, leak = leak, np.square(errors) @ best.values[wanted]
+        if step and np.all(errors <= tolerance) and (len(wanted) in (0, count) or leak >= earlier_leak / 2):
+            return best.take(wanted), leak
         if len(basis) >= _MAX_BASIS_BLOCKS * size:
             basis, images = rotation[: 3 * size] @ basis, rotation[: 3 * size] @ images
         block = _orthonormal(residuals, excluded, basis)
         if not len(block):
-            return best.take(wanted)
+            return best.take(wanted), leak
     raise ConvergenceError(f"the eigenvectors did not reach a tolerance of {tolerance} in {_MAX_PASSES} passes")
 
 

@@ -33,7 +33,10 @@ def index_ids(frame: DataFrame, id_column: str, index_column: str) -> Dictionary
 
 
 def compact_indices(cells: DataFrame) -> CompactMatrix:
-    """Add an order-preserving `row_index` and `col_index` to each cell. `cells` is read three times."""
+    """Replace each cell's ids by order-preserving indices, and keep them as `source_row_id` and `source_col_id`.
+
+    `cells` is read three times.
+    """
     rows, cols = run_together(
         cells.sparkSession,
         lambda: index_ids(cells, "row_id", "row_index"),
@@ -41,4 +44,7 @@ def compact_indices(cells: DataFrame) -> CompactMatrix:
     )
     for key, dictionary in (("col_id", cols), ("row_id", rows)):
         cells = Lookup(cells, key, dictionary.size * _DICTIONARY_ROW_BYTES).join(dictionary.table)
-    return CompactMatrix(cells.select("row_index", "col_index", "row_id", "col_id", "value"), rows, cols)
+    renumbered = cells.selectExpr(
+        "row_index AS row_id", "col_index AS col_id", "value", "row_id AS source_row_id", "col_id AS source_col_id"
+    )
+    return CompactMatrix(renumbered, rows, cols)

@@ -138,7 +138,7 @@ def gram_times(matrix: RowMatrix, vectors: RowMatrix) -> DataFrame:
     Both products happen in the task that reads the rows, and the Gram matrix is never formed.
     """
     matrix = matrix.keep()
-    scorer, width, is_sparse = Scorer(vectors, matrix), matrix.width, matrix.is_sparse
+    scorer, width, is_sparse = Scorer(vectors.keep("name"), matrix), matrix.width, matrix.is_sparse
 
     def multiply_back(rows: pa.RecordBatch, scores: np.ndarray, names: pa.Array) -> pa.RecordBatch:
         if is_sparse:

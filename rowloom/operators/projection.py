@@ -10,7 +10,6 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowloom.cluster.joins import Lookup
 from rowloom.cluster.tasks import map_vectors
 from rowloom.errors import ShapeError
 from rowloom.functions.blocks import dense_block, sparse_block
@@ -21,24 +20,23 @@ from rowloom.operators.centering import center_columns, subtract_vector
 from rowloom.operators.layout import to_sparse
 from rowloom.operators.local import labelled_vectors, single_vector
 from rowloom.operators.means import group_means
-from rowloom.operators.scorer import Scorer
+from rowloom.operators.scoring import dot_products
 
 
 def project_rows(matrix: RowMatrix, basis: RowMatrix, mean: RowMatrix | ArrayLike | None = None) -> DataFrame:
     """Score `x - mean` against each named basis vector. `mean` defaults to the column means.
 
-    Sparse rows are scored as they are and the mean's own score is subtracted, so they stay sparse.
+    Sparse rows stay sparse: they are scored as they are, with minus the mean's own score as the intercept.
     """
-    scorer = Scorer(basis, matrix)
+    basis = basis.keep("name")
     if not matrix.is_sparse:
-        return scorer.all_scores(center_columns(matrix) if mean is None else subtract_vector(matrix, mean))
+        return dot_products(center_columns(matrix) if mean is None else subtract_vector(matrix, mean), basis)
     if mean is None:
         origin = group_means(matrix).keep()
     else:
         origin = to_sparse(labelled_vectors(matrix.spark, single_vector(mean, matrix.width)[None]))
-    origin_scores = scorer.all_scores(origin).withColumnRenamed("score", "_origin")
-    scores = Lookup(scorer.all_scores(matrix), "name", scorer.bytes).join(origin_scores)
-    return scores.select(*matrix.labels, "name", (F.col("score") - F.col("_origin")).alias("score"))
+    intercepts = dot_products(origin, basis).selectExpr("name", "-score AS intercept")
+    return dot_products(matrix, basis.with_rows(basis.rows.join(intercepts, "name")))
 
 
 def times_array(matrix: RowMatrix, array: np.ndarray) -> RowMatrix:

@@ -36,13 +36,15 @@ class Scorer:
     """Weights made ready for matrices with the layout and width of `like`.
 
     Weights within the broadcast limit travel to the tasks, and rows are scored where they are read.
-    A larger set is cut into bands that meet the rows in an equi-join.
+    A larger set is cut into bands that meet the rows in an equi-join. If the weights have the label
+    `intercept`, it is added to their scores.
     """
 
     def __init__(self, weights: RowMatrix, like: RowMatrix):
         if weights.width != like.width:
             raise ShapeError(f"the weights are {weights.width} wide, but the matrix is {like.width} wide")
-        weights = weights.keep("name")
+        intercept = F.col("intercept") if "intercept" in weights.labels else F.lit(0.0)
+        weights = weights.keep("name", intercept.alias("intercept"))
         if weights.layout is not like.layout:
             weights = to_sparse(weights) if like.is_sparse else to_dense(weights)
         self._weights = weights
@@ -94,10 +96,11 @@ class Scorer:
         # Elements are read into columns first, once per record instead of once per record and name.
         numbers = [f"_x{position}" for position in range(matrix.width)]
         unpacked = [f"{term} AS {number}" for term, number in zip(element_terms("vec", matrix.width), numbers)]
-        constant = literal(self._table.to_pylist(), "array<struct<name:string,vec:array<double>>>")
-        pairs = matrix.rows.selectExpr("*", *unpacked).select("*", F.inline(constant).alias("name", "_weights"))
+        constant = literal(self._table.to_pylist(), "array<struct<name:string,intercept:double,vec:array<double>>>")
+        vectors = F.inline(constant).alias("name", "_intercept", "_weights")
+        pairs = matrix.rows.selectExpr("*", *unpacked).select("*", vectors)
         score = sum_of_products(numbers, element_terms("_weights", matrix.width))
-        return pairs.select(*matrix.labels, "name", score.alias("score"))
+        return pairs.select(*matrix.labels, "name", (score + F.col("_intercept")).alias("score"))
 
     def _by_join(self, matrix: RowMatrix) -> DataFrame:
         """Each join key pairs one block of rows with one band of weights that is within the broadcast limit."""
@@ -116,9 +119,10 @@ class Scorer:
         )
         copies = weights.rows.select(
             "name",
+            F.col("intercept").alias("_intercept"),
             vector.alias("_weights"),
             F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"),
             F.pmod(F.xxhash64("name"), F.lit(bands)).alias("_band"),
         )
         pairs = rows.join(copies.hint("merge"), ["_block", "_band"])
-        return pairs.select(*matrix.labels, "name", score.alias("score"))
+        return pairs.select(*matrix.labels, "name", (score + F.col("_intercept")).alias("score"))

@@ -1,6 +1,7 @@
 """Score every row of a large matrix against named weight vectors, and rank the results.
 
-Names must be distinct and not null. Where scores tie, the first name in UTF-8 byte order wins.
+Names must be distinct and not null. Where scores tie, the first name in UTF-8 byte order wins. A score
+is a plain dot product, unless the weights have the label `intercept`, which is then added.
 """
 
 from __future__ import annotations

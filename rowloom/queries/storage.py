@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowloom.cluster.files import SharedPath
 from rowloom.cluster.threads import run_together
-from rowloom.matrix import CELLS_SCHEMA, Layout, RowMatrix
+from rowloom.matrix import Layout, RowMatrix
 from rowloom.operators.layout import assemble_segments, to_cells, to_dense, to_sparse
 from rowloom.operators.products import transpose
 from rowloom.plans.maintenance import upsert_rows_job
@@ -162,4 +162,5 @@ def renumbered_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     output = shop.new_output("renumbered")
     compact_indices_job(spark, shop.path(INTERESTS), output, layout=INTERESTS.layout)
-    return shop.read_back(output, f"row_index bigint, col_index bigint, {CELLS_SCHEMA}")
+    stored = shop.read_back(output, "row_id bigint, col_id bigint, source_row_id bigint, source_col_id bigint, value double")
+    return stored.toDF("row_index", "col_index", "row_id", "col_id", "value")

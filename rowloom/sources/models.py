@@ -11,7 +11,7 @@ from rowloom.models.pca import PrincipalComponents
 from rowloom.models.regression import LinearModel
 from rowloom.operators.local import named_vectors
 from rowloom.sources.output import StagedOutput
-from rowloom.sources.side_files import offset_file, read_offset
+from rowloom.sources.side_files import offset_file, read_offset, read_weights
 
 MEANS = "means"
 COMPONENTS = "components"
@@ -50,10 +50,18 @@ def stage_linear_model(output: StagedOutput, model: LinearModel | RowMatrix) ->
     output.attach(INTERCEPTS, model.rows.select("name", "intercept"))
 
 
+def read_linear_model(spark: SparkSession, path: str, width: int) -> RowMatrix:
+    """A stored linear model as weights whose scores include the intercepts."""
+    weights = read_weights(spark, f"{path}/{WEIGHTS}", width)
+    return weights.with_rows(weights.rows.join(_read_intercepts(spark, path), "name"))
+
+
 def read_coefficients(spark: SparkSession, path: str) -> DataFrame:
     """A stored linear model with one row per `name`, `col_id` and `weight`. The intercept has `col_id` -1."""
     weights = spark.read.schema("name string, vec array<double>").parquet(f"{path}/{WEIGHTS}")
-    intercepts = spark.read.schema("name string, intercept double").parquet(f"{path}/{INTERCEPTS}")
-    return intercepts.selectExpr("name", "-1L AS col_id", "intercept AS weight").union(
-        weights.selectExpr("name", "posexplode(vec)")
-    )
+    intercepts = _read_intercepts(spark, path).selectExpr("name", "-1L AS col_id", "intercept AS weight")
+    return intercepts.union(weights.selectExpr("name", "posexplode(vec)"))
+
+
+def _read_intercepts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("name string, intercept double").parquet(f"{path}/{INTERCEPTS}")
