@@ -24,6 +24,7 @@ from rowloom.limits import DOUBLE_BYTES, require_fits_in_task
 
 Summary = TypeVar("Summary")
 
+_TASKS_PER_CORE = 2
 _MAX_FAN_IN = 256
 _MAX_MERGED_BYTES = 256 << 20
 
@@ -42,7 +43,7 @@ class BlockCache:
     """Rows held on the executors as ready-made NumPy blocks, for solvers that pass over them many times."""
 
     def __init__(self, blocks: DataFrame):
-        self._blocks = blocks
+        self._blocks = self._tasks = blocks
 
     def accumulate(
         self, add: Callable[[Any, np.ndarray, np.ndarray], None], operand: np.ndarray, shape: tuple[int, ...]
@@ -60,9 +61,11 @@ class BlockCache:
             return total
 
         try:
-            total = _reduce_partitions(self._blocks, partition_total, operator.iadd, math.prod(shape))
+            total = _reduce_partitions(self._tasks, partition_total, operator.iadd, math.prod(shape))
         finally:
             shared.destroy()
+        # Every task returns a whole total, so once the blocks are cached, a few tasks per core are enough.
+        self._tasks = self._blocks.coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
         return np.zeros(shape) if total is None else total
 
 

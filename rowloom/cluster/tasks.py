@@ -19,23 +19,18 @@ from rowloom.cluster.scratch import scratch_path
 from rowloom.functions.blocks import vector_column
 from rowloom.matrix import RowMatrix
 
+BatchesFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
+
 _NUMBERS_PER_SLICE = 1 << 20
 _PACKAGE = __name__.partition(".")[0]
 _shipped_to: set[str] = set()
 _lock = threading.Lock()
 
 
-def map_partitions(
-    frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
-) -> DataFrame:
+def map_partitions(frame: DataFrame, function: BatchesFunction, schema: StructType | str) -> DataFrame:
     """`mapInArrow` over the non-empty batches, with NaN and infinity treated as ordinary values."""
     ship_package(frame.sparkSession)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with np.errstate(invalid="ignore", over="ignore"):
-            yield from function(batch for batch in batches if batch.num_rows)
-
-    return frame.mapInArrow(run, schema)
+    return frame.mapInArrow(_as_task(function), schema)
 
 
 def map_batches(
@@ -45,6 +40,12 @@ def map_batches(
     return map_partitions(frame, lambda batches: (result for batch in batches for result in function(batch)), schema)
 
 
+def map_groups(frame: DataFrame, key: str, function: BatchesFunction, schema: str) -> DataFrame:
+    """Like `map_partitions`, once per value of `key`. The caller must have bounded the work of a group."""
+    ship_package(frame.sparkSession)
+    return frame.groupBy(key).applyInArrow(_as_task(function), schema)
+
+
 def map_vectors(matrix: RowMatrix, function: Callable[[pa.RecordBatch], np.ndarray], width: int) -> RowMatrix:
     """Replace the vectors of each slice of rows by the dense block that `function` makes of it, keeping the labels."""
     labels, step = matrix.labels, max(1, _NUMBERS_PER_SLICE // max(1, width))
@@ -72,6 +73,14 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(application)
 
 
+def _as_task(function: BatchesFunction) -> BatchesFunction:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with np.errstate(invalid="ignore", over="ignore"):
+            yield from function(batch for batch in batches if batch.num_rows)
+
+    return run
+
+
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
     for child in folder.iterdir():
         if child.is_dir():

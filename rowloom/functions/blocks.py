@@ -45,7 +45,7 @@ def chunks_by_cost(costs: np.ndarray, budget: int) -> Iterator[slice]:
 
 
 class SparseBlock(NamedTuple):
-    """Sparse rows as coordinates in row order, with repeated entries added up and zeros removed.
+    """Sparse rows as coordinates, sorted by row and column, with repeated entries added up.
 
     Entries point into `columns`, the ascending ids of the columns in use, so the cost of a product does
     not depend on the matrix's width. Dense operands hold one vector per *row* of their array.
@@ -71,7 +71,7 @@ class SparseBlock(NamedTuple):
         return dense
 
 
-def sparse_block(entries: pa.Array) -> SparseBlock:
+def sparse_block(entries: pa.Array, keep_zeros: bool = False) -> SparseBlock:
     flat = entries.flatten()
     columns, slots = factorize(flat.field("col_id").to_numpy())
     rows = np.repeat(np.arange(len(entries)), entries.value_lengths().to_numpy())
@@ -80,8 +80,9 @@ def sparse_block(entries: pa.Array) -> SparseBlock:
     starts = run_starts(cells[order])
     with np.errstate(invalid="ignore"):
         values = np.add.reduceat(flat.field("value").to_numpy()[order], starts)
-    stored = order[starts[values != 0]]
-    return SparseBlock(len(entries), columns, rows[stored], slots[stored], values[values != 0])
+    kept = (values != 0) | keep_zeros
+    stored = order[starts[kept]]
+    return SparseBlock(len(entries), columns, rows[stored], slots[stored], values[kept])
 
 
 def as_dense_block(batch: pa.RecordBatch, width: int) -> np.ndarray:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from rowloom.functions.blocks import chunks_by_cost, concatenated_ranges, factorize, run_starts
+from rowloom.functions.blocks import chunks_by_cost, concatenated_ranges, factorize, run_starts, sparse_block
 
 Ids = TypeVar("Ids", Column, np.ndarray)
 
@@ -51,12 +51,11 @@ class Segments(NamedTuple):
 
     @classmethod
     def from_lists(cls, lists: pa.ListArray) -> Segments:
-        flat = lists.flatten()
-        entries = np.empty(len(flat), _ENTRY)
-        for name in _ENTRY.names:
-            entries[name] = flat.field(name).to_numpy()
-        offsets = lists.offsets.to_numpy().astype(np.int64)
-        return cls(offsets - offsets[0], entries)
+        """Each list sorted by column, with repeated columns added up."""
+        block = sparse_block(lists, keep_zeros=True)
+        entries = np.empty(len(block.values), _ENTRY)
+        entries["col_id"], entries["value"] = block.columns[block.slots], block.values
+        return cls(_running_totals(np.bincount(block.rows, minlength=block.height)), entries)
 
     @classmethod
     def from_bytes(cls, packed: pa.ChunkedArray) -> Segments:
@@ -70,6 +69,10 @@ class Segments(NamedTuple):
         buffers = [None, pa.py_buffer(self.offsets * self.entries.itemsize), pa.py_buffer(self.entries.view(np.uint8))]
         return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
 
+    @property
+    def col_ids(self) -> np.ndarray:
+        return self.entries["col_id"]
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
@@ -80,31 +83,53 @@ class Segments(NamedTuple):
         return np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
 
     def where(self, wanted: np.ndarray) -> Segments:
-        return Segments(np.concatenate(([0], np.cumsum(wanted)))[self.offsets], self.entries[wanted])
+        return Segments(_running_totals(wanted)[self.offsets], self.entries[wanted])
+
+    def slices(self, starts: np.ndarray, lengths: np.ndarray) -> Segments:
+        """New segments, each a range of the entries."""
+        return Segments(_running_totals(lengths), self.entries.take(concatenated_ranges(starts, lengths)))
+
+    def fingerprints(self) -> np.ndarray:
+        """A hash of each segment's columns."""
+        return np.diff(_running_totals(band_of(self.col_ids, _HASH_PRIME))[self.offsets])
+
+
+class HeavyRows(NamedTuple):
+    """Result rows, by ascending id, with their numbers of terms. Each gets a matching stretch of the tiles."""
+
+    ids: np.ndarray
+    terms: np.ndarray
+
+    def contains(self, ids: np.ndarray) -> np.ndarray:
+        return self.ids.searchsorted(ids, "left") < self.ids.searchsorted(ids, "right")
 
+    def tile_of(self, ids: np.ndarray, salts: np.ndarray, tiles: int) -> np.ndarray:
+        rows, before = self.ids.searchsorted(ids), _running_totals(self.terms)
+        position = before[rows] + band_of(salts, _HASH_PRIME) / _HASH_PRIME * self.terms[rows]
+        return (position / before[-1] * tiles).astype(int)
 
-def route_to_tiles(left: Segments, right: Segments, tiles: int) -> Iterator[pa.RecordBatch]:
-    """One record per pair of segments and tile: the left entries that hash to it, and all the right ones."""
-    destinations = left.owners * tiles + band_of(left.entries["col_id"], tiles)
+
+def route_to_tiles(left: Segments, targets: np.ndarray, right: Segments, upper_only: bool) -> Iterator[pa.RecordBatch]:
+    """One record per pair of segments and tile: the left entries whose target it is, and their right partners.
+
+    With `upper_only`, partners that lie below all of a record's left entries are left behind.
+    """
+    destinations = left.owners * (targets.max(initial=0) + 1) + targets
     order = np.argsort(destinations, kind="stable")
     starts = run_starts(destinations[order])
-    owners, targets = np.divmod(destinations[order[starts]], tiles)
-    left_bytes = Segments(np.append(starts, len(order)), left.entries[order]).to_bytes()
-    right_bytes = right.to_bytes()
-    for chunk in chunks_by_cost(right.lengths[owners], _ENTRIES_PER_BATCH):
-        yield pa.record_batch(
-            {
-                "tile": targets[chunk].astype(np.int32),
-                "left": left_bytes[chunk].cast(pa.binary()),
-                "right": right_bytes.take(owners[chunk]).cast(pa.binary()),
-            }
-        )
+    owners, tiles = left.owners[order[starts]], targets[order[starts]].astype(np.int32)
+    grouped = Segments(np.append(starts, len(order)), left.entries.take(order))
+    firsts = _first_reaching(right, owners, grouped.col_ids[starts]) if upper_only else right.offsets[owners]
+    lengths, left_bytes = right.offsets[owners + 1] - firsts, grouped.to_bytes()
+    for chunk in chunks_by_cost(lengths + grouped.lengths, _ENTRIES_PER_BATCH):
+        sides = {"left": left_bytes[chunk], "right": right.slices(firsts[chunk], lengths[chunk]).to_bytes()}
+        yield pa.record_batch({"tile": tiles[chunk], **{side: content.cast(pa.binary()) for side, content in sides.items()}})
 
 
 def add_outer_products(left: Segments, right: Segments) -> Iterator[Cells]:
     """The non-zero cells of the sum of `outer(left[i], right[i])`, a few whole result rows at a time."""
-    row_ids, row_slots = factorize(left.entries["col_id"])
-    col_ids, col_slots = factorize(right.entries["col_id"])
+    row_ids, row_slots = factorize(left.col_ids)
+    col_ids, col_slots = factorize(right.col_ids)
     order = np.argsort(row_slots, kind="stable")
     row_slots, factors, owners = row_slots[order], left.entries["value"][order], left.owners[order]
     firsts, lengths = right.offsets[owners], right.lengths[owners]
@@ -133,6 +158,17 @@ def top_per_row(cells: Cells, scores: np.ndarray, count: int) -> Cells:
     return cells.take(ranked[concatenated_ranges(starts, np.minimum(np.diff(starts, append=len(ranked)), count))])
 
 
+def _running_totals(counts: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(counts)))
+
+
+def _first_reaching(segments: Segments, owners: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    """Where each of the sorted segments `owners` reaches its `lowest` column."""
+    ids, ranks = factorize(np.concatenate([lowest, segments.col_ids]))
+    keys = segments.owners * len(ids) + ranks[len(lowest) :]
+    return keys.searchsorted(owners * len(ids) + ranks[: len(lowest)])
+
+
 def _non_zero_sums(keys: np.ndarray, terms: np.ndarray, key_range: int) -> tuple[np.ndarray, np.ndarray]:
     distinct = None
     if key_range > _MAX_SLOTS_PER_TERM * len(keys):

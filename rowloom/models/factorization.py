@@ -57,7 +57,7 @@ def predict(positions: DataFrame, factors: Factors) -> DataFrame:
     """Add a `prediction` to each `(row_id, col_id)`. It is the overall mean if either id was never seen."""
     rows = factors.rows.rows.selectExpr("row_id", "offset AS _row_offset", "vec AS _row_vec")
     cols = factors.cols.rows.selectExpr("row_id AS col_id", "offset AS _col_offset", "vec AS _col_vec")
-    joined = lookup_join(lookup_join(positions, cols, "col_id", "left"), rows, "row_id", "left")
+    joined = lookup_join(lookup_join(positions, cols, "col_id", "left"), rows, "row_id", "left", like=positions)
     effect = F.col("_row_offset") + F.col("_col_offset") + dense_dot("_row_vec", "_col_vec", factors.rows.width)
     return joined.select(*positions.columns, (factors.mean + F.coalesce(effect, F.lit(0.0))).alias("prediction"))
 

@@ -28,6 +28,7 @@ from rowloom.operators.products import RepeatedProduct, swap_axes
 from rowloom.operators.projection import times_array
 
 _EXTRA_VECTORS = 10
+_GATHERED_ENTRY_BYTES = 96
 _MAX_SUBSPACE_ITERATIONS = 30
 
 
@@ -68,7 +69,7 @@ def power_iteration(cells: DataFrame, iterations: int) -> DataFrame:
     Starting from all ones, the vector is multiplied by the Gram matrix and scaled to length 1 a fixed
     number of times. A vector that becomes zero stays zero.
     """
-    columns = _column_ids(cells, 2)
+    columns = _column_ids(cells, 1)
     if columns is None:
         return _power_iteration_by_joins(cells, iterations)
     vector = np.ones((1, len(columns)))
@@ -82,8 +83,9 @@ def power_iteration(cells: DataFrame, iterations: int) -> DataFrame:
 
 
 def _column_ids(cells: DataFrame, vectors: int) -> np.ndarray | None:
-    """The ascending column ids, or None if a task could not hold that many vectors over them."""
-    table = collect_up_to(cells.select("col_id").distinct(), MODEL_BYTES.of(cells.sparkSession) // (DOUBLE_BYTES * vectors))
+    """The ascending column ids, or None if a task could not hold that many vectors over them, or a full row."""
+    most = MODEL_BYTES.of(cells.sparkSession) // max(DOUBLE_BYTES * vectors, _GATHERED_ENTRY_BYTES)
+    table = collect_up_to(cells.select("col_id").distinct(), most)
     return None if table is None else np.sort(table["col_id"].to_numpy())
 
 

@@ -65,6 +65,6 @@ def center_stored_cells(cells: DataFrame) -> DataFrame:
     col_means = materialize(cells.groupBy("col_id").agg(F.avg("value").alias("col_mean")), "column-means")
     residuals = lookup_join(cells, col_means, "col_id").withColumn("value", F.col("value") - F.col("col_mean"))
     row_effects = materialize(residuals.groupBy("row_id").agg(F.avg("value").alias("row_effect")), "row-effects")
-    return lookup_join(residuals, row_effects, "row_id").select(
+    return lookup_join(residuals, row_effects, "row_id", like=cells).select(
         "row_id", "col_id", "col_mean", "row_effect", (F.col("value") - F.col("row_effect")).alias("value")
     )

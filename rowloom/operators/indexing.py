@@ -42,9 +42,10 @@ def compact_indices(cells: DataFrame) -> CompactMatrix:
         lambda: index_ids(cells, "row_id", "row_index"),
         lambda: index_ids(cells, "col_id", "col_index"),
     )
+    indexed = cells
     for key, dictionary in (("col_id", cols), ("row_id", rows)):
-        cells = Lookup(cells, key, dictionary.size * _DICTIONARY_ROW_BYTES).join(dictionary.table)
-    renumbered = cells.selectExpr(
+        indexed = Lookup(indexed, key, dictionary.size * _DICTIONARY_ROW_BYTES, like=cells).join(dictionary.table)
+    renumbered = indexed.selectExpr(
         "row_index AS row_id", "col_index AS col_id", "value", "row_id AS source_row_id", "col_id AS source_col_id"
     )
     return CompactMatrix(renumbered, rows, cols)

@@ -25,9 +25,9 @@ from rowloom.functions.vectors import entry
 from rowloom.limits import DOUBLE_BYTES, fits_in_task
 from rowloom.matrix import Matrix, RowMatrix, records_of
 from rowloom.operators.adding import add_cells, add_rows, add_scaled_rows
-from rowloom.operators.layout import elements, merge_entries, to_cells
+from rowloom.operators.layout import elements, to_cells
 from rowloom.operators.scorer import Scorer
-from rowloom.operators.sparse_product import keep_all, sparse_product, sum_outer_products, upper_triangle
+from rowloom.operators.sparse_product import sparse_product, sum_outer_products
 from rowloom.operators.validation import enforce
 
 Shape = tuple[int | None, int | None]
@@ -126,8 +126,8 @@ def weighted_means(weights: Matrix, dense: RowMatrix) -> DataFrame:
 def gram(matrix: RowMatrix, upper_only: bool = False) -> DataFrame:
     """`transpose(X) * X`, where every record is a row of X by itself. It needs no join."""
     if matrix.is_sparse:
-        records = merge_entries(matrix).rows.select(F.col("entries").alias("left"))
-        return sum_outer_products(records, upper_triangle if upper_only else keep_all)
+        records = matrix.rows.select(F.col("entries").alias("left"))
+        return sum_outer_products(records, upper_only=upper_only)
     cells = _sum_dense_outer_products(matrix.rows.select(F.col("vec").alias("left")), matrix.width, matrix.width)
     return cells.where(F.col("row_id") <= F.col("col_id")) if upper_only else cells
 

@@ -59,7 +59,7 @@ def similar_columns_approx(cells: DataFrame, threshold: float, error: float = 0.
     def strong_pairs(found: Cells) -> Cells:
         return found.take((found.row_id < found.col_id) & (found.value >= threshold))
 
-    pairs = sparse_product(sample, sample, strong_pairs)
+    pairs = sparse_product(sample, sample, strong_pairs, upper_only=True)
     return pairs.withColumn("value", F.least("value", F.lit(1.0))).toDF("col_id", "other_id", "cosine")
 
 

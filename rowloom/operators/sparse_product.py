@@ -1,13 +1,13 @@
 """The exact product of two large sparse matrices, without one Spark row per pair of entries.
 
 `transpose(A) * B` is the sum, over the rows that A and B share, of their outer products. The result's
-rows are hashed into *tiles*. Each shared row is sent, packed, to the tiles that it contributes to, and
-one task per tile adds up the terms (Gustavson, 1978). A tile holds finished result rows, so it can drop
-unwanted cells at once and needs no further shuffle. Skew is met in both directions:
+rows are hashed into *tiles* of bounded work. Each shared row is sent, packed, to the tiles that it
+contributes to, where the terms are added up (Gustavson, 1978). A tile holds finished result rows, so it
+can drop unwanted cells at once and needs no further shuffle. Skew is met in both directions:
 
 * a very long shared row is cut into segments, whose combinations go to different tasks;
-* a result row with more terms than a tile should have is not routed at all. Every task sums its own
-  share of it, and Spark merges those partial sums by cell.
+* a result row with more terms than one tile should have is salted over several, and only such rows'
+  partial sums are shuffled once more.
 """
 
 from __future__ import annotations
@@ -17,13 +17,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.cluster.joins import heavy_keys, piece_count
 from rowloom.cluster.scratch import materialize
-from rowloom.cluster.tasks import map_batches, map_partitions
-from rowloom.functions.outer_products import Cells, Segments, add_outer_products, band_of, route_to_tiles
+from rowloom.cluster.sizes import collect_up_to
+from rowloom.cluster.tasks import map_batches, map_groups
+from rowloom.functions.outer_products import Cells, HeavyRows, Segments, add_outer_products, band_of, route_to_tiles
 from rowloom.limits import SEGMENT_ENTRIES, TILE_TERMS
 from rowloom.matrix import CELLS_SCHEMA
 from rowloom.operators.adding import add_cells
@@ -33,30 +35,47 @@ Finish = Callable[[Cells], Cells]
 
 _SIDES = ("left", "right")
 _MIN_TILE_TERMS = 100_000
+_MAX_HEAVY_ROWS = 2_000_000
+_MAX_TASKS = 100_000
+_MAX_PARTIAL_TILE_BYTES = 256 << 20
 
 
 def keep_all(cells: Cells) -> Cells:
     return cells
 
 
-def upper_triangle(cells: Cells) -> Cells:
-    return cells.take(cells.row_id <= cells.col_id)
-
-
-def sparse_product(left: DataFrame, right: DataFrame, finish: Finish = keep_all) -> DataFrame:
+def sparse_product(left: DataFrame, right: DataFrame, finish: Finish = keep_all, upper_only: bool = False) -> DataFrame:
     """The non-zero cells of `transpose(left) * right`. Both are distinct cells, and are read twice."""
-    return sum_outer_products(materialize(_paired_segments(left, right), "segments"), finish)
+    return sum_outer_products(materialize(_paired_segments(left, right), "segments"), finish, upper_only)
+
 
+def sum_outer_products(pairs: DataFrame, finish: Finish = keep_all, upper_only: bool = False) -> DataFrame:
+    """Sum the outer products of the entry lists `left` and `right`. Without `right`, `left` serves as both.
 
-def sum_outer_products(pairs: DataFrame, finish: Finish = keep_all) -> DataFrame:
-    """Sum the outer products of the entry lists `left` and `right`. Without `right`, `left` serves as both."""
+    Repeated columns within a list are added up first. With `upper_only`, the terms below the diagonal are neither shuffled nor returned.
+    """
     spark = pairs.sparkSession
-    budget = TILE_TERMS.of(spark)
-    light_terms, heavy_rows = _measure_result_rows(pairs, budget)
-    busy_cluster = min(spark.sparkContext.defaultParallelism, light_terms // _MIN_TILE_TERMS)
-    tiles = max(1, busy_cluster, math.ceil(light_terms / budget))
-    light = _add_in_tiles(pairs, heavy_rows, tiles, finish)
-    return light.union(_add_in_place(pairs, heavy_rows, finish)) if len(heavy_rows) else light
+    light_terms, heavy = _measure_result_rows(pairs, TILE_TERMS.of(spark))
+    heavy_terms, shared = int(heavy.terms.sum()), spark.sparkContext.broadcast(heavy)
+
+    def place_light(left: Segments, tiles: int) -> tuple[Segments, np.ndarray]:
+        light = left.where(~shared.value.contains(left.col_ids))
+        return light, band_of(light.col_ids, tiles)
+
+    def place_heavy(left: Segments, tiles: int) -> tuple[Segments, np.ndarray]:
+        # Content and partition are both the same again in a retried task, which row order need not be.
+        salts = left.fingerprints() + TaskContext.get().partitionId()
+        chosen = left.where(shared.value.contains(left.col_ids))
+        return chosen, shared.value.tile_of(chosen.col_ids, salts[chosen.owners], tiles)
+
+    def finish_sums(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        return [finish(Cells(*(column.to_numpy() for column in batch.columns))).to_batch()]
+
+    cells = _add_in_tiles(pairs, light_terms, place_light, upper_only, finish)
+    if not heavy_terms:
+        return cells
+    partial_sums = _add_in_tiles(pairs, heavy_terms, place_heavy, upper_only, keep_all, _MAX_PARTIAL_TILE_BYTES)
+    return cells.union(map_batches(add_cells(partial_sums), finish_sums, CELLS_SCHEMA))
 
 
 def _paired_segments(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -65,9 +84,10 @@ def _paired_segments(left: DataFrame, right: DataFrame) -> DataFrame:
     entry = F.struct("col_id", "value")
     on_left, on_right = left.select("row_id", entry.alias("left")), right.select("row_id", entry.alias("right"))
     both = on_left.unionByName(on_right, allowMissingColumns=True)
-    cells, keys = on_left if left is right else both, ["row_id"]
+    cells = on_left if left is right else both
     is_left, is_right = F.col("left").isNotNull(), F.col(cells.columns[-1]).isNotNull()
     long_rows = heavy_keys(cells, "row_id", limit, n_left=is_left, n_right=is_right)
+    keys = ["row_id"]
     if long_rows is not None:
         cells = both.join(long_rows, "row_id", "left")
         for side in _SIDES:
@@ -85,45 +105,54 @@ def _segments_met(side: str, limit: int) -> Column:
     return F.when(F.col(side).isNotNull(), own).otherwise(F.sequence(F.lit(0), segments - 1))
 
 
-def _measure_result_rows(pairs: DataFrame, budget: int) -> tuple[int, np.ndarray]:
-    """The terms of all light result rows, and the ids of the heavy ones: at most one per tile's worth of work."""
-    terms = pairs.select(F.size(pairs.columns[-1]).alias("terms"), "left").select(
-        "terms", F.explode("left.col_id").alias("row_id")
-    )
-    loads = terms.groupBy("row_id").agg(F.sum("terms").alias("terms"))
-    heavy = F.col("terms") > budget
-    [(light_terms, heavy_rows)] = loads.agg(
-        F.sum(F.when(~heavy, F.col("terms"))), F.collect_list(F.when(heavy, F.col("row_id")))
-    ).collect()
-    return light_terms or 0, np.array(heavy_rows, dtype=np.int64)
-
+def _measure_result_rows(pairs: DataFrame, limit: int) -> tuple[int, HeavyRows]:
+    """The terms of all light result rows together, and the rows with more than `limit` terms.
+
+    Should those be too many to broadcast, the limit is raised until they are not.
+    """
+    sized = pairs.select("left.col_id", F.size(pairs.columns[-1]).alias("terms"))
+    loads = sized.select(F.explode("col_id").alias("row_id"), "terms").groupBy("row_id").agg(F.sum("terms").alias("terms"))
+    heavy_id = F.when(F.col("terms") > limit, F.col("row_id")).alias("row_id")
+    found = collect_up_to(loads.groupBy(heavy_id).agg(F.sum("terms").alias("terms")), _MAX_HEAVY_ROWS)
+    if found is None:
+        return _measure_result_rows(pairs, 4 * limit)
+    heavy = HeavyRows(*(column.to_numpy() for column in found.drop_null().sort_by("row_id").columns))
+    return int(found["terms"].to_numpy().sum() - heavy.terms.sum()), heavy
+
+
+def _add_in_tiles(
+    pairs: DataFrame,
+    terms: int,
+    place: Callable[[Segments, int], tuple[Segments, np.ndarray]],
+    upper_only: bool,
+    finish: Finish,
+    max_bytes: float = math.inf,
+) -> DataFrame:
+    """Add up the terms of the left entries that `place` picks, in the tiles that it gives them.
+
+    A tile larger than `max_bytes` is added up in several goes, which only partial sums can afford.
+    """
+    spark = pairs.sparkSession
+    busy_cluster = min(spark.sparkContext.defaultParallelism, terms // _MIN_TILE_TERMS)
+    tiles = max(1, busy_cluster, math.ceil(terms / TILE_TERMS.of(spark)))
 
-def _add_in_tiles(pairs: DataFrame, heavy_rows: np.ndarray, tiles: int, finish: Finish) -> DataFrame:
     def route(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        left, right = _unpack(batch)
-        return route_to_tiles(left.where(~np.isin(left.entries["col_id"], heavy_rows)), right, tiles)
+        sides = [Segments.from_lists(column) for column in batch.columns]
+        return route_to_tiles(*place(sides[0], tiles), sides[-1], upper_only)
 
     def add_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            left, right = (Segments.from_bytes(pa.Table.from_batches(received)[side]) for side in _SIDES)
-            received.clear()
-            yield from (finish(cells).to_batch() for cells in add_outer_products(left, right))
+        for received in _tables_up_to(batches, max_bytes):
+            for cells in add_outer_products(*(Segments.from_bytes(received[side]) for side in _SIDES)):
+                yield finish(cells.take(cells.row_id <= cells.col_id) if upper_only else cells).to_batch()
 
     routed = map_batches(pairs, route, "tile int, left binary, right binary")
-    return map_partitions(routed.repartitionById(tiles, "tile"), add_tile, CELLS_SCHEMA)
-
-
-def _add_in_place(pairs: DataFrame, heavy_rows: np.ndarray, finish: Finish) -> DataFrame:
-    def add_share(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        left, right = _unpack(batch)
-        return map(Cells.to_batch, add_outer_products(left.where(np.isin(left.entries["col_id"], heavy_rows)), right))
-
-    def finish_sums(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
-        return [finish(Cells(*(column.to_numpy() for column in batch.columns))).to_batch()]
-
-    return map_batches(add_cells(map_batches(pairs, add_share, CELLS_SCHEMA)), finish_sums, CELLS_SCHEMA)
+    return map_groups(routed.repartitionById(min(tiles, _MAX_TASKS), "tile"), "tile", add_tile, CELLS_SCHEMA)
 
 
-def _unpack(batch: pa.RecordBatch) -> tuple[Segments, Segments]:
-    sides = [Segments.from_lists(column) for column in batch.columns]
-    return sides[0], sides[-1]
+def _tables_up_to(batches: Iterator[pa.RecordBatch], max_bytes: float) -> Iterator[pa.Table]:
+    for first in batches:
+        group, size = [first], first.nbytes
+        while size < max_bytes and (batch := next(batches, None)) is not None:
+            group.append(batch)
+            size += batch.nbytes
+        yield pa.Table.from_batches(group)

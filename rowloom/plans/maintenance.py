@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,9 +121,9 @@ def rescore_job(
 def read_score_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored scores, with the `action` that the last release took on their name: inserted, updated or kept."""
     table = SnapshotTable(spark, table_path)
-    actions = [(name, noted.action) for name, noted in _stored_names(table).items()]
-    scores = table.read().join(F.broadcast(spark.createDataFrame(actions, "name string, action string")), "name")
-    return scores.select("row_id", "name", "score", "action")
+    actions = [{"name": name, "action": noted.action} for name, noted in _stored_names(table).items()]
+    known = spark.createDataFrame(pa.Table.from_pylist(actions, pa.schema({"name": pa.string(), "action": pa.string()})))
+    return table.read().join(F.broadcast(known), "name").select("row_id", "name", "score", "action")
 
 
 def _stored_names(table: SnapshotTable) -> dict[str, _StoredName]:

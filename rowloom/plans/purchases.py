@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +32,13 @@ def purchase_matrix_job(
     lines = spark.read.schema("l_orderkey bigint, l_partkey bigint, l_quantity double").parquet(lineitem_path)
     lines = lines.toDF("order_id", "col_id", "value").where(finite_rule("value").condition)
     with staged_output(spark, output_path) as output:
-        (order_bytes, _), (customer_bytes, num_rows), (part_bytes, num_cols) = run_together(
-            spark, lambda: _bytes_and_bound(orders), lambda: _bytes_and_bound(customers), lambda: _bytes_and_bound(parts)
-        )
-        cells = add_cells(Lookup(lines, "order_id", order_bytes).join(orders))
-        cells = Lookup(cells, "col_id", part_bytes).join(parts)
-        cells = Lookup(cells, "row_id", customer_bytes).join(customers)
+        measures = (partial(_bytes_and_bound, table) for table in (orders, customers, parts))
+        (order_bytes, _), (_, num_rows), (part_bytes, num_cols) = run_together(spark, *measures)
+        totals = add_cells(Lookup(lines, "order_id", order_bytes).join(orders))
+        cells = Lookup(totals, "col_id", part_bytes, like=lines).join(parts)
         stage_shape(output, num_rows, num_cols)
-        output.write(assemble_rows(cells, num_cols, customers).rows)
+        # Unknown customers are dropped last, when each has one row and so no key can be heavy.
+        output.write(assemble_rows(cells, num_cols, customers).rows.join(customers, "row_id", "left_semi"))
 
 
 def _bytes_and_bound(table: DataFrame) -> tuple[int, int]:

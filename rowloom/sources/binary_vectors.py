@@ -1,9 +1,7 @@
-"""Matrices and named vectors in sequence files of `VectorWritable` records, as Hadoop-based solvers store them."""
+"""Matrices and named vectors in sequence files of binary vectors, as Hadoop-based solvers store them."""
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Iterator
 from enum import Enum
 
 import numpy as np
@@ -13,21 +11,13 @@ from pyspark.sql import functions as F
 
 from rowloom.cluster.files import SharedPath
 from rowloom.errors import InputError, ShapeError
+from rowloom.functions import writables
 from rowloom.functions.blocks import dense_block, sparse_block
 from rowloom.functions.rules import all_hold, sparse_rules
 from rowloom.functions.vectors import dense_from_entries, entries_from_dense, merged_entries
 from rowloom.matrix import Layout, RowMatrix
 from rowloom.sources.output import StagedOutput, staged_output
-from rowloom.sources.sequence_files import (
-    TEXT_CLASS,
-    Header,
-    Record,
-    decode_text,
-    encode_text,
-    read_header,
-    read_sequence_files,
-    write_sequence_files,
-)
+from rowloom.sources.sequence_files import Header, read_header, read_sequence_files, write_sequence_files
 
 
 class KeyType(str, Enum):
@@ -36,43 +26,35 @@ class KeyType(str, Enum):
     TEXT = "text"
 
 
-# The class names in a file's header, and the flag bits in the first byte of a vector.
-KEY_CLASSES = {
-    KeyType.INT: "org.apache.hadoop.io.IntWritable",
-    KeyType.LONG: "org.apache.hadoop.io.LongWritable",
-    KeyType.TEXT: TEXT_CLASS,
-}
-VECTOR_CLASS = "org.apache.mahout.math.VectorWritable"
-DENSE, SEQUENTIAL, NAMED, SINGLE_PRECISION = 1, 2, 4, 8
-
+_KEY_CLASSES = {KeyType.INT: writables.INT_CLASS, KeyType.LONG: writables.LONG_CLASS, KeyType.TEXT: writables.TEXT_CLASS}
+_INTEGER_KEYS = {writables.INT_CLASS: np.int32, writables.LONG_CLASS: np.int64}
 _MAX_WIDTH = 2**31 - 1
-_DOUBLE, _FLOAT = struct.Struct(">d"), struct.Struct(">f")
 
 
 def read_binary_vectors(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
     """Unscreened rows with a `row_id` (or a `name`, for text keys), a `file_name` and a rising `pos`.
 
-    Files may mix dense and sparse vectors. All are converted to `layout`, by default that of one record.
+    Files may mix dense and sparse vectors. All are converted to `layout`, by default that of the first.
     """
     sample = SharedPath(spark, path).first_data_file()
     if sample is None:
         raise InputError(f"{path} holds no files")
-    key, key_type = ("name", "string") if read_header(sample).key_class == TEXT_CLASS else ("row_id", "bigint")
+    key, key_type = ("row_id", "bigint") if read_header(sample).key_class in _INTEGER_KEYS else ("name", "string")
     records = read_sequence_files(spark, path, _decode, f"key {key_type}, {Layout.DENSE.ddl}, {Layout.SPARSE.ddl}")
     if layout is None:
         first = records.select(F.col("vec").isNull()).first()
         layout = Layout.SPARSE if first and first[0] else Layout.DENSE
     size, entries, vec = F.col("size"), F.col("entries"), F.col("vec")
     if layout is Layout.DENSE:
-        spread_out = F.when(all_hold(sparse_rules("size", finite=False)), dense_from_entries(merged_entries(entries), size))
-        vector = [F.coalesce(vec, spread_out).alias("vec")]
+        spread_out = dense_from_entries(merged_entries(entries), size)
+        vector = [F.coalesce(vec, F.when(all_hold(sparse_rules("size", finite=False)), spread_out)).alias("vec")]
     else:
         vector = [size, F.coalesce(entries, entries_from_dense(vec)).alias("entries")]
     return records.select(F.col("key").alias(key), *vector, "file_name", "pos")
 
 
 def write_binary_vectors(matrix: RowMatrix, path: str, key_type: KeyType = KeyType.LONG) -> None:
-    """Write rows under their `row_id`, or under their `name` for text keys, to a new folder.
+    """Write rows to a new folder under their `row_id`, or named vectors under text keys.
 
     Most solvers expect int keys. An id that does not fit fails the write; `compact_indices` makes them fit.
     """
@@ -81,83 +63,31 @@ def write_binary_vectors(matrix: RowMatrix, path: str, key_type: KeyType = KeyTy
 
 
 def stage_binary_vectors(output: StagedOutput, matrix: RowMatrix, key_type: KeyType) -> None:
-    width, key_type = matrix.width, KeyType(key_type)
+    width, is_sparse, key_class = matrix.width, matrix.is_sparse, _KEY_CLASSES[KeyType(key_type)]
     if width > _MAX_WIDTH:
         raise ShapeError(f"binary vectors can be at most {_MAX_WIDTH} wide, not {width}")
-    key = "name" if key_type is KeyType.TEXT else "row_id"
-    encode_vectors = _encode_sparse if matrix.is_sparse else _encode_dense
-
-    def encode(batch: pa.RecordBatch) -> Iterator[Record]:
-        return zip(_encode_keys(batch[key], key_type), encode_vectors(batch, width))
-
-    write_sequence_files(matrix.keep(key).rows, output.data_path, KEY_CLASSES[key_type], VECTOR_CLASS, encode)
-
-
-def _encode_keys(keys: pa.Array, key_type: KeyType) -> Iterator[bytes]:
-    if key_type is KeyType.TEXT:
-        return map(encode_text, keys.to_pylist())
-    return map(struct.Struct(">i" if key_type is KeyType.INT else ">q").pack, keys.to_pylist())
 
+    def encode(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+        keys = _encode_keys(batch["key"], key_class)
+        if is_sparse:
+            return keys, writables.encode_sparse_vectors(sparse_block(batch["entries"]), width)
+        return keys, writables.encode_dense_vectors(dense_block(batch["vec"], width))
 
-def _encode_dense(batch: pa.RecordBatch, width: int) -> Iterator[bytes]:
-    prefix = bytes([DENSE | SEQUENTIAL]) + _varint(width)
-    return (prefix + row.tobytes() for row in dense_block(batch["vec"], width).astype(">f8"))
+    keyed = matrix.keep(F.col("row_id" if "row_id" in matrix.labels else "name").alias("key"))
+    write_sequence_files(keyed.rows, output.data_path, key_class, writables.VECTOR_CLASS, encode)
 
 
-def _encode_sparse(batch: pa.RecordBatch, width: int) -> Iterator[bytes]:
-    """Entries ascend, each position being stored as its distance from the one before."""
-    prefix, block = bytes([SEQUENTIAL]) + _varint(width), sparse_block(batch["entries"])
-    positions = block.columns[block.slots]
-    gaps = np.where(np.diff(block.rows, prepend=-1) > 0, positions, np.diff(positions, prepend=0))
-    entries = [_varint(gap) + _DOUBLE.pack(value) for gap, value in zip(gaps.tolist(), block.values.tolist())]
-    bounds = np.searchsorted(block.rows, np.arange(block.height + 1)).tolist()
-    return (prefix + _varint(stop - start) + b"".join(entries[start:stop]) for start, stop in zip(bounds, bounds[1:]))
+def _encode_keys(keys: pa.Array, key_class: str) -> pa.Array:
+    if key_class in _INTEGER_KEYS:
+        return writables.big_endian(keys.cast(pa.from_numpy_dtype(_INTEGER_KEYS[key_class])).to_numpy())
+    return writables.encode_texts(keys.cast(pa.string()))
 
 
-def _decode(header: Header, records: list[Record]) -> dict[str, pa.Array]:
-    """Each record fills either `vec` or `entries`, as it is stored."""
-    if header.value_class != VECTOR_CLASS or header.key_class not in KEY_CLASSES.values():
+def _decode(header: Header, keys: pa.Array, values: pa.Array) -> dict[str, pa.Array]:
+    if header.value_class != writables.VECTOR_CLASS or header.key_class not in _KEY_CLASSES.values():
         raise InputError(f"records of {header.key_class} and {header.value_class} are not keyed vectors")
-    if header.key_class == TEXT_CLASS:
-        keys = [decode_text(key) for key, _ in records]
+    if header.key_class in _INTEGER_KEYS:
+        keys = pa.array(writables.from_big_endian(keys, _INTEGER_KEYS[header.key_class]), pa.int64())
     else:
-        keys = [int.from_bytes(key, signed=True) for key, _ in records]
-    sizes, dense, positions, values = zip(*(_decode_vector(value) for _, value in records))
-    positions, values = pa.array(positions, pa.list_(pa.int64())), pa.array(values, pa.list_(pa.float64()))
-    entries = pa.StructArray.from_arrays([positions.flatten(), values.flatten()], ["col_id", "value"])
-    return {
-        "key": pa.array(keys),
-        "vec": pa.array(dense, pa.list_(pa.float64())),
-        "size": pa.array(sizes),
-        "entries": pa.ListArray.from_arrays(positions.offsets, entries, mask=positions.is_null()),
-    }
-
-
-def _decode_vector(content: bytes) -> tuple[int, np.ndarray | None, list[int] | None, list[float] | None]:
-    """The size, and either all elements or the stored positions and values. A trailing name is ignored."""
-    flags = content[0]
-    number = _FLOAT if flags & SINGLE_PRECISION else _DOUBLE
-    size, at = _read_varint(content, 1)
-    if flags & DENSE:
-        return size, np.frombuffer(content, number.format, size, at).astype(float), None, None
-    count, at = _read_varint(content, at)
-    positions, values, position = [], [], 0
-    for _ in range(count):
-        stored, at = _read_varint(content, at)
-        position = position + stored if flags & SEQUENTIAL else stored
-        positions.append(position)
-        values.extend(number.unpack_from(content, at))
-        at += number.size
-    return size, None, positions, values
-
-
-def _varint(number: int) -> bytes:
-    """Seven bits per byte, lowest first; the top bit says that more follow."""
-    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)
-
-
-def _read_varint(content: bytes, at: int) -> tuple[int, int]:
-    if content[at] < 128:
-        return content[at], at + 1
-    higher, end = _read_varint(content, at + 1)
-    return higher << 7 | content[at] & 127, end
+        keys = writables.decode_texts(keys)
+    return {"key": keys, **writables.decode_vectors(values)}

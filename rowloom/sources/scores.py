@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Iterator
 from enum import Enum
 
 import numpy as np
@@ -12,18 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowloom.errors import InputError
+from rowloom.functions import writables
 from rowloom.sources.output import StagedOutput, staged_output
-from rowloom.sources.sequence_files import (
-    TEXT_CLASS,
-    Header,
-    Record,
-    decode_text,
-    encode_text,
-    read_sequence_files,
-    write_sequence_files,
-)
+from rowloom.sources.sequence_files import Header, read_sequence_files, write_sequence_files
 
-DOUBLE_CLASS = "org.apache.hadoop.io.DoubleWritable"
+_CLASSES = writables.TEXT_CLASS, writables.DOUBLE_CLASS
 
 
 class ScoreFormat(str, Enum):
@@ -45,7 +36,7 @@ def stage_scores(output: StagedOutput, scores: DataFrame, file_format: ScoreForm
     if ScoreFormat(file_format) is ScoreFormat.PARQUET:
         output.write(scores)
     else:
-        write_sequence_files(scores, output.data_path, TEXT_CLASS, DOUBLE_CLASS, _encode)
+        write_sequence_files(scores, output.data_path, *_CLASSES, _encode)
 
 
 def read_score_files(spark: SparkSession, path: str) -> DataFrame:
@@ -53,13 +44,11 @@ def read_score_files(spark: SparkSession, path: str) -> DataFrame:
     return read_sequence_files(spark, path, _decode, "key string, score double").select("key", "score")
 
 
-def _encode(batch: pa.RecordBatch) -> Iterator[Record]:
-    return zip(map(encode_text, batch["key"].to_numpy(False)), map(struct.Struct(">d").pack, batch["score"].to_numpy()))
+def _encode(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+    return writables.encode_texts(batch["key"]), writables.big_endian(batch["score"].to_numpy())
 
 
-def _decode(header: Header, records: list[Record]) -> dict[str, pa.Array]:
-    if (header.key_class, header.value_class) != (TEXT_CLASS, DOUBLE_CLASS):
+def _decode(header: Header, keys: pa.Array, values: pa.Array) -> dict[str, pa.Array]:
+    if (header.key_class, header.value_class) != _CLASSES:
         raise InputError(f"records of {header.key_class} and {header.value_class} are not keyed scores")
-    keys, values = zip(*records)
-    scores = np.frombuffer(b"".join(values), ">f8").astype(float)
-    return {"key": pa.array(list(map(decode_text, keys)), pa.string()), "score": pa.array(scores)}
+    return {"key": writables.decode_texts(keys), "score": pa.array(writables.from_big_endian(values, np.float64))}

@@ -14,12 +14,14 @@ import math
 import secrets
 import struct
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +29,14 @@ from pyspark.sql import functions as F
 from rowloom.cluster.files import SharedPath
 from rowloom.cluster.tasks import map_batches, map_partitions
 from rowloom.errors import InputError
+from rowloom.functions.blocks import chunks_by_cost
+from rowloom.functions.writables import big_endian, encode_texts, end_to_end, read_count, read_text, side_by_side
 from rowloom.limits import SPLIT_BYTES
 
 # Constants of the sequence file format, version 6, and the codecs that can be read.
 MAGIC = b"SEQ\x06"
 SYNC_ESCAPE = b"\xff\xff\xff\xff"
 SYNC_LENGTH = 16
-TEXT_CLASS = "org.apache.hadoop.io.Text"
 CODECS = {
     "org.apache.hadoop.io.compress.DefaultCodec": zlib.decompress,
     "org.apache.hadoop.io.compress.DeflateCodec": zlib.decompress,
@@ -41,15 +44,13 @@ CODECS = {
     "org.apache.hadoop.io.compress.BZip2Codec": bz2.decompress,
 }
 
-_LENGTHS = struct.Struct(">ii")
+_LENGTHS = struct.Struct(">II")
 _READ_AHEAD_BYTES = 1 << 20
-_RECORDS_PER_BATCH = 4096
-_RECORDS_PER_RUN = 256
+_RUN_BYTES = 100 << 10
+_RUNS_PER_BATCH = 16
 # A record's place is its run's byte offset, followed by this many bits for its number in the run.
 _RUN_BITS = 24
 
-Record = tuple[bytes, bytes]
-
 
 class Header(NamedTuple):
     key_class: str
@@ -59,6 +60,11 @@ class Header(NamedTuple):
     sync: bytes
 
 
+# From a batch to its binary keys and values, and from those to the columns of a batch.
+Encode = Callable[[pa.RecordBatch], tuple[pa.Array, pa.Array]]
+Decode = Callable[[Header, pa.Array, pa.Array], dict[str, pa.Array]]
+
+
 def is_sequence_file(file: SharedPath) -> bool:
     return file.read_bytes(len(MAGIC)) == MAGIC
 
@@ -67,34 +73,31 @@ def read_header(file: SharedPath) -> Header:
     return _parse_header(file.read_bytes(_READ_AHEAD_BYTES), file.uri)
 
 
-def read_sequence_files(
-    spark: SparkSession, path: str, decode: Callable[[Header, list[Record]], dict[str, pa.Array]], fields: str
-) -> DataFrame:
-    """The `fields` that `decode` makes of each record, with its `file_name` and a `pos` that rises within the file.
+def read_sequence_files(spark: SparkSession, path: str, decode: Decode, fields: str) -> DataFrame:
+    """The `fields` that `decode` makes of the records, with their `file_name` and a `pos` that rises within a file.
 
     Partitions, and the rows in them, follow the files in name order.
     """
     split_bytes = SPLIT_BYTES.of(spark)
     files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
-    splits = files.select("path", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start"))
+    splits = files.selectExpr("path", f"explode(sequence(0, length - 1, {split_bytes})) AS start")
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(SharedPath(spark, path).total_bytes() / split_bytes))
 
     def read_splits(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for uri, start in zip(batch["path"].to_pylist(), batch["start"].to_pylist()):
             with _open(uri) as file:
                 header = _parse_header(file.read(_READ_AHEAD_BYTES), uri)
-                placed = _split_records(file, header, start, split_bytes)
-                while chunk := list(islice(placed, _RECORDS_PER_BATCH)):
-                    places, records = zip(*chunk)
-                    place = {"file_name": pa.repeat(uri.rpartition("/")[2], len(chunk)), "pos": pa.array(places)}
-                    yield pa.record_batch({**decode(header, list(records)), **place})
+                runs = _split_runs(file, header, start, split_bytes)
+                while chunk := list(islice(runs, _RUNS_PER_BATCH)):
+                    keys, values, places = map(pa.concat_arrays, zip(*chunk))
+                    names = pa.repeat(uri.rpartition("/")[2], len(places))
+                    yield pa.record_batch({**decode(header, keys, values), "file_name": names, "pos": places})
 
-    return map_batches(splits.repartitionByRange(tasks, "path", "start").sortWithinPartitions("path", "start"), read_splits, f"{fields}, file_name string, pos bigint")
+    in_order = splits.repartitionByRange(tasks, "path", "start").sortWithinPartitions("path", "start")
+    return map_batches(in_order, read_splits, f"{fields}, file_name string, pos bigint")
 
 
-def write_sequence_files(
-    frame: DataFrame, folder: str, key_class: str, value_class: str, encode: Callable[[pa.RecordBatch], Iterable[Record]]
-) -> None:
+def write_sequence_files(frame: DataFrame, folder: str, key_class: str, value_class: str, encode: Encode) -> None:
     """Write a new `folder` with one uncompressed file per partition.
 
     With the sync marker as its line separator, Spark's text writer lays out exactly such a file, and
@@ -102,43 +105,22 @@ def write_sequence_files(
     """
     sync = secrets.token_urlsafe(SYNC_LENGTH)[:SYNC_LENGTH]
     uncompressed_without_metadata = struct.pack(">??i", False, False, 0)
-    header = MAGIC + encode_text(key_class) + encode_text(value_class) + uncompressed_without_metadata
+    header = b"".join([MAGIC, *encode_texts(pa.array([key_class, value_class])).to_pylist(), uncompressed_without_metadata])
 
     def to_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"run": [header]})
-        for batch in batches:
-            yield pa.record_batch({"run": _runs(encode(batch))})
+        yield from (pa.record_batch({"run": _runs(*encode(batch))}) for batch in batches)
 
     runs = map_partitions(frame, to_runs, "run binary").select(F.col("run").cast("string"))
     runs.write.text(folder, compression="none", lineSep=sync)
 
 
-def encode_text(text: str) -> bytes:
-    """Hadoop's `Text`: UTF-8 after a variable-length count of bytes."""
-    content = text.encode()
-    if len(content) < 128:
-        return bytes([len(content)]) + content
-    count = len(content).to_bytes(4).lstrip(b"\0")
-    return struct.pack("b", -112 - len(count)) + count + content
-
-
-def decode_text(content: bytes) -> str:
-    return content[1:].decode() if content[0] < 128 else _read_text(io.BytesIO(content))
-
-
-def _read_text(stream: BinaryIO) -> str:
-    return stream.read(_read_count(stream)).decode()
-
-
-def _runs(records: Iterable[Record]) -> list[bytes]:
-    framed = [_LENGTHS.pack(len(key) + len(value), len(key)) + key + value for key, value in records]
-    starts = range(0, len(framed), _RECORDS_PER_RUN)
-    return [b"".join(framed[start : start + _RECORDS_PER_RUN]) + SYNC_ESCAPE for start in starts]
-
-
-def _read_count(stream: BinaryIO) -> int:
-    first = int.from_bytes(stream.read(1), signed=True)
-    return first if first >= 0 else int.from_bytes(stream.read(-112 - first))
+def _runs(keys: pa.Array, values: pa.Array) -> pa.Array:
+    key_lengths = pc.binary_length(keys).to_numpy()
+    record_lengths = key_lengths + pc.binary_length(values).to_numpy()
+    records = side_by_side(big_endian(record_lengths), big_endian(key_lengths), keys, values)
+    bounds = [0, *(run.stop for run in chunks_by_cost(record_lengths, _RUN_BYTES))]
+    return side_by_side(end_to_end(records, bounds), SYNC_ESCAPE)
 
 
 def _open(uri: str) -> pa.NativeFile:
@@ -150,18 +132,18 @@ def _parse_header(content: bytes, uri: str) -> Header:
     stream = io.BytesIO(content)
     if stream.read(len(MAGIC)) != MAGIC:
         raise InputError(f"{uri} is not a sequence file")
-    key_class, value_class = _read_text(stream), _read_text(stream)
+    key_class, value_class = read_text(stream), read_text(stream)
     compressed, in_blocks = stream.read(2)
-    codec = _read_text(stream) if compressed else None
+    codec = read_text(stream) if compressed else None
     if codec is not None and codec not in CODECS:
         raise InputError(f"{uri} is compressed with {codec}, which is not supported")
     for _ in range(2 * int.from_bytes(stream.read(4))):
-        _read_text(stream)
+        read_text(stream)
     return Header(key_class, value_class, codec, bool(in_blocks), stream.read(SYNC_LENGTH))
 
 
-def _split_records(file: pa.NativeFile, header: Header, start: int, length: int) -> Iterator[tuple[int, Record]]:
-    """The records after every sync marker that begins within the split. The last run may end beyond it."""
+def _split_runs(file: pa.NativeFile, header: Header, start: int, length: int) -> Iterator[list[pa.Array]]:
+    """Keys, values and places of each run whose sync marker begins in the split. The last may end beyond it."""
     file.seek(start)
     content = bytearray(file.read(length))
     while content.find(header.sync, length) < 0 and (more := file.read(_READ_AHEAD_BYTES)):
@@ -169,27 +151,32 @@ def _split_records(file: pa.NativeFile, header: Header, start: int, length: int)
     marker = content.find(header.sync)
     while 0 <= marker < length:
         following = content.find(header.sync, marker + SYNC_LENGTH)
-        run = bytes(content[marker + SYNC_LENGTH : following - len(SYNC_ESCAPE) if following >= 0 else None])
-        records = _block_records(run, header) if header.in_blocks and run else _plain_records(run, header)
-        yield from enumerate(records, (start + marker) << _RUN_BITS)
+        if run := bytes(content[marker + SYNC_LENGTH : following - len(SYNC_ESCAPE) if following >= 0 else None]):
+            keys, values = _block_records(run, header) if header.in_blocks else _plain_records(run, header)
+            yield [keys, values, pa.array(np.arange(len(keys)) + ((start + marker) << _RUN_BITS))]
         marker = following
 
 
-def _plain_records(run: bytes, header: Header) -> Iterator[Record]:
-    decompress, end = CODECS.get(header.codec, bytes), 0
+def _plain_records(run: bytes, header: Header) -> tuple[pa.Array, pa.Array]:
+    keys, values, end = [], [], 0
     while end < len(run):
         record_length, key_length = _LENGTHS.unpack_from(run, end)
         key_start = end + _LENGTHS.size
-        end = key_start + record_length
-        if end > len(run) or not 0 <= key_length <= record_length:
+        value_start, end = key_start + key_length, key_start + record_length
+        if not value_start <= end <= len(run):
             raise InputError("a sequence file is truncated or damaged")
-        yield run[key_start : key_start + key_length], decompress(run[key_start + key_length : end])
+        keys.append(run[key_start:value_start])
+        values.append(run[value_start:end])
+    return pa.array(keys, pa.binary()), pa.array(map(CODECS[header.codec], values) if header.codec else values, pa.binary())
 
 
-def _block_records(run: bytes, header: Header) -> Iterator[Record]:
+def _block_records(run: bytes, header: Header) -> tuple[pa.Array, pa.Array]:
     """A block has a record count and four compressed parts: key lengths, keys, value lengths and values."""
     stream = io.BytesIO(run)
-    count = _read_count(stream)
-    parts = [io.BytesIO(CODECS[header.codec](stream.read(_read_count(stream)))) for _ in range(4)]
-    key_lengths, keys, value_lengths, values = parts
-    return ((keys.read(_read_count(key_lengths)), values.read(_read_count(value_lengths))) for _ in range(count))
+    count = read_count(stream)
+
+    def next_column() -> pa.Array:
+        lengths, content = (io.BytesIO(CODECS[header.codec](stream.read(read_count(stream)))) for _ in range(2))
+        return pa.array([content.read(read_count(lengths)) for _ in range(count)], pa.binary())
+
+    return next_column(), next_column()

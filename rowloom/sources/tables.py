@@ -162,12 +162,13 @@ class KeyedTable(SnapshotTable):
     def _plan(self, changes: DataFrame) -> tuple[int, list[str]]:
         """The number of buckets from now on, and the stored parts that must be rewritten."""
         counts = dict(changes.groupBy(self._bucket(self._buckets)).count().collect())
-        rows = sum(counts.values()) + (self.read().count() if self.parts else 0)
+        touched = [str(bucket) for bucket in counts]
+        # Hashing fills the buckets evenly, so the touched ones tell the size of the whole table.
+        stored = self.read(touched).count() * self._buckets // len(touched) if touched and self.parts else 0
+        rows = stored + sum(counts.values())
         busy_cluster = min(self.spark.sparkContext.defaultParallelism, rows // _MIN_BUCKET_ROWS)
         wanted = max(busy_cluster, math.ceil(rows / BUCKET_ROWS.of(self.spark)))
-        if wanted >= 2 * self._buckets:
-            return wanted, list(self.parts)
-        return self._buckets, [str(bucket) for bucket in counts]
+        return (wanted, list(self.parts)) if wanted >= 2 * self._buckets else (self._buckets, touched)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

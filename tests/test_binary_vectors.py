@@ -9,11 +9,11 @@ from numpy.testing import assert_array_equal
 
 import rowloom
 from rowloom import Layout
+from rowloom.functions.writables import DOUBLE_CLASS, INT_CLASS, TEXT_CLASS, VECTOR_CLASS
 from rowloom.limits import SPLIT_BYTES
 from rowloom.plans.scoring import dot_products_job
-from rowloom.sources.binary_vectors import KEY_CLASSES, VECTOR_CLASS, KeyType, write_binary_vectors
-from rowloom.sources.scores import DOUBLE_CLASS, read_score_files
-from rowloom.sources.sequence_files import TEXT_CLASS
+from rowloom.sources.binary_vectors import KeyType, write_binary_vectors
+from rowloom.sources.scores import read_score_files
 from tests.builders import WEIGHTS, A, dense, sparse, vectors
 
 # The vector [0, 1.5, 0, -2] in each of the encodings, made up for the test.
@@ -27,7 +27,7 @@ ENCODINGS = {
 
 
 def handmade_file(values):
-    classes = b"".join(bytes([len(name)]) + name.encode() for name in (KEY_CLASSES[KeyType.INT], VECTOR_CLASS))
+    classes = b"".join(bytes([len(name)]) + name.encode() for name in (INT_CLASS, VECTOR_CLASS))
     records = b"".join(struct.pack(">iii", 4 + len(value), 4, -key) + value for key, value in enumerate(values))
     return b"SEQ\x06" + classes + bytes(6) + bytes(range(100, 116)) + records
 
@@ -73,6 +73,11 @@ def test_files_that_hadoop_wrote_are_read_in_order(spark, tmp_path, configure, k
     assert read_score_files(spark, str(tmp_path / "s")).collect() == scores
 
 
+def test_a_file_of_nothing_but_empty_rows(spark, tmp_path):
+    write_binary_vectors(sparse(spark, [[0, 0]]), str(tmp_path / "m"))
+    assert vectors(rowloom.read_records(spark, str(tmp_path / "m"), Layout.DENSE)) == [[0, 0]]
+
+
 def test_an_id_beyond_32_bits_fails_an_int_keyed_write(spark, tmp_path):
     with pytest.raises(Exception, match="2147483647"):
         write_binary_vectors(dense(spark, {2**32 + 1: [1]}), str(tmp_path / "m"), KeyType.INT)
