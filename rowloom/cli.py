@@ -84,7 +84,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description, allow_abbrev=False)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description, allow_abbrev=False)
         for parameter, kind in _parameters(job):
             if is_dataclass(kind):
                 for field, field_kind in _parameters(kind):
@@ -119,5 +120,6 @@ def _job_arguments(job: Callable, given: dict[str, Any]) -> dict[str, Any]:
     """Put the options that stand for the fields of one parameter together again."""
     for parameter, kind in _parameters(job):
         if is_dataclass(kind):
-            given[parameter.name] = kind(*(given.pop(f"{parameter.name}_{field.name}") for field, _ in _parameters(kind)))
+            fields = [given.pop(f"{parameter.name}_{field.name}") for field, _ in _parameters(kind)]
+            given[parameter.name] = kind(*fields)
     return given

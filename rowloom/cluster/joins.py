@@ -67,6 +67,8 @@ class Lookup:
         return frame.join(self._heavy, self._key, "left").withColumn("_salt", salt).drop("_rows")
 
 
-def lookup_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+def lookup_join(
+    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Measure `table` and join it once. It is read twice, so materialize it first if it is costly."""
     return Lookup(facts, key, byte_size(table), like).join(table, how)

@@ -14,6 +14,7 @@ from rowloom.functions.blocks import chunks_by_cost, concatenated_ranges, factor
 Ids = TypeVar("Ids", Column, np.ndarray)
 
 _ENTRY = np.dtype([("col_id", np.int64), ("value", np.float64)])
+_ROUTED = pa.schema({"tile": pa.int32(), "left": pa.binary(), "right": pa.binary()})
 _HASH_PRIME = 2**31 - 1
 _HASH_MULTIPLIER = 1_327_217_885
 _TERMS_PER_STEP = 1 << 17
@@ -117,13 +118,13 @@ def route_to_tiles(left: Segments, targets: np.ndarray, right: Segments, upper_o
     destinations = left.owners * (targets.max(initial=0) + 1) + targets
     order = np.argsort(destinations, kind="stable")
     starts = run_starts(destinations[order])
-    owners, tiles = left.owners[order[starts]], targets[order[starts]].astype(np.int32)
+    owners, tiles = left.owners[order[starts]], targets[order[starts]]
     grouped = Segments(np.append(starts, len(order)), left.entries.take(order))
     firsts = _first_reaching(right, owners, grouped.col_ids[starts]) if upper_only else right.offsets[owners]
     lengths, left_bytes = right.offsets[owners + 1] - firsts, grouped.to_bytes()
     for chunk in chunks_by_cost(lengths + grouped.lengths, _ENTRIES_PER_BATCH):
-        sides = {"left": left_bytes[chunk], "right": right.slices(firsts[chunk], lengths[chunk]).to_bytes()}
-        yield pa.record_batch({"tile": tiles[chunk], **{side: content.cast(pa.binary()) for side, content in sides.items()}})
+        right_bytes = right.slices(firsts[chunk], lengths[chunk]).to_bytes()
+        yield pa.record_batch([tiles[chunk], left_bytes[chunk], right_bytes], schema=_ROUTED)
 
 
 def add_outer_products(left: Segments, right: Segments) -> Iterator[Cells]:

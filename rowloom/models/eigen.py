@@ -41,7 +41,9 @@ class Spectrum(NamedTuple):
 
 
 @contextmanager
-def gram_operator(rows: DataFrame, columns: np.ndarray | None = None, mean: np.ndarray | None = None) -> Iterator[Multiply]:
+def gram_operator(
+    rows: DataFrame, columns: np.ndarray | None = None, mean: np.ndarray | None = None
+) -> Iterator[Multiply]:
     """Cache sparse `entries` and multiply by `transpose(X) * X`, in one pass and without a shuffle.
 
     Vector positions stand for the ascending ids in `columns`, if given. With `mean`, X is the rows minus

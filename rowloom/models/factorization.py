@@ -44,8 +44,7 @@ def factorize(
         ratings.sparkSession, lambda: _clustered(residuals, rank), lambda: _clustered(swap_axes(residuals), rank)
     )
     penalties = np.array([offset_penalty, *[penalty * spread] * rank])
-    start = swap_axes(residuals).groupBy("row_id").agg((F.sum("value") / (F.count("*") + offset_penalty)).alias("offset"))
-    cols = RowMatrix(start.withColumn("vec", divided(random_vector(seed, "row_id", rank), F.lit(4 / spread**0.5))), rank)
+    cols = _first_guess(swap_axes(residuals), rank, offset_penalty, spread, seed)
     rows = _best_fit(by_row, cols, penalties)
     for _ in range(iterations):
         cols = _best_fit(by_col, rows, penalties)
@@ -67,20 +66,32 @@ def _clustered(cells: DataFrame, rank: int) -> RepeatedProduct:
     return RepeatedProduct(materialize(cells.repartitionByRange("row_id", "col_id"), "ratings"), rank + 1)
 
 
+def _first_guess(cells: DataFrame, rank: int, offset_penalty: float, spread: float, seed: int) -> RowMatrix:
+    """Each row's damped mean as its offset, and a small random vector."""
+    offsets = cells.groupBy("row_id").agg((F.sum("value") / (F.count("*") + offset_penalty)).alias("offset"))
+    vec = divided(random_vector(seed, "row_id", rank), F.lit(4 / spread**0.5))
+    return RowMatrix(offsets.withColumn("vec", vec), rank)
+
+
 def _best_fit(cells: RepeatedProduct, partners: RowMatrix, penalties: np.ndarray) -> RowMatrix:
-    """The offset and vector of each row of `cells`, given those of its columns."""
+    """The offset and vector of each row of `cells`, given those of its columns.
+
+    A cell's variables are 1, its partner's vector, and the target. The sums of their pairwise products
+    are the normal equations, of which only the upper triangle is aggregated.
+    """
     rank, unknowns = partners.width, partners.width + 1
     packed = RowMatrix(partners.rows.selectExpr("row_id", "array_append(vec, offset) AS vec"), unknowns)
     *vector, offset = element_terms("vec", unknowns)
     variables = ["1D", *vector, f"(value - {offset})"]
     first, second = (side[:-1] for side in np.triu_indices(len(variables)))
     products = ", ".join(f"{variables[i]} * {variables[j]}" for i, j in zip(first, second))
-    equations = add_rows(RowMatrix(cells.pairs(packed).selectExpr("row_id", f"array({products}) AS vec"), len(first)), ["row_id"])
+    terms = RowMatrix(cells.pairs(packed).selectExpr("row_id", f"array({products}) AS vec"), len(first))
 
     def solve(batch: pa.RecordBatch) -> np.ndarray:
         sums = np.zeros((batch.num_rows, unknowns + 1, unknowns + 1))
         sums[:, first, second] = sums[:, second, first] = dense_block(batch["vec"], len(first))
         return np.linalg.solve(sums[:, :-1, :-1] + np.diag(penalties), sums[:, :-1, -1:])[:, :, 0]
 
-    solved = map_vectors(equations.keep("row_id"), solve, unknowns).rows
-    return RowMatrix(materialize(solved.selectExpr("row_id", "vec[0] AS offset", f"slice(vec, 2, {rank}) AS vec"), "factors"), rank)
+    solved = map_vectors(add_rows(terms, ["row_id"]).keep("row_id"), solve, unknowns).rows
+    factors = solved.selectExpr("row_id", "vec[0] AS offset", f"slice(vec, 2, {rank}) AS vec")
+    return RowMatrix(materialize(factors, "factors"), rank)

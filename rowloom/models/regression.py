@@ -99,7 +99,7 @@ def _conjugate_gradients(blocks: BlockCache, width: int, penalty: float, toleran
 
 
 def _add_problem_sums(examples: _Examples, _: np.ndarray, sums: np.ndarray) -> None:
-    """Row 0 gathers each column times the target and row 1 its squares; their ends, the target's squares and the count."""
+    """Row 0 sums each column times the target, then the squared target. Row 1 sums their squares, then the count."""
     block, counts, targets = examples
     sums[0, block.columns] += block.transpose_times((counts * targets)[None])[0]
     sums[1, block.columns] += block._replace(values=np.square(block.values)).transpose_times(counts[None])[0]

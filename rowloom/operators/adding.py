@@ -42,9 +42,9 @@ def column_totals(matrix: RowMatrix, by: Sequence[str] = (), count: Column | Non
     group's record count is thus the sum of its `n`, and costs no second scan.
     """
     rows = matrix.keep(*by, _counted(count)).rows
-    stored = rows.select(*by, "n", F.posexplode_outer("entries" if matrix.is_sparse else "vec").alias("_index", "_item"))
-    col_id, value = ("_item.col_id", "_item.value") if matrix.is_sparse else ("_index", "_item")
-    is_first = F.coalesce("_index", F.lit(0)) == 0
+    array, col_id, value = ("entries", "_item.col_id", "_item.value") if matrix.is_sparse else ("vec", "_at", "_item")
+    stored = rows.select(*by, "n", F.posexplode_outer(array).alias("_at", "_item"))
+    is_first = F.coalesce("_at", F.lit(0)) == 0
     return stored.groupBy(*by, F.col(col_id).alias("col_id")).agg(
         F.sum(F.when(is_first, F.col("n"))).alias("n"), F.sum(value).alias("total")
     )
@@ -52,8 +52,8 @@ def column_totals(matrix: RowMatrix, by: Sequence[str] = (), count: Column | Non
 
 def pack_totals(totals: DataFrame, width: int, by: Sequence[str] = ()) -> RowMatrix:
     """`column_totals` as one sparse row per group, which cannot have more than `width` entries."""
-    entries = collect_entries(F.col("col_id"), F.col("total"))
-    sums = totals.groupBy(*by).agg(F.sum("n").alias("n"), F.lit(width).cast("bigint").alias("size"), entries.alias("entries"))
+    entries = collect_entries(F.col("col_id"), F.col("total")).alias("entries")
+    sums = totals.groupBy(*by).agg(F.sum("n").alias("n"), F.lit(width).cast("bigint").alias("size"), entries)
     return RowMatrix(_without_empty_total(sums, by), width)
 
 

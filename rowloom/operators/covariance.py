@@ -78,7 +78,8 @@ def paired_moments(left: RowMatrix, right: RowMatrix) -> Moments | None:
     """
     partners = group_means(to_dense(right), ["row_id"]).rows.withColumnRenamed("vec", "_partner")
     pairs = lookup_join(to_dense(left.keep("row_id")).rows, materialize(partners, "partners"), "row_id")
-    return moments(RowMatrix(pairs.select("n", F.concat("vec", "_partner").alias("vec")), left.width + right.width), "n")
+    side_by_side = pairs.select("n", F.concat("vec", "_partner").alias("vec"))
+    return moments(RowMatrix(side_by_side, left.width + right.width), count="n")
 
 
 def cross_covariance(left: RowMatrix, right: RowMatrix) -> DataFrame:
@@ -116,7 +117,7 @@ def _wide_scatter_matrix(matrix: RowMatrix) -> DataFrame:
     positions = matrix.spark.range(width * width).selectExpr(f"id div {width} AS row_id", f"id % {width} AS col_id")
     if matrix.is_sparse:
         means = vector_literal(mean)
-        products, correction = gram(matrix), -n * means[F.col("row_id").cast("int")] * means[F.col("col_id").cast("int")]
+        products, correction = gram(matrix), -n * means[F.col("row_id")] * means[F.col("col_id")]
     else:
         products, correction = gram(subtract_vector(matrix, mean)), F.lit(0.0)
     terms = positions.withColumn("value", correction).union(products)

@@ -35,7 +35,8 @@ def collect_named_vectors(vectors: RowMatrix, width: int) -> tuple[list[str], np
     if vectors.width != width:
         raise ShapeError(f"the vectors are {vectors.width} wide, but the matrix is {width} wide")
     most = MODEL_BYTES.of(vectors.spark) // (DOUBLE_BYTES * (width + 1))
-    rows = sorted(collect_small(to_dense(vectors.keep("name")).rows, most, "named vectors"), key=lambda row: row["name"])
+    rows = collect_small(to_dense(vectors.keep("name")).rows, most, "named vectors")
+    rows.sort(key=lambda row: row["name"])
     return [row["name"] for row in rows], np.array([row["vec"] for row in rows]).reshape(len(rows), width)
 
 

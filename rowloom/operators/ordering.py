@@ -18,9 +18,16 @@ def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence[Column],
     """The first `count` rows of each group with their `rank`, from 1.
 
     Spark applies the limit in every task before the shuffle too, so a huge group arrives already cut.
+    It does that only up to a threshold, beyond which the same step is spelled out.
     """
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return frame.withColumn("rank", rank).where(F.col("rank") <= count)
+
+    def first_rows(rows: DataFrame, *keys: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+    if count > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        frame = first_rows(frame.withColumn("_task", F.spark_partition_id()), *by, "_task").drop("_task", "rank")
+    return first_rows(frame, *by)
 
 
 def with_positions(ordered: DataFrame, column: str) -> DataFrame:

@@ -42,8 +42,8 @@ def transpose(matrix: Matrix, num_rows: int | None = None, num_partitions: int |
     number of partitions is filled by cell, not by row.
     """
     if num_rows is not None:
-        rules = [row_id_rule(num_rows)]
-        matrix = matrix.with_rows(enforce(matrix.rows, rules)) if isinstance(matrix, RowMatrix) else enforce(matrix, rules)
+        in_bounds = enforce(records_of(matrix), [row_id_rule(num_rows)])
+        matrix = matrix.with_rows(in_bounds) if isinstance(matrix, RowMatrix) else in_bounds
     cells = swap_axes(to_cells(matrix))
     return cells.repartition(num_partitions, "row_id", "col_id") if num_partitions else cells
 

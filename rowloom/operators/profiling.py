@@ -42,8 +42,8 @@ def column_quantiles(matrix: RowMatrix, fractions: Sequence[float], rank_error:
     Every task keeps one mergeable sketch per column, so nothing is sorted. A quantile's rank is off by
     at most `rank_error` times `n`.
     """
-    quantiles = F.percentile_approx("value", list(fractions), int(1 / rank_error))
-    return elements(to_dense(matrix.keep())).groupBy("col_id").agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
+    quantiles = F.percentile_approx("value", list(fractions), int(1 / rank_error)).alias("quantiles")
+    return elements(to_dense(matrix.keep())).groupBy("col_id").agg(F.count("*").alias("n"), quantiles)
 
 
 def load_drift(matrix: RowMatrix, load: str = "load_date") -> DataFrame:

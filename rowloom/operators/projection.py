@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowloom.cluster.tasks import map_vectors
 from rowloom.errors import ShapeError

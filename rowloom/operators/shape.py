@@ -40,8 +40,8 @@ def check_shape(records: DataFrame, num_rows: int | None = None, num_cols: int |
     )
     declared = declared_rows.isNotNull() & declared_cols.isNotNull()
     ok = declared & (F.col("n_ids") == F.col("n_records")) & (F.col("fitting") == F.col("n_records"))
-    report = measured.select(declared_rows.alias("declared_rows"), declared_cols.alias("declared_cols"), "*", ok.alias("ok"))
-    return report.drop("fitting")
+    report = measured.select(declared_rows.alias("declared_rows"), declared_cols.alias("declared_cols"), "*")
+    return report.withColumn("ok", ok).drop("fitting")
 
 
 def row_alignment(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def estimate_shape(cells: DataFrame, load: str = "load_date") -> DataFrame:
             *(F.theta_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in counted.items()),
         )
     )
-    periods = loads.select(F.explode(F.array(F.col(load).cast("string"), F.lit("all"))).alias("period"), "n_records", *counted)
+    periods = loads.withColumn("period", F.explode(F.array(F.col(load).cast("string"), F.lit("all"))))
     even_if_empty = cells.sparkSession.sql("SELECT 'all' AS period, 0L AS n_records")
     return (
         periods.unionByName(even_if_empty, allowMissingColumns=True)

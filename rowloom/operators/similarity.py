@@ -93,7 +93,8 @@ def _off_diagonal(found: Cells) -> Cells:
 
 def _divided_by_norms(shared: Broadcast, found: Cells) -> Cells:
     ids, norms = shared.value
-    return found._replace(value=found.value / (norms[ids.searchsorted(found.row_id)] * norms[ids.searchsorted(found.col_id)]))
+    divisors = norms[ids.searchsorted(found.row_id)] * norms[ids.searchsorted(found.col_id)]
+    return found._replace(value=found.value / divisors)
 
 
 def _without_scaling_noise(found: Cells) -> Cells:

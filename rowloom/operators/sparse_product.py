@@ -52,7 +52,8 @@ def sparse_product(left: DataFrame, right: DataFrame, finish: Finish = keep_all,
 def sum_outer_products(pairs: DataFrame, finish: Finish = keep_all, upper_only: bool = False) -> DataFrame:
     """Sum the outer products of the entry lists `left` and `right`. Without `right`, `left` serves as both.
 
-    Repeated columns within a list are added up first. With `upper_only`, the terms below the diagonal are neither shuffled nor returned.
+    Repeated columns within a list are added up first. With `upper_only`, the terms below the diagonal
+    are neither shuffled nor returned.
     """
     spark = pairs.sparkSession
     light_terms, heavy = _measure_result_rows(pairs, TILE_TERMS.of(spark))
@@ -111,9 +112,10 @@ def _measure_result_rows(pairs: DataFrame, limit: int) -> tuple[int, HeavyRows]:
     Should those be too many to broadcast, the limit is raised until they are not.
     """
     sized = pairs.select("left.col_id", F.size(pairs.columns[-1]).alias("terms"))
-    loads = sized.select(F.explode("col_id").alias("row_id"), "terms").groupBy("row_id").agg(F.sum("terms").alias("terms"))
+    total = F.sum("terms").alias("terms")
+    loads = sized.select(F.explode("col_id").alias("row_id"), "terms").groupBy("row_id").agg(total)
     heavy_id = F.when(F.col("terms") > limit, F.col("row_id")).alias("row_id")
-    found = collect_up_to(loads.groupBy(heavy_id).agg(F.sum("terms").alias("terms")), _MAX_HEAVY_ROWS)
+    found = collect_up_to(loads.groupBy(heavy_id).agg(total), _MAX_HEAVY_ROWS)
     if found is None:
         return _measure_result_rows(pairs, 4 * limit)
     heavy = HeavyRows(*(column.to_numpy() for column in found.drop_null().sort_by("row_id").columns))

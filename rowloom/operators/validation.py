@@ -38,7 +38,9 @@ class Screening:
         return _trusted(self.accepted, self.width)
 
 
-def screen(records: DataFrame, width: int | None = None, *, finite: bool = False, also: Sequence[Rule] = ()) -> Screening:
+def screen(
+    records: DataFrame, width: int | None = None, *, finite: bool = False, also: Sequence[Rule] = ()
+) -> Screening:
     """Check dense rows, sparse rows or cells.
 
     Rows without a given `width` are held to their most common one. NaN and infinities are faults only if

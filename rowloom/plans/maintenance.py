@@ -1,6 +1,6 @@
 """Jobs that keep a stored table current. Each can be repeated, also after a stop, without changing its result.
 
-The table is read with `read_table`. Its quarantine is a second table, in `_quarantine` inside it.
+The tables are read with `read_table`.
 """
 
 from __future__ import annotations
@@ -69,10 +69,11 @@ def upsert_rows_job(
     """Merge new daily loads, earliest first, into a table that has the newest vector of each row.
 
     The table remembers its loads and skips them from then on, so a load must be complete when it is merged.
+    Unusable records go to a second table, `_quarantine`, inside the first.
     """
     records = read_records(spark, input_path, layout)
-    vector = Layout.of(records).ddl
-    table = KeyedTable(spark, table_path, f"row_id bigint, written_at timestamp_ntz, {vector}, n_records bigint", ["row_id"])
+    schema = f"row_id bigint, written_at timestamp_ntz, {Layout.of(records).ddl}, n_records bigint"
+    table = KeyedTable(spark, table_path, schema, ["row_id"])
     merged = table.notes.get("loads", [])
     offered = collect_small(records.select("load_date").dropna().distinct(), _MAX_LOADS, "loads")
     loads = sorted({row["load_date"] for row in offered} - set(map(date.fromisoformat, merged)))[:max_loads]
@@ -104,7 +105,9 @@ def rescore_job(
     weights = read_weights(spark, weights_path, matrix.width, finite=True)
     table = SnapshotTable(spark, table_path, "row_id bigint, name string, score double")
     part = F.xxhash64("name")
-    described = to_sparse(weights).rows.select("name", part.alias(PART), F.sha2(F.to_json("entries"), 256).alias("fingerprint"))
+    # Sorted non-zero entries are the same for all vectors that are numerically equal.
+    fingerprint = F.sha2(F.to_json("entries"), 256)
+    described = to_sparse(weights).rows.select("name", part.alias(PART), fingerprint.alias("fingerprint"))
     stored = _stored_names(table)
     release = {
         row["name"]: _StoredName(row[PART], row["fingerprint"], _action(stored.get(row["name"]), row["fingerprint"]))
@@ -122,7 +125,8 @@ def read_score_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored scores, with the `action` that the last release took on their name: inserted, updated or kept."""
     table = SnapshotTable(spark, table_path)
     actions = [{"name": name, "action": noted.action} for name, noted in _stored_names(table).items()]
-    known = spark.createDataFrame(pa.Table.from_pylist(actions, pa.schema({"name": pa.string(), "action": pa.string()})))
+    fields = pa.schema({"name": pa.string(), "action": pa.string()})
+    known = spark.createDataFrame(pa.Table.from_pylist(actions, fields))
     return table.read().join(F.broadcast(known), "name").select("row_id", "name", "score", "action")
 
 

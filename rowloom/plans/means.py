@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from rowloom.cluster.scratch import materialize
-from rowloom.matrix import Layout, RowMatrix
+from rowloom.matrix import Layout
 from rowloom.operators.centering import fit_scaling, standardize, subtract_vector
 from rowloom.operators.layout import to_dense
 from rowloom.operators.means import column_means, group_means
@@ -103,7 +103,7 @@ def quantiles_job(
     with staged_output(spark, output_path) as output:
         matrix = load_rows(output, input_path, layout, width, finite=True)
         columns = materialize(column_quantiles(matrix, [percent / 100 for percent in wanted]), "quantiles")
-        medians = columns.select(F.lit(0).alias("row_id"), "col_id", F.col("quantiles")[wanted.index(50)].alias("value"))
+        medians = columns.selectExpr("0L AS row_id", "col_id", f"quantiles[{wanted.index(50)}] AS value")
         output.attach(MEDIANS, as_offset_file(to_dense(medians, matrix.width)))
         pairs = F.inline(F.arrays_zip(F.lit(wanted), "quantiles")).alias("percent", "value")
         output.write(columns.select("col_id", "n", pairs).select("col_id", "percent", "n", "value"))

@@ -75,7 +75,8 @@ def pca_reduce_job(
         output.attach(QUARANTINE, screening.rejected)
         output.write(reduce_rows(matrix, read_pca(spark, model_path, matrix.width)).rows)
 
-    stages = Stages(spark, input_path, screening.records, width=matrix.width, components=components, stochastic=stochastic)
+    options = {"width": matrix.width, "components": components, "stochastic": stochastic}
+    stages = Stages(spark, input_path, screening.records, **options)
     stages.run(model_path, lambda output: stage_pca(output, fit(matrix, components)))
     stages.run(output_path, write_reduced)
 
@@ -88,7 +89,8 @@ def qr_job(
         factors = orthonormalize(load_rows(output, input_path, layout, width, finite=True).keep("row_id"))
         if factors is None:
             raise DependentColumnsError(f"the columns of {input_path} are linearly dependent")
-        output.attach(UPPER_FACTOR, labelled_vectors(spark, factors.upper, row_id=pa.array(range(len(factors.upper)))).rows)
+        upper = labelled_vectors(spark, factors.upper, row_id=pa.array(range(len(factors.upper))))
+        output.attach(UPPER_FACTOR, upper.rows)
         output.write(factors.q.rows)
 
 

@@ -40,7 +40,8 @@ def compaction_job(
 ) -> None:
     """Rewrite a matrix into a number of files, each sorted by row key. With `replace` that works in place too."""
     with staged_output(spark, output_path, replace) as output:
-        output.write(in_sorted_files(records_of(load_matrix(output, input_path, layout, width, finite=False)), num_files))
+        matrix = load_matrix(output, input_path, layout, width, finite=False)
+        output.write(in_sorted_files(records_of(matrix), num_files))
 
 
 def convert_job(
@@ -83,7 +84,9 @@ def export_vectors_job(
         stage_binary_vectors(output, load_rows(output, input_path, layout, width, finite=False), key_type)
 
 
-def compact_indices_job(spark: SparkSession, input_path: str, output_path: str, *, layout: Layout | None = None) -> None:
+def compact_indices_job(
+    spark: SparkSession, input_path: str, output_path: str, *, layout: Layout | None = None
+) -> None:
     """Renumber rows and columns from 0 without gaps, and keep both dictionaries and the new `_shape` beside them."""
     with staged_output(spark, output_path) as output:
         compact = compact_indices(load_cells(output, input_path, layout))

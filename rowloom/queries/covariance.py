@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowloom.operators.covariance import class_scatter, correlation_matrix, cross_covariance, scatter_matrix
 from rowloom.queries import sql
@@ -34,7 +33,7 @@ TAG_SCATTER_SQL = sql.statement(
 
 def tag_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter matrix of the sparse tags, in which absent entries count as zeros."""
-    return scatter_matrix(Shop(spark, data_dir).matrix(TAGS)).select("row_id", "col_id", F.col("scatter").alias("value"))
+    return scatter_matrix(Shop(spark, data_dir).matrix(TAGS)).selectExpr("row_id", "col_id", "scatter AS value")
 
 
 FEATURE_CORRELATIONS_SQL = sql.statement(

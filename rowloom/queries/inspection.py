@@ -120,7 +120,8 @@ QUALIFY row_number() OVER (PARTITION BY folder, name ORDER BY file_name DESC, po
 def resolved_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record that each name resolves to in each weights folder, and how many others it overrides."""
     records = spark.read.parquet(Shop(spark, data_dir).path("weight_vectors"))
-    winners = latest_vectors(records.where(F.col("file_name").startswith(PART_PREFIX)), FEATURES.width, by=("folder", "name"))
+    job_output = records.where(F.col("file_name").startswith(PART_PREFIX))
+    winners = latest_vectors(job_output, FEATURES.width, by=("folder", "name"))
     return winners.rows.select("folder", "name", "file_name", "pos", "vec", "n_overridden")
 
 
@@ -147,7 +148,9 @@ def term_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_DRIFT_SQL = sql.statement(
     sql.X,
     "shifted AS (SELECT *, value - min(value) OVER (PARTITION BY col_id) AS above FROM x_cells)",
-    "loads AS (SELECT load_date, col_id, count(*) AS n, avg(value) AS mean, avg(above) AS level FROM shifted GROUP BY ALL)",
+    """loads AS (
+           SELECT load_date, col_id, count(*) AS n, avg(value) AS mean, avg(above) AS level
+           FROM shifted GROUP BY ALL)""",
     """SELECT loads.load_date, loads.col_id, n, mean, avg(value) AS earlier_mean,
            CASE WHEN min(value) < max(value) THEN (level - avg(above)) / stddev_samp(above) END AS shift
        FROM loads LEFT JOIN shifted earlier ON earlier.col_id = loads.col_id AND earlier.load_date < loads.load_date

@@ -127,7 +127,8 @@ def class_weights_from_features(spark: SparkSession, data_dir: str) -> DataFrame
 CLASS_WEIGHTS_FROM_TERMS_SQL = sql.statement(
     sql.S,
     sql.columns(20000),
-    "classes AS (SELECT label, count(*) AS n FROM s JOIN row_labels USING (row_id) WHERE label IS NOT NULL GROUP BY ALL)",
+    """classes AS (
+           SELECT label, count(*) AS n FROM s JOIN row_labels USING (row_id) WHERE label IS NOT NULL GROUP BY ALL)""",
     """totals AS (
            SELECT label, col_id, sum(value) AS total FROM s_cells JOIN row_labels USING (row_id)
            WHERE value > 0 GROUP BY ALL)""",

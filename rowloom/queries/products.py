@@ -160,7 +160,8 @@ ITEM_FEATURE_PROFILES_SQL = sql.statement(
 def item_feature_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item described by the mean features of its users, weighted by their interest."""
     shop = Shop(spark, data_dir)
-    return weighted_means(swap_axes(shop.matrix(INTERESTS)), shop.matrix(FEATURES)).withColumnRenamed("row_id", "item_id")
+    profiles = weighted_means(swap_axes(shop.matrix(INTERESTS)), shop.matrix(FEATURES))
+    return profiles.withColumnRenamed("row_id", "item_id")
 
 
 def _stored_transpose(shop: Shop, table: Table) -> DataFrame:

@@ -22,7 +22,9 @@ _KEYED = "SELECT row_id || '_' || name AS key, score FROM scores"
 _CLASS_SCORES = (sql.X, sql.dense_weights("w", "classes"), sql.X_SCORES)
 _LABELLED = "labelled AS (SELECT * FROM scores JOIN row_labels USING (row_id) WHERE label IS NOT NULL)"
 
-FEATURE_SCORES_SQL = sql.statement(sql.X_WITH_NAN, sql.dense_weights("w", "classes", finite=False), sql.X_SCORES, _KEYED)
+FEATURE_SCORES_SQL = sql.statement(
+    sql.X_WITH_NAN, sql.dense_weights("w", "classes", finite=False), sql.X_SCORES, _KEYED
+)
 
 
 def feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,8 @@ RESCORED_FEATURES_SQL = sql.statement(
     sql.dense_weights("w", "classes_next"),
     sql.X_SCORES,
     """SELECT row_id, name, score,
-           CASE WHEN earlier.vec IS NULL THEN 'inserted' WHEN earlier.vec = w.vec THEN 'kept' ELSE 'updated' END AS action
+           CASE WHEN earlier.vec IS NULL THEN 'inserted'
+               WHEN earlier.vec = w.vec THEN 'kept' ELSE 'updated' END AS action
        FROM scores JOIN w USING (name) LEFT JOIN earlier USING (name)""",
 )
 

@@ -41,15 +41,17 @@ def strongly_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 RECOMMENDED_ITEMS_SQL = sql.statement(
     sql.R,
     "owned AS (FROM r WHERE value > 0)",
+    """together AS (
+           SELECT a.col_id, b.col_id AS item_id, count(*) AS n
+           FROM owned a JOIN owned b ON a.row_id = b.row_id AND a.col_id <> b.col_id GROUP BY ALL)""",
     f"""neighbours AS (
-            SELECT a.col_id, b.col_id AS item_id, count(*) AS shared
-            FROM owned a JOIN owned b ON a.row_id = b.row_id AND a.col_id <> b.col_id GROUP BY a.col_id, b.col_id
-            QUALIFY row_number() OVER (PARTITION BY a.col_id ORDER BY shared DESC, item_id) <= {NEIGHBOURS_PER_ITEM})""",
-    """candidates AS (
-           FROM (SELECT row_id, item_id, sum(value * shared) AS score FROM owned JOIN neighbours USING (col_id) GROUP BY ALL) c
-           ANTI JOIN owned ON owned.row_id = c.row_id AND owned.col_id = c.item_id)""",
-    f"""SELECT row_id, (row_number() OVER (PARTITION BY row_id ORDER BY score DESC, item_id))::INT AS rank, item_id, score
-        FROM candidates QUALIFY rank <= {ITEMS_PER_USER}""",
+            FROM together
+            QUALIFY row_number() OVER (PARTITION BY col_id ORDER BY n DESC, item_id) <= {NEIGHBOURS_PER_ITEM})""",
+    """scores AS (
+           SELECT row_id, item_id, sum(value * n) AS score FROM owned JOIN neighbours USING (col_id) GROUP BY ALL)""",
+    "candidates AS (FROM scores ANTI JOIN owned ON owned.row_id = scores.row_id AND col_id = item_id)",
+    f"""SELECT row_id, (row_number() OVER best_first)::INT AS rank, item_id, score FROM candidates
+        WINDOW best_first AS (PARTITION BY row_id ORDER BY score DESC, item_id) QUALIFY rank <= {ITEMS_PER_USER}""",
 )
 
 

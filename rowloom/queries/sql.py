@@ -104,7 +104,8 @@ scores AS (
     SELECT s.rec, s.row_id, w.name, coalesce(score, 0) AS score
     FROM s CROSS JOIN w LEFT JOIN (
         SELECT s.rec, w.name, sum(s.value * w.value) AS score
-        FROM s_cells s JOIN w_cells w USING (col_id) GROUP BY ALL) shared ON shared.rec = s.rec AND shared.name = w.name)"""
+        FROM s_cells s JOIN w_cells w USING (col_id) GROUP BY ALL
+    ) shared ON shared.rec = s.rec AND shared.name = w.name)"""
 
 SIZES = r"""
 shape_lines AS MATERIALIZED (

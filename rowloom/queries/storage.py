@@ -73,7 +73,8 @@ VECTORS_THROUGH_BINARY_FILES_SQL = sql.statement(
     sql.S_WITH_NAN,
     f"""SELECT 'dense_rows' AS matrix, row_id, 24::BIGINT AS size, {_ENTRIES} FROM x_cells GROUP BY rec, row_id
         UNION ALL
-        SELECT 'sparse_rows', s.row_id, size, {_ENTRIES} FROM s LEFT JOIN s_cells USING (rec) GROUP BY rec, s.row_id, size""",
+        SELECT 'sparse_rows', s.row_id, size, {_ENTRIES}
+        FROM s LEFT JOIN s_cells USING (rec) GROUP BY rec, s.row_id, size""",
 )
 
 
@@ -113,8 +114,8 @@ def interest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of interests as one sparse row per known user, empty for users without any."""
     shop = Shop(spark, data_dir)
     log, output = shop.path(INTERESTS), shop.new_output("interest-rows")
-    users = [log, shop.path(FEATURES)]
-    convert_job(spark, log, output, Layout.SPARSE, row_id_paths=users, finite=True, layout=Layout.CELLS, width=ITEM_ID_BOUND)
+    declaration = INTERESTS._replace(width=ITEM_ID_BOUND).declaration
+    convert_job(spark, log, output, Layout.SPARSE, row_id_paths=[log, shop.path(FEATURES)], finite=True, **declaration)
     return shop.read_back(output, _SPARSE_ROWS)
 
 
@@ -152,7 +153,8 @@ def item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RENUMBERED_INTERESTS_SQL = sql.statement(
     sql.R,
-    """SELECT dense_rank() OVER (ORDER BY row_id) - 1 AS row_index, dense_rank() OVER (ORDER BY col_id) - 1 AS col_index, *
+    """SELECT dense_rank() OVER (ORDER BY row_id) - 1 AS row_index,
+           dense_rank() OVER (ORDER BY col_id) - 1 AS col_index, *
        FROM r""",
 )
 
@@ -162,5 +164,5 @@ def renumbered_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     output = shop.new_output("renumbered")
     compact_indices_job(spark, shop.path(INTERESTS), output, layout=INTERESTS.layout)
-    stored = shop.read_back(output, "row_id bigint, col_id bigint, source_row_id bigint, source_col_id bigint, value double")
-    return stored.toDF("row_index", "col_index", "row_id", "col_id", "value")
+    schema = "row_id bigint, col_id bigint, source_row_id bigint, source_col_id bigint, value double"
+    return shop.read_back(output, schema).toDF("row_index", "col_index", "row_id", "col_id", "value")

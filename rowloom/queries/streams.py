@@ -16,7 +16,8 @@ STREAMED_TERM_MEANS_SQL = sql.statement(
     sql.S_WITH_NAN,
     sql.columns(20000),
     """SELECT col_id, n, coalesce(sum(value), 0) / n AS mean
-       FROM all_columns LEFT JOIN s_cells USING (col_id), (SELECT count(*) AS n FROM s) WHERE n > 0 GROUP BY col_id, n""",
+       FROM all_columns LEFT JOIN s_cells USING (col_id), (SELECT count(*) AS n FROM s)
+       WHERE n > 0 GROUP BY col_id, n""",
 )
 
 
@@ -55,8 +56,8 @@ def streamed_projections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving feature record placed in the reduced space of a stored offset and basis."""
     shop = Shop(spark, data_dir)
     space = shop.offset_path("features"), shop.weights_path(FEATURES, "basis")
-    run = stream_project_rows(spark, shop.path(FEATURES), *space, shop.new_output("projections"), **FEATURES.declaration)
-    return run.wait().result()
+    output = shop.new_output("projections")
+    return stream_project_rows(spark, shop.path(FEATURES), *space, output, **FEATURES.declaration).wait().result()
 
 
 STREAMED_DAILY_MEANS_SQL = sql.statement(

@@ -26,7 +26,11 @@ class KeyType(str, Enum):
     TEXT = "text"
 
 
-_KEY_CLASSES = {KeyType.INT: writables.INT_CLASS, KeyType.LONG: writables.LONG_CLASS, KeyType.TEXT: writables.TEXT_CLASS}
+_KEY_CLASSES = {
+    KeyType.INT: writables.INT_CLASS,
+    KeyType.LONG: writables.LONG_CLASS,
+    KeyType.TEXT: writables.TEXT_CLASS,
+}
 _INTEGER_KEYS = {writables.INT_CLASS: np.int32, writables.LONG_CLASS: np.int64}
 _MAX_WIDTH = 2**31 - 1
 

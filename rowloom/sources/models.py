@@ -22,18 +22,20 @@ INTERCEPTS = "intercepts"
 def numbered_components(spark: SparkSession, vectors: np.ndarray, **figures: np.ndarray) -> DataFrame:
     """Named vectors "component_0", "component_1" and so on, each with its number and further figures."""
     numbers = np.arange(len(vectors), dtype=np.int32)
-    return named_vectors(spark, [f"component_{number}" for number in numbers], vectors, component=numbers, **figures).rows
+    names = [f"component_{number}" for number in numbers]
+    return named_vectors(spark, names, vectors, component=numbers, **figures).rows
 
 
 def stage_pca(output: StagedOutput, model: PrincipalComponents) -> None:
-    total = np.full(len(model.variances), model.total_variance)
+    figures = {"variance": model.variances, "total_variance": np.full(len(model.variances), model.total_variance)}
     output.attach(MEANS, offset_file(output.spark, model.mean))
-    output.attach(COMPONENTS, numbered_components(output.spark, model.components, variance=model.variances, total_variance=total))
+    output.attach(COMPONENTS, numbered_components(output.spark, model.components, **figures))
 
 
 def read_pca(spark: SparkSession, path: str, width: int) -> PrincipalComponents:
     stored = spark.read.schema("component int, vec array<double>, variance double, total_variance double")
-    rows = sorted(collect_small(stored.parquet(f"{path}/{COMPONENTS}"), width, "components"), key=lambda row: row["component"])
+    rows = collect_small(stored.parquet(f"{path}/{COMPONENTS}"), width, "components")
+    rows.sort(key=lambda row: row["component"])
     return PrincipalComponents(
         read_offset(spark, f"{path}/{MEANS}", width),
         np.array([row["vec"] for row in rows]).reshape(len(rows), width),

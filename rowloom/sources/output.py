@@ -19,6 +19,7 @@ from rowloom.errors import OutputExistsError
 
 # Readers of the output folder skip names that start with an underscore.
 QUARANTINE = "_quarantine"
+_GRACE_SECONDS = 5
 
 
 class StagedOutput:
@@ -28,6 +29,7 @@ class StagedOutput:
         self.spark = spark
         self._main, self._attachments = staging / "main", staging / "attachments"
         self._pending: list[Future] = []
+        self._tag = uuid.uuid4().hex
 
     @property
     def data_path(self) -> str:
@@ -39,14 +41,20 @@ class StagedOutput:
 
     def attach(self, name: str, frame: DataFrame) -> None:
         """Start writing a Parquet table, alongside whatever the job does next."""
-        self._pending.append(in_background(self.spark, lambda: frame.write.parquet(f"{self._attachments.uri}/{name}")))
+
+        def write() -> None:
+            self.spark.sparkContext.addJobTag(self._tag)
+            frame.write.parquet(f"{self._attachments.uri}/{name}")
+
+        self._pending.append(in_background(self.spark, write))
 
     def attach_text(self, name: str, text: str) -> None:
         (self._attachments / name).write_bytes(text.encode())
 
-    def settle(self) -> None:
-        """Wait until no attachment is being written any more."""
-        wait(self._pending)
+    def abandon(self) -> None:
+        """Cancel the attachments that are still being written, so that a failed job does not wait for them."""
+        while wait(self._pending, _GRACE_SECONDS).not_done:
+            self.spark.sparkContext.cancelJobsWithTag(self._tag)
 
     def assemble(self) -> SharedPath:
         """The complete folder. Raises the error of any attachment that failed."""
@@ -77,5 +85,5 @@ def staged_output(spark: SparkSession, path: str, replace: bool = False) -> Iter
             target.move_to(target.sibling(f".{target.name}.replaced-{run}"))
         finished.move_to(target)
     finally:
-        output.settle()
+        output.abandon()
         staging.remove()

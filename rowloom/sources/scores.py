@@ -22,7 +22,9 @@ class ScoreFormat(str, Enum):
     SEQUENCE = "sequence"
 
 
-def write_scores(scores: DataFrame, path: str, file_format: ScoreFormat = ScoreFormat.PARQUET, sort: bool = False) -> None:
+def write_scores(
+    scores: DataFrame, path: str, file_format: ScoreFormat = ScoreFormat.PARQUET, sort: bool = False
+) -> None:
     """Write `key` and `score` to a new folder. With `sort`, keys ascend across the files in name order."""
     with staged_output(scores.sparkSession, path) as output:
         stage_scores(output, scores, file_format, sort)

@@ -105,7 +105,8 @@ def write_sequence_files(frame: DataFrame, folder: str, key_class: str, value_cl
     """
     sync = secrets.token_urlsafe(SYNC_LENGTH)[:SYNC_LENGTH]
     uncompressed_without_metadata = struct.pack(">??i", False, False, 0)
-    header = b"".join([MAGIC, *encode_texts(pa.array([key_class, value_class])).to_pylist(), uncompressed_without_metadata])
+    class_names = encode_texts(pa.array([key_class, value_class])).to_pylist()
+    header = b"".join([MAGIC, *class_names, uncompressed_without_metadata])
 
     def to_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"run": [header]})
@@ -167,7 +168,9 @@ def _plain_records(run: bytes, header: Header) -> tuple[pa.Array, pa.Array]:
             raise InputError("a sequence file is truncated or damaged")
         keys.append(run[key_start:value_start])
         values.append(run[value_start:end])
-    return pa.array(keys, pa.binary()), pa.array(map(CODECS[header.codec], values) if header.codec else values, pa.binary())
+    if header.codec:
+        values = list(map(CODECS[header.codec], values))
+    return pa.array(keys, pa.binary()), pa.array(values, pa.binary())
 
 
 def _block_records(run: bytes, header: Header) -> tuple[pa.Array, pa.Array]:

@@ -62,11 +62,12 @@ class DeclaredSizes:
 
 
 def read_declared_sizes(spark: SparkSession, locations: Sequence[str]) -> DeclaredSizes:
-    """Read shape files, folders of them, or packed folders with a `content` column, all in one Spark job."""
+    """Read shape files, folders of them, or packed folders with a `content` column."""
     folders: list[dict[str, int]] = [{} for _ in locations]
     if locations:
-        lines = reduce(DataFrame.union, (_first_lines(spark, location, index) for index, location in enumerate(locations)))
-        for file in sorted(collect_small(lines, _MAX_SHAPE_FILES, "shape files"), key=lambda file: file["file_name"]):
+        lines = [_first_lines(spark, location, index) for index, location in enumerate(locations)]
+        files = collect_small(reduce(DataFrame.union, lines), _MAX_SHAPE_FILES, "shape files")
+        for file in sorted(files, key=lambda file: file["file_name"]):
             folders[file["source"]].update(_integer_fields(file["line"]))
     return DeclaredSizes(folders)
 
@@ -83,7 +84,8 @@ def _first_lines(spark: SparkSession, location: str, source: int) -> DataFrame:
     else:
         packed = spark.read.schema("folder string, file_name string, content string").parquet(path)
         files = packed.where(F.col("folder") == folder)
-    return files.select(F.lit(source).alias("source"), "file_name", F.regexp_extract("content", r"^[^\r\n]*", 0).alias("line"))
+    line = F.regexp_extract("content", r"^[^\r\n]*", 0)
+    return files.select(F.lit(source).alias("source"), "file_name", line.alias("line"))
 
 
 def _integer_fields(line: str | None) -> dict[str, int]:

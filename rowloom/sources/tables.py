@@ -131,15 +131,6 @@ class KeyedTable(SnapshotTable):
 
         self._rewrite(rows, prefer_new, notes)
 
-    def summarise_buckets(self, summaries: SnapshotTable, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Keep `summaries` equal to `summarise` of the rows, grouped by `bucket`. Only rewritten buckets are read."""
-        covered = summaries.notes.get("covered", {})
-        stale = [part for part, folder in self.parts.items() if covered.get(part) != folder]
-        fresh = summarise(self.read(stale).withColumn("bucket", self._bucket(self._buckets)))
-        current = [int(part) for part, folder in self.parts.items() if covered.get(part) == folder]
-        summaries.replace(summaries.read().where(F.col("bucket").isin(current)).unionByName(fresh), covered=self.parts)
-        return summaries.read()
-
     @property
     def _buckets(self) -> int:
         return self.notes.get("buckets", 1)

@@ -1,30 +1,26 @@
-"""Streams whose state grows with the data: one stored row per cell or per row id.
-
-That state is a bucketed table. Each batch is reduced per key and merged into the buckets that it touches.
-Results are then rebuilt from one summary per bucket, never by subtracting old values, so a replaced row
-leaves no numerical trace.
-"""
+"""Streams whose state grows with the data: one record per cell or per row id."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from rowloom.matrix import CELLS_SCHEMA, Layout, RowMatrix
-from rowloom.operators.adding import add_cells, add_rows, add_scaled_rows
-from rowloom.operators.layout import elements
-from rowloom.operators.means import column_sums, merge_column_sums
-from rowloom.operators.versions import newest_rows
+from rowloom.functions.blocks import as_dense_block, dense_block, run_starts
+from rowloom.functions.rules import filled_rule
+from rowloom.matrix import CELLS_SCHEMA, Layout
+from rowloom.operators.adding import add_cells
+from rowloom.operators.local import grid, labelled_vectors
 from rowloom.sources.tables import KeyedTable, SnapshotTable
+from rowloom.streaming.row_state import contributions, keep_total
 from rowloom.streaming.runs import CATCH_UP, Pace, StreamRun, is_new_batch
 from rowloom.streaming.summaries import MEAN_SCHEMA
 
-ROWS = "rows"
-_SUMMARIES = "bucket_summaries"
+_KEYED = [filled_rule("row_id")]
 
 
 def stream_cell_upsert(spark: SparkSession, input_path: str, output_path: str, *, pace: Pace = CATCH_UP) -> StreamRun:
-    """Maintain a matrix from a stream of amounts to add to its cells. A cell that reaches zero is removed."""
+    """Maintain a stored matrix from a stream of amounts to add to its cells. A cell that reaches zero is removed."""
     run = StreamRun(spark, output_path, pace)
     amounts = run.read(input_path, Layout.CELLS, None, finite=True).select("row_id", "col_id", "value")
     table = KeyedTable(spark, run.path(), CELLS_SCHEMA, ["row_id", "col_id"])
@@ -37,64 +33,89 @@ def stream_cell_upsert(spark: SparkSession, input_path: str, output_path: str, *
 
 
 def stream_current_means(
-    spark: SparkSession, input_path: str, output_path: str, width: int, *, layout: Layout = Layout.DENSE, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    width: int,
+    *,
+    layout: Layout = Layout.DENSE,
+    pace: Pace = CATCH_UP,
 ) -> StreamRun:
     """Keep the number `n` of row ids and the mean `vec` of their newest versions current."""
     run = StreamRun(spark, output_path, pace)
-    versions = run.read(input_path, layout, width, finite=True).keep("row_id", "written_at").rows
-    current = KeyedTable(spark, run.path(ROWS), newest_rows(versions).schema, ["row_id"])
-    summaries = SnapshotTable(spark, run.path(_SUMMARIES), "bucket int, n bigint, sums array<double>")
+    versions = run.read(input_path, layout, width, finite=True, also=_KEYED).keep("row_id", "written_at").rows
+    record_type = np.dtype([("row_id", np.int64), ("written_at", np.int64), ("vec", float, (width,))])
     table = SnapshotTable(spark, run.path(), MEAN_SCHEMA)
 
-    def merge_batch(batch: DataFrame, number: int) -> None:
-        if is_new_batch(current, number):
-            current.merge(batch, newest_rows, batch=number)
-        sums = current.summarise_buckets(summaries, lambda rows: column_sums(RowMatrix(rows, width), ["bucket"]))
-        table.replace(merge_column_sums(sums, width).select("n", "vec"))
+    def to_records(batch: pa.RecordBatch) -> np.ndarray:
+        records = np.empty(batch.num_rows, record_type)
+        records["row_id"], records["vec"] = batch["row_id"].to_numpy(), as_dense_block(batch, width)
+        records["written_at"] = batch["written_at"].cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
+        return records
+
+    def count_and_sums(records: np.ndarray) -> np.ndarray:
+        return np.append(len(records), records["vec"].sum(axis=0))
 
-    return run.start_updating(table, versions, merge_batch)
+    def present(total: np.ndarray) -> DataFrame:
+        return labelled_vectors(spark, total[None, 1:] / total[0], n=pa.array([int(total[0])])).rows
+
+    changes = contributions(versions, record_type, to_records, _newest_per_id, count_and_sums)
+    return run.start_updating(table, changes, keep_total(table, 1 + width, present))
 
 
 def stream_transpose_times(
-    spark: SparkSession, path_a: str, path_b: str, output_path: str, width_a: int, width_b: int, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    path_a: str,
+    path_b: str,
+    output_path: str,
+    width_a: int,
+    width_b: int,
+    *,
+    pace: Pace = CATCH_UP,
 ) -> StreamRun:
     """Keep transpose(A) times B current, with the number `n` of record pairs, while both dense matrices arrive.
 
-    All pairs of an id add up to the outer product of its two sums. So instead of every record, as in a
-    stream-stream join, the state has one vector per id: its count and sum in A, then its count and sum in B.
+    All pairs of an id add up to the outer product of its two sums. So where a stream-stream join would
+    keep every record and emit every pair, this keeps one count and one sum per id and side.
     """
     run = StreamRun(spark, output_path, pace)
-    a = run.read(path_a, Layout.DENSE, width_a, finite=True, side="a").rows
-    b = run.read(path_b, Layout.DENSE, width_b, finite=True, side="b").rows
-    counted = F.array_prepend("vec", 1.0)
-    records = a.select("row_id", F.concat(counted, _zeros(width_b + 1)).alias("vec")).union(
-        b.select("row_id", F.concat(_zeros(width_a + 1), counted))
-    )
-    sums = KeyedTable(spark, run.path(ROWS), "row_id bigint, vec array<double>", ["row_id"])
-    summaries = SnapshotTable(spark, run.path(_SUMMARIES), "bucket int, row_id bigint, n bigint, vec array<double>")
+    widths = {"a": width_a, "b": width_b}
+    a = run.read(path_a, Layout.DENSE, width_a, finite=True, also=_KEYED, side="a").rows
+    b = run.read(path_b, Layout.DENSE, width_b, finite=True, also=_KEYED, side="b").rows
+    both = a.selectExpr("row_id", "vec AS a").unionByName(b.selectExpr("row_id", "vec AS b"), allowMissingColumns=True)
+    # Each side's vector starts with its record count.
+    record_type = np.dtype([("row_id", np.int64), *((side, float, (1 + width,)) for side, width in widths.items())])
     table = SnapshotTable(spark, run.path(), "row_id bigint, col_id bigint, n bigint, value double")
 
-    def add_per_id(rows: DataFrame, keys: list[str]) -> DataFrame:
-        return add_rows(RowMatrix(rows, width_a + width_b + 2), keys).rows.drop("n")
+    def to_records(batch: pa.RecordBatch) -> np.ndarray:
+        records = np.zeros(batch.num_rows, record_type)
+        records["row_id"] = batch["row_id"].to_numpy()
+        for side, width in widths.items():
+            on_side = batch[side].is_valid().to_numpy(zero_copy_only=False)
+            records[side][on_side] = np.insert(dense_block(batch[side].drop_null(), width), 0, 1.0, axis=1)
+        return records
+
+    def product(records: np.ndarray) -> np.ndarray:
+        return records["a"].T @ records["b"]
 
-    def merge_batch(batch: DataFrame, number: int) -> None:
-        if is_new_batch(sums, number):
-            sums.merge(batch, add_per_id, batch=number)
-        products = sums.summarise_buckets(summaries, lambda rows: _bucket_products(rows, width_a, width_b))
-        product = add_rows(RowMatrix(products, width_b), ["row_id"], count=F.col("n"))
-        table.replace(elements(product).select("row_id", "col_id", "n", "value"))
+    def present(total: np.ndarray) -> DataFrame:
+        values = total.reshape(1 + width_a, 1 + width_b)[1:, 1:]
+        return grid(spark, n=np.full(values.shape, int(total[0])), value=values).where("n > 0").coalesce(1)
 
-    return run.start_updating(table, records, merge_batch)
+    changes = contributions(both, record_type, to_records, _sums_per_id, product)
+    return run.start_updating(table, changes, keep_total(table, (1 + width_a) * (1 + width_b), present))
 
 
-def _zeros(count: int) -> Column:
-    return F.array_repeat(F.lit(0.0), count)
+def _newest_per_id(records: np.ndarray) -> np.ndarray:
+    """The greatest `written_at` wins, and then the greater vector."""
+    best_first = np.lexsort((*-records["vec"].T[::-1], ~records["written_at"], records["row_id"]))
+    return records[best_first[run_starts(records["row_id"][best_first])]]
 
 
-def _bucket_products(sums: DataFrame, width_a: int, width_b: int) -> DataFrame:
-    pairs = F.col("vec")[0].cast("bigint") * F.col("vec")[width_a + 1].cast("bigint")
-    paired = sums.where(pairs > 0).select(
-        "bucket", pairs.alias("pairs"), F.slice("vec", 2, width_a).alias("a"), F.slice("vec", width_a + 3, width_b).alias("vec")
-    )
-    terms = paired.select("*", F.posexplode("a").alias("position", "factor")).withColumn("row_id", F.col("position").cast("bigint"))
-    return add_scaled_rows(RowMatrix(terms, width_b), ["bucket", "row_id"], F.col("factor"), count=F.col("pairs")).rows
+def _sums_per_id(records: np.ndarray) -> np.ndarray:
+    records = records[np.argsort(records["row_id"], kind="stable")]
+    starts = run_starts(records["row_id"])
+    sums = records[starts]
+    for side in ("a", "b"):
+        sums[side] = np.add.reduceat(records[side], starts)
+    return sums

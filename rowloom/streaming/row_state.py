@@ -1,0 +1,86 @@
+"""A running total over one state record per row id, at a cost per batch that does not grow with the state.
+
+The records live in Spark's state store, in *slots* of neighbouring ids. A slot cannot outgrow its range
+of ids, and is updated as one NumPy array. Each updated slot reports its new contribution to the total and
+takes back its old one. Those are added without any loss of digits, so a replaced record leaves no trace.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from decimal import Context, Decimal
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from rowloom.cluster.passes import fold
+from rowloom.cluster.tasks import map_batches
+from rowloom.functions.blocks import run_starts
+from rowloom.sources.tables import SnapshotTable
+from rowloom.streaming.runs import is_new_batch
+
+_SLOT_BYTES = 1 << 17
+# Enough digits to hold any sum of doubles exactly.
+_EXACT = Context(prec=1500, traps=[])
+
+
+def contributions(
+    stream: DataFrame,
+    record_type: np.dtype,
+    to_records: Callable[[pa.RecordBatch], np.ndarray],
+    combine: Callable[[np.ndarray], np.ndarray],
+    summarise: Callable[[np.ndarray], np.ndarray],
+) -> DataFrame:
+    """A stream of arrays whose sum so far is `summarise` of the combined records of all ids.
+
+    `combine` reduces records to one per `row_id`, ascending. It runs on every batch before the shuffle
+    too, so an id with a third of all records does not flood its slot.
+    """
+    ids_per_slot = max(1, _SLOT_BYTES // record_type.itemsize)
+
+    def split_by_slot(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        records = combine(to_records(batch))
+        slots = records["row_id"] // ids_per_slot
+        starts = run_starts(slots)
+        packed = [part.tobytes() for part in np.split(records, starts[1:])]
+        return [pa.record_batch({"slot": slots[starts], "records": packed})]
+
+    def update_slot(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        stored, earlier = state.getOption or (b"", None)
+        for frame in frames:
+            stored = combine(np.frombuffer(b"".join([stored, *frame["records"]]), record_type)).tobytes()
+        summary = summarise(np.frombuffer(stored, record_type)).tobytes()
+        state.update((stored, summary))
+        taken_back = [] if earlier is None else [np.negative(np.frombuffer(earlier)).tobytes()]
+        yield pd.DataFrame({"numbers": [summary, *taken_back]})
+
+    slots = map_batches(stream, split_by_slot, "slot bigint, records binary").groupBy("slot")
+    return slots.applyInPandasWithState(
+        update_slot, "numbers binary", "records binary, summary binary", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def keep_total(
+    table: SnapshotTable, length: int, present: Callable[[np.ndarray], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """A batch handler that adds up `contributions` and replaces `table` by `present` of the total."""
+
+    def batch_total(batch: pa.RecordBatch) -> list[Decimal]:
+        return _add_exactly(*(map(Decimal, np.frombuffer(numbers)) for numbers in batch["numbers"].to_pylist()))
+
+    def update(batch: DataFrame, number: int) -> None:
+        # Even a batch that was added before must be computed, because only that commits its state.
+        change = fold(batch, batch_total, _add_exactly, length)
+        if change is not None and is_new_batch(table, number):
+            total = _add_exactly(map(Decimal, table.notes.get("total", [0] * length)), change)
+            table.replace(present(np.array(total, dtype=float)), batch=number, total=list(map(str, total)))
+
+    return update
+
+
+def _add_exactly(*vectors: Iterable[Decimal]) -> list[Decimal]:
+    return [reduce(_EXACT.add, column) for column in zip(*vectors)]

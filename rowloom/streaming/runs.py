@@ -93,7 +93,7 @@ class StreamRun:
         self._read_result = read_result
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         for name, writer in self._writers.items():
-            self.queries.append(writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).trigger(**trigger).start())
+            self.queries.append(writer.trigger(**trigger).start(checkpointLocation=self.path(f"checkpoints/{name}")))
         return self
 
 

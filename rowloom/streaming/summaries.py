@@ -25,7 +25,13 @@ _COVARIANCE_SCHEMA = (
 
 
 def stream_column_means(
-    spark: SparkSession, input_path: str, output_path: str, width: int, *, layout: Layout = Layout.DENSE, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    width: int,
+    *,
+    layout: Layout = Layout.DENSE,
+    pace: Pace = CATCH_UP,
 ) -> StreamRun:
     """Keep the record count `n` and the mean `vec` of all arrived rows current. Spark's state store has the sums."""
     run = StreamRun(spark, output_path, pace)
@@ -39,7 +45,13 @@ def stream_column_means(
 
 
 def stream_daily_means(
-    spark: SparkSession, input_path: str, output_path: str, width: int, *, layout: Layout = Layout.DENSE, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    width: int,
+    *,
+    layout: Layout = Layout.DENSE,
+    pace: Pace = CATCH_UP,
 ) -> StreamRun:
     """Keep each column's mean per day of writing current. A late row corrects its own day, and counts in `n_late`."""
     run = StreamRun(spark, output_path, pace)
@@ -54,7 +66,13 @@ def stream_daily_means(
 
 
 def stream_covariance(
-    spark: SparkSession, input_path: str, output_path: str, width: int, *, layout: Layout = Layout.DENSE, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    width: int,
+    *,
+    layout: Layout = Layout.DENSE,
+    pace: Pace = CATCH_UP,
 ) -> StreamRun:
     """Keep the count, means and covariance current, with one stored row per column.
 

@@ -4,8 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from rowloom import Layout, as_matrix
-from rowloom.matrix import CELLS_SCHEMA
+from rowloom import as_matrix
 from tests.made_up_shop import SCHEMAS
 
 A = [[1, 2, 3], [4, 0, 6], [7, 8, 12], [0, 6, -1]]
@@ -51,7 +50,8 @@ def sparse(spark, rows, key="row_id", **columns):
 
 def cells(spark, rows):
     stored = [(key, col, float(value)) for key, vec in keyed(rows) for col, value in enumerate(vec) if value != 0]
-    return spark.createDataFrame(arrow(**dict(zip(("row_id", "col_id", "value"), list(zip(*stored)) or [[]] * 3))), CELLS_SCHEMA)
+    row_ids, col_ids, values = zip(*stored) if stored else ([], [], [])
+    return spark.createDataFrame(arrow(row_id=row_ids, col_id=col_ids, value=values))
 
 
 def write(path, table):

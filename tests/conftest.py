@@ -42,7 +42,14 @@ def configure(spark):
 @pytest.fixture
 def as_if_huge(configure):
     """Limits so low that small tables take the paths meant for huge, skewed ones."""
-    limits = {BROADCAST_BYTES: 100, KEY_ROWS: 20, SEGMENT_ENTRIES: 8, TILE_TERMS: 400, BUCKET_ROWS: 30, SPLIT_BYTES: 2000}
+    limits = {
+        BROADCAST_BYTES: 100,
+        KEY_ROWS: 20,
+        SEGMENT_ENTRIES: 8,
+        TILE_TERMS: 400,
+        BUCKET_ROWS: 30,
+        SPLIT_BYTES: 2000,
+    }
     for limit, value in limits.items():
         configure(limit, value)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

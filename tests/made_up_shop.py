@@ -148,11 +148,16 @@ def _side_tables(random):
         "basis": dense(["u", "v", "w", "u"], level=0.5),
         "starts": [*dense(["p", "q", "r", "s"], level=1e6), ("far", [0.0] * 24)],
     }
-    offsets = {name: [*random.normal(size=(2, width)).tolist(), None, [1.0]] for name, width in (("features", 24), ("tags", 48))}
+    offsets = {
+        name: [*random.normal(size=(2, width)).tolist(), None, [1.0]]
+        for name, width in (("features", 24), ("tags", 48))
+    }
     return {
         "weight_vectors": [record for name, vectors in dense_folders.items() for record in folder(name, vectors)],
         "sparse_weights": folder("classes", sparse(CLASSES)) + folder("basis", sparse(["u", "v"])),
-        "offset_vectors": [(name, "means", pos, 1, vec) for name, vectors in offsets.items() for pos, vec in enumerate(vectors)],
+        "offset_vectors": [
+            (name, "means", pos, 1, vec) for name, vectors in offsets.items() for pos, vec in enumerate(vectors)
+        ],
         "shape_files": [
             ("dims", "_SUCCESS", ""),
             ("dims", "a", ' {"numUsers": 5, "numFeatures": 24, "numResponses": 2}\r\n{"numFeatures": 1}'),

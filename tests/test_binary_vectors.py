@@ -57,7 +57,9 @@ def test_rows_come_back_exactly_from_many_splits(spark, tmp_path, configure, bui
     assert_array_equal(vectors(rowloom.read_records(spark, str(tmp_path / "m"), Layout.DENSE)), rows)
 
 
-@pytest.mark.parametrize(("kind", "codec"), [("NONE", "Default"), ("RECORD", "Default"), ("BLOCK", "Gzip"), ("BLOCK", "BZip2")])
+@pytest.mark.parametrize(
+    ("kind", "codec"), [("NONE", "Default"), ("RECORD", "Default"), ("BLOCK", "Gzip"), ("BLOCK", "BZip2")]
+)
 def test_files_that_hadoop_wrote_are_read_in_order(spark, tmp_path, configure, kind, codec):
     configure(SPLIT_BYTES, 1111)
     scores = [(f"{number}_{'x' * (number % 300)}", number / 4) for number in range(1500)]

@@ -5,6 +5,7 @@ import re
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from rowloom.errors import MatrixError
 from rowloom.functions.outer_products import band_of
 from rowloom.limits import BROADCAST_BYTES, KEY_ROWS
 from rowloom.operators.indexing import index_ids
+from rowloom.operators.ordering import top_per_group
 from rowloom.operators.scoring import classify, top_rows
 from rowloom.queries.shop import FEATURES, INTERESTS, RESPONSES, TERMS, Shop
 
@@ -69,7 +71,14 @@ def test_gram_has_no_join_and_a_dense_product_shuffles_each_factor_once(shop, pl
 
 
 def test_rankings_are_cut_before_their_shuffle(shop, plan_of):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(top_rows(shop.matrix(FEATURES), shop.weights(FEATURES, "classes"), 5)))
+    ranking = top_rows(shop.matrix(FEATURES), shop.weights(FEATURES, "classes"), 5)
+    assert re.search("WindowGroupLimit.*Partial", plan_of(ranking))
+
+
+def test_rankings_too_long_for_that_are_cut_per_task(spark, plan_of):
+    ranking = top_per_group(spark.range(20_000).withColumn("group", F.lit(1)), ["group"], [F.desc("id")], 1500)
+    assert "SPARK_PARTITION_ID" in plan_of(ranking)
+    assert sorted(ranking.select("rank", "id").collect()) == [(rank, 20_000 - rank) for rank in range(1, 1501)]
 
 
 def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, configure, plan_of):
@@ -83,7 +92,8 @@ def test_copies_of_one_key_are_spread_over_the_tasks_of_a_join(spark, configure)
     configure("spark.sql.adaptive.enabled", "false")
     configure(KEY_ROWS, 500)
     facts = spark.range(0, 30_000, numPartitions=30).selectExpr("if(id % 3 = 0, 0, id) AS key")
-    joined = Lookup(facts, "key", table_bytes=2**40).join(spark.range(29_000).selectExpr("id AS key", "-id AS value"), "left")
+    table = spark.range(29_000).selectExpr("id AS key", "-id AS value")
+    joined = Lookup(facts, "key", table_bytes=2**40).join(table, "left")
     task_rows = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(task_rows) == 30_000 and max(task_rows) < 6000
     assert joined.where("value = -key OR key >= 29000 AND value IS NULL").count() == 30_000
@@ -103,7 +113,7 @@ def test_indices_are_gapless_across_partitions(spark, configure):
 
 def test_spark_and_numpy_agree_on_bands(spark):
     ids = np.array([-(2**63), -1, 2**63 - 1, *range(0, 2**40, 2**30)])
-    in_spark = spark.createDataFrame([(int(id_),) for id_ in ids], "id bigint").select(band_of(F.col("id"), 7)).collect()
+    in_spark = spark.createDataFrame(pa.table({"id": ids})).select(band_of(F.col("id"), 7)).collect()
     assert [row[0] for row in in_spark] == band_of(ids, 7).tolist()
     assert np.bincount(band_of(ids, 7)).min() > 100
 

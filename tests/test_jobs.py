@@ -14,7 +14,21 @@ from rowloom.errors import OutputExistsError
 from rowloom.plans import maintenance, means, models, storage
 from rowloom.sources.models import read_linear_model
 from rowloom.sources.tables import SnapshotTable
-from tests.builders import WEIGHTS, A, B, P, S, arrow, as_lists, dense, dense_table, scores_by_name, sparse_table, vectors, write
+from tests.builders import (
+    WEIGHTS,
+    A,
+    B,
+    P,
+    S,
+    arrow,
+    as_lists,
+    dense,
+    dense_table,
+    scores_by_name,
+    sparse_table,
+    vectors,
+    write,
+)
 
 MARCH = [date(2024, 3, day) for day in range(1, 5)]
 
@@ -101,10 +115,12 @@ def test_transpose_job_takes_its_shape_from_files_and_writes_the_requested_files
 
 
 def test_a_transpose_fed_to_transpose_times_equals_matmul(spark, tmp_path, a_path, out):
-    p_path, transposed, direct = write(tmp_path / "p.parquet", sparse_table(P)), str(tmp_path / "t"), str(tmp_path / "d")
+    p_path = write(tmp_path / "p.parquet", sparse_table(P))
+    transposed, direct = str(tmp_path / "transposed"), str(tmp_path / "direct")
     assert main(["transpose", a_path, transposed]) == main(["transpose-times", transposed, p_path, out]) == 0
     assert main(["matmul", a_path, p_path, direct]) == main(["convert", direct, f"{direct}-dense", "dense"]) == 0
-    assert as_lists(spark.read.parquet(out), (4, 2)) == vectors(spark.read.parquet(f"{direct}-dense")) == (A @ np.array(P)).tolist()
+    assert as_lists(spark.read.parquet(out), (4, 2)) == np.dot(A, P).tolist()
+    assert vectors(spark.read.parquet(f"{direct}-dense")) == np.dot(A, P).tolist()
 
 
 def test_a_stopped_job_leaves_nothing_and_can_be_run_again(spark, tmp_path, a_path, out, stop_before_publishing):
@@ -166,7 +182,8 @@ def test_stored_statistics_load_as_offsets(spark, tmp_path, a_path, out):
 def test_learnt_class_vectors_load_as_weights(spark, tmp_path, a_path, out, command, folder):
     labels = write(tmp_path / "labels.parquet", arrow(row_id=[0, 1, 2], label=["x", "y", "x"]))
     assert main([command, a_path, labels, out]) == 0
-    assert sorted(row.name for row in rowloom.read_weights(spark, out + folder, 3, finite=True).rows.collect()) == ["x", "y"]
+    weights = rowloom.read_weights(spark, out + folder, 3, finite=True)
+    assert sorted(row.name for row in weights.rows.collect()) == ["x", "y"]
 
 
 def test_a_stored_model_predicts_with_its_intercepts(spark, tmp_path, a_path, out, any_scale):
@@ -187,7 +204,9 @@ def test_summarising_a_load_again_replaces_its_summary(spark, tmp_path, out):
 def test_upserts_survive_a_stop_and_ignore_repeats(spark, tmp_path, out, stop_before_publishing):
     noon, evening = datetime(2024, 3, 1, 12), datetime(2024, 3, 1, 18)
     records = [(1, [1]), (1, [2]), (2, [5]), (1, [math.nan])]
-    loads = write(tmp_path / "rows.parquet", dense_table(records, load_date=MARCH, written_at=[evening, noon, None, evening]))
+    loads = write(
+        tmp_path / "rows.parquet", dense_table(records, load_date=MARCH, written_at=[evening, noon, None, evening])
+    )
     maintenance.upsert_rows_job(spark, loads, out, max_loads=1)
     stop_before_publishing("/out/versions/000000000002.json")
     with pytest.raises(Stopped):

@@ -24,7 +24,8 @@ random = np.random.default_rng
 def test_scatter_and_projection_reproduce_mllib_pca(spark):
     matrix = dense(spark, random(0).normal(size=(60, 5)) * [5, 4, 3, 2, 1] + 7)
     _, directions = np.linalg.eigh(as_lists(rowloom.scatter_matrix(matrix), (5, 5), "scatter"))
-    ours = scores_by_name(rowloom.project_rows(matrix, dense(spark, {"0": directions[:, -1], "1": directions[:, -2]}, "name")))
+    basis = dense(spark, {"0": directions[:, -1], "1": directions[:, -2]}, "name")
+    ours = scores_by_name(rowloom.project_rows(matrix, basis))
     centred = rowloom.center_columns(matrix).rows.withColumn("features", array_to_vector("vec")).drop("vec")
     theirs = np.abs(vectors(PCA(k=2, inputCol="features", outputCol="vec").fit(centred).transform(centred)))
     assert_allclose(np.abs([ours["0"], ours["1"]]).T, theirs, atol=1e-9)
@@ -50,7 +51,9 @@ def test_stochastic_pca_matches_the_exact_one_despite_a_huge_mean(spark):
     exact, approximate = fit_pca(dense(spark, rows), 3), fit_stochastic_pca(sparse(spark, rows), 3, tolerance=1e-7)
     for ours, theirs in zip(approximate, exact):
         assert_allclose(ours, theirs, atol=1e-6)
-    assert_allclose(vectors(reduce_rows(sparse(spark, rows), exact)), (rows - exact.mean) @ exact.components.T, atol=1e-8)
+    assert_allclose(
+        vectors(reduce_rows(sparse(spark, rows), exact)), (rows - exact.mean) @ exact.components.T, atol=1e-8
+    )
 
 
 def test_components_beyond_the_rank_are_left_out(spark):
@@ -60,7 +63,9 @@ def test_components_beyond_the_rank_are_left_out(spark):
     assert len(fit_stochastic_pca(sparse(spark, [[0.1, 0.7, 0]] * 9), 5).components) == 0
 
 
-@pytest.mark.parametrize("values", [[1e18, 9, 8, 7], [5, 5, 5, 5, 5, 1], np.linspace(2, 1, 200)], ids=["dwarfed", "equal", "flat"])
+@pytest.mark.parametrize(
+    "values", [[1e18, 9, 8, 7], [5, 5, 5, 5, 5, 1], np.linspace(2, 1, 200)], ids=["dwarfed", "equal", "flat"]
+)
 def test_eigenpairs_of_hard_spectra(values):
     diagonal = np.pad(values, (0, 300 - len(values)))
     found = leading_eigenpairs(lambda block: block * diagonal, 300, 4, tolerance=1e-6)

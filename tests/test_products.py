@@ -82,7 +82,10 @@ def test_sparse_gram_has_only_non_zero_cells(spark):
 @pytest.mark.parametrize("build", [dense, sparse])
 def test_gram_times_vectors(spark, any_scale, build):
     weights = {**WEIGHTS, "c": [1, 1, 1], "d": [0, 0, 2]}
-    result = {(row.name, row.col_id): row.value for row in gram_times(build(spark, A), build(spark, weights, "name")).collect()}
+    result = {
+        (row.name, row.col_id): row.value
+        for row in gram_times(build(spark, A), build(spark, weights, "name")).collect()
+    }
     expected = {name: np.transpose(A) @ A @ vector for name, vector in weights.items()}
     assert result == {(name, col): value for name, vector in expected.items() for col, value in enumerate(vector)}
 

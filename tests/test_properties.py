@@ -71,5 +71,7 @@ def test_each_cell_of_a_product_is_finished_in_exactly_one_tile(a, b, tiles, upp
 def test_top_cells_per_row_match_a_full_sort(array, count):
     found = Cells(*np.nonzero(array), array[array != 0])
     best = top_per_row(found, found.value, count)
-    expected = [(i, j) for i, row in enumerate(array) for j in sorted(np.flatnonzero(row), key=lambda j: -row[j])[:count]]
+    expected = [
+        (i, j) for i, row in enumerate(array) for j in sorted(np.flatnonzero(row), key=lambda j: -row[j])[:count]
+    ]
     assert list(zip(best.row_id, best.col_id)) == expected

@@ -29,7 +29,9 @@ class Local:
 
     @cached_property
     def terms(self):
-        cells = self.frame(sql.S, "SELECT rec, s.row_id, coalesce(col_id, 0) AS col_id, value FROM s LEFT JOIN s_cells USING (rec)")
+        cells = self.frame(
+            sql.S, "SELECT rec, s.row_id, coalesce(col_id, 0) AS col_id, value FROM s LEFT JOIN s_cells USING (rec)"
+        )
         return cells.pivot(index=["rec", "row_id"], columns="col_id", values="value").fillna(0).droplevel("rec")
 
     @cached_property
@@ -65,9 +67,9 @@ def assert_orthonormal_rows(vectors):
 
 def assert_same_per_id(result, position, value, ids, expected, atol):
     """Compare long-form rows with an array that has one row per record. Ids may repeat."""
-    wanted = pd.DataFrame(expected, index=pd.Index(ids, name="row_id")).melt(None, None, position, value, ignore_index=False)
+    wanted = pd.DataFrame(expected).assign(row_id=ids).melt("row_id", var_name=position, value_name=value)
     order = ["row_id", position, value]
-    ours, theirs = result.sort_values(order), wanted.reset_index().sort_values(order)
+    ours, theirs = result.sort_values(order), wanted.sort_values(order)
     assert_array_equal(ours[order[:2]], theirs[order[:2]])
     assert_allclose(ours[value], theirs[value], rtol=1e-9, atol=atol)
 
@@ -84,7 +86,9 @@ def test_feature_components(run, local):
 @on_both_shops
 def test_reduced_features(run, local):
     centred, components, _ = local.pca
-    assert_same_per_id(run(models.reduced_features), "component", "score", local.features.row_id, centred @ components.T, 1e-8)
+    assert_same_per_id(
+        run(models.reduced_features), "component", "score", local.features.row_id, centred @ components.T, 1e-8
+    )
 
 
 @on_both_shops
@@ -102,10 +106,14 @@ def test_feature_outliers(run, local):
 def test_orthonormal_responses(run, local):
     responses = local.frame(sql.Y, "FROM y")
     q, upper = np.linalg.qr(np.stack(responses.vec))
-    assert_same_per_id(run(models.orthonormal_responses), "col_id", "value", responses.row_id, q * np.sign(upper.diagonal()), 1e-12)
+    assert_same_per_id(
+        run(models.orthonormal_responses), "col_id", "value", responses.row_id, q * np.sign(upper.diagonal()), 1e-12
+    )
 
 
-@pytest.mark.parametrize(("shop_dir", "model_bytes"), [("given_shop", 1 << 20), ("skewed_shop_as_if_huge", 100)], indirect=["shop_dir"])
+@pytest.mark.parametrize(
+    ("shop_dir", "model_bytes"), [("given_shop", 1 << 20), ("skewed_shop_as_if_huge", 100)], indirect=["shop_dir"]
+)
 def test_dominant_items(run, local, configure, model_bytes):
     configure(MODEL_BYTES, model_bytes)
     matrix = local.interests.to_numpy()
@@ -119,7 +127,9 @@ def test_dominant_items(run, local, configure, model_bytes):
     assert_allclose(result.singular_value, np.linalg.norm(matrix @ vector))
 
 
-@pytest.mark.parametrize(("shop_dir", "model_bytes"), [("given_shop", 1 << 20), ("skewed_shop_as_if_huge", 4000)], indirect=["shop_dir"])
+@pytest.mark.parametrize(
+    ("shop_dir", "model_bytes"), [("given_shop", 1 << 20), ("skewed_shop_as_if_huge", 4000)], indirect=["shop_dir"]
+)
 def test_interest_svd(run, local, configure, model_bytes):
     configure(MODEL_BYTES, model_bytes)
     result = run(models.interest_svd)
@@ -140,7 +150,8 @@ def test_term_singular_vectors(run, local):
     assert vectors.shape == (5, 20000)
     assert_orthonormal_rows(vectors)
     assert_allclose(values, np.linalg.svd(local.terms, compute_uv=False)[:5], rtol=1e-7)
-    images = (vectors[local.terms.columns].to_numpy() @ local.terms.T @ local.terms).reindex(columns=vectors.columns, fill_value=0)
+    images = vectors[local.terms.columns].to_numpy() @ local.terms.T @ local.terms
+    images = images.reindex(columns=vectors.columns, fill_value=0)
     assert (np.linalg.norm(images - values[:, None] ** 2 * vectors, axis=1) <= 1e-4 * values**2).all()
 
 
@@ -162,7 +173,9 @@ def test_user_clusters(run, local):
     centres = np.stack(local.frame(sql.dense_weights("w", "starts"), "FROM w ORDER BY name").vec)
     for _ in range(10):
         nearest = np.square(x[:, None] - centres).sum(axis=2).argmin(axis=1)
-        centres = np.array([x[nearest == k].mean(axis=0) if k in nearest else centre for k, centre in enumerate(centres)])
+        centres = np.array(
+            [x[nearest == k].mean(axis=0) if k in nearest else centre for k, centre in enumerate(centres)]
+        )
     result = run(models.user_clusters)
     assert_allclose(table(result, "name", "value"), centres, rtol=1e-12, atol=1e-10)
     assert_array_equal(table(result, "name", "n")[0], np.bincount(nearest, minlength=len(centres)))
@@ -200,7 +213,8 @@ def test_class_weights_from_features_are_a_minimum(run, local):
     examples = local.frame(sql.X, "FROM x JOIN row_labels USING (row_id) WHERE label IS NOT NULL")
     model = table(run(models.class_weights_from_features), "name", "weight")
     assert list(model.index) == sorted(set(examples.label))
-    x, truth, weights = np.stack(examples.vec), pd.get_dummies(examples.label).to_numpy(float), model.drop(columns=-1).to_numpy()
+    x, truth = np.stack(examples.vec), pd.get_dummies(examples.label).to_numpy(float)
+    weights = model.drop(columns=-1).to_numpy()
     logits = x @ weights.T + model[-1].to_numpy()
     errors = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)) - truth
     gradient = errors.T @ (x - x.mean(axis=0)) / len(x) + 0.01 * weights
@@ -212,8 +226,9 @@ def test_class_weights_from_features_are_a_minimum(run, local):
 @on_both_shops
 def test_held_out_interest_predictions(run, local):
     ratings = local.frame(
-        "positive AS (FROM user_item_cells WHERE row_id IS NOT NULL AND col_id IS NOT NULL AND isfinite(value) AND value > 0)",
-        "SELECT row_id, col_id, avg(value) AS rating, (row_id % 5 - col_id % 5) % 5 = 0 AS held FROM positive GROUP BY ALL ORDER BY ALL",
+        "known AS (FROM user_item_cells WHERE row_id IS NOT NULL AND col_id IS NOT NULL)",
+        """SELECT row_id, col_id, avg(value) AS rating, (row_id % 5 - col_id % 5) % 5 = 0 AS held
+           FROM known WHERE isfinite(value) AND value > 0 GROUP BY ALL ORDER BY ALL""",
     )
     held, training = ratings[ratings.held], ratings[~ratings.held]
     result = run(models.held_out_interest_predictions).sort_values(["row_id", "col_id"])
@@ -223,7 +238,8 @@ def test_held_out_interest_predictions(run, local):
     unseen = ~(result.row_id.isin(training.row_id) & result.col_id.isin(training.col_id))
     assert_allclose(result.prediction[unseen], training.rating.mean())
     if len(held) >= 500:
-        assert np.linalg.norm(result.prediction - result.rating) < 0.7 * np.linalg.norm(training.rating.mean() - result.rating)
+        baseline_error = np.linalg.norm(training.rating.mean() - result.rating)
+        assert np.linalg.norm(result.prediction - result.rating) < 0.7 * baseline_error
 
 
 @on_both_shops
@@ -267,7 +283,8 @@ def test_interest_log_size(run, local):
     exact = local.frame(
         "known AS (FROM user_item_cells WHERE row_id IS NOT NULL AND col_id IS NOT NULL)",
         """SELECT coalesce(load_date::VARCHAR, 'all') AS period, count(*) AS n_records, count(DISTINCT row_id),
-               count(DISTINCT col_id), count(DISTINCT (row_id, col_id)) FROM known GROUP BY ROLLUP (load_date) ORDER BY 1""",
+               count(DISTINCT col_id), count(DISTINCT (row_id, col_id))
+           FROM known GROUP BY ROLLUP (load_date) ORDER BY 1""",
     )
     result = run(inspection.interest_log_size).sort_values("period")
     assert_array_equal(result.iloc[:, :2], exact.iloc[:, :2])
@@ -277,7 +294,9 @@ def test_interest_log_size(run, local):
 @on_both_shops
 def test_compacted_features(spark, shop_dir):
     result = storage.compacted_features(spark, shop_dir).toArrow()
-    assert_same_rows(result.select(["row_id", "vec"]), run_sql(sql.statement(sql.X_WITH_NAN, "SELECT row_id, vec FROM x"), shop_dir))
+    assert_same_rows(
+        result.select(["row_id", "vec"]), run_sql(sql.statement(sql.X_WITH_NAN, "SELECT row_id, vec FROM x"), shop_dir)
+    )
     places = result.to_pandas().sort_values("pos")
     assert (places.groupby("row_id").file_name.nunique() == 1).all()
     for _, file in places.groupby("file_name"):

@@ -14,6 +14,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("shop_dir", ["given_shop", "skewed_shop", "skewed_shop_as_if_huge", "empty_shop"], indirect=True)
+@pytest.mark.parametrize(
+    "shop_dir", ["given_shop", "skewed_shop", "skewed_shop_as_if_huge", "empty_shop"], indirect=True
+)
 def test_query_matches_its_statement(spark, query, shop_dir):
     assert_same_rows(query(spark, shop_dir).toArrow(), run_sql(STATEMENTS[query], shop_dir))

@@ -42,7 +42,8 @@ def test_means_at_any_width(spark, build, width):
 
 @in_both_layouts
 def test_nan_and_infinity_stay_in_their_column(spark, build):
-    [means] = rowloom.column_means(build(spark, [[math.nan, math.inf, math.inf, 1], [1, 1, -math.inf, 3]])).rows.collect()
+    matrix = build(spark, [[math.nan, math.inf, math.inf, 1], [1, 1, -math.inf, 3]])
+    [means] = rowloom.column_means(matrix).rows.collect()
     assert_array_equal(means.vec, [math.nan, math.inf, math.nan, 2])
 
 

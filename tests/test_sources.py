@@ -20,7 +20,9 @@ def write_files(folder, **contents):
 def test_matrix_comes_back_from_the_requested_number_of_sorted_files(spark, tmp_path):
     rows = {row_id: [row_id, 1] for row_id in range(50, 0, -1)}
     rowloom.write_matrix(dense(spark, rows), str(tmp_path / "m"), num_files=3)
-    files = [[row.row_id for row in spark.read.parquet(str(file)).collect()] for file in (tmp_path / "m").glob("part-*")]
+    files = [
+        [row.row_id for row in spark.read.parquet(str(file)).collect()] for file in (tmp_path / "m").glob("part-*")
+    ]
     assert len(files) == 3 and all(ids == sorted(ids) for ids in files)
     assert vectors(rowloom.read_records(spark, str(tmp_path / "m"))) == sorted(rows.values())
 
@@ -79,7 +81,14 @@ def test_the_last_offset_wins_in_a_file_or_a_folder(spark, tmp_path):
 
 def test_shape_files_merge_their_first_lines_and_skip_the_rest(spark, tmp_path):
     contents = {"a": '{"users": 1}', "b": ' {"users": 4}\r\n{"users": 99}', "c": '{"items": 3}', "_SUCCESS": ""}
-    not_shapes = {"d": "oops", "e": '{"items": 7.0}', "f": '{"items": true}', "g": '{"items": 7} x', "h": "[7]", "i": ""}
+    not_shapes = {
+        "d": "oops",
+        "e": '{"items": 7.0}',
+        "f": '{"items": true}',
+        "g": '{"items": 7} x',
+        "h": "[7]",
+        "i": "",
+    }
     sizes = read_declared_sizes(spark, [write_files(tmp_path / "dims", **contents, **not_shapes)])
     assert (sizes.find("users"), sizes.find("items"), sizes.find("Users")) == (4, 3, None)
 
@@ -100,7 +109,9 @@ def test_a_later_folder_and_then_a_number_override_a_size(spark, tmp_path):
 def test_sorted_scores_ascend_as_text_and_hadoop_can_read_them(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     scores = [("2_a", 2.0), ("1_a", 1.5), ("10_a", 10.0), ("1_a", -1.0), ("3_" + "é" * 200, 0.1)]
-    rowloom.write_scores(spark.createDataFrame(scores, ["key", "score"]), str(tmp_path / "s"), ScoreFormat.SEQUENCE, sort=True)
+    rowloom.write_scores(
+        spark.createDataFrame(scores, ["key", "score"]), str(tmp_path / "s"), ScoreFormat.SEQUENCE, sort=True
+    )
     files = sorted((tmp_path / "s").glob("part-*"))
     assert len(files) > 1
     assert [pair for file in files for pair in spark.sparkContext.sequenceFile(str(file)).collect()] == sorted(scores)

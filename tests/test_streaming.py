@@ -2,13 +2,16 @@
 
 import shutil
 import time
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from rowloom import Layout, screen
+from rowloom.limits import BUCKET_ROWS
 from rowloom.queries import streams
 from rowloom.queries.shop import FEATURES, Shop
+from rowloom.streaming.keyed import stream_current_means, stream_transpose_times
 from rowloom.streaming.runs import Pace
 from rowloom.streaming.scoring import stream_project_rows
 from rowloom.streaming.summaries import stream_column_means
@@ -27,11 +30,15 @@ def forget_last_commit(output):
 
 
 @pytest.mark.parametrize("name", [name for name in vars(streams) if name.startswith("streamed_")])
-def test_restarts_and_a_replayed_batch_do_not_change_the_result(spark, skewed_shop, tmp_path, monkeypatch, configure, name):
-    configure("spark.rowloom.bucketRows", 30)
+def test_restarts_and_a_replayed_batch_do_not_change_the_result(
+    spark, skewed_shop, tmp_path, monkeypatch, configure, name
+):
+    configure(BUCKET_ROWS, 30)
     arriving, output = tmp_path / "shop", tmp_path / "output"
     monkeypatch.setattr(Shop, "new_output", lambda *_: str(output))
-    shutil.copytree(skewed_shop, arriving, ignore=lambda folder, files: files if Path(folder).stem in STREAMED_TABLES else [])
+    shutil.copytree(
+        skewed_shop, arriving, ignore=lambda folder, files: files if Path(folder).stem in STREAMED_TABLES else []
+    )
     for step in range(3):
         for delay, table in enumerate(STREAMED_TABLES):
             file = f"{table}.parquet/part-{(step + delay) % 3}.parquet"
@@ -42,6 +49,26 @@ def test_restarts_and_a_replayed_batch_do_not_change_the_result(spark, skewed_sh
     assert_same_rows(result.toArrow(), run_sql(getattr(streams, f"{name.upper()}_SQL"), skewed_shop))
 
 
+def test_a_replaced_row_leaves_no_trace_however_large_it_was(spark, tmp_path):
+    versions = [
+        dense_table({1: [1e300], 2: [0.5], 2**40: [0.25]}),
+        dense_table({1: [0.75]}, written_at=[datetime(2024, 3, 1)]),
+    ]
+    for number, rows in enumerate(versions):
+        write(tmp_path / "in" / f"part-{number}.parquet", rows)
+        run = stream_current_means(spark, str(tmp_path / "in"), str(tmp_path / "out"), 1).wait()
+    assert run.result().collect() == [(3, [0.5])]
+
+
+def test_a_product_has_no_rows_until_the_first_pair_is_complete(spark, tmp_path):
+    folders = [str(tmp_path / name) for name in ("a", "b", "out")]
+    write(tmp_path / "a" / "early.parquet", dense_table({1: [2]}))
+    write(tmp_path / "b" / "early.parquet", dense_table({2: [5]}))
+    assert stream_transpose_times(spark, *folders, 1, 1).wait().result().collect() == []
+    write(tmp_path / "b" / "late.parquet", dense_table([(1, [3]), (1, [4])]))
+    assert stream_transpose_times(spark, *folders, 1, 1).wait().result().collect() == [(0, 0, 2, 14)]
+
+
 def test_every_record_is_either_counted_or_quarantined(spark, skewed_shop, tmp_path):
     shop = Shop(spark, skewed_shop)
     run = stream_column_means(spark, shop.path(FEATURES), str(tmp_path), 24, pace=Pace(files_per_batch=2)).wait()

@@ -22,7 +22,8 @@ def test_buckets_grow_with_the_table_and_only_touched_ones_are_rewritten(spark,
     assert len(before) >= 6
     table.merge(amounts(spark, 0, 1, -1), add_cells)
     assert len(before - set(table.parts.values())) == 1
-    assert dict(read_table(spark, str(tmp_path)).collect()) == {1: 1, 2: 1, 3: 3, 4: 3, **dict.fromkeys(range(5, 60), 2)}
+    expected = {1: 1, 2: 1, 3: 3, 4: 3, **dict.fromkeys(range(5, 60), 2)}
+    assert dict(read_table(spark, str(tmp_path)).collect()) == expected
 
 
 def test_deleting_the_last_row_leaves_an_empty_table(spark, tmp_path):

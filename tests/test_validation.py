@@ -1,10 +1,8 @@
 """Screening raw records, and measuring them against a declared shape."""
 
 import math
-from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 import rowloom
 from rowloom.errors import InputError
@@ -33,7 +31,8 @@ def test_sparse_records_get_the_first_reason_that_applies(spark):
 
 def test_cells_get_the_first_reason_that_applies(spark):
     records = spark.createDataFrame(arrow(row_id=range(5), col_id=[0, None, 0, -1, 0], value=[0, 1, None, 1, math.inf]))
-    assert reasons(rowloom.screen(records, 2, finite=True)) == {1: "null_id", 2: "null_element", 3: "bad_index", 4: "not_finite"}
+    expected = {1: "null_id", 2: "null_element", 3: "bad_index", 4: "not_finite"}
+    assert reasons(rowloom.screen(records, 2, finite=True)) == expected
 
 
 def test_an_undeclared_width_is_the_most_common_one(spark):
@@ -68,11 +67,14 @@ def test_shape_check(spark, rows, shape, ok):
 
 
 def test_shape_is_measured_without_a_declaration(spark):
-    assert rowloom.check_shape(spark.createDataFrame(dense_table(A))).collect() == [(None, None, 4, 4, 0, 3, 3, 3, 10, False)]
+    report = rowloom.check_shape(spark.createDataFrame(dense_table(A)))
+    assert report.collect() == [(None, None, 4, 4, 0, 3, 3, 3, 10, False)]
 
 
 def test_size_estimates_are_close_and_ignore_repeats(spark):
-    log = spark.range(200_000).selectExpr("id div 2 AS row_id", "id % 1000 AS col_id").withColumn("load_date", F.lit(date(2024, 3, 1)))
-    once, twice = (estimate_shape(records).where("period = 'all'").first() for records in (log, log.union(log).repartition(3)))
+    log = spark.range(200_000).selectExpr("id div 2 AS row_id", "id % 1000 AS col_id", "DATE '2024-03-01' AS load_date")
+    once, twice = (
+        estimate_shape(records).where("period = 'all'").first() for records in (log, log.union(log).repartition(3))
+    )
     assert once[2:] == twice[2:] == pytest.approx((100_000, 1000, 200_000), rel=0.03)
     assert twice.n_records == 400_000
