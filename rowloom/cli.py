@@ -30,11 +30,14 @@ COMMANDS: dict[str, Callable[..., StreamRun | None]] = {
     "transpose": products.transpose_job,
     "transpose-times": products.transpose_times_job,
     "matmul": products.matmul_job,
+    "gram": products.gram_job,
+    "project-rows": scoring.project_rows_job,
     "center-columns": means.center_columns_job,
     "standardize": means.standardize_job,
     "quantiles": means.quantiles_job,
     "class-centroids": means.class_centroids_job,
     "validate": storage.validate_job,
+    "check-shape": storage.check_shape_job,
     "compact": storage.compaction_job,
     "convert": storage.convert_job,
     "export-vectors": storage.export_vectors_job,

@@ -82,6 +82,7 @@ def worst_reconstructed(matrix: RowMatrix, model: PrincipalComponents, count: in
     order = [F.round("error", ERROR_DECIMALS).desc(), F.asc("row_id")]
     errors = reconstruction_errors(matrix.keep("row_id"), model)
     worst = errors.orderBy(*order).limit(count if len(model.components) else 0)
+    # The window has no partitions, but sees only the rows that the limit lets through.
     return worst.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "row_id", "error")
 
 

@@ -34,7 +34,6 @@ from rowloom.operators.adding import add_cells
 Finish = Callable[[Cells], Cells]
 
 _SIDES = ("left", "right")
-_MIN_TILE_TERMS = 100_000
 _MAX_HEAVY_ROWS = 2_000_000
 _MAX_TASKS = 100_000
 _MAX_PARTIAL_TILE_BYTES = 256 << 20
@@ -135,8 +134,7 @@ def _add_in_tiles(
     A tile larger than `max_bytes` is added up in several goes, which only partial sums can afford.
     """
     spark = pairs.sparkSession
-    busy_cluster = min(spark.sparkContext.defaultParallelism, terms // _MIN_TILE_TERMS)
-    tiles = max(1, busy_cluster, math.ceil(terms / TILE_TERMS.of(spark)))
+    tiles = max(spark.sparkContext.defaultParallelism, math.ceil(terms / TILE_TERMS.of(spark)))
 
     def route(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sides = [Segments.from_lists(column) for column in batch.columns]

@@ -17,9 +17,10 @@ from rowloom.operators.profiling import column_quantiles
 from rowloom.operators.validation import screen
 from rowloom.plans.inputs import load_labelled_rows, load_rows, require_rows
 from rowloom.plans.stages import Stages
+from rowloom.sources.binary_vectors import KeyType, stage_binary_vectors
 from rowloom.sources.matrices import read_records
 from rowloom.sources.output import QUARANTINE, StagedOutput, staged_output
-from rowloom.sources.side_files import as_offset_file, offset_file, read_offset
+from rowloom.sources.side_files import SINGLE_VECTOR_KEY, as_offset_file, offset_file, read_offset
 
 SCALING_MEANS = "_means"
 SCALING_STDDEVS = "_stddevs"
@@ -27,11 +28,21 @@ MEDIANS = "_medians"
 
 
 def column_means_job(
-    spark: SparkSession, input_path: str, output_path: str, *, layout: Layout | None = None, width: int | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    *,
+    binary_keys: KeyType | None = None,
+    layout: Layout | None = None,
+    width: int | None = None,
 ) -> None:
     """Write the column means of a matrix as one file with one dense vector, replacing any earlier output."""
     with staged_output(spark, output_path, replace=True) as output:
-        output.write(as_offset_file(column_means(load_rows(output, input_path, layout, width, finite=False))))
+        means = column_means(load_rows(output, input_path, layout, width, finite=False))
+        if binary_keys:
+            stage_binary_vectors(output, means.keep(F.lit(SINGLE_VECTOR_KEY).alias("row_id")), binary_keys)
+        else:
+            output.write(as_offset_file(means))
 
 
 def subtract_vector_job(
@@ -40,13 +51,18 @@ def subtract_vector_job(
     vector_path: str,
     output_path: str,
     *,
+    binary_keys: KeyType | None = None,
     layout: Layout | None = None,
     width: int | None = None,
 ) -> None:
     """Subtract a stored vector from every row of a matrix, and write dense rows under their input keys."""
     with staged_output(spark, output_path) as output:
         matrix = load_rows(output, input_path, layout, width, finite=False).keep("row_id")
-        output.write(subtract_vector(matrix, read_offset(spark, vector_path, matrix.width)).rows)
+        shifted = subtract_vector(matrix, read_offset(spark, vector_path, matrix.width))
+        if binary_keys:
+            stage_binary_vectors(output, shifted, binary_keys)
+        else:
+            output.write(shifted.rows)
 
 
 def center_columns_job(

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from rowloom.errors import ShapeError
 from rowloom.functions.rules import row_id_rule
 from rowloom.functions.vectors import UNROLLED_WIDTH
+from rowloom.limits import require_fits_in_task
 from rowloom.matrix import Layout, RowMatrix
+from rowloom.operators.covariance import scatter_matrix
 from rowloom.operators.layout import assemble_rows, to_dense, to_sparse
-from rowloom.operators.products import matmul, times_dense, transpose, transpose_times
-from rowloom.plans.inputs import load_matrix
+from rowloom.operators.products import gram, matmul, times_dense, transpose, transpose_times
+from rowloom.plans.inputs import load_matrix, load_rows
+from rowloom.sources.binary_vectors import KeyType, stage_binary_vectors
 from rowloom.sources.matrices import in_sorted_files
 from rowloom.sources.output import staged_output
 from rowloom.sources.shapes import UNDECLARED, Size, read_declared_sizes
@@ -26,6 +30,7 @@ def transpose_job(
     rows: Size = UNDECLARED,
     cols: Size = UNDECLARED,
     num_files: int | None = None,
+    binary_keys: KeyType | None = None,
     layout: Layout | None = None,
 ) -> None:
     """Write the transpose of a matrix as cells. Records outside the declared shape are quarantined."""
@@ -33,7 +38,7 @@ def transpose_job(
         num_rows, num_cols = map(read_declared_sizes(spark, shape_paths).resolve, (rows, cols))
         bounds = [] if num_rows is None else [row_id_rule(num_rows)]
         cells = transpose(load_matrix(output, input_path, layout, num_cols, finite=False, also=bounds))
-        output.write(in_sorted_files(cells, num_files) if num_files else cells)
+        _stage_cells(output, cells, num_rows, binary_keys, num_files)
 
 
 def transpose_times_job(
@@ -48,6 +53,7 @@ def transpose_times_job(
     rows_b: Size = UNDECLARED,
     cols_b: Size = UNDECLARED,
     finite: bool = False,
+    binary_keys: KeyType | None = None,
     layout_a: Layout | None = None,
     layout_b: Layout | None = None,
 ) -> None:
@@ -60,7 +66,7 @@ def transpose_times_job(
         height_a, width_a, height_b, width_b = map(sizes.resolve, (rows_a, cols_a, rows_b, cols_b))
         a = load_matrix(output, path_a, layout_a, width_a, finite=finite, side="a")
         b = load_matrix(output, path_b, layout_b, width_b, finite=finite, side="b")
-        output.write(transpose_times(a, b, (height_a, width_a), (height_b, width_b)))
+        _stage_cells(output, transpose_times(a, b, (height_a, width_a), (height_b, width_b)), width_b, binary_keys)
 
 
 def matmul_job(
@@ -83,3 +89,32 @@ def matmul_job(
             output.write(to_sparse(times_dense(a, to_dense(b.keep("row_id"))).keep("row_id")).rows)
         else:
             output.write(matmul(a, b) if width is None else assemble_rows(matmul(a, b), width).rows)
+
+
+def gram_job(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    *,
+    centred: bool = False,
+    layout: Layout | None = None,
+    width: int | None = None,
+) -> None:
+    """Write transpose(X) times X as cells, or with `centred` the scatter matrix. Every record is a row of X."""
+    with staged_output(spark, output_path) as output:
+        matrix = load_rows(output, input_path, layout, width, finite=True)
+        output.write(scatter_matrix(matrix).withColumnRenamed("scatter", "value") if centred else gram(matrix))
+
+
+def _stage_cells(
+    output: StagedOutput, cells: DataFrame, width: int | None, binary_keys: KeyType | None, num_files: int | None = None
+) -> None:
+    """Write cells, or binary vectors. A binary vector is a whole row, so its width must be declared and modest."""
+    if not binary_keys:
+        output.write(in_sorted_files(cells, num_files))
+        return
+    if width is None:
+        raise ShapeError("binary output needs the declared size that gives the width of its rows")
+    require_fits_in_task(output.spark, 2 * width, "one full row of the result")
+    rows = in_sorted_files(assemble_rows(cells, width).rows, num_files)
+    stage_binary_vectors(output, RowMatrix(rows, width), binary_keys)

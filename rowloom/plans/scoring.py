@@ -1,15 +1,16 @@
-"""The job that scores a stored matrix against a folder of named weight vectors."""
+"""Jobs that score a stored matrix against a folder of named weight vectors."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 from rowloom.matrix import Layout
+from rowloom.operators.projection import project_rows
 from rowloom.operators.scoring import dot_products, keyed_scores
 from rowloom.plans.inputs import load_rows
 from rowloom.sources.output import staged_output
 from rowloom.sources.scores import ScoreFormat, stage_scores
-from rowloom.sources.side_files import read_weights
+from rowloom.sources.side_files import read_offset, read_weights
 
 
 def dot_products_job(
@@ -32,3 +33,20 @@ def dot_products_job(
         matrix = load_rows(output, input_path, layout, width, finite=finite).keep("row_id")
         weights = read_weights(spark, weights_path, matrix.width, finite)
         stage_scores(output, keyed_scores(dot_products(matrix, weights)), file_format, sort)
+
+
+def project_rows_job(
+    spark: SparkSession,
+    input_path: str,
+    basis_path: str,
+    output_path: str,
+    *,
+    means_path: str | None = None,
+    layout: Layout | None = None,
+    width: int | None = None,
+) -> None:
+    """Write each centred row's `score` along each named basis vector, centring on stored means or on its own."""
+    with staged_output(spark, output_path) as output:
+        matrix = load_rows(output, input_path, layout, width, finite=True).keep("row_id")
+        mean = read_offset(spark, means_path, matrix.width) if means_path else None
+        output.write(project_rows(matrix, read_weights(spark, basis_path, matrix.width, finite=True), mean))

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rowloom.matrix import Layout, records_of
 from rowloom.operators.indexing import compact_indices
 from rowloom.operators.layout import to_cells, to_dense, to_sparse
+from rowloom.operators.shape import check_shape
 from rowloom.plans.inputs import load_cells, load_matrix, load_rows
 from rowloom.sources.binary_vectors import KeyType, stage_binary_vectors
-from rowloom.sources.matrices import in_sorted_files
+from rowloom.sources.matrices import in_sorted_files, read_records
 from rowloom.sources.output import staged_output
-from rowloom.sources.shapes import stage_shape
+from rowloom.sources.shapes import UNDECLARED, Size, read_declared_sizes, stage_shape
 
 ROW_DICTIONARY = "_row_dictionary"
 COL_DICTIONARY = "_col_dictionary"
@@ -28,6 +29,22 @@ def validate_job(
         output.write(records_of(load_matrix(output, input_path, layout, width, finite=True)))
 
 
+def check_shape_job(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    *,
+    shape_paths: Sequence[str] = (),
+    rows: Size = UNDECLARED,
+    cols: Size = UNDECLARED,
+    layout: Layout | None = None,
+) -> None:
+    """Measure a raw row matrix, and write a one-row report on whether it has its declared shape."""
+    with staged_output(spark, output_path) as output:
+        declared = map(read_declared_sizes(spark, shape_paths).resolve, (rows, cols))
+        output.write(check_shape(read_records(spark, input_path, layout), *declared))
+
+
 def compaction_job(
     spark: SparkSession,
     input_path: str,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowloom.matrix import Layout
 from rowloom.operators.centering import center_columns, center_stored_cells
 from rowloom.operators.layout import elements
-from rowloom.operators.means import running_means
+from rowloom.operators.means import merge_column_sums, running_means
 from rowloom.operators.validation import screen
 from rowloom.plans.maintenance import summarise_loads_job
 from rowloom.plans.means import (
@@ -154,6 +154,17 @@ def feature_sums_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return elements(summaries, value="total").select("load_date", "col_id", "n", "total")
 
 
+FEATURE_MEANS_FROM_SUMMARIES_SQL = sql.statement(
+    sql.X_WITH_NAN, "SELECT col_id, count(*) AS n, sum(value) / count(*) AS mean FROM x_cells GROUP BY col_id"
+)
+
+
+def feature_means_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overall feature means, merged from the stored summaries of the loads without a second look at the rows."""
+    merged = merge_column_sums(_stored_summaries(Shop(spark, data_dir), FEATURES), FEATURES.width)
+    return elements(merged.select("n", "vec"), value="mean").select("col_id", "n", "mean")
+
+
 RUNNING_TAG_MEANS_SQL = sql.statement(
     sql.T_WITH_NAN,
     sql.T_FILLED,

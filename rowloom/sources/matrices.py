@@ -54,11 +54,13 @@ def write_matrix(matrix: Matrix, path: str, replace: bool = False, num_files: in
     """Write rows or cells as Parquet, all or nothing. Only a requested `num_files` causes a shuffle."""
     records = records_of(matrix)
     with staged_output(records.sparkSession, path, replace) as output:
-        output.write(in_sorted_files(records, num_files) if num_files else records)
+        output.write(in_sorted_files(records, num_files))
 
 
-def in_sorted_files(records: DataFrame, num_files: int) -> DataFrame:
-    """Lay records out as sorted files. All records of a row share a file; cells are spread one by one."""
+def in_sorted_files(records: DataFrame, num_files: int | None) -> DataFrame:
+    """Lay records out as that many sorted files, if any. The records of a row share a file; cells are spread."""
+    if num_files is None:
+        return records
     keys = ["row_id", "col_id"] if Layout.of(records) is Layout.CELLS else ["row_id"]
     return records.repartition(num_files, *keys).sortWithinPartitions(*keys)
 

@@ -27,7 +27,7 @@ from rowloom.operators.versions import latest_records
 PART = "part"
 # A writer cleans up after itself, but leaves this many of its versions to readers that are still busy.
 _KEPT_VERSIONS = 3
-_MIN_BUCKET_ROWS = 20_000
+_MIN_BUCKET_ROWS = 1000
 
 # Reduces a frame to one row per combination of the given columns, and accepts its own results as input.
 Combine = Callable[[DataFrame, list[str]], DataFrame]

@@ -9,6 +9,7 @@ from numpy.testing import assert_array_equal
 
 import rowloom
 from rowloom import Layout
+from rowloom.cli import main
 from rowloom.functions.writables import DOUBLE_CLASS, INT_CLASS, TEXT_CLASS, VECTOR_CLASS
 from rowloom.limits import SPLIT_BYTES
 from rowloom.plans.scoring import dot_products_job
@@ -69,9 +70,9 @@ def test_files_that_hadoop_wrote_are_read_in_order(spark, tmp_path, configure, k
         "mapreduce.output.fileoutputformat.compress.codec": f"org.apache.hadoop.io.compress.{codec}Codec",
         "io.seqfile.compress.blocksize": "5000",
     }
-    spark.sparkContext.parallelize(scores, 1).saveAsHadoopFile(
-        str(tmp_path / "s"), "org.apache.hadoop.mapred.SequenceFileOutputFormat", TEXT_CLASS, DOUBLE_CLASS, conf=settings
-    )
+    file_format = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
+    pairs = spark.sparkContext.parallelize(scores, 1)
+    pairs.saveAsHadoopFile(str(tmp_path / "s"), file_format, TEXT_CLASS, DOUBLE_CLASS, conf=settings)
     assert read_score_files(spark, str(tmp_path / "s")).collect() == scores
 
 
@@ -98,3 +99,18 @@ def test_jobs_take_binary_rows_and_weights_as_they_are(spark, tmp_path):
     write_binary_vectors(dense(spark, [("a", [9, 9, 9]), ("a", WEIGHTS["a"])], "name"), weights, KeyType.TEXT)
     dot_products_job(spark, rows, weights, output)
     assert sorted(spark.read.parquet(output).collect()) == [("0_a", -2), ("1_a", -2), ("2_a", -5), ("3_a", 1)]
+
+
+def test_a_whole_workflow_can_stay_in_binary_files(spark, tmp_path):
+    rows, means, centred, transposed, scatter = (str(tmp_path / name) for name in "rmcts")
+    write_binary_vectors(dense(spark, A), rows)
+    for command in (
+        ["column-means", rows, means],
+        ["subtract-vector", rows, means, centred],
+        ["transpose", centred, transposed, "--rows-number", "4", "--num-files", "2"],
+        ["transpose-times", centred, centred, scatter, "--cols-b-number", "3"],
+    ):
+        assert main([*command, "--binary-keys", "int"]) == 0
+    assert rowloom.read_records(spark, means).select("row_id", "vec").collect() == [(1, [3, 4, 5])]
+    assert vectors(rowloom.read_records(spark, transposed, Layout.DENSE))[0] == [-2, 1, 4, -3]
+    assert vectors(rowloom.read_records(spark, scatter, Layout.DENSE)) == [[30, 10, 51], [10, 40, 16], [51, 16, 90]]

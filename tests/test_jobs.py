@@ -123,6 +123,26 @@ def test_a_transpose_fed_to_transpose_times_equals_matmul(spark, tmp_path, a_pat
     assert vectors(spark.read.parquet(f"{direct}-dense")) == np.dot(A, P).tolist()
 
 
+@pytest.mark.parametrize(("options", "expected"), [([], [66, 58, 111]), (["--centred"], [30, 10, 51])])
+def test_gram_job(spark, a_path, out, options, expected):
+    assert main(["gram", a_path, out, *options]) == 0
+    assert as_lists(spark.read.parquet(out), (3, 3))[0] == expected
+
+
+def test_shape_check_job(spark, tmp_path, a_path, out):
+    (tmp_path / "dims.json").write_text('{"items": 3}')
+    shape = ["--shape-paths", str(tmp_path / "dims.json"), "--rows-number", "6", "--cols-field", "items"]
+    assert main(["check-shape", a_path, out, *shape]) == 0
+    assert spark.read.parquet(out).collect() == [(6, 3, 6, 6, 0, 5, 2, 3, 12, False)]
+
+
+def test_a_stored_pca_model_projects_new_rows(spark, tmp_path, a_path, out):
+    model, new_rows = str(tmp_path / "model"), write(tmp_path / "new.parquet", dense_table([[3, 4, 7]]))
+    assert main(["pca", a_path, model, "3"]) == 0
+    assert main(["project-rows", new_rows, f"{model}/components", out, "--means-path", f"{model}/means"]) == 0
+    assert_allclose(np.linalg.norm([row.score for row in spark.read.parquet(out).collect()]), 2)
+
+
 def test_a_stopped_job_leaves_nothing_and_can_be_run_again(spark, tmp_path, a_path, out, stop_before_publishing):
     stop_before_publishing("/out")
     with pytest.raises(Stopped):
