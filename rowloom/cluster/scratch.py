@@ -16,7 +16,7 @@ from rowloom.errors import MatrixError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
 
@@ -33,14 +33,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, hint: str) -> str:
     """A fresh path, not yet created, that lasts as long as the application."""
-    application = spark.sparkContext.applicationId
+    parent = shared_folder(spark)
+    owner = spark.sparkContext.applicationId, parent
     with _lock:
-        if application not in _application_folders:
-            folder = SharedPath(spark, f"{shared_folder(spark)}/rowloom-{uuid.uuid4().hex}")
+        if owner not in _application_folders:
+            folder = SharedPath(spark, f"{parent}/rowloom-{uuid.uuid4().hex}")
             folder.make_folder()
             folder.remove_at_exit()
-            _application_folders[application] = folder.uri
-    return f"{_application_folders[application]}/{hint}-{uuid.uuid4().hex[:12]}"
+            _application_folders[owner] = folder.uri
+    return f"{_application_folders[owner]}/{hint}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(frame: DataFrame, hint: str = "table") -> DataFrame:

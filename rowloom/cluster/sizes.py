@@ -20,18 +20,22 @@ def byte_size(frame: DataFrame) -> int:
 
 def collect_up_to(frame: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows of `frame`, or None if it has more than `max_rows`."""
-    table = frame.limit(max_rows + 1).toArrow()
+    table = _one_more_than(frame, max_rows).toArrow()
     return table.combine_chunks() if table.num_rows <= max_rows else None
 
 
 def collect_small(frame: DataFrame, max_rows: int, what: str) -> list[dict]:
     """All rows of a table that is small by its nature; fails if it is not."""
-    rows = frame.limit(max_rows + 1).collect()
+    rows = _one_more_than(frame, max_rows).collect()
     if len(rows) > max_rows:
         raise TooLargeError(f"there are more than {max_rows} {what}")
     return [row.asDict() for row in rows]
 
 
+def _one_more_than(frame: DataFrame, max_rows: int) -> DataFrame:
+    return frame.limit(min(max_rows + 1, 2**31 - 1))
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column | int:
     """Covers scalars, strings, and arrays of numbers or of flat structs of numbers."""
     if isinstance(kind, (StringType, BinaryType)):

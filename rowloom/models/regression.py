@@ -66,7 +66,9 @@ def sparse_least_squares(
     examples = lookup_join(features.rows, materialize(targets, "targets"), "row_id").select("entries", "n", "target")
 
     def to_block(batch: pa.RecordBatch) -> _Examples:
-        return _Examples(sparse_block(batch["entries"]), batch["n"].to_numpy(), batch["target"].to_numpy())
+        return _Examples(
+            sparse_block(batch["entries"]), batch["n"].to_numpy().astype(float), batch["target"].to_numpy()
+        )
 
     with cached_blocks(examples, to_block) as blocks:
         return _conjugate_gradients(blocks, features.width, penalty, tolerance)
@@ -75,14 +77,15 @@ def sparse_least_squares(
 def _conjugate_gradients(blocks: BlockCache, width: int, penalty: float, tolerance: float) -> np.ndarray:
     """Solve the normal equations without forming them, at one pass per step."""
     weights = np.zeros(width)
-    sums = blocks.accumulate(_add_problem_sums, np.empty(0), (2, width + 1))
-    pairs = sums[1, -1]
+    sums = blocks.accumulate(_add_problem_sums, np.empty(0), (3, width + 1))
+    pairs, squared_counts, squared_targets = sums[:, -1]
     if not pairs:
         return weights
-    right_side, mean_square, squares = sums[0, :-1] / pairs, sums[0, -1] / pairs, sums[1, :-1] / pairs
-    # Scaling by the diagonal evens out the very unequal frequencies of the columns. With fewer pairs than
+    right_side, squares, mean_square = sums[0, :-1] / pairs, sums[1, :-1] / pairs, squared_targets / pairs
+    # Scaling by the diagonal evens out the very unequal frequencies of the columns. With fewer records than
     # columns it does harm instead, by scattering the many eigenvalues that equal the penalty.
-    diagonal = squares + penalty if pairs > np.count_nonzero(squares) else 1.0
+    effective_records = pairs**2 / squared_counts
+    diagonal = squares + penalty if effective_records > np.count_nonzero(squares) else 1.0
     residual = right_side
     direction = residual / diagonal
     for _ in range(_MAX_PASSES):
@@ -99,11 +102,11 @@ def _conjugate_gradients(blocks: BlockCache, width: int, penalty: float, toleran
 
 
 def _add_problem_sums(examples: _Examples, _: np.ndarray, sums: np.ndarray) -> None:
-    """Row 0 sums each column times the target, then the squared target. Row 1 sums their squares, then the count."""
+    """Row 0 sums each column times the target, and row 1 its squares. An extra column holds three scalar sums."""
     block, counts, targets = examples
     sums[0, block.columns] += block.transpose_times((counts * targets)[None])[0]
     sums[1, block.columns] += block._replace(values=np.square(block.values)).transpose_times(counts[None])[0]
-    sums[:, -1] += counts @ np.square(targets), counts.sum()
+    sums[:, -1] += counts.sum(), counts @ counts, counts @ np.square(targets)
 
 
 def _add_gram_product(examples: _Examples, direction: np.ndarray, total: np.ndarray) -> None:

@@ -20,12 +20,11 @@ from rowloom.operators.layout import to_sparse
 from rowloom.operators.means import column_sums
 from rowloom.operators.scoring import dot_products
 from rowloom.operators.validation import screen
-from rowloom.operators.versions import newest_rows
 from rowloom.plans.inputs import require_rows
 from rowloom.sources.matrices import read_records
 from rowloom.sources.output import QUARANTINE
 from rowloom.sources.side_files import read_weights
-from rowloom.sources.tables import PART, KeyedTable, SnapshotTable
+from rowloom.sources.tables import PART, KeyedTable, MergeRule, SnapshotTable
 
 _MAX_LOADS = 100_000
 _MAX_NAMES = 100_000
@@ -84,7 +83,7 @@ def upsert_rows_job(
     quarantine = SnapshotTable(spark, f"{table_path}/{QUARANTINE}", screening.rejected.schema)
     quarantine.replace_parts(screening.rejected.withColumn(PART, F.lit(table.version + 1)), [str(table.version + 1)])
     rows = require_rows(screening.matrix, input_path).keep("row_id", "written_at").rows
-    table.merge(rows, newest_rows, loads=[*merged, *map(str, loads)])
+    table.merge(rows, MergeRule.NEWEST, loads=[*merged, *map(str, loads)])
 
 
 def rescore_job(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import UserDefinedType
+from pyspark.sql.types import StructType, UserDefinedType
 
 from rowloom.cluster.files import SharedPath
 from rowloom.errors import InputError
@@ -12,6 +12,7 @@ from rowloom.matrix import Layout, Matrix, records_of
 from rowloom.sources.binary_vectors import read_binary_vectors
 from rowloom.sources.output import staged_output
 from rowloom.sources.sequence_files import is_sequence_file
+from rowloom.sources.tables import is_table, read_table
 
 # When a record arrived and when it was made, in UTC. Files without these columns read them as null.
 LOAD_FIELDS = "load_date date, written_at timestamp_ntz"
@@ -22,15 +23,18 @@ def record_schema(layout: Layout) -> str:
 
 
 def read_records(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
-    """The unscreened records of a matrix in a Parquet file or folder, or in sequence files of binary vectors.
+    """The unscreened records of a matrix in Parquet files, in binary vector files or in a maintained table.
 
     They are read with the declared schema of `layout`. Without one, a single file is opened to tell it.
     """
     sample = _sample_file(spark, path)
-    if sample is not None and is_sequence_file(sample):
-        records = read_binary_vectors(spark, path, layout).drop("file_name", "pos")
-        return records.selectExpr("*", "cast(null AS date) AS load_date", "cast(null AS timestamp_ntz) AS written_at")
-    return spark.read.schema(record_schema(layout or stored_layout(spark, sample))).parquet(path)
+    if is_table(spark, path):
+        records = read_table(spark, path)
+    elif sample is not None and is_sequence_file(sample):
+        records = read_binary_vectors(spark, path, layout)
+    else:
+        return spark.read.schema(record_schema(layout or stored_layout(spark, sample))).parquet(path)
+    return records.to(StructType.fromDDL(record_schema(Layout.of(records))))
 
 
 def read_matrix(spark: SparkSession, path: str, id_col: str, vec_col: str, file_format: str = "parquet") -> DataFrame:

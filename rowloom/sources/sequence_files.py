@@ -45,6 +45,7 @@ CODECS = {
 }
 
 _LENGTHS = struct.Struct(">II")
+_WHOLE_FILE = 2**31
 _READ_AHEAD_BYTES = 1 << 20
 _RUN_BYTES = 100 << 10
 _RUNS_PER_BATCH = 16
@@ -78,14 +79,17 @@ def read_sequence_files(spark: SparkSession, path: str, decode: Decode, fields:
 
     Partitions, and the rows in them, follow the files in name order.
     """
-    split_bytes = SPLIT_BYTES.of(spark)
+    location = SharedPath(spark, path)
     files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
-    splits = files.selectExpr("path", f"explode(sequence(0, length - 1, {split_bytes})) AS start")
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(SharedPath(spark, path).total_bytes() / split_bytes))
+    # Where Arrow cannot open the files to read a range, Spark has to hand each one over whole.
+    split_bytes, content = (SPLIT_BYTES.of(spark), []) if _arrow_can_open(location) else (_WHOLE_FILE, ["content"])
+    splits = files.selectExpr("path", f"explode(sequence(0, length - 1, {split_bytes})) AS start", *content)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(location.total_bytes() / SPLIT_BYTES.of(spark)))
 
     def read_splits(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for uri, start in zip(batch["path"].to_pylist(), batch["start"].to_pylist()):
-            with _open(uri) as file:
+        for split in batch.to_pylist():
+            uri, start = split["path"], split["start"]
+            with pa.BufferReader(split["content"]) if content else _open(uri) as file:
                 header = _parse_header(file.read(_READ_AHEAD_BYTES), uri)
                 runs = _split_runs(file, header, start, split_bytes)
                 while chunk := list(islice(runs, _RUNS_PER_BATCH)):
@@ -129,6 +133,16 @@ def _open(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def _arrow_can_open(location: SharedPath) -> bool:
+    sample = location.first_data_file()
+    try:
+        if sample is not None:
+            _open(sample.uri).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def _parse_header(content: bytes, uri: str) -> Header:
     stream = io.BytesIO(content)
     if stream.read(len(MAGIC)) != MAGIC:

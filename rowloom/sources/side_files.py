@@ -1,8 +1,8 @@
 """The small vector files that jobs load beside a matrix: named weights, and offsets to subtract.
 
-A location is a file, a folder, or `TABLE#FOLDER`. The last names one of many small folders that are packed
-into a single Parquet table, whose `folder`, `file_name` and `pos` columns give each record's place.
-Records are ordered by file name and then position, and the last usable one wins.
+A location is a file, a folder, a maintained table, or `TABLE#FOLDER`. The last names one of many small
+folders that are packed into a single Parquet table, whose `folder`, `file_name` and `pos` columns give each
+record's place. Records are ordered by file name and then position, and the last usable one wins.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from rowloom.operators.versions import latest_records
 from rowloom.sources.binary_vectors import read_binary_vectors
 from rowloom.sources.matrices import stored_layout
 from rowloom.sources.sequence_files import is_sequence_file
+from rowloom.sources.tables import is_table, read_table
 
 # Job output files start with this prefix; anything else in a weights folder is ignored.
 PART_PREFIX = "part-"
@@ -77,6 +78,8 @@ def _read_vectors(spark: SparkSession, location: str, key_field: str, prefix: st
     stored = SharedPath(spark, path)
     if not stored.exists():
         raise InputError(f"{path} does not exist")
+    if is_table(spark, path):
+        return read_table(spark, path).selectExpr("*", "'' AS file_name", "0L AS pos")
     files = path if stored.is_file() or not prefix else f"{path}/{prefix}*"
     sample = SharedPath(spark, files).first_data_file()
     if sample is None:

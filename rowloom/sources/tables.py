@@ -13,6 +13,7 @@ import math
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from enum import Enum
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,17 +23,30 @@ from pyspark.sql.types import StructType
 from rowloom.cluster.files import SharedPath
 from rowloom.errors import InputError
 from rowloom.limits import BUCKET_ROWS
-from rowloom.operators.versions import latest_records
+from rowloom.operators.adding import add_cells
+from rowloom.operators.versions import latest_records, newest_rows
 
 PART = "part"
 # A writer cleans up after itself, but leaves this many of its versions to readers that are still busy.
 _KEPT_VERSIONS = 3
 _MIN_BUCKET_ROWS = 1000
+_MAX_PENDING_SHARE = 0.1
+_MAX_PENDING_PARTS = 100
 
 # Reduces a frame to one row per combination of the given columns, and accepts its own results as input.
 Combine = Callable[[DataFrame, list[str]], DataFrame]
 
 
+class MergeRule(str, Enum):
+    """`ADD` sums the `value` of a key and deletes it at zero. `NEWEST` keeps its most recently written row."""
+
+    ADD = "add"
+    NEWEST = "newest"
+
+
+_COMBINERS: dict[str, Combine] = {MergeRule.ADD: add_cells, MergeRule.NEWEST: newest_rows}
+
+
 class SnapshotTable:
     """The latest version of the table at `path`. Given a `schema`, a missing table is created empty."""
 
@@ -84,6 +98,13 @@ class SnapshotTable:
         self._own_folders.update([folder, *written.values()])
         self._publish({**self._manifest, "version": version, "parts": kept | written, "notes": {**self.notes, **notes}})
 
+    def unused_folders(self) -> list[str]:
+        """What earlier runs left behind. The table's owner can delete these while no job is running on it."""
+        data = self._root / "data"
+        stored = (f"data/{folder}/{name}" for folder in data.child_names() for name in (data / folder).child_names())
+        unused = {folder for folder in stored if f"/{PART}=" in folder} - set(self.parts.values())
+        return [f"{self._root.uri}/{folder}" for folder in sorted(unused)]
+
     def _publish(self, manifest: dict) -> None:
         draft = self._root / f"versions/draft-{uuid.uuid4().hex}"
         draft.write_bytes(json.dumps(manifest).encode())
@@ -109,59 +130,96 @@ class SnapshotTable:
 class KeyedTable(SnapshotTable):
     """A table with one row per key, hashed into buckets so that a change rewrites only the buckets it touches.
 
-    The number of buckets follows the number of rows, so that one task can always rewrite one bucket.
+    The number of buckets follows the number of rows, so that one task can always rewrite one bucket. Even a
+    small batch touches most buckets, though. So once a table takes more than one wave of tasks to rewrite,
+    merged changes wait in *pending* parts, which readers apply, until there are enough to be worth it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, keys: Sequence[str] = ()
+    ):
         super().__init__(spark, path, schema)
-        self._keys = list(keys)
+        self._keys: list[str] = self.notes.get("keys", list(keys))
+
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        rows = super().read(parts)
+        return _COMBINERS[self.notes["rule"]](rows, self._keys) if parts is None and self._pending else rows
 
-    def merge(self, records: DataFrame, combine: Combine, **notes: Any) -> None:
-        """Combine `records` with the stored rows of the same keys. A key that `combine` leaves out is deleted.
+    def merge(self, records: DataFrame, rule: MergeRule, **notes: Any) -> None:
+        """Combine `records` with the stored rows of the same keys, inserting, updating and deleting as `rule` says.
 
         The records are first combined among themselves, so a heavily repeated key reaches its bucket once.
         """
-        self._rewrite(combine(records, self._keys), lambda rows, keys: combine(rows.drop("_is_new"), keys), notes)
-
-    def upsert(self, rows: DataFrame, **notes: Any) -> None:
-        """Insert `rows`, which have distinct keys, in place of any stored ones."""
+        combine, stored_rows = _COMBINERS[rule], self.notes.get("rows", 0)
+        changes, notes = combine(records, self._keys), {**notes, "keys": self._keys, "rule": rule}
+        if not self._pending and stored_rows <= BUCKET_ROWS.of(self.spark) * self._cores:
+            self._rewrite(changes, combine, notes)
+            return
+        self._add_pending(changes, [], notes)
+        waiting = self.read(self._pending)
+        if waiting.count() >= _MAX_PENDING_SHARE * stored_rows:
+            self._rewrite(combine(waiting, self._keys), combine, {})
+        elif len(self._pending) > _MAX_PENDING_PARTS:
+            self._add_pending(combine(waiting, self._keys), self._pending, {})
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert `rows`, which have distinct keys, in place of any stored ones. Not for tables that are merged into."""
 
         def prefer_new(both: DataFrame, keys: list[str]) -> DataFrame:
-            return latest_records(both, keys, ["_is_new"]).select(PART, *rows.columns)
+            return latest_records(both, keys, ["_is_new"])
 
-        self._rewrite(rows, prefer_new, notes)
+        self._rewrite(rows.withColumn("_is_new", F.lit(True)), prefer_new, {})
 
     @property
     def _buckets(self) -> int:
         return self.notes.get("buckets", 1)
 
+    @property
+    def _pending(self) -> list[str]:
+        return [part for part in self.parts if int(part) < 0]
+
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self._keys), F.lit(buckets)).cast("int")
 
+    def _add_pending(self, changes: DataFrame, outdated: list[str], notes: Mapping[str, Any]) -> None:
+        self.replace_parts(changes.withColumn(PART, F.lit(-1 - self.version)), outdated, **notes)
+
     def _rewrite(self, changes: DataFrame, combine: Combine, notes: Mapping[str, Any]) -> None:
+        """Fold `changes`, which must include all pending ones, into their buckets."""
         changes.persist()
         try:
-            buckets, touched = self._plan(changes)
+            total_rows, buckets, touched = self._plan(changes)
             stored = self.read(touched)
-            rows = stored.withColumn("_is_new", F.lit(False)).unionByName(changes.withColumn("_is_new", F.lit(True)))
+            rows = stored.unionByName(changes, allowMissingColumns=True)
             rows = rows.withColumn(PART, self._bucket(buckets)).repartitionById(buckets, PART)
-            merged = combine(rows, [PART, *self._keys]) if self.parts else rows
-            self.replace_parts(merged.select(PART, *stored.columns), touched, **notes, buckets=buckets)
+            merged = (combine(rows, [PART, *self._keys]) if self.parts else rows).select(PART, *stored.columns)
+            self.replace_parts(merged, touched + self._pending, **notes, buckets=buckets, rows=total_rows)
         finally:
             changes.unpersist()
 
-    def _plan(self, changes: DataFrame) -> tuple[int, list[str]]:
-        """The number of buckets from now on, and the stored parts that must be rewritten."""
+    def _plan(self, changes: DataFrame) -> tuple[int, int, list[str]]:
+        """About how many rows there will be, in how many buckets, and which stored parts must be rewritten."""
         counts = dict(changes.groupBy(self._bucket(self._buckets)).count().collect())
         touched = [str(bucket) for bucket in counts]
         # Hashing fills the buckets evenly, so the touched ones tell the size of the whole table.
         stored = self.read(touched).count() * self._buckets // len(touched) if touched and self.parts else 0
         rows = stored + sum(counts.values())
-        busy_cluster = min(self.spark.sparkContext.defaultParallelism, rows // _MIN_BUCKET_ROWS)
-        wanted = max(busy_cluster, math.ceil(rows / BUCKET_ROWS.of(self.spark)))
-        return (wanted, list(self.parts)) if wanted >= 2 * self._buckets else (self._buckets, touched)
+        wanted = max(min(self._cores, rows // _MIN_BUCKET_ROWS), math.ceil(rows / BUCKET_ROWS.of(self.spark)))
+        if wanted < 2 * self._buckets:
+            return rows, self._buckets, touched
+        return rows, wanted, [str(bucket) for bucket in range(self._buckets)]
+
+
+def is_table(spark: SparkSession, path: str) -> bool:
+    root = SharedPath(spark, path)
+    return not root.is_file() and (root / "versions").exists()
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table that a job maintains."""
-    return SnapshotTable(spark, path).read()
+    table = SnapshotTable(spark, path)
+    return (KeyedTable(spark, path) if "rule" in table.notes else table).read()

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rowloom.functions.blocks import as_dense_block, dense_block, run_starts
 from rowloom.functions.rules import filled_rule
 from rowloom.matrix import CELLS_SCHEMA, Layout
-from rowloom.operators.adding import add_cells
 from rowloom.operators.local import grid, labelled_vectors
-from rowloom.sources.tables import KeyedTable, SnapshotTable
+from rowloom.sources.tables import KeyedTable, MergeRule, SnapshotTable
 from rowloom.streaming.row_state import contributions, keep_total
 from rowloom.streaming.runs import CATCH_UP, Pace, StreamRun, is_new_batch
 from rowloom.streaming.summaries import MEAN_SCHEMA
@@ -27,7 +26,7 @@ def stream_cell_upsert(spark: SparkSession, input_path: str, output_path: str, *
 
     def add_batch(batch: DataFrame, number: int) -> None:
         if is_new_batch(table, number):
-            table.merge(batch, add_cells, batch=number)
+            table.merge(batch, MergeRule.ADD, batch=number)
 
     return run.start_updating(table, amounts, add_batch)
 

@@ -11,10 +11,17 @@ from tests import made_up_shop
 
 pytest.register_assert_rewrite("tests.comparison")
 
+LOCAL_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    # Saves a fixed delay per Python task, which adds up over thousands of tiny ones.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = get_session("tests", {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"})
+    session = get_session("tests", LOCAL_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     if not SparkConf().contains(CHECKPOINT_DIR):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -87,6 +87,12 @@ def test_an_id_beyond_32_bits_fails_an_int_keyed_write(spark, tmp_path):
     assert not (tmp_path / "m").exists()
 
 
+def test_file_systems_that_only_hadoop_knows_work_too(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./data", tmp_path.as_uri())
+    write_binary_vectors(dense(spark, A), "viewfs://tests/data/m")
+    assert vectors(rowloom.read_records(spark, "viewfs://tests/data/m")) == A
+
+
 def test_a_truncated_file_fails(spark, tmp_path):
     (tmp_path / "part-0").write_bytes(handmade_file([ENCODINGS["dense"]])[:-3])
     with pytest.raises(Exception, match="truncated"):

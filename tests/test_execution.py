@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import rowloom
 from rowloom.cluster.joins import Lookup, lookup_join
-from rowloom.cluster.passes import fold
+from rowloom.cluster.passes import cached_blocks, fold
 from rowloom.cluster.scratch import materialize, shared_folder
 from rowloom.errors import MatrixError
 from rowloom.functions.outer_products import band_of
@@ -104,6 +104,16 @@ def test_large_summaries_are_merged_in_a_tree(spark):
     assert fold(sparse_partitions, lambda batch: batch.num_rows, operator.add, numbers=2**24) == 700
 
 
+def test_lost_blocks_are_rebuilt_between_passes(spark):
+    def add(block, factor, total):
+        total += factor * block
+
+    with cached_blocks(spark.range(100), lambda batch: batch["id"].to_numpy().sum()) as blocks:
+        assert blocks.accumulate(add, np.array([1.0]), (1,)) == 4950
+        spark.catalog.clearCache()
+        assert blocks.accumulate(add, np.array([2.0]), (1,)) == 9900
+
+
 def test_indices_are_gapless_across_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     dictionary = index_ids(spark.range(-3000, 3000).selectExpr("(id % 1000) * 7 AS id"), "id", "index")

@@ -7,15 +7,16 @@ from pathlib import Path
 
 import pytest
 
-from rowloom import Layout, screen
+from rowloom import Layout, read_offset, screen
 from rowloom.limits import BUCKET_ROWS
+from rowloom.plans.products import transpose_job
 from rowloom.queries import streams
 from rowloom.queries.shop import FEATURES, Shop
-from rowloom.streaming.keyed import stream_current_means, stream_transpose_times
+from rowloom.streaming.keyed import stream_cell_upsert, stream_current_means, stream_transpose_times
 from rowloom.streaming.runs import Pace
 from rowloom.streaming.scoring import stream_project_rows
 from rowloom.streaming.summaries import stream_column_means
-from tests.builders import WEIGHTS, A, dense_table, scores_by_name, sparse_table, write
+from tests.builders import WEIGHTS, A, arrow, dense_table, scores_by_name, sparse_table, write
 from tests.comparison import assert_same_rows, run_sql
 
 STREAMED_TABLES = ["dense_rows", "response_rows", "sparse_rows", "user_item_cells"]
@@ -69,6 +70,14 @@ def test_a_product_has_no_rows_until_the_first_pair_is_complete(spark, tmp_path)
     assert stream_transpose_times(spark, *folders, 1, 1).wait().result().collect() == [(0, 0, 2, 14)]
 
 
+def test_maintained_results_feed_batch_jobs(spark, tmp_path):
+    log = write(tmp_path / "log.parquet", arrow(row_id=[1, 1], col_id=[2, 2], value=[3, 4]))
+    transpose_job(spark, stream_cell_upsert(spark, log, str(tmp_path / "cells")).wait().path(), str(tmp_path / "t"))
+    assert spark.read.parquet(str(tmp_path / "t")).collect() == [(2, 1, 7)]
+    run = stream_column_means(spark, write(tmp_path / "rows.parquet", dense_table(A)), str(tmp_path / "means"), 3)
+    assert read_offset(spark, run.wait().path(), 3).tolist() == [3, 4, 5]
+
+
 def test_every_record_is_either_counted_or_quarantined(spark, skewed_shop, tmp_path):
     shop = Shop(spark, skewed_shop)
     run = stream_column_means(spark, shop.path(FEATURES), str(tmp_path), 24, pace=Pace(files_per_batch=2)).wait()

@@ -1,11 +1,13 @@
 """Tables that change atomically."""
 
+import shutil
+
 import pytest
 
 from rowloom.errors import InputError
 from rowloom.limits import BUCKET_ROWS
-from rowloom.operators.adding import add_cells
-from rowloom.sources.tables import KeyedTable, SnapshotTable, read_table
+from rowloom.sources import tables
+from rowloom.sources.tables import KeyedTable, MergeRule, SnapshotTable, read_table
 
 
 def amounts(spark, start, stop, value):
@@ -15,21 +17,37 @@ def amounts(spark, start, stop, value):
 def test_buckets_grow_with_the_table_and_only_touched_ones_are_rewritten(spark, tmp_path, configure):
     configure(BUCKET_ROWS, 10)
     table = KeyedTable(spark, str(tmp_path), "id bigint, value double", ["id"])
-    table.merge(amounts(spark, 0, 5, 1), add_cells)
+    table.merge(amounts(spark, 0, 5, 1), MergeRule.ADD)
     assert len(table.parts) == 1
-    table.merge(amounts(spark, 3, 60, 2), add_cells)
+    table.merge(amounts(spark, 3, 60, 2), MergeRule.ADD)
     before = set(table.parts.values())
     assert len(before) >= 6
-    table.merge(amounts(spark, 0, 1, -1), add_cells)
+    configure(BUCKET_ROWS, 100)
+    table.merge(amounts(spark, 0, 1, -1), MergeRule.ADD)
     assert len(before - set(table.parts.values())) == 1
     expected = {1: 1, 2: 1, 3: 3, 4: 3, **dict.fromkeys(range(5, 60), 2)}
     assert dict(read_table(spark, str(tmp_path)).collect()) == expected
 
 
+def test_small_changes_to_a_large_table_wait_but_are_visible_at_once(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(tables, "_MAX_PENDING_PARTS", 2)
+    configure(BUCKET_ROWS, 50)
+    size = 100 * spark.sparkContext.defaultParallelism
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value double", ["id"])
+    table.merge(amounts(spark, 0, size, 1), MergeRule.ADD)
+    buckets = set(table.parts.values())
+    for start, stop, value in ((0, 2, -1), (1, 3, 5), (-1, 0, 7)):
+        table.merge(amounts(spark, start, stop, value), MergeRule.ADD)
+    assert buckets < set(table.parts.values()) and len(table.parts) == len(buckets) + 1
+    assert dict(read_table(spark, str(tmp_path)).where("id < 4").collect()) == {-1: 7, 1: 5, 2: 6, 3: 1}
+    table.merge(amounts(spark, 4, size, -1), MergeRule.ADD)
+    assert dict(table.read(table.parts).collect()) == {-1: 7, 1: 5, 2: 6, 3: 1}
+
+
 def test_deleting_the_last_row_leaves_an_empty_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value double", ["id"])
-    table.merge(amounts(spark, 0, 1, 1), add_cells)
-    table.merge(amounts(spark, 0, 1, -1), add_cells)
+    table.merge(amounts(spark, 0, 1, 1), MergeRule.ADD)
+    table.merge(amounts(spark, 0, 1, -1), MergeRule.ADD)
     assert read_table(spark, str(tmp_path)).collect() == []
 
 
@@ -39,6 +57,9 @@ def test_a_writer_cleans_up_only_its_own_old_versions(spark, tmp_path):
     for size in range(2, 8):
         later_run.replace(spark.range(size))
     assert sorted(folder.name.split("-")[0] for folder in (tmp_path / "data").iterdir()) == ["1", "5", "6", "7"]
+    for folder in later_run.unused_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert len(list(tmp_path.glob("data/*/part=*"))) == 1
     assert read_table(spark, str(tmp_path)).count() == 7
 
 
