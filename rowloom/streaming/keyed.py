@@ -81,7 +81,8 @@ def stream_transpose_times(
     widths = {"a": width_a, "b": width_b}
     a = run.read(path_a, Layout.DENSE, width_a, finite=True, also=_KEYED, side="a").rows
     b = run.read(path_b, Layout.DENSE, width_b, finite=True, also=_KEYED, side="b").rows
-    both = a.selectExpr("row_id", "vec AS a").unionByName(b.selectExpr("row_id", "vec AS b"), allowMissingColumns=True)
+    # The other side is empty, not null: Spark's conversion to Arrow is quadratic in a run of null arrays.
+    both = a.selectExpr("row_id", "vec AS a", "array() AS b").union(b.selectExpr("row_id", "array()", "vec"))
     # Each side's vector starts with its record count.
     record_type = np.dtype([("row_id", np.int64), *((side, float, (1 + width,)) for side, width in widths.items())])
     table = SnapshotTable(spark, run.path(), "row_id bigint, col_id bigint, n bigint, value double")
@@ -90,8 +91,8 @@ def stream_transpose_times(
         records = np.zeros(batch.num_rows, record_type)
         records["row_id"] = batch["row_id"].to_numpy()
         for side, width in widths.items():
-            on_side = batch[side].is_valid().to_numpy(zero_copy_only=False)
-            records[side][on_side] = np.insert(dense_block(batch[side].drop_null(), width), 0, 1.0, axis=1)
+            on_side = batch[side].value_lengths().to_numpy() > 0
+            records[side][on_side] = np.insert(dense_block(batch[side].filter(on_side), width), 0, 1.0, axis=1)
         return records
 
     def product(records: np.ndarray) -> np.ndarray:
@@ -106,15 +107,19 @@ def stream_transpose_times(
 
 
 def _newest_per_id(records: np.ndarray) -> np.ndarray:
-    """The greatest `written_at` wins, and then the greater vector."""
-    best_first = np.lexsort((*-records["vec"].T[::-1], ~records["written_at"], records["row_id"]))
-    return records[best_first[run_starts(records["row_id"][best_first])]]
+    """The greatest `written_at` wins, and then the greater vector. Only ids with rivals need that costly sort."""
+    _, winners, owners = np.unique(records["row_id"], return_index=True, return_inverse=True)
+    counts = np.bincount(owners)
+    contested = np.flatnonzero(counts[owners] > 1)
+    rivals = records.take(contested)
+    best_first = contested[np.lexsort((*-rivals["vec"].T[::-1], ~rivals["written_at"], rivals["row_id"]))]
+    winners[counts > 1] = best_first[run_starts(owners[best_first])]
+    return records.take(winners)
 
 
 def _sums_per_id(records: np.ndarray) -> np.ndarray:
-    records = records[np.argsort(records["row_id"], kind="stable")]
-    starts = run_starts(records["row_id"])
-    sums = records[starts]
+    _, firsts, owners = np.unique(records["row_id"], return_index=True, return_inverse=True)
+    sums, repeats = records.take(firsts), np.delete(np.arange(len(records)), firsts)
     for side in ("a", "b"):
-        sums[side] = np.add.reduceat(records[side], starts)
+        np.add.at(sums[side], owners[repeats], records[side][repeats])
     return sums
