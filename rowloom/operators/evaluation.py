@@ -1,4 +1,4 @@
-"""Judge named class weights against known labels."""
+"""Measure named class weights against known labels."""
 
 from __future__ import annotations
 

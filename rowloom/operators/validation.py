@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowloom.errors import InputError
 from rowloom.functions.rules import Rule, all_hold, cell_rules, dense_rules, first_fault, sparse_rules
 from rowloom.matrix import Layout, Matrix, RowMatrix
 
@@ -66,6 +67,8 @@ def enforce(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def record_width(layout: Layout) -> Column:
     """The width that a raw row claims to have; null if it has none."""
+    if layout is Layout.CELLS:
+        raise InputError("cells have no width of their own")
     return F.col("size") if layout is Layout.SPARSE else F.array_size("vec").cast("bigint")
 
 

@@ -14,7 +14,7 @@ from rowloom.operators.evaluation import with_labels
 from rowloom.operators.layout import to_cells
 from rowloom.operators.validation import screen
 from rowloom.sources.matrices import read_labels, read_records
-from rowloom.sources.output import QUARANTINE, StagedOutput
+from rowloom.sources.output import StagedOutput
 
 
 def load_matrix(
@@ -29,7 +29,7 @@ def load_matrix(
 ) -> Matrix:
     """The usable records at `path`. A job with several inputs names each `side`, which gets its own quarantine."""
     screening = screen(read_records(output.spark, path, layout), width, finite=finite, also=also)
-    output.attach(f"{QUARANTINE}/{side}" if side else QUARANTINE, screening.rejected)
+    output.quarantine(screening.rejected, side)
     return screening.matrix
 
 

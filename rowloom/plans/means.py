@@ -19,7 +19,7 @@ from rowloom.plans.inputs import load_labelled_rows, load_rows, require_rows
 from rowloom.plans.stages import Stages
 from rowloom.sources.binary_vectors import KeyType, stage_binary_vectors
 from rowloom.sources.matrices import read_records
-from rowloom.sources.output import QUARANTINE, StagedOutput, staged_output
+from rowloom.sources.output import StagedOutput, staged_output
 from rowloom.sources.side_files import SINGLE_VECTOR_KEY, as_offset_file, offset_file, read_offset
 
 SCALING_MEANS = "_means"
@@ -83,7 +83,7 @@ def center_columns_job(
     matrix = require_rows(screening.matrix, input_path).keep("row_id")
 
     def write_centred(output: StagedOutput) -> None:
-        output.attach(QUARANTINE, screening.rejected)
+        output.quarantine(screening.rejected)
         # Only a matrix without rows has no means, and then there is nothing to subtract them from.
         means = read_offset(spark, means_path, matrix.width, default=np.zeros(matrix.width))
         output.write(subtract_vector(matrix, means).rows)

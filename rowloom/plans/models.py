@@ -27,7 +27,7 @@ from rowloom.plans.inputs import load_cells, load_labelled_rows, load_matrix, lo
 from rowloom.plans.stages import Stages
 from rowloom.sources.matrices import read_records
 from rowloom.sources.models import numbered_components, read_pca, stage_linear_model, stage_pca
-from rowloom.sources.output import QUARANTINE, StagedOutput, staged_output
+from rowloom.sources.output import StagedOutput, staged_output
 from rowloom.sources.side_files import read_weights
 
 UPPER_FACTOR = "_upper"
@@ -72,7 +72,7 @@ def pca_reduce_job(
     fit = fit_stochastic_pca if stochastic else fit_pca
 
     def write_reduced(output: StagedOutput) -> None:
-        output.attach(QUARANTINE, screening.rejected)
+        output.quarantine(screening.rejected)
         output.write(reduce_rows(matrix, read_pca(spark, model_path, matrix.width)).rows)
 
     options = {"width": matrix.width, "components": components, "stochastic": stochastic}

@@ -60,7 +60,7 @@ def shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FAULTY_RECORDS_SQL = sql.statement(
-    """judged AS (
+    """screened AS (
            SELECT 'dense_rows' AS matrix, row_id, CASE
                WHEN vec IS NULL THEN 'null_vector'
                WHEN len(vec) <> 24 THEN 'wrong_width'
@@ -75,7 +75,7 @@ FAULTY_RECORDS_SQL = sql.statement(
                WHEN list_bool_or([e.col_id < 0 OR e.col_id >= size FOR e IN entries]) THEN 'bad_index'
                WHEN list_bool_or([NOT isfinite(e.value) FOR e IN entries]) THEN 'not_finite' END
            FROM sparse_rows)""",
-    "SELECT * FROM judged WHERE reason IS NOT NULL",
+    "SELECT * FROM screened WHERE reason IS NOT NULL",
 )
 
 

@@ -72,7 +72,7 @@ def shifted_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_shift(Shop(spark, data_dir), TAGS, "tags")
 
 
-CENTRED_FEATURES_SQL = sql.statement(sql.X, sql.X_CENTRED, "SELECT row_id, col_id, value FROM x_centred")
+CENTRED_FEATURES_SQL = sql.statement(sql.X, sql.X_MINUS_MEANS, "SELECT row_id, col_id, value FROM x_minus_means")
 
 
 def centred_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +85,8 @@ def centred_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CENTRED_EMBEDDINGS_SQL = sql.statement(
     sql.dense("x", "(SELECT vec_id AS row_id, embedding::DOUBLE[] AS vec FROM embeddings)", EMBEDDING_WIDTH),
-    sql.X_CENTRED,
-    "SELECT row_id, col_id, value FROM x_centred",
+    sql.X_MINUS_MEANS,
+    "SELECT row_id, col_id, value FROM x_minus_means",
 )
 
 
@@ -98,9 +98,9 @@ def centred_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STANDARDIZED_FEATURES_SQL = sql.statement(
     sql.X,
-    sql.X_CENTRED,
+    sql.X_MINUS_MEANS,
     """SELECT row_id, col_id, coalesce(value / nullif(stddev_samp(value) OVER (PARTITION BY col_id), 0), 0) AS value
-       FROM x_centred""",
+       FROM x_minus_means""",
 )
 
 

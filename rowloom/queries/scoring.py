@@ -80,10 +80,10 @@ def rescored_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROJECTED_FEATURES_SQL = sql.statement(
     sql.X,
-    sql.X_CENTRED,
+    sql.X_MINUS_MEANS,
     sql.dense_weights("w", "basis"),
     """SELECT row_id, name, sum(x.value * w.value) AS score
-       FROM x_centred x JOIN w_cells w USING (col_id) GROUP BY x.rec, row_id, name""",
+       FROM x_minus_means x JOIN w_cells w USING (col_id) GROUP BY x.rec, row_id, name""",
 )
 
 

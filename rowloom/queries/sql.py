@@ -88,7 +88,10 @@ r AS MATERIALIZED (
     WHERE row_id IS NOT NULL AND col_id IS NOT NULL AND isfinite(value)
     GROUP BY ALL HAVING sum(value) <> 0)"""
 
-# Taking off the column's minimum first keeps the mean of a column far from zero accurate.
+X_MINUS_MEANS = """
+x_minus_means AS (SELECT * REPLACE (value - avg(value) OVER (PARTITION BY col_id) AS value) FROM x_cells)"""
+
+# For sums of products: taking off the minimum first centres a column far from zero more exactly than its mean can.
 X_CENTRED = """
 x_centred AS MATERIALIZED (
     SELECT * REPLACE (value - avg(value) OVER (PARTITION BY col_id) AS value)

@@ -48,6 +48,10 @@ class StagedOutput:
 
         self._pending.append(in_background(self.spark, write))
 
+    def quarantine(self, rejected: DataFrame, side: str | None = None) -> None:
+        """Attach faulty records. They are usually a few per task, so they are gathered into files of a fair size."""
+        self.attach(f"{QUARANTINE}/{side}" if side else QUARANTINE, rejected.hint("rebalance"))
+
     def attach_text(self, name: str, text: str) -> None:
         (self._attachments / name).write_bytes(text.encode())
 

@@ -22,6 +22,7 @@ from tests.builders import (
     S,
     arrow,
     as_lists,
+    cells,
     dense,
     dense_table,
     scores_by_name,
@@ -206,6 +207,37 @@ def test_learnt_class_vectors_load_as_weights(spark, tmp_path, a_path, out, comm
     assert sorted(row.name for row in weights.rows.collect()) == ["x", "y"]
 
 
+def test_purchase_job_declares_the_bounds_of_the_domain_tables(spark, tmp_path, skewed_shop, out):
+    tables = [f"{skewed_shop}/{name}.parquet" for name in ("customer", "orders", "lineitem", "part")]
+    assert main(["purchase-matrix", *tables, out]) == 0
+    assert (tmp_path / "out" / "_shape" / "part-00000").read_text() == '{"numRows": 20, "numCols": 31}\n'
+
+
+def test_stored_qr_factors_multiply_back_and_dependent_columns_fail(spark, tmp_path, a_path, out):
+    assert main(["qr", write(tmp_path / "s.parquet", sparse_table(S)), out]) == 1
+    assert main(["qr", a_path, out]) == 0
+    q, upper = (vectors(spark.read.parquet(path)) for path in (out, f"{out}/{models.UPPER_FACTOR}"))
+    assert_allclose(np.dot(q, upper), A, atol=1e-13)
+
+
+def test_stored_singular_vectors_load_as_weights(spark, a_path, out):
+    assert main(["truncated-svd", a_path, out, "2"]) == 0
+    scores = scores_by_name(rowloom.dot_products(dense(spark, A), rowloom.read_weights(spark, out, 3)))
+    lengths = np.linalg.norm([scores["component_0"], scores["component_1"]], axis=1)
+    assert_allclose(lengths, np.linalg.svd(A, compute_uv=False)[:2])
+
+
+def test_held_out_values_do_not_influence_their_predictions(spark, tmp_path):
+    ratings, predictions = 1.0 + np.arange(36).reshape(6, 6) % 5, []
+    for name, diagonal in (("low", 1), ("high", 100)):
+        np.fill_diagonal(ratings, diagonal)
+        log = write(tmp_path / f"{name}.parquet", cells(spark, ratings).toArrow())
+        models.factorize_job(spark, log, str(tmp_path / name), iterations=1, hold_out_one_in=6)
+        predictions.append(as_lists(spark.read.parquet(str(tmp_path / name / models.HELD_OUT)), (6, 6), "prediction"))
+    assert np.diagonal(predictions[0]).all()
+    assert_allclose(*predictions)
+
+
 def test_a_stored_model_predicts_with_its_intercepts(spark, tmp_path, a_path, out, any_scale):
     targets = np.array(A) @ P + [100, -100]
     models.ridge_job(spark, a_path, write(tmp_path / "y.parquet", dense_table(targets)), out, penalty=1e-9)
