@@ -51,9 +51,9 @@ class Segments(NamedTuple):
     entries: np.ndarray
 
     @classmethod
-    def from_lists(cls, lists: pa.ListArray) -> Segments:
+    def from_lists(cls, lists: pa.ListArray, keep_zeros: bool = False) -> Segments:
         """Each list sorted by column, with repeated columns added up."""
-        block = sparse_block(lists, keep_zeros=True)
+        block = sparse_block(lists, keep_zeros)
         entries = np.empty(len(block.values), _ENTRY)
         entries["col_id"], entries["value"] = block.columns[block.slots], block.values
         return cls(_running_totals(np.bincount(block.rows, minlength=block.height)), entries)

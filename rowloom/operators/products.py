@@ -17,7 +17,6 @@ from rowloom.cluster.joins import Lookup
 from rowloom.cluster.scratch import materialize
 from rowloom.cluster.sizes import byte_size
 from rowloom.cluster.tasks import map_partitions
-from rowloom.cluster.threads import run_together
 from rowloom.errors import ShapeError
 from rowloom.functions.blocks import dense_block, sparse_block, vector_column
 from rowloom.functions.rules import row_id_rule
@@ -27,7 +26,7 @@ from rowloom.matrix import Matrix, RowMatrix, records_of
 from rowloom.operators.adding import add_cells, add_rows, add_scaled_rows
 from rowloom.operators.layout import elements, to_cells
 from rowloom.operators.scorer import Scorer
-from rowloom.operators.sparse_product import sparse_product, sum_outer_products
+from rowloom.operators.sparse_product import product_of_logs, self_pairs, sum_outer_products
 from rowloom.operators.validation import enforce
 
 Shape = tuple[int | None, int | None]
@@ -70,10 +69,7 @@ def matmul(a: Matrix, b: Matrix) -> DataFrame:
     """The ordinary product `a * b`, in which the columns of `a` meet the row ids of `b`."""
     if _is_dense(b):
         return elements(times_dense(a, b).keep("row_id")).where(F.col("value") != 0)
-    factors = run_together(
-        records_of(a).sparkSession, lambda: materialize(transpose(a), "left"), lambda: materialize(to_cells(b), "right")
-    )
-    return sparse_product(*factors)
+    return product_of_logs(swap_axes(_as_log(a)), _as_log(b))
 
 
 def chain_product(left: RowMatrix, middle: Matrix, right: Matrix) -> DataFrame:
@@ -126,8 +122,7 @@ def weighted_means(weights: Matrix, dense: RowMatrix) -> DataFrame:
 def gram(matrix: RowMatrix, upper_only: bool = False) -> DataFrame:
     """`transpose(X) * X`, where every record is a row of X by itself. It needs no join."""
     if matrix.is_sparse:
-        records = matrix.rows.select(F.col("entries").alias("left"))
-        return sum_outer_products(records, upper_only=upper_only)
+        return sum_outer_products(self_pairs(matrix), upper_only=upper_only)
     cells = _sum_dense_outer_products(matrix.rows.select(F.col("vec").alias("left")), matrix.width, matrix.width)
     return cells.where(F.col("row_id") <= F.col("col_id")) if upper_only else cells
 
@@ -179,7 +174,7 @@ def _sum_dense_outer_products(pairs: DataFrame, height: int, width: int) -> Data
     """Each task multiplies its vectors `left` and `right` (or `left` twice) with BLAS and emits one partial product."""
     if not fits_in_task(pairs.sparkSession, height * width):
         as_entries = (F.transform(side, lambda value, index: entry(index, value)).alias(side) for side in pairs.columns)
-        return sum_outer_products(materialize(pairs.select(*as_entries), "segments"))
+        return sum_outer_products(materialize(pairs.select(*as_entries), "segments"), multiply_zeros=True)
 
     def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((height, width))

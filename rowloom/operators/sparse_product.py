@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -25,9 +25,11 @@ from rowloom.cluster.joins import heavy_keys, piece_count
 from rowloom.cluster.scratch import materialize
 from rowloom.cluster.sizes import collect_up_to
 from rowloom.cluster.tasks import map_batches, map_groups
+from rowloom.cluster.threads import run_together
 from rowloom.functions.outer_products import Cells, HeavyRows, Segments, add_outer_products, band_of, route_to_tiles
+from rowloom.functions.vectors import merged_entries
 from rowloom.limits import SEGMENT_ENTRIES, TILE_TERMS
-from rowloom.matrix import CELLS_SCHEMA
+from rowloom.matrix import CELLS_SCHEMA, RowMatrix
 from rowloom.operators.adding import add_cells
 
 # Filters or rescales complete sums before they leave their task. It may see a result row in several parts.
@@ -45,57 +47,103 @@ def keep_all(cells: Cells) -> Cells:
 
 def sparse_product(left: DataFrame, right: DataFrame, finish: Finish = keep_all, upper_only: bool = False) -> DataFrame:
     """The non-zero cells of `transpose(left) * right`. Both are distinct cells, and are read twice."""
-    return sum_outer_products(materialize(_paired_segments(left, right), "segments"), finish, upper_only)
+    return sum_outer_products(_paired_segments(left, right, _long_rows(left, right)), finish, upper_only)
 
 
-def sum_outer_products(pairs: DataFrame, finish: Finish = keep_all, upper_only: bool = False) -> DataFrame:
+def product_of_logs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """`sparse_product` for cell records that may repeat.
+
+    If every row has few records, gathering the rows brings the repeats together, which saves a shuffle of
+    each factor. Otherwise they are added up beforehand.
+    """
+    if _long_rows(left, right) is None:
+        return sum_outer_products(_paired_segments(left, right, None))
+    summed = (partial(materialize, add_cells(log), "factor") for log in (left, right))
+    return sparse_product(*run_together(left.sparkSession, *summed))
+
+
+def self_pairs(sparse: RowMatrix) -> DataFrame:
+    """Each record paired with itself, for `sum_outer_products`. Very long ones, if the width allows any, are cut."""
+    records, limit = sparse.rows.selectExpr("entries AS left"), 2 * SEGMENT_ENTRIES.of(sparse.spark)
+    is_long = F.size("left") > limit
+    if sparse.width <= limit or records.where(is_long).isEmpty():
+        return records
+    numbered = records.where(is_long).withColumn("row_id", F.monotonically_increasing_id())
+    cells = materialize(numbered.select("row_id", F.inline(merged_entries(F.col("left")))), "long-records")
+    parts = records.where(~is_long), _paired_segments(cells, cells, _long_rows(cells, cells))
+    short, cut = (part.select("left", F.col(part.columns[-1]).alias("right")) for part in parts)
+    return short.union(cut)
+
+
+def sum_outer_products(
+    pairs: DataFrame, finish: Finish = keep_all, upper_only: bool = False, multiply_zeros: bool = False
+) -> DataFrame:
     """Sum the outer products of the entry lists `left` and `right`. Without `right`, `left` serves as both.
 
-    Repeated columns within a list are added up first. With `upper_only`, the terms below the diagonal
-    are neither shuffled nor returned.
+    Repeated columns within a list are added up first. With `upper_only`, the terms below the diagonal are
+    neither shuffled nor returned. Only with `multiply_zeros` does a zero that meets NaN or infinity give NaN.
     """
     spark = pairs.sparkSession
     light_terms, heavy = _measure_result_rows(pairs, TILE_TERMS.of(spark))
     heavy_terms, shared = int(heavy.terms.sum()), spark.sparkContext.broadcast(heavy)
 
-    def place_light(left: Segments, tiles: int) -> tuple[Segments, np.ndarray]:
-        light = left.where(~shared.value.contains(left.col_ids))
-        return light, band_of(light.col_ids, tiles)
+    def unpack(batch: pa.RecordBatch) -> tuple[Segments, Segments]:
+        sides = [Segments.from_lists(column, multiply_zeros) for column in batch.columns]
+        return sides[0], sides[-1]
 
-    def place_heavy(left: Segments, tiles: int) -> tuple[Segments, np.ndarray]:
-        # Content and partition are both the same again in a retried task, which row order need not be.
-        salts = left.fingerprints() + TaskContext.get().partitionId()
+    def route_light(batch: pa.RecordBatch, tiles: int) -> Iterator[pa.RecordBatch]:
+        left, right = unpack(batch)
+        chosen = left.where(~shared.value.contains(left.col_ids))
+        return route_to_tiles(chosen, band_of(chosen.col_ids, tiles), right, upper_only)
+
+    def route_heavy(batch: pa.RecordBatch, tiles: int) -> Iterator[pa.RecordBatch]:
+        left, right = unpack(batch)
         chosen = left.where(shared.value.contains(left.col_ids))
-        return chosen, shared.value.tile_of(chosen.col_ids, salts[chosen.owners], tiles)
+        # Content and partition are both the same again in a retried task, which row order need not be.
+        salts = left.fingerprints()[chosen.owners] + TaskContext.get().partitionId()
+        return route_to_tiles(chosen, shared.value.tile_of(chosen.col_ids, salts, tiles), right, upper_only)
+
+    def wanted(found: Cells) -> Cells:
+        return found.take(found.row_id <= found.col_id) if upper_only else found
 
     def finish_sums(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
         return [finish(Cells(*(column.to_numpy() for column in batch.columns))).to_batch()]
 
-    cells = _add_in_tiles(pairs, light_terms, place_light, upper_only, finish)
+    cells = _add_in_tiles(pairs, light_terms, route_light, lambda found: finish(wanted(found)))
     if not heavy_terms:
         return cells
-    partial_sums = _add_in_tiles(pairs, heavy_terms, place_heavy, upper_only, keep_all, _MAX_PARTIAL_TILE_BYTES)
+    partial_sums = _add_in_tiles(pairs, heavy_terms, route_heavy, wanted, _MAX_PARTIAL_TILE_BYTES)
     return cells.union(map_batches(add_cells(partial_sums), finish_sums, CELLS_SCHEMA))
 
 
-def _paired_segments(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One record per shared row, or per combination of a long row's left and right segments."""
-    limit = SEGMENT_ENTRIES.of(left.sparkSession)
+def _sided_entries(left: DataFrame, right: DataFrame | None) -> DataFrame:
+    """One record per cell, with its entry in the column of its side."""
     entry = F.struct("col_id", "value")
-    on_left, on_right = left.select("row_id", entry.alias("left")), right.select("row_id", entry.alias("right"))
-    both = on_left.unionByName(on_right, allowMissingColumns=True)
-    cells = on_left if left is right else both
+    on_left = left.select("row_id", entry.alias("left"))
+    if right is None:
+        return on_left
+    return on_left.unionByName(right.select("row_id", entry.alias("right")), allowMissingColumns=True)
+
+
+def _long_rows(left: DataFrame, right: DataFrame) -> DataFrame | None:
+    cells = _sided_entries(left, None if left is right else right)
     is_left, is_right = F.col("left").isNotNull(), F.col(cells.columns[-1]).isNotNull()
-    long_rows = heavy_keys(cells, "row_id", limit, n_left=is_left, n_right=is_right)
-    keys = ["row_id"]
-    if long_rows is not None:
-        cells = both.join(long_rows, "row_id", "left")
+    return heavy_keys(cells, "row_id", SEGMENT_ENTRIES.of(left.sparkSession), n_left=is_left, n_right=is_right)
+
+
+def _paired_segments(left: DataFrame, right: DataFrame, long_rows: DataFrame | None) -> DataFrame:
+    """A table with one record per shared row, or per combination of a long row's left and right segments."""
+    keys, limit = ["row_id"], SEGMENT_ENTRIES.of(left.sparkSession)
+    if long_rows is None:
+        cells = _sided_entries(left, None if left is right else right)
+    else:
+        cells = _sided_entries(left, right).join(long_rows, "row_id", "left")
         for side in _SIDES:
             cells = cells.withColumn(f"{side}_segment", F.explode(_segments_met(side, limit)))
             keys.append(f"{side}_segment")
     sides = [side for side in _SIDES if side in cells.columns]
     pairs = cells.repartition(*keys).groupBy(*keys).agg(*(F.collect_list(side).alias(side) for side in sides))
-    return pairs.select(*sides).where((F.size(sides[0]) > 0) & (F.size(sides[-1]) > 0))
+    return materialize(pairs.select(*sides).where((F.size(sides[0]) > 0) & (F.size(sides[-1]) > 0)), "segments")
 
 
 def _segments_met(side: str, limit: int) -> Column:
@@ -124,28 +172,23 @@ def _measure_result_rows(pairs: DataFrame, limit: int) -> tuple[int, HeavyRows]:
 def _add_in_tiles(
     pairs: DataFrame,
     terms: int,
-    place: Callable[[Segments, int], tuple[Segments, np.ndarray]],
-    upper_only: bool,
+    route: Callable[[pa.RecordBatch, int], Iterator[pa.RecordBatch]],
     finish: Finish,
     max_bytes: float = math.inf,
 ) -> DataFrame:
-    """Add up the terms of the left entries that `place` picks, in the tiles that it gives them.
+    """Have `route` spread about that many `terms` over enough tiles, and add up each tile.
 
     A tile larger than `max_bytes` is added up in several goes, which only partial sums can afford.
     """
     spark = pairs.sparkSession
     tiles = max(spark.sparkContext.defaultParallelism, math.ceil(terms / TILE_TERMS.of(spark)))
 
-    def route(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sides = [Segments.from_lists(column) for column in batch.columns]
-        return route_to_tiles(*place(sides[0], tiles), sides[-1], upper_only)
-
     def add_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for received in _tables_up_to(batches, max_bytes):
             for cells in add_outer_products(*(Segments.from_bytes(received[side]) for side in _SIDES)):
-                yield finish(cells.take(cells.row_id <= cells.col_id) if upper_only else cells).to_batch()
+                yield finish(cells).to_batch()
 
-    routed = map_batches(pairs, route, "tile int, left binary, right binary")
+    routed = map_batches(pairs, lambda batch: route(batch, tiles), "tile int, left binary, right binary")
     return map_groups(routed.repartitionById(min(tiles, _MAX_TASKS), "tile"), "tile", add_tile, CELLS_SCHEMA)
 
 

@@ -1,6 +1,7 @@
 """Jobs that keep a stored table current. Each can be repeated, also after a stop, without changing its result.
 
-The tables are read with `read_table`.
+The tables are read with `read_table`. Summaries and scores leave unusable records out without keeping
+them; `validate_job` lists those.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowloom.cluster.sizes import collect_small
+from rowloom.errors import InputError
 from rowloom.functions.rules import filled_rule
 from rowloom.matrix import Layout
 from rowloom.operators.layout import to_sparse
@@ -21,6 +23,7 @@ from rowloom.operators.means import column_sums
 from rowloom.operators.scoring import dot_products
 from rowloom.operators.validation import screen
 from rowloom.plans.inputs import require_rows
+from rowloom.plans.stages import input_fingerprint
 from rowloom.sources.matrices import read_records
 from rowloom.sources.output import QUARANTINE
 from rowloom.sources.side_files import read_weights
@@ -31,7 +34,7 @@ _MAX_NAMES = 100_000
 
 
 class _StoredName(NamedTuple):
-    """What a score table notes about one name: where its scores lie, from which vector, and how they got there."""
+    """What a score table notes about one name: where its scores lie, what they came from, and the last action."""
 
     part: int
     fingerprint: str
@@ -74,14 +77,17 @@ def upsert_rows_job(
     schema = f"row_id bigint, written_at timestamp_ntz, {Layout.of(records).ddl}, n_records bigint"
     table = KeyedTable(spark, table_path, schema, ["row_id"])
     merged = table.notes.get("loads", [])
-    offered = collect_small(records.select("load_date").dropna().distinct(), _MAX_LOADS, "loads")
-    loads = sorted({row["load_date"] for row in offered} - set(map(date.fromisoformat, merged)))[:max_loads]
+    offered = {row["load_date"] for row in collect_small(records.select("load_date").distinct(), _MAX_LOADS, "loads")}
+    if None in offered:
+        raise InputError(f"{input_path} has records without a load_date, which could not be merged exactly once")
+    loads = sorted(offered - set(map(date.fromisoformat, merged)))[:max_loads]
     if not loads:
         return
     screening = screen(records.where(F.col("load_date").isin(loads)), width, finite=True)
     # The part is named after the version to come, so the rerun of a stopped merge replaces it.
+    part = table.version + 1
     quarantine = SnapshotTable(spark, f"{table_path}/{QUARANTINE}", screening.rejected.schema)
-    quarantine.replace_parts(screening.rejected.withColumn(PART, F.lit(table.version + 1)), [str(table.version + 1)])
+    quarantine.replace_parts(screening.rejected.hint("rebalance").withColumn(PART, F.lit(part)), [str(part)])
     rows = require_rows(screening.matrix, input_path).keep("row_id", "written_at").rows
     table.merge(rows, MergeRule.NEWEST, loads=[*merged, *map(str, loads)])
 
@@ -95,17 +101,18 @@ def rescore_job(
     layout: Layout | None = None,
     width: int | None = None,
 ) -> None:
-    """Create the score table of a fixed matrix, or bring it up to date with a new release of the weights.
+    """Create the score table of a matrix, or bring it up to date with a new release of the weights.
 
     The table is split by name. Only new and changed names are scored, the files of unchanged ones stay as
-    they are, and dropped ones are taken out.
+    they are, and dropped ones are taken out. If the matrix itself has changed, every name counts as changed.
     """
-    matrix = require_rows(screen(read_records(spark, input_path, layout), width, finite=True).matrix, input_path)
+    records = read_records(spark, input_path, layout)
+    matrix = require_rows(screen(records, width, finite=True).matrix, input_path)
     weights = read_weights(spark, weights_path, matrix.width, finite=True)
     table = SnapshotTable(spark, table_path, "row_id bigint, name string, score double")
     part = F.xxhash64("name")
     # Sorted non-zero entries are the same for all vectors that are numerically equal.
-    fingerprint = F.sha2(F.to_json("entries"), 256)
+    fingerprint = F.sha2(F.concat(F.lit(input_fingerprint(spark, input_path, records)), F.to_json("entries")), 256)
     described = to_sparse(weights).rows.select("name", part.alias(PART), fingerprint.alias("fingerprint"))
     stored = _stored_names(table)
     release = {

@@ -15,14 +15,18 @@ from rowloom.sources.output import StagedOutput, staged_output
 _ORIGIN_FILE = "_origin.json"
 
 
+def input_fingerprint(spark: SparkSession, input_path: str, records: DataFrame) -> str:
+    """A digest of the names and the total size of the files behind `records`."""
+    description = [*sorted(records.inputFiles()), SharedPath(spark, input_path).total_bytes()]
+    return hashlib.sha256(json.dumps(description).encode()).hexdigest()
+
+
 class Stages:
-    """Each finished stage records the input files and options it was made from, so a stale one is never reused."""
+    """Each finished stage records the input files and options it was made from, so that a stale one is not reused."""
 
     def __init__(self, spark: SparkSession, input_path: str, records: DataFrame, **options: object):
         self._spark = spark
-        files = hashlib.sha256("\n".join(sorted(records.inputFiles())).encode()).hexdigest()
-        size = SharedPath(spark, input_path).total_bytes()
-        self._origin = json.dumps({"files": files, "bytes": size, **options}, sort_keys=True)
+        self._origin = json.dumps({"input": input_fingerprint(spark, input_path, records), **options}, sort_keys=True)
 
     def run(self, path: str, build: Callable[[StagedOutput], None]) -> None:
         target = SharedPath(self._spark, path)

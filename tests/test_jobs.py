@@ -270,6 +270,11 @@ def test_upserts_survive_a_stop_and_ignore_repeats(spark, tmp_path, out, stop_be
     assert [row.reason for row in rowloom.read_table(spark, f"{out}/_quarantine").collect()] == ["not_finite"]
 
 
+def test_records_without_a_load_cannot_be_upserted(spark, a_path, out, capsys):
+    assert main(["upsert-rows", a_path, out]) == 1
+    assert "without a load_date" in capsys.readouterr().err
+
+
 def test_rescoring_touches_only_what_changed(spark, tmp_path, out, stop_before_publishing):
     rows = write(tmp_path / "rows.parquet", dense_table([[1, 2]]))
     old = write(tmp_path / "old", dense_table({"same": [1, 0], "changed": [1, 1], "dropped": [3, 3]}, "name"))
@@ -284,3 +289,10 @@ def test_rescoring_touches_only_what_changed(spark, tmp_path, out, stop_before_p
         expected = [(0, "added", 2, "inserted"), (0, "changed", 6, "updated"), (0, "same", 1, "kept")]
         assert sorted(maintenance.read_score_table(spark, out).collect()) == expected
     assert len(before & set(SnapshotTable(spark, out).parts.values())) == 1
+
+
+def test_rescoring_another_matrix_keeps_no_old_score(spark, tmp_path, out):
+    weights = write(tmp_path / "weights", dense_table({"w": [2]}, "name"))
+    for value in (1, 5):
+        maintenance.rescore_job(spark, write(tmp_path / f"{value}.parquet", dense_table([[value]])), weights, out)
+    assert maintenance.read_score_table(spark, out).collect() == [(0, "w", 10, "updated")]

@@ -99,6 +99,19 @@ def test_sparse_product_with_a_full_row_and_a_full_column(spark, any_scale):
     assert product.count() == np.count_nonzero(left.T @ right)
 
 
+def test_gram_of_records_that_are_too_long_for_one_task(spark, as_if_huge):
+    rows = np.eye(6, 60)
+    rows[:2] = np.arange(120).reshape(2, 60)
+    product = rowloom.gram(sparse(spark, [(0, row) for row in rows]), upper_only=True)
+    assert_array_equal(as_lists(product, (60, 60)), np.triu(rows.T @ rows))
+
+
+def test_repeated_records_add_up_before_they_are_multiplied(spark, any_scale):
+    left = cells(spark, [(0, [0.1, 1]), (0, [-0.1, 2]), *[(1, [0, 1])] * 30])
+    product = rowloom.transpose_times(left, sparse(spark, [(0, [math.inf, 1]), (1, [0, 2]), (1, [0, 3])]))
+    assert sorted(product.collect()) == [(1, 0, math.inf), (1, 1, 153)]
+
+
 def test_columns_whose_products_cancel_are_not_similar(spark, any_scale):
     orthogonal = np.kron(np.eye(4), [[1, 5], [2, 2], [3, -3]])
     assert similar_columns(cells(spark, orthogonal), 3).collect() == []
