@@ -10,9 +10,10 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Up to this width, arithmetic is spelled out per element and so stays in whole-stage code generation.
-# Wider vectors use higher-order functions, which are interpreted but do not grow with the width.
+# Up to these widths, sums and dot products are spelled out per element and so stay in whole-stage code
+# generation. A dot product is one generated method, which the JVM would refuse to compile if it were longer.
 UNROLLED_WIDTH = 64
+UNROLLED_DOT_WIDTH = 32
 
 
 def literal(value: object, ddl: str) -> Column:
@@ -44,7 +45,7 @@ def sum_of_products(left: Sequence[str], right: Sequence[str]) -> Column:
 
 def dense_dot(left: str, right: str, width: int) -> Column:
     """The dot product of two dense vector columns. Zero times NaN or infinity is NaN."""
-    if width <= UNROLLED_WIDTH:
+    if width <= UNROLLED_DOT_WIDTH:
         return sum_of_products(element_terms(left, width), element_terms(right, width))
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.cluster.tasks import map_vectors
@@ -79,11 +79,11 @@ def reconstruction_errors(matrix: RowMatrix, model: PrincipalComponents) -> Data
 
 def worst_reconstructed(matrix: RowMatrix, model: PrincipalComponents, count: int) -> DataFrame:
     """The `count` records with the greatest `error`, by `rank`. Each task passes on only that many."""
-    order = [F.round("error", ERROR_DECIMALS).desc(), F.asc("row_id")]
     errors = reconstruction_errors(matrix.keep("row_id"), model)
-    worst = errors.orderBy(*order).limit(count if len(model.components) else 0)
-    # The window has no partitions, but sees only the rows that the limit lets through.
-    return worst.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "row_id", "error")
+    keyed = errors.select(F.struct(-F.round("error", ERROR_DECIMALS), "row_id", "error").alias("record"))
+    worst = keyed.orderBy("record").limit(count if len(model.components) else 0)
+    ranked = worst.select(F.posexplode(F.sort_array(F.collect_list("record"))))
+    return ranked.selectExpr("pos + 1 AS rank", "col.row_id", "col.error")
 
 
 def _without_components(mean: np.ndarray) -> PrincipalComponents:

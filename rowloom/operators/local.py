@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rowloom.cluster.sizes import collect_small
 from rowloom.errors import InputError, ShapeError
@@ -52,6 +53,11 @@ def named_vectors(spark: SparkSession, names: Sequence[str], vectors: np.ndarray
     return labelled_vectors(spark, vectors, name=pa.array(names, pa.string()), **numbers)
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).drop("id").to(fields.toNullable())
+
+
 def grid(spark: SparkSession, **arrays: np.ndarray) -> DataFrame:
     """One row per position of equally shaped arrays, with a column for each. Masked values become null."""
     row_ids, col_ids = np.indices(next(iter(arrays.values())).shape, dtype=np.int64)

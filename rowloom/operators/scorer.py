@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from rowloom.cluster.sizes import byte_size, collect_up_to
 from rowloom.cluster.tasks import map_batches
 from rowloom.errors import ShapeError
-from rowloom.functions.vectors import UNROLLED_WIDTH, dense_dot, element_terms, literal, sparse_dot, sum_of_products
+from rowloom.functions.vectors import UNROLLED_DOT_WIDTH, dense_dot, element_terms, literal, sparse_dot, sum_of_products
 from rowloom.functions.weights import WeightSet
 from rowloom.limits import BROADCAST_BYTES, DOUBLE_BYTES
 from rowloom.matrix import RowMatrix
@@ -52,17 +52,17 @@ class Scorer:
         # A few vectors fit even if they are full, so only a longer list has to be measured first.
         fullest = DOUBLE_BYTES * (2 if weights.is_sparse else 1) * weights.width + _NAME_ALLOWANCE_BYTES
         self._few = collect_up_to(weights.rows, self._limit // fullest)
-        self.bytes: int = byte_size(weights.rows) if self._few is None else self._few.nbytes
+        self._bytes = byte_size(weights.rows) if self._few is None else self._few.nbytes
 
     @property
     def is_broadcast(self) -> bool:
-        return self.bytes <= self._limit
+        return self._bytes <= self._limit
 
     def all_scores(self, matrix: RowMatrix) -> DataFrame:
         """The labels of each record, with one `name` and `score` per weight vector."""
         if not self.is_broadcast:
             return self._by_join(matrix)
-        narrow = not matrix.is_sparse and matrix.width <= UNROLLED_WIDTH
+        narrow = not matrix.is_sparse and matrix.width <= UNROLLED_DOT_WIDTH
         if narrow and len(self._table) * matrix.width <= _MAX_INLINED_NUMBERS:
             return self._inlined(matrix)
         labels = matrix.labels
@@ -105,7 +105,7 @@ class Scorer:
     def _by_join(self, matrix: RowMatrix) -> DataFrame:
         """Each join key pairs one block of rows with one band of weights that is within the broadcast limit."""
         weights = self._weights
-        bands = math.ceil(self.bytes / self._limit)
+        bands = math.ceil(self._bytes / self._limit)
         blocks = int(matrix.spark.conf.get("spark.sql.shuffle.partitions"))
         if matrix.is_sparse:
             matrix, weights = to_sparse(matrix), to_sparse(weights)

@@ -11,6 +11,7 @@ from rowloom.errors import DependentColumnsError
 from rowloom.matrix import CELLS_SCHEMA
 from rowloom.models.pca import fit_pca, worst_reconstructed
 from rowloom.models.svd import power_iteration
+from rowloom.operators.local import empty_frame
 from rowloom.plans import models as jobs
 from rowloom.queries import sql
 from rowloom.queries.shop import FEATURES, INTERESTS, RESPONSES, TERMS, Shop, Table
@@ -59,7 +60,7 @@ def orthonormal_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         jobs.qr_job(spark, shop.path(RESPONSES), output, **RESPONSES.declaration)
     except DependentColumnsError:
-        return spark.createDataFrame([], CELLS_SCHEMA)
+        return empty_frame(spark, CELLS_SCHEMA)
     return shop.read_elements(output, "row_id bigint")
 
 

@@ -17,7 +17,7 @@ from rowloom.errors import InputError
 from rowloom.functions.rules import filled_rule
 from rowloom.matrix import RowMatrix
 from rowloom.operators.layout import to_dense
-from rowloom.operators.local import labelled_vectors
+from rowloom.operators.local import empty_frame, labelled_vectors
 from rowloom.operators.validation import screen
 from rowloom.operators.versions import latest_records
 from rowloom.sources.binary_vectors import read_binary_vectors
@@ -83,7 +83,7 @@ def _read_vectors(spark: SparkSession, location: str, key_field: str, prefix: st
     files = path if stored.is_file() or not prefix else f"{path}/{prefix}*"
     sample = SharedPath(spark, files).first_data_file()
     if sample is None:
-        return spark.createDataFrame([], f"{key_field}, vec array<double>, file_name string, pos bigint")
+        return empty_frame(spark, f"{key_field}, vec array<double>, file_name string, pos bigint")
     if is_sequence_file(sample):
         return read_binary_vectors(spark, files)
     records = spark.read.schema(f"{key_field}, {stored_layout(spark, sample).ddl}").parquet(files)

@@ -24,6 +24,7 @@ from rowloom.cluster.files import SharedPath
 from rowloom.errors import InputError
 from rowloom.limits import BUCKET_ROWS
 from rowloom.operators.adding import add_cells
+from rowloom.operators.local import empty_frame
 from rowloom.operators.versions import latest_records, newest_rows
 
 PART = "part"
@@ -80,8 +81,10 @@ class SnapshotTable:
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or those of the named parts that exist."""
         folders = [self.parts[part] for part in (self.parts if parts is None else parts) if part in self.parts]
-        reader = self.spark.read.schema(StructType.fromJson(self._manifest["schema"]))
-        return reader.parquet(*(f"{self._root.uri}/{folder}" for folder in folders))
+        schema = StructType.fromJson(self._manifest["schema"])
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self._root.uri}/{folder}" for folder in folders))
 
     def replace(self, frame: DataFrame, **notes: Any) -> None:
         """Make `frame` the whole table."""

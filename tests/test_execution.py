@@ -15,11 +15,15 @@ from rowloom.cluster.passes import cached_blocks, fold
 from rowloom.cluster.scratch import materialize, shared_folder
 from rowloom.errors import MatrixError
 from rowloom.functions.outer_products import band_of
+from rowloom.functions.vectors import UNROLLED_DOT_WIDTH, UNROLLED_WIDTH
 from rowloom.limits import BROADCAST_BYTES, KEY_ROWS
 from rowloom.operators.indexing import index_ids
 from rowloom.operators.ordering import top_per_group
 from rowloom.operators.scoring import classify, top_rows
 from rowloom.queries.shop import FEATURES, INTERESTS, RESPONSES, TERMS, Shop
+from tests.builders import dense
+
+JIT_LIMIT_BYTES = 8000
 
 
 @pytest.fixture
@@ -29,9 +33,9 @@ def shop(spark, given_shop):
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(frame):
+    def explain(frame, mode="simple"):
         capsys.readouterr()
-        frame.explain()
+        frame.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -59,6 +63,15 @@ def test_means_scan_only_the_vectors_once_and_aggregate_before_the_shuffle(shop,
     assert "partial_sum" in plan.rpartition("Exchange")[2]
 
 
+def test_unrolled_arithmetic_stays_small_enough_to_be_compiled(spark, configure, plan_of):
+    configure("spark.sql.adaptive.enabled", "false")
+    summed, scored = (dense(spark, np.ones((2, width))) for width in (UNROLLED_WIDTH, UNROLLED_DOT_WIDTH))
+    summed, scored = (matrix.with_rows(materialize(matrix.rows)) for matrix in (summed, scored))
+    weights = dense(spark, {"w": np.ones(scored.width)}, "name")
+    for result in (rowloom.column_sums(summed, ["row_id"]), rowloom.dot_products(scored, weights)):
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen")))) < JIT_LIMIT_BYTES
+
+
 def test_screening_is_pushed_into_the_scan(shop, plan_of):
     assert "EqualTo(size,20000)" in plan_of(shop.matrix(TERMS).rows)
     assert "IsNotNull(col_id)" in plan_of(shop.matrix(INTERESTS))
