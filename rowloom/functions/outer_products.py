@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import Column
 
 from rowloom.functions.blocks import chunks_by_cost, concatenated_ranges, factorize, run_starts, sparse_block
 
 Ids = TypeVar("Ids", Column, np.ndarray)
 
+PARCEL_SCHEMA = "tile int, left binary, right binary, lengths binary"
+
 _ENTRY = np.dtype([("col_id", np.int64), ("value", np.float64)])
-_ROUTED = pa.schema({"tile": pa.int32(), "left": pa.binary(), "right": pa.binary()})
 _HASH_PRIME = 2**31 - 1
 _HASH_MULTIPLIER = 1_327_217_885
 _TERMS_PER_STEP = 1 << 17
@@ -58,18 +60,6 @@ class Segments(NamedTuple):
         entries["col_id"], entries["value"] = block.columns[block.slots], block.values
         return cls(_running_totals(np.bincount(block.rows, minlength=block.height)), entries)
 
-    @classmethod
-    def from_bytes(cls, packed: pa.ChunkedArray) -> Segments:
-        joined = pa.concat_arrays(packed.cast(pa.large_binary()).chunks)
-        _, offsets, content = joined.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(joined) + 1) // _ENTRY.itemsize
-        return cls(bounds, np.frombuffer(content, _ENTRY, bounds[-1]))
-
-    def to_bytes(self) -> pa.Array:
-        """One binary value per segment, which Spark shuffles without looking at its entries."""
-        buffers = [None, pa.py_buffer(self.offsets * self.entries.itemsize), pa.py_buffer(self.entries.view(np.uint8))]
-        return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
-
     @property
     def col_ids(self) -> np.ndarray:
         return self.entries["col_id"]
@@ -111,39 +101,50 @@ class HeavyRows(NamedTuple):
 
 
 def route_to_tiles(left: Segments, targets: np.ndarray, right: Segments, upper_only: bool) -> Iterator[pa.RecordBatch]:
-    """One record per pair of segments and tile: the left entries whose target it is, and their right partners.
+    """Send each tile the left entries whose target it is, each segment's share together with its right partners.
 
-    With `upper_only`, partners that lie below all of a record's left entries are left behind.
+    All that a tile gets travels as one parcel of bytes, or a few, because Spark's cost is mostly per record.
+    With `upper_only`, partners that lie below all of a share's entries are left behind.
     """
-    destinations = left.owners * (targets.max(initial=0) + 1) + targets
-    order = np.argsort(destinations, kind="stable")
-    starts = run_starts(destinations[order])
-    owners, tiles = left.owners[order[starts]], targets[order[starts]]
-    grouped = Segments(np.append(starts, len(order)), left.entries.take(order))
-    firsts = _first_reaching(right, owners, grouped.col_ids[starts]) if upper_only else right.offsets[owners]
-    lengths, left_bytes = right.offsets[owners + 1] - firsts, grouped.to_bytes()
-    for chunk in chunks_by_cost(lengths + grouped.lengths, _ENTRIES_PER_BATCH):
-        right_bytes = right.slices(firsts[chunk], lengths[chunk]).to_bytes()
-        yield pa.record_batch([tiles[chunk], left_bytes[chunk], right_bytes], schema=_ROUTED)
+    order = np.argsort(targets, kind="stable")
+    owners, tiles = left.owners[order], targets[order]
+    starts = run_starts(tiles * len(left.offsets) + owners)
+    owners, tiles = owners[starts], tiles[starts]
+    shares = Segments(np.append(starts, len(order)), left.entries.take(order))
+    firsts = _first_reaching(right, owners, shares.col_ids[starts]) if upper_only else right.offsets[owners]
+    lengths = np.column_stack([shares.lengths, right.offsets[owners + 1] - firsts])
+    for chunk in chunks_by_cost(lengths.sum(axis=1), _ENTRIES_PER_BATCH):
+        cuts = np.append(run_starts(tiles[chunk]), chunk.stop - chunk.start)
+        sides = shares.slices(starts[chunk], lengths[chunk, 0]), right.slices(firsts[chunk], lengths[chunk, 1])
+        contents = [*(_to_bytes(side.entries, side.offsets[cuts]) for side in sides), _to_bytes(lengths[chunk], cuts)]
+        addresses = pa.array(tiles[chunk][cuts[:-1]], pa.int32())
+        yield pa.record_batch([addresses, *contents], ["tile", "left", "right", "lengths"])
+
+
+def open_parcels(parcels: pa.Table) -> tuple[Segments, Segments]:
+    """The left and right segments in what `route_to_tiles` sent."""
+    lengths = _from_bytes(parcels["lengths"], np.int64).reshape(-1, 2)
+    left = Segments(_running_totals(lengths[:, 0]), _from_bytes(parcels["left"], _ENTRY))
+    return left, Segments(_running_totals(lengths[:, 1]), _from_bytes(parcels["right"], _ENTRY))
 
 
 def add_outer_products(left: Segments, right: Segments) -> Iterator[Cells]:
     """The non-zero cells of the sum of `outer(left[i], right[i])`, a few whole result rows at a time."""
-    row_ids, row_slots = factorize(left.col_ids)
-    col_ids, col_slots = factorize(right.col_ids)
-    order = np.argsort(row_slots, kind="stable")
-    row_slots, factors, owners = row_slots[order], left.entries["value"][order], left.owners[order]
+    order = np.argsort(left.col_ids)
+    factors, owners = left.entries.take(order), left.owners[order]
     firsts, lengths = right.offsets[owners], right.lengths[owners]
-    bounds = np.append(run_starts(row_slots), len(order))
+    bounds = np.append(run_starts(factors["col_id"]), len(order))
+    row_ids, row_terms = factors["col_id"][bounds[:-1]], np.add.reduceat(lengths, bounds[:-1])
+    width, col_slots, id_of_slot = _number_columns(right.col_ids, compactly=row_terms.sum() >= 2 * len(right.entries))
     right_values = np.ascontiguousarray(right.entries["value"])
-    for rows in chunks_by_cost(np.add.reduceat(lengths, bounds[:-1]), _TERMS_PER_STEP):
-        step = slice(bounds[rows.start], bounds[rows.stop])
+    for rows in chunks_by_cost(row_terms + 1, _TERMS_PER_STEP):
+        step, height = slice(bounds[rows.start], bounds[rows.stop]), rows.stop - rows.start
         partners = concatenated_ranges(firsts[step], lengths[step])
-        keys = np.repeat((row_slots[step] - rows.start) * len(col_ids), lengths[step]) + col_slots[partners]
-        terms = np.repeat(factors[step], lengths[step]) * right_values[partners]
-        keys, sums = _non_zero_sums(keys, terms, (rows.stop - rows.start) * len(col_ids))
-        row, col = np.divmod(keys, len(col_ids))
-        yield Cells(row_ids[rows][row], col_ids[col], sums)
+        keys = np.repeat(np.arange(height) * width, row_terms[rows]) + col_slots[partners]
+        terms = np.repeat(factors["value"][step], lengths[step]) * right_values[partners]
+        keys, sums = _non_zero_sums(keys, terms, height * width)
+        row, col = np.divmod(keys, width)
+        yield Cells(row_ids[rows][row], id_of_slot(col), sums)
 
 
 def top_per_row(cells: Cells, scores: np.ndarray, count: int) -> Cells:
@@ -159,6 +160,16 @@ def top_per_row(cells: Cells, scores: np.ndarray, count: int) -> Cells:
     return cells.take(ranked[concatenated_ranges(starts, np.minimum(np.diff(starts, append=len(ranked)), count))])
 
 
+def _to_bytes(array: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The memory of an array's rows between each cut and the next."""
+    offsets = pa.array(cuts * array[:1].nbytes, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(array.view(np.uint8))])
+
+
+def _from_bytes(column: pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
+    return np.frombuffer(b"".join(value.as_buffer() for value in column), dtype)
+
+
 def _running_totals(counts: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(counts)))
 
@@ -170,10 +181,26 @@ def _first_reaching(segments: Segments, owners: np.ndarray, lowest: np.ndarray)
     return keys.searchsorted(owners * len(ids) + ranks[: len(lowest)])
 
 
+def _number_columns(ids: np.ndarray, compactly: bool) -> tuple[int, np.ndarray, Callable[[np.ndarray], np.ndarray]]:
+    """The number of slots, each id's slot, and the way back.
+
+    Leaving out unused ids takes a hash table. That pays if each entry serves in several terms, and is
+    needed if the ids lie so far apart that a row and a slot would not fit one key.
+    """
+    lowest = int(ids.min(initial=0))
+    span = int(ids.max(initial=0)) - lowest + 1
+    if compactly or span * _TERMS_PER_STEP >= 2**63:
+        distinct, slots = factorize(ids)
+        return len(distinct), slots, distinct.take
+    return span, ids - lowest, lambda slots: slots + lowest
+
+
 def _non_zero_sums(keys: np.ndarray, terms: np.ndarray, key_range: int) -> tuple[np.ndarray, np.ndarray]:
-    distinct = None
-    if key_range > _MAX_SLOTS_PER_TERM * len(keys):
-        distinct, keys = np.unique(keys, return_inverse=True)
-    sums = np.bincount(keys, terms).astype(float, copy=False)
-    present = np.flatnonzero(sums != 0)
-    return present if distinct is None else distinct[present], sums[present]
+    if 0 < key_range <= _MAX_SLOTS_PER_TERM * len(keys):
+        sums = np.bincount(keys, terms)
+        present = np.flatnonzero(sums != 0)
+        return present, sums[present]
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    sums = np.add.reduceat(terms[order], starts)
+    return keys[order[starts[sums != 0]]], sums[sums != 0]

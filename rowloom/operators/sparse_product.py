@@ -26,7 +26,16 @@ from rowloom.cluster.scratch import materialize
 from rowloom.cluster.sizes import collect_up_to
 from rowloom.cluster.tasks import map_batches, map_groups
 from rowloom.cluster.threads import run_together
-from rowloom.functions.outer_products import Cells, HeavyRows, Segments, add_outer_products, band_of, route_to_tiles
+from rowloom.functions.outer_products import (
+    PARCEL_SCHEMA,
+    Cells,
+    HeavyRows,
+    Segments,
+    add_outer_products,
+    band_of,
+    open_parcels,
+    route_to_tiles,
+)
 from rowloom.functions.vectors import merged_entries
 from rowloom.limits import SEGMENT_ENTRIES, TILE_TERMS
 from rowloom.matrix import CELLS_SCHEMA, RowMatrix
@@ -185,10 +194,10 @@ def _add_in_tiles(
 
     def add_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for received in _tables_up_to(batches, max_bytes):
-            for cells in add_outer_products(*(Segments.from_bytes(received[side]) for side in _SIDES)):
+            for cells in add_outer_products(*open_parcels(received)):
                 yield finish(cells).to_batch()
 
-    routed = map_batches(pairs, lambda batch: route(batch, tiles), "tile int, left binary, right binary")
+    routed = map_batches(pairs, lambda batch: route(batch, tiles), PARCEL_SCHEMA)
     return map_groups(routed.repartitionById(min(tiles, _MAX_TASKS), "tile"), "tile", add_tile, CELLS_SCHEMA)
 
 

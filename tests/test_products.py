@@ -12,7 +12,7 @@ from rowloom.limits import MODEL_BYTES
 from rowloom.operators.products import gram_times
 from rowloom.operators.similarity import similar_columns, similar_columns_approx
 from rowloom.operators.sparse_product import sparse_product
-from tests.builders import WEIGHTS, A, B, P, S, as_lists, cells, dense, sparse
+from tests.builders import WEIGHTS, A, B, P, S, arrow, as_lists, cells, dense, sparse
 
 LAYOUT_PAIRS = [(dense, dense), (dense, sparse), (sparse, dense), (sparse, cells), (cells, dense), (cells, sparse)]
 
@@ -99,6 +99,13 @@ def test_sparse_product_with_a_full_row_and_a_full_column(spark, any_scale):
     assert product.count() == np.count_nonzero(left.T @ right)
 
 
+def test_sparse_product_of_the_most_distant_ids(spark):
+    ids = [-(2**63), 2**63 - 1]
+    left = spark.createDataFrame(arrow(row_id=[0], col_id=[5], value=[2]))
+    right = spark.createDataFrame(arrow(row_id=[0, 0], col_id=ids, value=[3, 4]))
+    assert sorted(sparse_product(left, right).collect()) == [(5, ids[0], 6), (5, ids[1], 8)]
+
+
 def test_gram_of_records_that_are_too_long_for_one_task(spark, as_if_huge):
     rows = np.eye(6, 60)
     rows[:2] = np.arange(120).reshape(2, 60)

@@ -9,7 +9,15 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 import rowloom
 from rowloom.functions.blocks import sparse_block
-from rowloom.functions.outer_products import Cells, Segments, add_outer_products, band_of, route_to_tiles, top_per_row
+from rowloom.functions.outer_products import (
+    Cells,
+    Segments,
+    add_outer_products,
+    band_of,
+    open_parcels,
+    route_to_tiles,
+    top_per_row,
+)
 from tests.builders import as_lists, cells, dense, sparse, sparse_table, vectors
 
 on_spark = settings(max_examples=5, deadline=None, derandomize=True, database=None)
@@ -59,7 +67,7 @@ def test_each_cell_of_a_product_is_finished_in_exactly_one_tile(a, b, tiles, upp
     product = np.zeros((a.shape[1], b.shape[1]))
     for tile in {tile for batch in routed for tile in batch["tile"].to_pylist()}:
         received = pa.Table.from_batches([batch.filter(batch["tile"].to_numpy() == tile) for batch in routed])
-        for found in add_outer_products(Segments.from_bytes(received["left"]), Segments.from_bytes(received["right"])):
+        for found in add_outer_products(*open_parcels(received)):
             assert found.value.all() and not product[found.row_id, found.col_id].any()
             product[found.row_id, found.col_id] = found.value
     wanted = np.triu if upper_only else np.asarray
