@@ -36,8 +36,8 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def first_data_file(self) -> SharedPath | None:
-        """Some non-empty file at or below this path or pattern that Spark's readers would not skip."""
+    def first_data_file(self, prefix: str = "") -> SharedPath | None:
+        """Some non-empty file at or below this path or pattern, with that name prefix, that Spark would not skip."""
         for match in self._fs.globStatus(self._path) or []:
             root = match.getPath().toString()
             files = self._fs.listFiles(match.getPath(), True)
@@ -45,7 +45,7 @@ class SharedPath:
                 status = files.next()
                 uri = status.getPath().toString()
                 hidden = any(part.startswith(("_", ".")) for part in uri.removeprefix(root).split("/"))
-                if not hidden and status.getLen() > 0:
+                if not hidden and uri.rpartition("/")[2].startswith(prefix) and status.getLen() > 0:
                     return SharedPath(self._spark, uri)
         return None
 

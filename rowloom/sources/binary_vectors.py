@@ -35,16 +35,18 @@ _INTEGER_KEYS = {writables.INT_CLASS: np.int32, writables.LONG_CLASS: np.int64}
 _MAX_WIDTH = 2**31 - 1
 
 
-def read_binary_vectors(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
+def read_binary_vectors(spark: SparkSession, path: str, layout: Layout | None = None, prefix: str = "") -> DataFrame:
     """Unscreened rows with a `row_id` (or a `name`, for text keys), a `file_name` and a rising `pos`.
 
     Files may mix dense and sparse vectors. All are converted to `layout`, by default that of the first.
+    Only files whose names start with `prefix` are read.
     """
-    sample = SharedPath(spark, path).first_data_file()
+    sample = SharedPath(spark, path).first_data_file(prefix)
     if sample is None:
         raise InputError(f"{path} holds no files")
     key, key_type = ("row_id", "bigint") if read_header(sample).key_class in _INTEGER_KEYS else ("name", "string")
-    records = read_sequence_files(spark, path, _decode, f"key {key_type}, {Layout.DENSE.ddl}, {Layout.SPARSE.ddl}")
+    fields = f"key {key_type}, {Layout.DENSE.ddl}, {Layout.SPARSE.ddl}"
+    records = read_sequence_files(spark, path, _decode, fields, prefix)
     if layout is None:
         first = records.select(F.col("vec").isNull()).first()
         layout = Layout.SPARSE if first and first[0] else Layout.DENSE

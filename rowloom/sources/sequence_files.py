@@ -74,13 +74,13 @@ def read_header(file: SharedPath) -> Header:
     return _parse_header(file.read_bytes(_READ_AHEAD_BYTES), file.uri)
 
 
-def read_sequence_files(spark: SparkSession, path: str, decode: Decode, fields: str) -> DataFrame:
+def read_sequence_files(spark: SparkSession, path: str, decode: Decode, fields: str, prefix: str = "") -> DataFrame:
     """The `fields` that `decode` makes of the records, with their `file_name` and a `pos` that rises within a file.
 
-    Partitions, and the rows in them, follow the files in name order.
+    Only files whose names start with `prefix` are read. Partitions, and the rows in them, follow their order by name.
     """
     location = SharedPath(spark, path)
-    files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
+    files = spark.read.format("binaryFile").load(path, pathGlobFilter=f"{prefix}*").where(F.col("length") > 0)
     # Where Arrow cannot open the files to read a range, Spark has to hand each one over whole.
     split_bytes, content = (SPLIT_BYTES.of(spark), []) if _arrow_can_open(location) else (_WHOLE_FILE, ["content"])
     splits = files.selectExpr("path", f"explode(sequence(0, length - 1, {split_bytes})) AS start", *content)

@@ -80,11 +80,12 @@ def _read_vectors(spark: SparkSession, location: str, key_field: str, prefix: st
         raise InputError(f"{path} does not exist")
     if is_table(spark, path):
         return read_table(spark, path).selectExpr("*", "'' AS file_name", "0L AS pos")
-    files = path if stored.is_file() or not prefix else f"{path}/{prefix}*"
-    sample = SharedPath(spark, files).first_data_file()
+    prefix = "" if stored.is_file() else prefix
+    sample = stored.first_data_file(prefix)
     if sample is None:
         return empty_frame(spark, f"{key_field}, vec array<double>, file_name string, pos bigint")
     if is_sequence_file(sample):
-        return read_binary_vectors(spark, files)
-    records = spark.read.schema(f"{key_field}, {stored_layout(spark, sample).ddl}").parquet(files)
+        return read_binary_vectors(spark, path, prefix=prefix)
+    reader = spark.read.schema(f"{key_field}, {stored_layout(spark, sample).ddl}")
+    records = reader.parquet(path, pathGlobFilter=f"{prefix}*")
     return records.selectExpr("*", "_metadata.file_name", "_metadata.row_index AS pos")

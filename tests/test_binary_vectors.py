@@ -103,6 +103,7 @@ def test_jobs_take_binary_rows_and_weights_as_they_are(spark, tmp_path):
     rows, weights, output = (str(tmp_path / name) for name in ("rows", "weights", "scores"))
     write_binary_vectors(sparse(spark, A), rows, KeyType.INT)
     write_binary_vectors(dense(spark, [("a", [9, 9, 9]), ("a", WEIGHTS["a"])], "name"), weights, KeyType.TEXT)
+    (tmp_path / "weights" / "notes").write_text("A stray file that is not job output.")
     dot_products_job(spark, rows, weights, output)
     assert sorted(spark.read.parquet(output).collect()) == [("0_a", -2), ("1_a", -2), ("2_a", -5), ("3_a", 1)]
 
