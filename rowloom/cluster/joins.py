@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ class Lookup:
     costly to compute, pass as `like` a cheaper frame in which the same keys are heavy.
     """
 
-    def __init__(self, facts: DataFrame, key: str, table_bytes: int, like: DataFrame | None = None):
+    def __init__(self, facts: DataFrame, key: str, table_bytes: float, like: DataFrame | None = None):
         spark = facts.sparkSession
         self._facts, self._key = facts, key
         self._broadcast = table_bytes <= BROADCAST_BYTES.of(spark)
@@ -72,3 +74,8 @@ def lookup_join(
 ) -> DataFrame:
     """Measure `table` and join it once. It is read twice, so materialize it first if it is costly."""
     return Lookup(facts, key, byte_size(table), like).join(table, how)
+
+
+def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a table that grows with the facts, and so is never broadcast. The facts are read twice."""
+    return Lookup(facts, key, math.inf).join(table, how)

@@ -8,8 +8,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rowloom.cluster.files import SharedPath
 from rowloom.errors import MatrixError
@@ -17,6 +19,7 @@ from rowloom.errors import MatrixError
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -50,4 +53,20 @@ def materialize(frame: DataFrame, hint: str = "table") -> DataFrame:
     path = scratch_path(spark, hint)
     # Sums and 64-bit ids rarely repeat, so dictionaries would only slow the write down.
     frame.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def materialize_counted(frame: DataFrame, hint: str, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Like `materialize`, and count the rows, or those for which `where` holds, while they are written."""
+    seen = Observation()
+    counted = frame.observe(seen, F.count_if(F.lit(True) if where is None else where).alias("rows"))
+    return materialize(counted, hint), seen.get["rows"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete scratch tables that nothing will read again. Frames that `materialize` did not return are left alone."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            SharedPath(table.sparkSession, path).remove()
