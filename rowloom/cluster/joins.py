@@ -76,6 +76,18 @@ def lookup_join(
     return Lookup(facts, key, byte_size(table), like).join(table, how)
 
 
-def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a table that grows with the facts, and so is never broadcast. The facts are read twice."""
-    return Lookup(facts, key, math.inf).join(table, how)
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    most_rows: float = math.inf,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Join a table that grows with the facts, and so is never broadcast.
+
+    `most_rows` bounds the facts. If even all of them would not make a key heavy, the search for such keys is spared.
+    """
+    if most_rows <= KEY_ROWS.of(facts.sparkSession):
+        return facts.join(table.hint("merge"), key, how)
+    return Lookup(facts, key, math.inf, like).join(table, how)
