@@ -17,6 +17,7 @@ Ids = TypeVar("Ids", Column, np.ndarray)
 PARCEL_SCHEMA = "tile int, left binary, right binary, lengths binary"
 
 _ENTRY = np.dtype([("col_id", np.int64), ("value", np.float64)])
+_NORMED_ENTRY = np.dtype([*_ENTRY.descr, ("norm", np.float64)])
 _HASH_PRIME = 2**31 - 1
 _HASH_MULTIPLIER = 1_327_217_885
 _TERMS_PER_STEP = 1 << 17
@@ -46,18 +47,31 @@ class Cells(NamedTuple):
         return pa.record_batch(self._asdict())
 
 
+class Norms:
+    """The norm of each column, from entries that carry the norm of theirs."""
+
+    def __init__(self, col_ids: np.ndarray, norms: np.ndarray):
+        self._ids, slots = factorize(col_ids)
+        self._norms = np.empty(len(self._ids))
+        self._norms[slots] = norms
+
+    def __getitem__(self, col_ids: np.ndarray) -> np.ndarray:
+        return self._norms[self._ids.searchsorted(col_ids)]
+
+
 class Segments(NamedTuple):
-    """Lists of entries, stored end to end in one structured array."""
+    """Lists of entries, stored end to end in one structured array. Each list is sorted by column."""
 
     offsets: np.ndarray
     entries: np.ndarray
 
     @classmethod
     def from_lists(cls, lists: pa.ListArray, keep_zeros: bool = False) -> Segments:
-        """Each list sorted by column, with repeated columns added up."""
-        block = sparse_block(lists, keep_zeros)
-        entries = np.empty(len(block.values), _ENTRY)
-        entries["col_id"], entries["value"] = block.columns[block.slots], block.values
+        """Repeated columns within a list are added up."""
+        block, flat = sparse_block(lists, keep_zeros), lists.flatten()
+        normed = "norm" in lists.type.value_type.names
+        norms = Norms(flat.field("col_id").to_numpy(), flat.field("norm").to_numpy()) if normed else None
+        entries = _entries(block.columns[block.slots], block.values, norms)
         return cls(_running_totals(np.bincount(block.rows, minlength=block.height)), entries)
 
     @property
@@ -80,27 +94,87 @@ class Segments(NamedTuple):
         """New segments, each a range of the entries."""
         return Segments(_running_totals(lengths), self.entries.take(concatenated_ranges(starts, lengths)))
 
-    def fingerprints(self) -> np.ndarray:
-        """A hash of each segment's columns."""
-        return np.diff(_running_totals(band_of(self.col_ids, _HASH_PRIME))[self.offsets])
+    def norms(self) -> Norms | None:
+        return Norms(self.col_ids, self.entries["norm"]) if self.entries.dtype == _NORMED_ENTRY else None
+
+
+class Tiling(NamedTuple):
+    """Where the cells of a product are finished.
+
+    A light result row lies in one of the first tiles. The heavy ones, given by ascending id with their numbers
+    of terms, each get a matching stretch of the other tiles, over which their columns are hashed.
+    """
+
+    light_tiles: int
+    heavy_tiles: int
+    heavy_ids: np.ndarray
+    heavy_terms: np.ndarray
+
+    def is_heavy(self, row_ids: np.ndarray) -> np.ndarray:
+        return self.heavy_ids.searchsorted(row_ids, "left") < self.heavy_ids.searchsorted(row_ids, "right")
 
+    def tiles_of(self, cells: Cells, terms_before: np.ndarray) -> np.ndarray:
+        tiles, heavy = band_of(cells.row_id, self.light_tiles), self.is_heavy(cells.row_id)
+        rows = self.heavy_ids.searchsorted(cells.row_id[heavy])
+        within = band_of(cells.col_id[heavy], _HASH_PRIME) / _HASH_PRIME * self.heavy_terms[rows]
+        tiles[heavy] = self.light_tiles + (terms_before[rows] + within) / terms_before[-1] * self.heavy_tiles
+        return tiles
 
-class HeavyRows(NamedTuple):
-    """Result rows, by ascending id, with their numbers of terms. Each gets a matching stretch of the tiles."""
 
-    ids: np.ndarray
-    terms: np.ndarray
+def pack_parcels(left: Segments, right: Segments, tiling: Tiling, upper_only: bool) -> Iterator[pa.RecordBatch]:
+    """All that these segments contribute to the product, addressed to the tiles.
+
+    Result rows that are heavy, or whose terms here mostly fall on the same cells, are multiplied out on the
+    spot and travel as partial sums. For the others it is cheaper to send the factors.
+    """
+    row_ids, slots = factorize(left.col_ids)
+    terms = np.bincount(slots, right.lengths[left.owners], len(row_ids))
+    summed = (tiling.is_heavy(row_ids) | (terms >= _terms_worth_summing(left, right, tiling.light_tiles)))[slots]
+    light = left.where(~summed)
+    yield from _route_to_tiles(light, band_of(light.col_ids, tiling.light_tiles), right, upper_only)
+    if not summed.any():
+        return
+    terms_before, row_norms, col_norms = _running_totals(tiling.heavy_terms), left.norms(), right.norms()
+    for cells in add_outer_products(left.where(summed), right, upper_only):
+        tiles = tiling.tiles_of(cells, terms_before)
+        order = np.argsort(tiles, kind="stable")
+        cells, tiles = cells.take(order), tiles[order]
+        starts = np.union1d(run_starts(tiles), run_starts(cells.row_id))
+        # A partial sum is the outer product of a single 1 with it, so tiles need not tell the two kinds apart.
+        ones = Segments(np.arange(len(starts) + 1), _entries(cells.row_id[starts], 1.0, row_norms))
+        sums = Segments(np.append(starts, len(tiles)), _entries(cells.col_id, cells.value, col_norms))
+        yield from _route_to_tiles(ones, tiles[starts], sums, upper_only=False)
+
+
+def finish_tile(parcels: pa.Table, normed: bool, upper_only: bool) -> Iterator[Cells]:
+    """The complete sums of one tile. If the entries are `normed`, each is divided by the norms of both its ids."""
+    lengths = _from_bytes(parcels["lengths"], np.int64).reshape(-1, 2)
+    left, right = (
+        Segments(_running_totals(lengths[:, index]), _from_bytes(parcels[side], _NORMED_ENTRY if normed else _ENTRY))
+        for index, side in enumerate(("left", "right"))
+    )
+    row_norms, col_norms = left.norms(), right.norms()
+    for row_ids, col_ids, sums in add_outer_products(left, right, upper_only):
+        yield Cells(row_ids, col_ids, sums / (row_norms[row_ids] * col_norms[col_ids]) if normed else sums)
 
-    def contains(self, ids: np.ndarray) -> np.ndarray:
-        return self.ids.searchsorted(ids, "left") < self.ids.searchsorted(ids, "right")
 
-    def tile_of(self, ids: np.ndarray, salts: np.ndarray, tiles: int) -> np.ndarray:
-        rows, before = self.ids.searchsorted(ids), _running_totals(self.terms)
-        position = before[rows] + band_of(salts, _HASH_PRIME) / _HASH_PRIME * self.terms[rows]
-        return (position / before[-1] * tiles).astype(int)
+def _terms_worth_summing(left: Segments, right: Segments, tiles: int) -> float:
+    """From how many terms on a result row's partial sums should be at most half of what its factors add to a shuffle.
+
+    A right segment is sent once per tile, however many result rows use it there. The number of distinct cells is
+    that of as many random draws from the right columns.
+    """
+    all_terms = left.lengths @ right.lengths
+    if not all_terms:
+        return np.inf
+    sent_per_term = np.minimum(left.lengths, tiles) @ right.lengths / all_terms
+    uses, columns = np.unique(np.bincount(factorize(right.col_ids)[1]), return_counts=True)
+    terms = 2.0 ** np.arange(1, 64)
+    cells = (1 - (1 - uses / len(right.entries)) ** terms[:, None]) @ columns
+    return terms[np.argmax(2 * cells <= sent_per_term * terms)]
 
 
-def route_to_tiles(left: Segments, targets: np.ndarray, right: Segments, upper_only: bool) -> Iterator[pa.RecordBatch]:
+def _route_to_tiles(left: Segments, targets: np.ndarray, right: Segments, upper_only: bool) -> Iterator[pa.RecordBatch]:
     """Send each tile the left entries whose target it is, each segment's share together with its right partners.
 
     All that a tile gets travels as one parcel of bytes, or a few, because Spark's cost is mostly per record.
@@ -121,18 +195,12 @@ def route_to_tiles(left: Segments, targets: np.ndarray, right: Segments, upper_o
         yield pa.record_batch([addresses, *contents], ["tile", "left", "right", "lengths"])
 
 
-def open_parcels(parcels: pa.Table) -> tuple[Segments, Segments]:
-    """The left and right segments in what `route_to_tiles` sent."""
-    lengths = _from_bytes(parcels["lengths"], np.int64).reshape(-1, 2)
-    left = Segments(_running_totals(lengths[:, 0]), _from_bytes(parcels["left"], _ENTRY))
-    return left, Segments(_running_totals(lengths[:, 1]), _from_bytes(parcels["right"], _ENTRY))
-
-
-def add_outer_products(left: Segments, right: Segments) -> Iterator[Cells]:
-    """The non-zero cells of the sum of `outer(left[i], right[i])`, a few whole result rows at a time."""
+def add_outer_products(left: Segments, right: Segments, upper_only: bool) -> Iterator[Cells]:
+    """The non-zero cells of the sum of `outer(left[i], right[i])`, in order, a few whole result rows at a time."""
     order = np.argsort(left.col_ids)
     factors, owners = left.entries.take(order), left.owners[order]
-    firsts, lengths = right.offsets[owners], right.lengths[owners]
+    firsts = _first_reaching(right, left.owners, left.col_ids)[order] if upper_only else right.offsets[owners]
+    lengths = right.offsets[owners + 1] - firsts
     bounds = np.append(run_starts(factors["col_id"]), len(order))
     row_ids, row_terms = factors["col_id"][bounds[:-1]], np.add.reduceat(lengths, bounds[:-1])
     width, col_slots, id_of_slot = _number_columns(right.col_ids, compactly=row_terms.sum() >= 2 * len(right.entries))
@@ -160,6 +228,14 @@ def top_per_row(cells: Cells, scores: np.ndarray, count: int) -> Cells:
     return cells.take(ranked[concatenated_ranges(starts, np.minimum(np.diff(starts, append=len(ranked)), count))])
 
 
+def _entries(col_ids: np.ndarray, values: np.ndarray | float, norms: Norms | None) -> np.ndarray:
+    entries = np.empty(len(col_ids), _ENTRY if norms is None else _NORMED_ENTRY)
+    entries["col_id"], entries["value"] = col_ids, values
+    if norms is not None:
+        entries["norm"] = norms[col_ids]
+    return entries
+
+
 def _to_bytes(array: np.ndarray, cuts: np.ndarray) -> pa.Array:
     """The memory of an array's rows between each cut and the next."""
     offsets = pa.array(cuts * array[:1].nbytes, pa.int32()).buffers()[1]

@@ -5,64 +5,71 @@ All take distinct cells and read them several times, so pass a stored or materia
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowloom.cluster.joins import lookup_join
 from rowloom.cluster.scratch import materialize
-from rowloom.cluster.sizes import collect_up_to
-from rowloom.functions.hashing import uniform
 from rowloom.functions.outer_products import Cells, top_per_row
-from rowloom.limits import BROADCAST_BYTES, DOUBLE_BYTES
 from rowloom.operators.ordering import top_per_group
 from rowloom.operators.products import swap_axes
 from rowloom.operators.sparse_product import Finish, keep_all, sparse_product
 
 # Cosines are ranked by this many decimals, so that the order of summation cannot decide a tie.
 COSINE_DECIMALS = 9
-_SCALING_ERROR = 1e-13
+_LEVELS_PER_DOUBLING = 4
 
 
 def similar_columns(cells: DataFrame, count: int) -> DataFrame:
     """For each `col_id`, the `count` other columns with the highest positive `cosine`, by `rank`. Exact.
 
-    While the columns' lengths can be broadcast, they divide the finished dot products. Otherwise the
-    columns are scaled beforehand, and cosines within the error of that scaling count as zero.
+    Each cell takes the length of its column along, and the lengths divide only the finished dot products.
+    Products that cancel are thus exactly zero, and the tiniest cosine is kept.
     """
-    spark = cells.sparkSession
-    norms = collect_up_to(_column_norms(cells), BROADCAST_BYTES.of(spark) // (2 * DOUBLE_BYTES))
-    if norms is None:
-        cells, to_cosines = _unit_columns(cells), _without_scaling_noise
-    else:
-        shared = spark.sparkContext.broadcast([column.to_numpy() for column in norms.sort_by("col_id").columns])
-        to_cosines = partial(_divided_by_norms, shared)
-    ranked = _strongest(cells, cells, count, lambda found: to_cosines(_off_diagonal(found)), COSINE_DECIMALS)
+    normed = lookup_join(cells, materialize(_column_norms(cells), "column-norms"), "col_id")
+    ranked = _strongest(normed, normed, count, _off_diagonal, COSINE_DECIMALS)
     return ranked.selectExpr("row_id AS col_id", "rank", "col_id AS other_id", "value AS cosine")
 
 
-def similar_columns_approx(cells: DataFrame, threshold: float, error: float = 0.04, seed: int = 0) -> DataFrame:
-    """Pairs `col_id < other_id` whose estimated `cosine` reaches `threshold`.
+def similar_columns_approx(cells: DataFrame, threshold: float, error: float = 0.095) -> DataFrame:
+    """Pairs `col_id < other_id` whose estimated `cosine` reaches `threshold`. No estimate is off by more than `error`.
 
-    This is importance sampling in the manner of Zadeh and Carlsson (2013). In a column scaled to length 1,
-    a cell smaller than `error` is raised to `error` or dropped, at odds that keep its expected value. The
-    estimates are unbiased, with a standard deviation of about `error` at worst. A column of n cells keeps
-    at most about `sqrt(n) / error` of them, so popular columns stop dominating the cost.
+    The terms in which the tails of two columns meet are left out; see `split_columns`. By the Cauchy-Schwarz
+    inequality they add up to at most `error`, although they are most of the terms.
     """
-    size = F.abs("value")
-    kept = _unit_columns(cells).where(uniform(seed, "row_id", "col_id") * error < size)
-    sample = kept.withColumn("value", F.signum("value") * F.greatest(size, F.lit(error)))
+    split = materialize(split_columns(cells, error), "split-columns")
+
+    def under(part: DataFrame, meets_tail: Column) -> DataFrame:
+        return part.select(F.struct("row_id", meets_tail.alias("in_tail")).alias("row_id"), "col_id", "value")
 
     def strong_pairs(found: Cells) -> Cells:
         return found.take((found.row_id < found.col_id) & (found.value >= threshold))
 
-    pairs = sparse_product(sample, sample, strong_pairs, upper_only=True)
+    # Each row becomes two: its head cells meet all its cells, and its tail cells only its head cells.
+    partners = under(split, F.lit(False)).union(under(split.where(~F.col("in_tail")), F.lit(True)))
+    pairs = sparse_product(under(split, F.col("in_tail")), partners, strong_pairs, upper_only=True)
     return pairs.withColumn("value", F.least("value", F.lit(1.0))).toDF("col_id", "other_id", "cosine")
 
 
+def split_columns(cells: DataFrame, tail_share: float) -> DataFrame:
+    """Columns scaled to length 1, in which the cells `in_tail` hold at most that share of the squared length.
+
+    The tail takes the cells that cost the most for what they weigh: small ones, in long rows. They are chosen
+    from a histogram per column, so a popular column is never sorted.
+    """
+    lengths = materialize(cells.groupBy("row_id").agg(F.count("*").alias("row_length")), "row-lengths")
+    level = F.floor(_LEVELS_PER_DOUBLING * (2 * F.log2(F.abs("value")) - F.log2("row_length")))
+    levelled = lookup_join(cells, lengths, "row_id").withColumn("level", level)
+    histogram = levelled.groupBy("col_id", "level").agg(F.sum(F.col("value") * F.col("value")).alias("squares"))
+    column = Window.partitionBy("col_id")
+    sums = {"total": F.sum("squares").over(column), "so_far": F.sum("squares").over(column.orderBy("level"))}
+    cuts = histogram.withColumns(sums).where(F.col("so_far") > tail_share * F.col("total")).groupBy("col_id")
+    cuts = materialize(cuts.agg(F.min("level").alias("head_level"), F.sqrt(F.max("total")).alias("length")), "cuts")
+    joined = lookup_join(levelled, cuts, "col_id", like=cells)
+    return joined.selectExpr("row_id", "col_id", "value / length AS value", "level < head_level AS in_tail")
+
+
 def recommend(cells: DataFrame, neighbours: int, count: int) -> DataFrame:
     """For each `row_id`, the `count` best columns that it does not have yet, with `rank` and `score`.
 
@@ -82,25 +89,10 @@ def _column_norms(cells: DataFrame) -> DataFrame:
     return cells.groupBy("col_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
 
 
-def _unit_columns(cells: DataFrame) -> DataFrame:
-    norms = materialize(_column_norms(cells).where(F.col("norm") > 0), "column-norms")
-    return lookup_join(cells, norms, "col_id").selectExpr("row_id", "col_id", "value / norm AS value")
-
-
 def _off_diagonal(found: Cells) -> Cells:
     return found._replace(value=np.where(found.row_id == found.col_id, 0.0, found.value))
 
 
-def _divided_by_norms(shared: Broadcast, found: Cells) -> Cells:
-    ids, norms = shared.value
-    divisors = norms[ids.searchsorted(found.row_id)] * norms[ids.searchsorted(found.col_id)]
-    return found._replace(value=found.value / divisors)
-
-
-def _without_scaling_noise(found: Cells) -> Cells:
-    return found.take(found.value > _SCALING_ERROR)
-
-
 def _strongest(
     left: DataFrame, right: DataFrame, count: int, prepare: Finish = keep_all, decimals: int | None = None
 ) -> DataFrame:

@@ -6,8 +6,8 @@ contributes to, where the terms are added up (Gustavson, 1978). A tile holds fin
 can drop unwanted cells at once and needs no further shuffle. Skew is met in both directions:
 
 * a very long shared row is cut into segments, whose combinations go to different tasks;
-* a result row with more terms than one tile should have is salted over several, and only such rows'
-  partial sums are shuffled once more.
+* a result row with many terms is added up in the tasks that read the segments, and crosses the shuffle only as
+  partial sums. If it is too much for one tile, its columns are spread over several.
 """
 
 from __future__ import annotations
@@ -17,25 +17,15 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.cluster.joins import heavy_keys, piece_count
 from rowloom.cluster.scratch import materialize
 from rowloom.cluster.sizes import collect_up_to
-from rowloom.cluster.tasks import map_batches, map_groups
+from rowloom.cluster.tasks import map_groups, map_partitions
 from rowloom.cluster.threads import run_together
-from rowloom.functions.outer_products import (
-    PARCEL_SCHEMA,
-    Cells,
-    HeavyRows,
-    Segments,
-    add_outer_products,
-    band_of,
-    open_parcels,
-    route_to_tiles,
-)
+from rowloom.functions.outer_products import PARCEL_SCHEMA, Cells, Segments, Tiling, band_of, finish_tile, pack_parcels
 from rowloom.functions.vectors import merged_entries
 from rowloom.limits import SEGMENT_ENTRIES, TILE_TERMS
 from rowloom.matrix import CELLS_SCHEMA, RowMatrix
@@ -47,7 +37,8 @@ Finish = Callable[[Cells], Cells]
 _SIDES = ("left", "right")
 _MAX_HEAVY_ROWS = 2_000_000
 _MAX_TASKS = 100_000
-_MAX_PARTIAL_TILE_BYTES = 256 << 20
+# A task adds up this much of its segments at a time. The more it sees, the fewer partial sums it sends.
+_COMBINED_BYTES = 24 << 20
 
 
 def keep_all(cells: Cells) -> Cells:
@@ -55,7 +46,10 @@ def keep_all(cells: Cells) -> Cells:
 
 
 def sparse_product(left: DataFrame, right: DataFrame, finish: Finish = keep_all, upper_only: bool = False) -> DataFrame:
-    """The non-zero cells of `transpose(left) * right`. Both are distinct cells, and are read twice."""
+    """The non-zero cells of `transpose(left) * right`. Both are distinct cells, and are read twice.
+
+    If the cells carry the `norm` of their column, each finished sum is divided by the two norms that belong to it.
+    """
     return sum_outer_products(_paired_segments(left, right, _long_rows(left, right)), finish, upper_only)
 
 
@@ -90,44 +84,54 @@ def sum_outer_products(
     """Sum the outer products of the entry lists `left` and `right`. Without `right`, `left` serves as both.
 
     Repeated columns within a list are added up first. With `upper_only`, the terms below the diagonal are
-    neither shuffled nor returned. Only with `multiply_zeros` does a zero that meets NaN or infinity give NaN.
+    never computed. Only with `multiply_zeros` does a zero that meets NaN or infinity give NaN.
     """
-    spark = pairs.sparkSession
-    light_terms, heavy = _measure_result_rows(pairs, TILE_TERMS.of(spark))
-    heavy_terms, shared = int(heavy.terms.sum()), spark.sparkContext.broadcast(heavy)
+    tiling = plan_tiles(pairs)
+    normed = "norm" in pairs.schema["left"].dataType.elementType.names
 
-    def unpack(batch: pa.RecordBatch) -> tuple[Segments, Segments]:
-        sides = [Segments.from_lists(column, multiply_zeros) for column in batch.columns]
-        return sides[0], sides[-1]
+    def add_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (finish(cells).to_batch() for cells in finish_tile(pa.Table.from_batches(batches), normed, upper_only))
 
-    def route_light(batch: pa.RecordBatch, tiles: int) -> Iterator[pa.RecordBatch]:
-        left, right = unpack(batch)
-        chosen = left.where(~shared.value.contains(left.col_ids))
-        return route_to_tiles(chosen, band_of(chosen.col_ids, tiles), right, upper_only)
+    tasks = min(tiling.light_tiles + tiling.heavy_tiles, _MAX_TASKS)
+    routed = parcels(pairs, tiling, upper_only, multiply_zeros).repartitionById(tasks, "tile")
+    return map_groups(routed, "tile", add_tile, CELLS_SCHEMA)
 
-    def route_heavy(batch: pa.RecordBatch, tiles: int) -> Iterator[pa.RecordBatch]:
-        left, right = unpack(batch)
-        chosen = left.where(shared.value.contains(left.col_ids))
-        # Content and partition are both the same again in a retried task, which row order need not be.
-        salts = left.fingerprints()[chosen.owners] + TaskContext.get().partitionId()
-        return route_to_tiles(chosen, shared.value.tile_of(chosen.col_ids, salts, tiles), right, upper_only)
 
-    def wanted(found: Cells) -> Cells:
-        return found.take(found.row_id <= found.col_id) if upper_only else found
+def plan_tiles(pairs: DataFrame) -> Tiling:
+    """Count the terms of every result row. Heavy rows have more than one tile should, and are listed.
+
+    Should those be too many to broadcast, the bar is raised until they are not.
+    """
+    spark = pairs.sparkSession
+    bar = tile_terms = TILE_TERMS.of(spark)
+    sized = pairs.select("left.col_id", F.size(pairs.columns[-1]).alias("terms"))
+    total = F.sum("terms").alias("terms")
+    loads = sized.select(F.explode("col_id").alias("row_id"), "terms").groupBy("row_id").agg(total)
+    found = None
+    while found is None:
+        heavy_id = F.when(F.col("terms") > bar, F.col("row_id")).alias("row_id")
+        found, bar = collect_up_to(loads.groupBy(heavy_id).agg(total), _MAX_HEAVY_ROWS), 4 * bar
+    heavy_ids, heavy_terms = (column.to_numpy() for column in found.drop_null().sort_by("row_id").columns)
+    light_terms = found["terms"].to_numpy().sum() - heavy_terms.sum()
+    light_tiles = max(spark.sparkContext.defaultParallelism, math.ceil(light_terms / tile_terms))
+    return Tiling(light_tiles, math.ceil(heavy_terms.sum() / tile_terms), heavy_ids, heavy_terms)
 
-    def finish_sums(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
-        return [finish(Cells(*(column.to_numpy() for column in batch.columns))).to_batch()]
 
-    cells = _add_in_tiles(pairs, light_terms, route_light, lambda found: finish(wanted(found)))
-    if not heavy_terms:
-        return cells
-    partial_sums = _add_in_tiles(pairs, heavy_terms, route_heavy, wanted, _MAX_PARTIAL_TILE_BYTES)
-    return cells.union(map_batches(add_cells(partial_sums), finish_sums, CELLS_SCHEMA))
+def parcels(pairs: DataFrame, tiling: Tiling, upper_only: bool = False, multiply_zeros: bool = False) -> DataFrame:
+    """All that crosses the shuffle of `sum_outer_products`."""
+    shared = pairs.sparkSession.sparkContext.broadcast(tiling)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _tables_up_to(batches, _COMBINED_BYTES):
+            sides = [Segments.from_lists(column.combine_chunks(), multiply_zeros) for column in table.columns]
+            yield from pack_parcels(sides[0], sides[-1], shared.value, upper_only)
+
+    return map_partitions(pairs, pack, PARCEL_SCHEMA)
 
 
 def _sided_entries(left: DataFrame, right: DataFrame | None) -> DataFrame:
     """One record per cell, with its entry in the column of its side."""
-    entry = F.struct("col_id", "value")
+    entry = F.struct("col_id", "value", *(["norm"] if "norm" in left.columns else []))
     on_left = left.select("row_id", entry.alias("left"))
     if right is None:
         return on_left
@@ -162,46 +166,7 @@ def _segments_met(side: str, limit: int) -> Column:
     return F.when(F.col(side).isNotNull(), own).otherwise(F.sequence(F.lit(0), segments - 1))
 
 
-def _measure_result_rows(pairs: DataFrame, limit: int) -> tuple[int, HeavyRows]:
-    """The terms of all light result rows together, and the rows with more than `limit` terms.
-
-    Should those be too many to broadcast, the limit is raised until they are not.
-    """
-    sized = pairs.select("left.col_id", F.size(pairs.columns[-1]).alias("terms"))
-    total = F.sum("terms").alias("terms")
-    loads = sized.select(F.explode("col_id").alias("row_id"), "terms").groupBy("row_id").agg(total)
-    heavy_id = F.when(F.col("terms") > limit, F.col("row_id")).alias("row_id")
-    found = collect_up_to(loads.groupBy(heavy_id).agg(total), _MAX_HEAVY_ROWS)
-    if found is None:
-        return _measure_result_rows(pairs, 4 * limit)
-    heavy = HeavyRows(*(column.to_numpy() for column in found.drop_null().sort_by("row_id").columns))
-    return int(found["terms"].to_numpy().sum() - heavy.terms.sum()), heavy
-
-
-def _add_in_tiles(
-    pairs: DataFrame,
-    terms: int,
-    route: Callable[[pa.RecordBatch, int], Iterator[pa.RecordBatch]],
-    finish: Finish,
-    max_bytes: float = math.inf,
-) -> DataFrame:
-    """Have `route` spread about that many `terms` over enough tiles, and add up each tile.
-
-    A tile larger than `max_bytes` is added up in several goes, which only partial sums can afford.
-    """
-    spark = pairs.sparkSession
-    tiles = max(spark.sparkContext.defaultParallelism, math.ceil(terms / TILE_TERMS.of(spark)))
-
-    def add_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for received in _tables_up_to(batches, max_bytes):
-            for cells in add_outer_products(*open_parcels(received)):
-                yield finish(cells).to_batch()
-
-    routed = map_batches(pairs, lambda batch: route(batch, tiles), PARCEL_SCHEMA)
-    return map_groups(routed.repartitionById(min(tiles, _MAX_TASKS), "tile"), "tile", add_tile, CELLS_SCHEMA)
-
-
-def _tables_up_to(batches: Iterator[pa.RecordBatch], max_bytes: float) -> Iterator[pa.Table]:
+def _tables_up_to(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
     for first in batches:
         group, size = [first], first.nbytes
         while size < max_bytes and (batch := next(batches, None)) is not None:

@@ -5,13 +5,14 @@ import math
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark.sql import functions as F
 
 import rowloom
 from rowloom.errors import ShapeError
-from rowloom.limits import MODEL_BYTES
+from rowloom.limits import MODEL_BYTES, TILE_TERMS
 from rowloom.operators.products import gram_times
-from rowloom.operators.similarity import similar_columns, similar_columns_approx
-from rowloom.operators.sparse_product import sparse_product
+from rowloom.operators.similarity import similar_columns, similar_columns_approx, split_columns
+from rowloom.operators.sparse_product import parcels, plan_tiles, self_pairs, sparse_product
 from tests.builders import WEIGHTS, A, B, P, S, arrow, as_lists, cells, dense, sparse
 
 LAYOUT_PAIRS = [(dense, dense), (dense, sparse), (sparse, dense), (sparse, cells), (cells, dense), (cells, sparse)]
@@ -124,9 +125,43 @@ def test_columns_whose_products_cancel_are_not_similar(spark, any_scale):
     assert similar_columns(cells(spark, orthogonal), 3).collect() == []
 
 
-def test_sampled_cosines_of_very_popular_columns_are_close(spark):
+def test_estimated_cosines_of_very_popular_columns_are_close(spark):
     ratings = np.random.default_rng(0).integers(0, 3, (20_000, 4))
     unit = ratings / np.linalg.norm(ratings, axis=0)
     pairs = similar_columns_approx(cells(spark, ratings), threshold=0.2).collect()
     errors = [abs(pair.cosine - unit[:, pair.col_id] @ unit[:, pair.other_id]) for pair in pairs]
     assert len(errors) == 6 and 1e-6 < max(errors) < 0.1
+
+
+def test_the_tiniest_positive_cosine_is_kept(spark, any_scale):
+    ratings = np.kron(np.eye(4), [[1e7, 0], [0, 1e7], [1, 1]])
+    found = sorted(similar_columns(cells(spark, ratings), 10).collect())
+    assert found == [(item, 1, item ^ 1, pytest.approx(1e-14, rel=1e-12, abs=0)) for item in range(8)]
+
+
+def test_estimated_cosines_keep_their_bound_with_a_fraction_of_the_terms(spark, any_scale):
+    random = np.random.default_rng(0)
+    activity = np.where(np.arange(1500) < 10, 0.9, 0.04)[:, None]
+    ratings = random.integers(1, 6, (1500, 60)) * (random.random((1500, 60)) < activity)
+    ratings[:, 1::4] += ratings[:, ::4]
+    unit = ratings / np.linalg.norm(ratings, axis=0)
+    estimates = similar_columns_approx(cells(spark, ratings), threshold=0.2).collect()
+    assert {pair[:2] for pair in estimates} >= set(zip(*np.nonzero(np.triu(unit.T @ unit, 1) >= 0.3))) != set()
+    assert all(abs(cosine - unit[:, item] @ unit[:, other]) <= 0.095 for item, other, cosine in estimates)
+
+    per_row = split_columns(cells(spark, ratings), 0.095).groupBy("row_id").agg(F.count("*"), F.count_if("in_tail"))
+    _, lengths, tails = np.array(per_row.collect()).T
+    assert (lengths @ (lengths + 1) - tails @ (tails + 1)) / 2 < 0.4 * lengths @ lengths
+
+
+@pytest.mark.parametrize("tile_terms", [10_000, 25_000], ids=["heavy rows", "light rows"])
+def test_many_tiles_get_partial_sums_instead_of_pairs(spark, configure, tile_terms):
+    configure(TILE_TERMS, tile_terms)
+    rows = np.random.default_rng(0).random((24_000, 300)) < 0.05
+    matrix = sparse(spark, rows.tolist())
+    pairs = self_pairs(rowloom.to_sparse(matrix.with_rows(matrix.rows.coalesce(2))))
+    tiling, terms = plan_tiles(pairs), np.square(rows.sum(axis=1)).sum()
+    assert tiling.light_tiles + tiling.heavy_tiles >= 200
+    shuffled = parcels(pairs, tiling).agg(F.sum(F.length(F.concat("left", "right", "lengths")))).first()[0]
+    assert shuffled < 0.6 * terms
+    assert_array_equal(as_lists(rowloom.gram(matrix), (300, 300)), rows.T @ rows.astype(float))
