@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.cluster.joins import lookup_join
-from rowloom.cluster.scratch import materialize
+from rowloom.cluster.scratch import materialize, release
 from rowloom.cluster.tasks import map_vectors
 from rowloom.cluster.threads import run_together
 from rowloom.functions.blocks import dense_block
@@ -47,7 +47,9 @@ def factorize(
     cols = _first_guess(swap_axes(residuals), rank, offset_penalty, spread, seed)
     rows = _best_fit(by_row, cols, penalties)
     for _ in range(iterations):
+        release(cols.rows)
         cols = _best_fit(by_col, rows, penalties)
+        release(rows.rows)
         rows = _best_fit(by_row, cols, penalties)
     return Factors(mean, rows, cols)
 

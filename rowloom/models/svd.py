@@ -1,8 +1,7 @@
 """Leading singular values and vectors.
 
-A matrix of cells may be large in both directions. While a block of vectors over its columns fits in a
-task, the rows are gathered once and each iteration is a pass without a shuffle. Beyond that, the vectors
-stay distributed too, and each multiplication is a join and an aggregation.
+A matrix of cells may be large in both directions, so its SVD keeps the vectors of both sides distributed. Each
+multiplication is a join and an aggregation, and only arrays of the rank's size squared are ever collected.
 """
 
 from __future__ import annotations
@@ -14,22 +13,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowloom.cluster.scratch import materialize
+from rowloom.cluster.scratch import materialize, release
 from rowloom.cluster.sizes import collect_up_to
+from rowloom.cluster.threads import run_together
+from rowloom.errors import ConvergenceError
 from rowloom.functions.hashing import random_vector
 from rowloom.functions.vectors import divided
-from rowloom.limits import DOUBLE_BYTES, MODEL_BYTES
+from rowloom.limits import MODEL_BYTES
 from rowloom.matrix import RowMatrix
 from rowloom.models.eigen import NOISE_RATIO, Spectrum, gram_operator, leading_eigenpairs, with_fixed_signs
 from rowloom.models.qr import triangular_factor
 from rowloom.operators.layout import gather_entries, to_sparse
-from rowloom.operators.local import labelled_vectors
 from rowloom.operators.products import RepeatedProduct, swap_axes
 from rowloom.operators.projection import times_array
 
 _EXTRA_VECTORS = 10
 _GATHERED_ENTRY_BYTES = 96
-_MAX_SUBSPACE_ITERATIONS = 30
 
 
 class Decomposition(NamedTuple):
@@ -47,20 +46,30 @@ def truncated_svd(matrix: RowMatrix, rank: int, tolerance: float = 1e-5, seed: i
     return Spectrum(np.sqrt(squares), with_fixed_signs(vectors))
 
 
-def stochastic_svd(cells: DataFrame, rank: int, tolerance: float = 0.02, seed: int = 0) -> Decomposition:
+def stochastic_svd(
+    cells: DataFrame, rank: int, tolerance: float = 0.02, seed: int = 0, max_iterations: int = 30
+) -> Decomposition:
     """An approximate SVD of distinct cells, whose singular values are good to about `tolerance`, relatively.
 
-    Whatever the tolerance, both factors are orthonormal and `matrix * right == left * singular_values`.
+    This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011) until the values settle; if they do
+    not, it fails. Whatever the tolerance, both factors are orthonormal and `matrix * right == left * singular_values`.
     """
-    columns = _column_ids(cells, rank + _EXTRA_VECTORS)
-    if columns is None:
-        return _svd_by_joins(cells, rank, tolerance, seed)
-    with gram_operator(gather_entries(cells), columns) as multiply:
-        squares, vectors = leading_eigenpairs(multiply, len(columns), rank, tolerance, seed)
-    values, right = np.sqrt(squares), with_fixed_signs(vectors).T
-    spark, ids = cells.sparkSession, pa.array(columns)
-    left = RepeatedProduct(cells, len(values), len(columns)).times(labelled_vectors(spark, right / values, row_id=ids))
-    return Decomposition(left, values, labelled_vectors(spark, right, row_id=ids))
+    width = rank + _EXTRA_VECTORS
+    forward, backward = run_together(
+        cells.sparkSession, lambda: RepeatedProduct(cells, width), lambda: RepeatedProduct(swap_axes(cells), width)
+    )
+    start = RowMatrix(_column_keys(cells).withColumn("vec", random_vector(seed, "row_id", width)), width)
+    left = _thin_svd(forward.times(start))
+    for _ in range(max_iterations):
+        right = _thin_svd(backward.times(left.vectors()))
+        release(left.table.rows)
+        left = _thin_svd(forward.times(right.vectors()))
+        values = left.values[:rank]
+        if np.all(values - right.values[: len(values)] <= tolerance / 4 * values):
+            leading = np.eye(len(left.values), len(values))
+            return Decomposition(left.vectors(leading), values, right.vectors(left.rotation @ leading))
+        release(right.table.rows)
+    raise ConvergenceError(f"the singular values did not settle to {tolerance} in {max_iterations} iterations")
 
 
 def power_iteration(cells: DataFrame, iterations: int) -> DataFrame:
@@ -69,7 +78,7 @@ def power_iteration(cells: DataFrame, iterations: int) -> DataFrame:
     Starting from all ones, the vector is multiplied by the Gram matrix and scaled to length 1 a fixed
     number of times. A vector that becomes zero stays zero.
     """
-    columns = _column_ids(cells, 1)
+    columns = _column_ids(cells)
     if columns is None:
         return _power_iteration_by_joins(cells, iterations)
     vector = np.ones((1, len(columns)))
@@ -82,9 +91,9 @@ def power_iteration(cells: DataFrame, iterations: int) -> DataFrame:
     return loadings.withColumn("singular_value", F.lit(singular_value))
 
 
-def _column_ids(cells: DataFrame, vectors: int) -> np.ndarray | None:
-    """The ascending column ids, or None if a task could not hold that many vectors over them, or a full row."""
-    most = MODEL_BYTES.of(cells.sparkSession) // max(DOUBLE_BYTES * vectors, _GATHERED_ENTRY_BYTES)
+def _column_ids(cells: DataFrame) -> np.ndarray | None:
+    """The ascending column ids, or None if a task could not hold a full row and a few vectors over them."""
+    most = MODEL_BYTES.of(cells.sparkSession) // _GATHERED_ENTRY_BYTES
     table = collect_up_to(cells.select("col_id").distinct(), most)
     return None if table is None else np.sort(table["col_id"].to_numpy())
 
@@ -92,8 +101,12 @@ def _column_ids(cells: DataFrame, vectors: int) -> np.ndarray | None:
 def _power_iteration_by_joins(cells: DataFrame, iterations: int) -> DataFrame:
     forward, backward = RepeatedProduct(cells, 1), RepeatedProduct(swap_axes(cells), 1)
     vector = RowMatrix(_column_keys(cells).withColumn("vec", F.array(F.lit(1.0))), 1)
+    image = vector
     for _ in range(iterations):
-        image = _stored(backward.times(_stored(forward.times(vector))))
+        scores = _stored(forward.times(vector))
+        release(image.rows)
+        image = _stored(backward.times(scores))
+        release(scores.rows)
         vector = image.with_rows(image.rows.withColumn("vec", divided(F.col("vec"), F.lit(_length(image) or 1.0))))
     return vector.rows.select(
         F.col("row_id").alias("col_id"),
@@ -102,29 +115,24 @@ def _power_iteration_by_joins(cells: DataFrame, iterations: int) -> DataFrame:
     )
 
 
-def _svd_by_joins(cells: DataFrame, rank: int, tolerance: float, seed: int) -> Decomposition:
-    """Randomised subspace iteration (Halko, Martinsson and Tropp, 2011), until the singular values settle."""
-    width = rank + _EXTRA_VECTORS
-    forward, backward = RepeatedProduct(cells, width), RepeatedProduct(swap_axes(cells), width)
-    start = RowMatrix(_column_keys(cells).withColumn("vec", random_vector(seed, "row_id", width)), width)
-    left, values, rotation = _thin_svd(forward.times(start))
-    for _ in range(_MAX_SUBSPACE_ITERATIONS):
-        right, earlier, _ = _thin_svd(backward.times(left))
-        left, values, rotation = _thin_svd(forward.times(right))
-        values = values[:rank]
-        if np.all(values - earlier[: len(values)] <= tolerance / 4 * values):
-            break
-    leading = np.eye(left.width, len(values))
-    return Decomposition(times_array(left, leading), values, times_array(right, rotation @ leading))
-
-
-def _thin_svd(tall: RowMatrix) -> tuple[RowMatrix, np.ndarray, np.ndarray]:
-    """The left vectors, singular values and right vectors (as columns) of a narrow matrix, up to its rank."""
+class _ThinSvd(NamedTuple):
+    """A stored narrow matrix with its singular values and its right vectors, as columns, up to its rank."""
+
+    table: RowMatrix
+    values: np.ndarray
+    rotation: np.ndarray
+
+    def vectors(self, mixture: np.ndarray | None = None) -> RowMatrix:
+        """The left vectors, or their combinations that the columns of `mixture` give."""
+        scaled = self.rotation / self.values
+        return times_array(self.table, scaled if mixture is None else scaled @ mixture)
+
+
+def _thin_svd(tall: RowMatrix) -> _ThinSvd:
     tall = _stored(tall)
     _, values, right = np.linalg.svd(triangular_factor(tall))
     significant = values > np.sqrt(NOISE_RATIO) * values.max(initial=0.0)
-    values, right = values[significant], right[significant].T
-    return times_array(tall, right / values), values, right
+    return _ThinSvd(tall, values[significant], right[significant].T)
 
 
 def _column_keys(cells: DataFrame) -> DataFrame:

@@ -35,18 +35,20 @@ def add_scaled_rows(matrix: RowMatrix, by: Sequence[str], factor: Column, *, cou
     return _add_dense(matrix.keep(*by, _counted(count), factor.alias("_factor")), by, "_factor * {}")
 
 
-def column_totals(matrix: RowMatrix, by: Sequence[str] = (), count: Column | None = None) -> DataFrame:
+def column_totals(matrix: RowMatrix, by: Sequence[str] = (), count: Column | None = None, **more: Column) -> DataFrame:
     """The `total` of each used `col_id` per group, from a single aggregation that also works on a stream.
 
     Each record is counted in the `n` of its first entry, or under a null `col_id` if it has none. A
-    group's record count is thus the sum of its `n`, and costs no second scan.
+    group's record count is thus the sum of its `n`, and costs no second scan. `more` names further aggregates.
     """
     rows = matrix.keep(*by, _counted(count)).rows
     array, col_id, value = ("entries", "_item.col_id", "_item.value") if matrix.is_sparse else ("vec", "_at", "_item")
     stored = rows.select(*by, "n", F.posexplode_outer(array).alias("_at", "_item"))
     is_first = F.coalesce("_at", F.lit(0)) == 0
     return stored.groupBy(*by, F.col(col_id).alias("col_id")).agg(
-        F.sum(F.when(is_first, F.col("n"))).alias("n"), F.sum(value).alias("total")
+        F.sum(F.when(is_first, F.col("n"))).alias("n"),
+        F.sum(value).alias("total"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
 
 

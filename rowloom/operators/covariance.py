@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +15,19 @@ from rowloom.cluster.passes import fold
 from rowloom.cluster.scratch import materialize
 from rowloom.functions.blocks import as_dense_block, sparse_block
 from rowloom.functions.moments import Moments, block_moments, merge_moments, sparse_column_moments
-from rowloom.functions.vectors import minus, vector_literal
-from rowloom.limits import fits_in_task
-from rowloom.matrix import RowMatrix
+from rowloom.functions.vectors import literal, minus, vector_literal
+from rowloom.limits import fits_in_task, require_fits_in_task
+from rowloom.matrix import ENTRIES_TYPE, RowMatrix
+from rowloom.operators.adding import column_totals
 from rowloom.operators.centering import subtract_vector
-from rowloom.operators.layout import to_dense
+from rowloom.operators.layout import assemble_rows, elements, fill_zeros, merge_entries, to_dense
 from rowloom.operators.local import grid
-from rowloom.operators.means import column_means, group_means
+from rowloom.operators.means import group_means, mean_vector
 from rowloom.operators.products import gram
 
-# Sparse rows up to this width are densified batch by batch, which is the more accurate way.
+# Sparse rows up to this width are densified batch by batch, which gives the same result from a single scan.
 _MAX_DENSIFIED_WIDTH = 512
+_CELLS_PER_TASK = 4_000_000
 _NOTHING = np.empty((0, 0))
 
 
@@ -109,17 +114,37 @@ def class_scatter(matrix: RowMatrix, label: str = "label") -> DataFrame:
 
 
 def _wide_scatter_matrix(matrix: RowMatrix) -> DataFrame:
-    """Dense rows are centred first. Sparse rows stay sparse, and `n * mean[j] * mean[k]` is taken off afterwards."""
-    found = column_means(matrix).rows.collect()
-    if not found:
-        return grid(matrix.spark, scatter=_NOTHING, covariance=_NOTHING)
-    n, mean, width = found[0]["n"], found[0]["vec"], matrix.width
-    positions = matrix.spark.range(width * width).selectExpr(f"id div {width} AS row_id", f"id % {width} AS col_id")
-    if matrix.is_sparse:
-        means = vector_literal(mean)
-        products, correction = gram(matrix), -n * means[F.col("row_id")] * means[F.col("col_id")]
-    else:
-        products, correction = gram(subtract_vector(matrix, mean)), F.lit(0.0)
-    terms = positions.withColumn("value", correction).union(products)
-    scatter = terms.groupBy("row_id", "col_id").agg(F.sum("value").alias("scatter"))
-    return scatter.withColumn("covariance", F.try_divide("scatter", F.lit(n - 1)))
+    """The Gram matrix less `n * mean[j] * mean[k]`, of rows that were first moved so close to 0 that this is accurate.
+
+    Only its non-zero cells are shuffled. The zeros are filled in row by row, by the tasks that return them.
+    """
+    spark, width = matrix.spark, matrix.width
+    n, shifted = _without_large_means(matrix.keep())
+    if not n:
+        return grid(spark, scatter=_NOTHING, covariance=_NOTHING)
+    means = vector_literal(mean_vector(shifted))
+    products = assemble_rows(gram(shifted), width, spark.range(width).toDF("row_id"))
+    tasks = math.ceil(width * width / _CELLS_PER_TASK)
+    cells = elements(fill_zeros(products.with_rows(products.rows.repartition(tasks, "row_id"))))
+    scatter = F.col("value") - n * means[F.col("row_id")] * means[F.col("col_id")]
+    covariance = F.try_divide("scatter", F.lit(n - 1))
+    return cells.select("row_id", "col_id", scatter.alias("scatter")).withColumn("covariance", covariance)
+
+
+def _without_large_means(matrix: RowMatrix) -> tuple[int, RowMatrix]:
+    """The number of rows, and the rows with every column centred that more than half of them store.
+
+    That at most doubles the entries of sparse rows. The mean of any other column is below its standard deviation.
+    """
+    require_fits_in_task(matrix.spark, matrix.width, "the mean vector")
+    totals = column_totals(matrix, stored=F.count("*")).toArrow()
+    n = int(totals["n"].fill_null(0).to_numpy().sum())
+    full = totals.drop_columns("n").drop_null().filter(pc.field("stored") > n / 2).sort_by("col_id")
+    if not full.num_rows:
+        return n, matrix
+    means = full["total"].to_numpy() / n
+    if not matrix.is_sparse:
+        return n, subtract_vector(matrix, means)
+    shift = [{"col_id": col_id, "value": -mean} for col_id, mean in zip(full["col_id"].to_pylist(), means)]
+    moved = matrix.rows.withColumn("entries", F.concat("entries", literal(shift, ENTRIES_TYPE)))
+    return n, merge_entries(matrix.with_rows(moved))

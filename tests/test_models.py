@@ -1,5 +1,8 @@
 """Decompositions and models on inputs that are hard numerically: low rank, huge means, one enormous cell."""
 
+import tracemalloc
+from pathlib import Path
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
@@ -7,6 +10,8 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 
 import rowloom
+from rowloom.cluster.scratch import scratch_path
+from rowloom.errors import ConvergenceError
 from rowloom.limits import MODEL_BYTES
 from rowloom.models.eigen import leading_eigenpairs
 from rowloom.models.factorization import factorize, predict
@@ -14,7 +19,7 @@ from rowloom.models.kmeans import kmeans
 from rowloom.models.logistic import logistic_regression
 from rowloom.models.pca import fit_pca, fit_stochastic_pca, reduce_rows
 from rowloom.models.qr import orthonormalize
-from rowloom.models.svd import stochastic_svd, truncated_svd
+from rowloom.models.svd import power_iteration, stochastic_svd, truncated_svd
 from rowloom.operators.covariance import correlation_matrix, cross_covariance
 from tests.builders import A, as_lists, cells, dense, scores_by_name, sparse, vectors
 
@@ -73,7 +78,7 @@ def test_eigenpairs_of_hard_spectra(values):
     assert_allclose(found.vectors @ found.vectors.T, np.eye(4), atol=1e-12)
 
 
-@pytest.mark.parametrize("model_bytes", [1 << 20, 2000], ids=["in tasks", "by joins"])
+@pytest.mark.parametrize("model_bytes", [1 << 20, 2000], ids=["roomy tasks", "cramped tasks"])
 @pytest.mark.parametrize("rank", [2, 25])
 def test_svd_resolves_small_values_beside_one_enormous_cell(spark, configure, model_bytes, rank):
     configure(MODEL_BYTES, model_bytes)
@@ -128,3 +133,47 @@ def test_factors_recover_a_noise_free_matrix_and_fall_back_on_the_mean(spark):
     predicted = np.array(as_lists(predict(cells(spark, np.ones((81, 60))), factors), (81, 60), "prediction"))
     assert np.std((predicted[:80] - truth)[~seen]) < 0.02 * np.std(truth)
     assert_allclose(predicted[80], truth[seen].mean())
+
+
+@pytest.mark.parametrize("width", [512, 513])
+def test_wide_sparse_rows_with_huge_means_have_the_scatter_of_dense_ones(spark, width):
+    rows = np.zeros((400, width))
+    rows[:, :4] = random(0).integers(-500, 500, (400, 4)) / 256 * (random(1).random((400, 4)) < [1, 1, 0.6, 0.1])
+    stored = rowloom.scatter_matrix(sparse(spark, rows + np.pad([1e6, 1e8], (0, width - 2))))
+    scatter = stored.toArrow().sort_by([("row_id", "ascending"), ("col_id", "ascending")])["scatter"]
+    assert_allclose(scatter.to_numpy().reshape(width, width), 399 * np.cov(rows.T), rtol=1e-11)
+
+
+def test_an_svd_that_does_not_settle_fails(spark):
+    with pytest.raises(ConvergenceError):
+        stochastic_svd(cells(spark, random(0).normal(size=(60, 50))), 3, tolerance=1e-9, max_iterations=1)
+
+
+def test_an_svd_collects_nothing_that_grows_with_the_columns(spark, configure):
+    configure(MODEL_BYTES, limit := 1 << 20)
+    wide = spark.range(200_000).selectExpr("id % 3 AS row_id", "id AS col_id", "double(1 + id % 3) AS value")
+    stochastic_svd(wide.limit(3), 2)
+    tracemalloc.start()
+    try:
+        values = stochastic_svd(wide, 2).singular_values
+        assert tracemalloc.get_traced_memory()[1] < limit
+    finally:
+        tracemalloc.stop()
+    assert_allclose(values, np.sqrt(200_000 / 3) * np.array([3, 2]), rtol=1e-4)
+
+
+@pytest.mark.parametrize(
+    ("solve", "tables"),
+    [
+        (lambda ratings: stochastic_svd(ratings, 2, tolerance=1e-3), 2),
+        (lambda ratings: power_iteration(ratings, 3), 1),
+        (lambda ratings: factorize(ratings, 2, 2), 4),
+    ],
+    ids=["svd", "power iteration", "factorization"],
+)
+def test_solvers_leave_a_fixed_number_of_scratch_tables(spark, configure, solve, tables):
+    configure(MODEL_BYTES, 2000)
+    folder = Path(scratch_path(spark, "any").removeprefix("file:")).parent
+    before = set(folder.glob("*/"))
+    solve(cells(spark, random(0).normal(size=(40, 30))))
+    assert len(set(folder.glob("*/")) - before) == tables
