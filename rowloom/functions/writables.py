@@ -9,8 +9,9 @@ from typing import BinaryIO
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from rowloom.functions.blocks import SparseBlock, factorize
+from rowloom.functions.blocks import SparseBlock, concatenated_ranges, factorize
 
 # The class names by which a file's header announces these encodings.
 INT_CLASS = "org.apache.hadoop.io.IntWritable"
@@ -21,8 +22,6 @@ VECTOR_CLASS = "org.apache.mahout.math.VectorWritable"
 # The flag bits in the first byte of a vector.
 DENSE, SEQUENTIAL, NAMED, SINGLE_PRECISION = 1, 2, 4, 8
 
-_DOUBLE, _FLOAT = struct.Struct(">d"), struct.Struct(">f")
-
 
 def side_by_side(*parts: pa.Array | bytes) -> pa.Array:
     """Concatenate binary columns and constants row by row."""
@@ -79,33 +78,58 @@ def encode_sparse_vectors(block: SparseBlock, width: int) -> pa.Array:
 
 
 def decode_vectors(encoded: pa.Array) -> dict[str, pa.Array]:
-    """Each vector's `size`, and either its `vec` or its `entries`, as it is stored."""
-    sizes, dense, positions, values = zip(*map(_decode_vector, encoded.to_numpy(zero_copy_only=False)))
-    positions, values = pa.array(positions, pa.list_(pa.int64())), pa.array(values, pa.list_(pa.float64()))
-    entries = pa.StructArray.from_arrays([positions.flatten(), values.flatten()], ["col_id", "value"])
-    return {
-        "vec": pa.array(dense, pa.list_(pa.float64())),
-        "size": pa.array(sizes),
-        "entries": pa.ListArray.from_arrays(positions.offsets, entries, mask=positions.is_null()),
-    }
-
-
-def _decode_vector(content: bytes) -> tuple[int, np.ndarray | None, list[int] | None, list[float] | None]:
-    """The size, and either all elements or the stored positions and values. A trailing name is ignored."""
-    flags = content[0]
-    number = _FLOAT if flags & SINGLE_PRECISION else _DOUBLE
-    size, at = _read_varint(content, 1)
-    if flags & DENSE:
-        return size, np.frombuffer(content, number.format, size, at).astype(float), None, None
-    count, at = _read_varint(content, at)
-    positions, values, position = [], [], 0
-    for _ in range(count):
-        stored, at = _read_varint(content, at)
-        position = position + stored if flags & SEQUENTIAL else stored
-        positions.append(position)
-        values.extend(number.unpack_from(content, at))
-        at += number.size
-    return size, None, positions, values
+    """Each vector's `size`, and either its `vec` or its `entries`, as it is stored. A trailing name is ignored."""
+    content = from_big_endian(encoded, np.uint8)
+    starts = _offsets(pc.binary_length(encoded).to_numpy())[:-1]
+    flags = content[starts]
+    dense, number_bytes = flags & DENSE != 0, np.where(flags & SINGLE_PRECISION, 4, 8)
+    sizes, bodies = _read_varints(content, starts + 1)
+
+    lengths = np.where(dense, sizes, 0)
+    strides = np.repeat(number_bytes, lengths)
+    places = np.repeat(bodies, lengths) + concatenated_ranges(np.zeros_like(lengths), lengths) * strides
+    vec = pa.ListArray.from_arrays(_offsets(lengths), _read_numbers(content, places, strides), mask=pa.array(~dense))
+
+    counts = np.zeros_like(sizes)
+    counts[~dense], bodies[~dense] = _read_varints(content, bodies[~dense])
+    places = np.zeros(counts.sum(), np.int64)
+    for width in np.unique(number_bytes[counts > 0]):
+        alike = number_bytes == width
+        places[np.repeat(alike, counts)] = _entry_places(content, bodies[alike], counts[alike], width)
+    stored, places = _read_varints(content, places)
+    offsets, distances = _offsets(counts), _offsets(stored)
+    summed = distances[1:] - np.repeat(distances[offsets[:-1]], counts)
+    positions = np.where(np.repeat(flags & SEQUENTIAL, counts), summed, stored)
+    values = _read_numbers(content, places, np.repeat(number_bytes, counts))
+    entries = pa.StructArray.from_arrays([positions, values], ["col_id", "value"])
+    return {"vec": vec, "size": sizes, "entries": pa.ListArray.from_arrays(offsets, entries, mask=pa.array(dense))}
+
+
+def _entry_places(content: np.ndarray, firsts: np.ndarray, counts: np.ndarray, number_bytes: int) -> np.ndarray:
+    """Where the entries of sparse vectors begin. Each follows from the one before, as positions vary in length.
+
+    A table says for every byte where the next entry would begin. Applied to itself it jumps twice as far, so the
+    number of steps is the logarithm of the longest vector.
+    """
+    last = len(content) - 1
+    varint_ends = np.minimum.accumulate(np.where(content < 128, np.arange(len(content)), last)[::-1])[::-1]
+    jumps = np.minimum(varint_ends + 1 + number_bytes, last)
+    places, ranks = np.repeat(firsts, counts), concatenated_ranges(np.zeros_like(counts), counts)
+    for bit in range(int(counts.max() - 1).bit_length()):
+        places, jumps = np.where(ranks >> bit & 1, jumps[places], places), jumps[jumps]
+    return places
+
+
+def _read_numbers(content: np.ndarray, places: np.ndarray, number_bytes: np.ndarray) -> np.ndarray:
+    numbers = np.empty(len(places))
+    for width in (4, 8):
+        if (chosen := number_bytes == width).any():
+            numbers[chosen] = sliding_window_view(content, width)[places[chosen]].view(f">f{width}")[:, 0]
+    return numbers
+
+
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(lengths)))
 
 
 def _each_distinct(encode: Callable[[int], bytes], numbers: np.ndarray) -> pa.Array:
@@ -124,8 +148,10 @@ def _varint(number: int) -> bytes:
     return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)
 
 
-def _read_varint(content: bytes, at: int) -> tuple[int, int]:
-    if content[at] < 128:
-        return content[at], at + 1
-    higher, end = _read_varint(content, at + 1)
-    return higher << 7 | content[at] & 127, end
+def _read_varints(content: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that begin at these places, and where each ends."""
+    numbers, ends = content[places].astype(np.int64), places + 1
+    if (longer := numbers >= 128).any():
+        higher, ends[longer] = _read_varints(content, ends[longer])
+        numbers[longer] += (higher << 7) - 128
+    return numbers, ends

@@ -32,6 +32,7 @@ _KEY_CLASSES = {
     KeyType.TEXT: writables.TEXT_CLASS,
 }
 _INTEGER_KEYS = {writables.INT_CLASS: np.int32, writables.LONG_CLASS: np.int64}
+_ID_FIELD = "row_id", "bigint"
 _MAX_WIDTH = 2**31 - 1
 
 
@@ -39,12 +40,13 @@ def read_binary_vectors(spark: SparkSession, path: str, layout: Layout | None =
     """Unscreened rows with a `row_id` (or a `name`, for text keys), a `file_name` and a rising `pos`.
 
     Files may mix dense and sparse vectors. All are converted to `layout`, by default that of the first.
-    Only files whose names start with `prefix` are read.
+    Only files whose names start with `prefix` are read. Keys of any other class become null ids, which is
+    enough for the jobs that ignore them.
     """
     sample = SharedPath(spark, path).first_data_file(prefix)
     if sample is None:
         raise InputError(f"{path} holds no files")
-    key, key_type = ("row_id", "bigint") if read_header(sample).key_class in _INTEGER_KEYS else ("name", "string")
+    key, key_type = ("name", "string") if read_header(sample).key_class == writables.TEXT_CLASS else _ID_FIELD
     fields = f"key {key_type}, {Layout.DENSE.ddl}, {Layout.SPARSE.ddl}"
     records = read_sequence_files(spark, path, _decode, fields, prefix)
     if layout is None:
@@ -90,10 +92,12 @@ def _encode_keys(keys: pa.Array, key_class: str) -> pa.Array:
 
 
 def _decode(header: Header, keys: pa.Array, values: pa.Array) -> dict[str, pa.Array]:
-    if header.value_class != writables.VECTOR_CLASS or header.key_class not in _KEY_CLASSES.values():
+    if header.value_class != writables.VECTOR_CLASS:
         raise InputError(f"records of {header.key_class} and {header.value_class} are not keyed vectors")
     if header.key_class in _INTEGER_KEYS:
         keys = pa.array(writables.from_big_endian(keys, _INTEGER_KEYS[header.key_class]), pa.int64())
-    else:
+    elif header.key_class == writables.TEXT_CLASS:
         keys = writables.decode_texts(keys)
+    else:
+        keys = pa.nulls(len(keys), pa.int64())
     return {"key": keys, **writables.decode_vectors(values)}

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from enum import Enum
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowloom.cluster.files import SharedPath
 from rowloom.errors import InputError
-from rowloom.functions import writables
+from rowloom.functions.writables import DOUBLE_CLASS, TEXT_CLASS
+from rowloom.operators.local import empty_frame
 from rowloom.sources.output import StagedOutput, staged_output
-from rowloom.sources.sequence_files import Header, read_sequence_files, write_sequence_files
 
-_CLASSES = writables.TEXT_CLASS, writables.DOUBLE_CLASS
+SCORES_SCHEMA = "key string, score double"
+
+_INPUT_FORMAT = "org.apache.hadoop.mapred.SequenceFileInputFormat"
+_OUTPUT_FORMAT = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
+# With one thread, Hadoop lists its splits in the order in which the files were named.
+_LIST_IN_ORDER = {"mapreduce.input.fileinputformat.list-status.num-threads": "1"}
 
 
 class ScoreFormat(str, Enum):
@@ -25,7 +29,10 @@ class ScoreFormat(str, Enum):
 def write_scores(
     scores: DataFrame, path: str, file_format: ScoreFormat = ScoreFormat.PARQUET, sort: bool = False
 ) -> None:
-    """Write `key` and `score` to a new folder. With `sort`, keys ascend across the files in name order."""
+    """Write `key` and `score` to a new folder. With `sort`, keys ascend across the files in name order.
+
+    Sorting reads the scores twice, so store them first if they are costly to compute.
+    """
     with staged_output(scores.sparkSession, path) as output:
         stage_scores(output, scores, file_format, sort)
 
@@ -38,19 +45,23 @@ def stage_scores(output: StagedOutput, scores: DataFrame, file_format: ScoreForm
     if ScoreFormat(file_format) is ScoreFormat.PARQUET:
         output.write(scores)
     else:
-        write_sequence_files(scores, output.data_path, *_CLASSES, _encode)
-
-
-def read_score_files(spark: SparkSession, path: str) -> DataFrame:
-    """Scores from sequence files. Partitions and rows follow the files in name order."""
-    return read_sequence_files(spark, path, _decode, "key string, score double").select("key", "score")
-
-
-def _encode(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
-    return writables.encode_texts(batch["key"]), writables.big_endian(batch["score"].to_numpy())
-
-
-def _decode(header: Header, keys: pa.Array, values: pa.Array) -> dict[str, pa.Array]:
-    if (header.key_class, header.value_class) != _CLASSES:
-        raise InputError(f"records of {header.key_class} and {header.value_class} are not keyed scores")
-    return {"key": writables.decode_texts(keys), "score": pa.array(writables.from_big_endian(values, np.float64))}
+        scores.rdd.map(tuple).saveAsHadoopFile(output.data_path, _OUTPUT_FORMAT, TEXT_CLASS, DOUBLE_CLASS)
+
+
+def read_score_files(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """Scores from a sequence file or a folder of them. Partitions and rows follow the files in name order.
+
+    `numbered` adds each record's `position` in that order, from one count per split.
+    """
+    location = SharedPath(spark, path)
+    if not location.exists():
+        raise InputError(f"{path} does not exist")
+    in_folder = (f"{location.uri}/{name}" for name in location.child_names() if not name.startswith(("_", ".")))
+    files = location.uri if location.is_file() else ",".join(in_folder)
+    schema = f"{SCORES_SCHEMA}, position bigint" if numbered else SCORES_SCHEMA
+    if not files:
+        return empty_frame(spark, schema)
+    records = spark.sparkContext.hadoopFile(files, _INPUT_FORMAT, TEXT_CLASS, DOUBLE_CLASS, conf=_LIST_IN_ORDER)
+    if numbered:
+        records = records.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
+    return spark.createDataFrame(records, schema)

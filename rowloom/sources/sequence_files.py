@@ -1,6 +1,6 @@
-"""Hadoop sequence files as DataFrames, by way of their raw key and value bytes.
+"""The container of binary vector files: Hadoop sequence files, by way of their raw key and value bytes.
 
-Spark's own support needs RDDs, and the records' Java classes on every executor. A file is a header and
+Spark's own reader and writer need the vectors' Java class, which Spark does not ship. A file is a header and
 then runs of records, each run preceded by the file's 16-byte sync marker. That marker makes files
 splittable, so a large file is read by many tasks.
 """
@@ -22,6 +22,7 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ CODECS = {
     "org.apache.hadoop.io.compress.BZip2Codec": bz2.decompress,
 }
 
-_LENGTHS = struct.Struct(">II")
+_LENGTHS_BYTES = 8
 _WHOLE_FILE = 2**31
 _READ_AHEAD_BYTES = 1 << 20
 _RUN_BYTES = 100 << 10
@@ -173,18 +174,30 @@ def _split_runs(file: pa.NativeFile, header: Header, start: int, length: int) ->
 
 
 def _plain_records(run: bytes, header: Header) -> tuple[pa.Array, pa.Array]:
-    keys, values, end = [], [], 0
+    """Each record is its own length, that of its key, the key and the value."""
+    starts = _record_starts(run)
+    key_lengths = sliding_window_view(np.frombuffer(run, np.uint8), 4)[starts + 4].view(">u4")[:, 0]
+    key_starts = starts + _LENGTHS_BYTES
+    cuts = np.append(np.column_stack([starts, key_starts, key_starts + key_lengths]), len(run))
+    if (np.diff(cuts) < 0).any():
+        raise InputError("a sequence file is damaged")
+    parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(run)])
+    keys, values = (parts[first::3].cast(pa.binary()) for first in (1, 2))
+    return keys, pa.array(map(CODECS[header.codec], values.to_pylist()), pa.binary()) if header.codec else values
+
+
+def _record_starts(run: bytes) -> np.ndarray:
+    """Dense vectors all have one length, which a single comparison confirms. Other records are followed one by one."""
+    stride = _LENGTHS_BYTES + int.from_bytes(run[:4])
+    if len(run) % stride == 0 and (np.frombuffer(run, np.uint8).reshape(-1, stride)[:, :4] == list(run[:4])).all():
+        return np.arange(0, len(run), stride)
+    starts, end = [], 0
     while end < len(run):
-        record_length, key_length = _LENGTHS.unpack_from(run, end)
-        key_start = end + _LENGTHS.size
-        value_start, end = key_start + key_length, key_start + record_length
-        if not value_start <= end <= len(run):
-            raise InputError("a sequence file is truncated or damaged")
-        keys.append(run[key_start:value_start])
-        values.append(run[value_start:end])
-    if header.codec:
-        values = list(map(CODECS[header.codec], values))
-    return pa.array(keys, pa.binary()), pa.array(values, pa.binary())
+        starts.append(end)
+        end += _LENGTHS_BYTES + int.from_bytes(run[end : end + 4])
+    if end > len(run):
+        raise InputError("a sequence file is truncated or damaged")
+    return np.array(starts)
 
 
 def _block_records(run: bytes, header: Header) -> tuple[pa.Array, pa.Array]:
