@@ -17,7 +17,7 @@ from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from rowloom.errors import MatrixError
-from rowloom.plans import maintenance, means, models, products, purchases, scoring, storage
+from rowloom.plans import chains, maintenance, means, models, products, purchases, scoring, storage
 from rowloom.session import get_session
 from rowloom.streaming import keyed, summaries
 from rowloom.streaming.runs import StreamRun
@@ -30,6 +30,9 @@ COMMANDS: dict[str, Callable[..., StreamRun | None]] = {
     "transpose": products.transpose_job,
     "transpose-times": products.transpose_times_job,
     "matmul": products.matmul_job,
+    "transpose-then-means": chains.transpose_then_means_job,
+    "product-then-scores": chains.product_then_scores_job,
+    "pair-scores": scoring.pair_scores_job,
     "gram": products.gram_job,
     "project-rows": scoring.project_rows_job,
     "center-columns": means.center_columns_job,

@@ -20,6 +20,9 @@ class Rule(NamedTuple):
     each: str | None = None
 
 
+CELL_IDS_RULE = Rule("null_id", "row_id IS NOT NULL AND col_id IS NOT NULL")
+
+
 def dense_rules(width: int, finite: bool) -> list[Rule]:
     rules = [
         Rule("null_vector", "vec IS NOT NULL"),
@@ -41,7 +44,7 @@ def sparse_rules(width: int | str, finite: bool) -> list[Rule]:
 
 def cell_rules(width: int | None, finite: bool) -> list[Rule]:
     """Without a `width`, any column id is allowed."""
-    rules = [Rule("null_id", "row_id IS NOT NULL AND col_id IS NOT NULL"), Rule("null_element", "value IS NOT NULL")]
+    rules = [CELL_IDS_RULE, Rule("null_element", "value IS NOT NULL")]
     if width is not None:
         rules.append(Rule("bad_index", f"col_id >= 0 AND col_id < {width}"))
     return [*rules, finite_rule("value")] if finite else rules
@@ -60,6 +63,10 @@ def filled_rule(column: str) -> Rule:
     return Rule(f"null_{column}", f"{column} IS NOT NULL")
 
 
+# The further rules for rows whose ids reach the result.
+KEYED = (filled_rule("row_id"),)
+
+
 def all_hold(rules: Sequence[Rule]) -> Column:
     """One conjunction, whose plain parts are pushed down into the scan and which walks each array once."""
     conditions: dict[str | None, list[str]] = {}

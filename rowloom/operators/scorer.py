@@ -58,6 +58,12 @@ class Scorer:
     def is_broadcast(self) -> bool:
         return self._bytes <= self._limit
 
+    def first_name(self) -> str | None:
+        """None if there are no weights."""
+        if self.is_broadcast:
+            return min(self._table["name"].to_pylist(), default=None)
+        return self._weights.rows.agg(F.min("name")).first()[0]
+
     def all_scores(self, matrix: RowMatrix) -> DataFrame:
         """The labels of each record, with one `name` and `score` per weight vector."""
         if not self.is_broadcast:

@@ -90,9 +90,9 @@ def top_rows(matrix: RowMatrix, weights: RowMatrix, count: int) -> DataFrame:
     return ranked.select("name", "rank", "row_id", "score")
 
 
-def keyed_scores(scores: DataFrame) -> DataFrame:
-    """Scores under the text `key` "<row_id>_<name>"."""
-    return scores.select(F.concat(F.col("row_id").cast("string"), F.lit("_"), "name").alias("key"), "score")
+def keyed_scores(scores: DataFrame, *labels: str) -> DataFrame:
+    """Scores under the text `key` "<row_id>_<name>", with any further `labels`."""
+    return scores.select(F.concat(F.col("row_id").cast("string"), F.lit("_"), "name").alias("key"), "score", *labels)
 
 
 def split_keys(scores: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import multimode
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from rowloom.functions.rules import Rule, all_hold, cell_rules, dense_rules, fir
 from rowloom.matrix import Layout, Matrix, RowMatrix
 
 _RULES = {Layout.DENSE: dense_rules, Layout.SPARSE: sparse_rules, Layout.CELLS: cell_rules}
+_GUESSED_FROM_RECORDS = 100
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,12 +74,22 @@ def record_width(layout: Layout) -> Column:
     return F.col("size") if layout is Layout.SPARSE else F.array_size("vec").cast("bigint")
 
 
-def common_width(records: DataFrame) -> int:
-    """The width that most rows have, the smallest on a tie and 0 without rows. Costs one scan."""
-    widths = records.select(record_width(Layout.of(records)).alias("width")).where(F.col("width") >= 0)
-    winner = widths.groupBy("width").count().orderBy(F.desc("count"), "width").first()
+def common_width(records: DataFrame, count: str | None = None) -> int:
+    """The width that most rows have, the smallest on a tie and 0 without rows. Costs one scan.
+
+    The column `count` says how many rows each record stands for.
+    """
+    widths = records.withColumn("width", record_width(Layout.of(records))).where(F.col("width") >= 0)
+    votes = widths.groupBy("width").agg(F.sum(count or F.lit(1)).alias("votes"))
+    winner = votes.orderBy(F.desc("votes"), "width").first()
     return winner["width"] if winner else 0
 
 
+def likely_width(records: DataFrame) -> int:
+    """A guess at `common_width` from the first records, for callers that have a way to confirm it."""
+    widths = records.select(record_width(Layout.of(records)).alias("width")).where(F.col("width") >= 0)
+    return min(multimode(row["width"] for row in widths.take(_GUESSED_FROM_RECORDS)), default=0)
+
+
 def _trusted(records: DataFrame, width: int | None) -> Matrix:
     return records if Layout.of(records) is Layout.CELLS else RowMatrix(records, width)

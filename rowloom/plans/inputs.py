@@ -2,19 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rowloom.cluster.scratch import materialize
 from rowloom.errors import InputError
-from rowloom.functions.rules import Rule
+from rowloom.functions.rules import KEYED, Rule
 from rowloom.matrix import Layout, Matrix, RowMatrix
 from rowloom.operators.evaluation import with_labels
 from rowloom.operators.layout import to_cells
-from rowloom.operators.validation import screen
+from rowloom.operators.validation import Screening, common_width, likely_width, screen
 from rowloom.sources.matrices import read_labels, read_records
 from rowloom.sources.output import StagedOutput
+from rowloom.sources.shapes import stored_width
+
+# Settles the width of raw rows for which none is declared.
+FindWidth = Callable[[DataFrame], int]
+
+
+def screen_input(
+    spark: SparkSession,
+    path: str,
+    layout: Layout | None,
+    width: int | None,
+    *,
+    finite: bool,
+    also: Sequence[Rule] = KEYED,
+    find_width: FindWidth = common_width,
+) -> Screening:
+    """The records at `path` and the rules for them. Jobs that ignore the ids pass an empty `also`.
+
+    Rows are held to the given `width`, else to the one stored beside them, else to what `find_width` says.
+    """
+    records = read_records(spark, path, layout)
+    if width is None and Layout.of(records) is not Layout.CELLS:
+        width = stored_width(spark, path)
+        width = find_width(records) if width is None else width
+    return screen(records, width, finite=finite, also=also)
+
+
+def width_like(partner_width: Callable[[], int]) -> FindWidth:
+    """Take the width of the vectors that the rows will meet. Only if the first rows disagree are all of them asked."""
+
+    def find(records: DataFrame) -> int:
+        width = partner_width()
+        return width if width == likely_width(records) else common_width(records)
+
+    return find
 
 
 def load_matrix(
@@ -24,20 +59,27 @@ def load_matrix(
     width: int | None,
     *,
     finite: bool,
-    also: Sequence[Rule] = (),
+    also: Sequence[Rule] = KEYED,
     side: str | None = None,
 ) -> Matrix:
     """The usable records at `path`. A job with several inputs names each `side`, which gets its own quarantine."""
-    screening = screen(read_records(output.spark, path, layout), width, finite=finite, also=also)
+    screening = screen_input(output.spark, path, layout, width, finite=finite, also=also)
     output.quarantine(screening.rejected, side)
     return screening.matrix
 
 
 def load_rows(
-    output: StagedOutput, path: str, layout: Layout | None, width: int | None, *, finite: bool, side: str | None = None
+    output: StagedOutput,
+    path: str,
+    layout: Layout | None,
+    width: int | None,
+    *,
+    finite: bool,
+    also: Sequence[Rule] = KEYED,
+    side: str | None = None,
 ) -> RowMatrix:
     """`load_matrix` for jobs that must see all-zero rows too, which cells forget."""
-    return require_rows(load_matrix(output, path, layout, width, finite=finite, side=side), path)
+    return require_rows(load_matrix(output, path, layout, width, finite=finite, also=also, side=side), path)
 
 
 def load_labelled_rows(

@@ -1,13 +1,15 @@
 """Jobs that keep a stored table current. Each can be repeated, also after a stop, without changing its result.
 
 The tables are read with `read_table`. Summaries and scores leave unusable records out without keeping
-them; `validate_job` lists those.
+them; `validate_job` lists those. A table of rows or summaries keeps the width that it was first filled with,
+and holds all later loads to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,20 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowloom.cluster.sizes import collect_small
-from rowloom.errors import InputError
-from rowloom.functions.rules import filled_rule
+from rowloom.errors import InputError, ShapeError
+from rowloom.functions.rules import KEYED, filled_rule
 from rowloom.matrix import Layout
 from rowloom.operators.layout import to_sparse
 from rowloom.operators.means import column_sums
 from rowloom.operators.scoring import dot_products
-from rowloom.operators.validation import screen
-from rowloom.plans.inputs import require_rows
+from rowloom.operators.validation import common_width, screen
+from rowloom.plans.inputs import require_rows, screen_input, width_like
 from rowloom.plans.stages import input_fingerprint
 from rowloom.sources.matrices import read_records
 from rowloom.sources.output import QUARANTINE
-from rowloom.sources.side_files import read_weights
+from rowloom.sources.side_files import read_weights, weights_width
 from rowloom.sources.tables import PART, KeyedTable, MergeRule, SnapshotTable
 
+_EPOCH = date(1970, 1, 1)
 _MAX_LOADS = 100_000
 _MAX_NAMES = 100_000
 
@@ -50,13 +53,21 @@ def summarise_loads_job(
     layout: Layout | None = None,
     width: int | None = None,
 ) -> None:
-    """Store the row count and column sums of the given loads, by default all, in place of their earlier summaries."""
+    """Store the row count and column sums of the given loads, by default all, in place of their earlier summaries.
+
+    A load that no longer has a usable record loses its summary.
+    """
     records = read_records(spark, input_path, layout)
+    table = SnapshotTable(spark, table_path, "load_date date, n bigint, sums array<double>")
+    width = _table_width(table, records, width)
     if loads:
         records = records.where(F.col("load_date").isin(list(loads)))
+    else:
+        offered = collect_small(records.select("load_date").dropna().distinct(), _MAX_LOADS, "loads")
+        loads = [row["load_date"] for row in offered]
     matrix = require_rows(screen(records, width, also=[filled_rule("load_date")]).matrix, input_path)
-    summaries = column_sums(matrix, ["load_date"])
-    KeyedTable(spark, table_path, summaries.schema, ["load_date"]).upsert(summaries)
+    summaries = column_sums(matrix, ["load_date"]).withColumn(PART, F.unix_date("load_date"))
+    table.replace_parts(summaries, (str((load - _EPOCH).days) for load in loads), width=width)
 
 
 def upsert_rows_job(
@@ -70,26 +81,30 @@ def upsert_rows_job(
 ) -> None:
     """Merge new daily loads, earliest first, into a table that has the newest vector of each row.
 
-    The table remembers its loads and skips them from then on, so a load must be complete when it is merged.
-    Unusable records go to a second table, `_quarantine`, inside the first.
+    The table remembers its loads and skips them from then on. If one of them turns up with other records, as after
+    a late file, the job fails and changes nothing; give such records a load date of their own. Unusable records go
+    to a second table, `_quarantine`, inside the first.
     """
     records = read_records(spark, input_path, layout)
     schema = f"row_id bigint, written_at timestamp_ntz, {Layout.of(records).ddl}, n_records bigint"
     table = KeyedTable(spark, table_path, schema, ["row_id"])
-    merged = table.notes.get("loads", [])
-    offered = {row["load_date"] for row in collect_small(records.select("load_date").distinct(), _MAX_LOADS, "loads")}
+    merged, offered = table.notes.get("loads", {}), _load_checksums(records)
     if None in offered:
         raise InputError(f"{input_path} has records without a load_date, which could not be merged exactly once")
-    loads = sorted(offered - set(map(date.fromisoformat, merged)))[:max_loads]
+    if changed := sorted(load for load in offered.keys() & merged.keys() if offered[load] != merged[load]):
+        raise InputError(f"the loads {', '.join(changed)} were already merged, but with other records than now")
+    loads = {load: offered[load] for load in sorted(offered.keys() - merged.keys())[:max_loads]}
     if not loads:
         return
-    screening = screen(records.where(F.col("load_date").isin(loads)), width, finite=True)
+    width = _table_width(table, records, width)
+    chosen = records.where(F.col("load_date").isin(list(map(date.fromisoformat, loads))))
+    screening = screen(chosen, width, finite=True, also=KEYED)
     # The part is named after the version to come, so the rerun of a stopped merge replaces it.
     part = table.version + 1
     quarantine = SnapshotTable(spark, f"{table_path}/{QUARANTINE}", screening.rejected.schema)
     quarantine.replace_parts(screening.rejected.hint("rebalance").withColumn(PART, F.lit(part)), [str(part)])
     rows = require_rows(screening.matrix, input_path).keep("row_id", "written_at").rows
-    table.merge(rows, MergeRule.NEWEST, loads=[*merged, *map(str, loads)])
+    table.merge(rows, MergeRule.NEWEST, loads=merged | loads, width=width)
 
 
 def rescore_job(
@@ -106,13 +121,15 @@ def rescore_job(
     The table is split by name. Only new and changed names are scored, the files of unchanged ones stay as
     they are, and dropped ones are taken out. If the matrix itself has changed, every name counts as changed.
     """
-    records = read_records(spark, input_path, layout)
-    matrix = require_rows(screen(records, width, finite=True).matrix, input_path)
+    find_width = width_like(partial(weights_width, spark, weights_path))
+    screening = screen_input(spark, input_path, layout, width, finite=True, find_width=find_width)
+    matrix = require_rows(screening.matrix, input_path)
     weights = read_weights(spark, weights_path, matrix.width, finite=True)
     table = SnapshotTable(spark, table_path, "row_id bigint, name string, score double")
     part = F.xxhash64("name")
     # Sorted non-zero entries are the same for all vectors that are numerically equal.
-    fingerprint = F.sha2(F.concat(F.lit(input_fingerprint(spark, input_path, records)), F.to_json("entries")), 256)
+    vector = F.to_json(F.struct("size", "entries"))
+    fingerprint = F.sha2(F.concat(F.lit(input_fingerprint(spark, input_path)), vector), 256)
     described = to_sparse(weights).rows.select("name", part.alias(PART), fingerprint.alias("fingerprint"))
     stored = _stored_names(table)
     release = {
@@ -136,6 +153,23 @@ def read_score_table(spark: SparkSession, table_path: str) -> DataFrame:
     return table.read().join(F.broadcast(known), "name").select("row_id", "name", "score", "action")
 
 
+def _table_width(table: SnapshotTable, records: DataFrame, given: int | None) -> int:
+    """The width of what the table holds. Only for an empty table do the records, all of them, have a say."""
+    stored = table.notes.get("width") if table.parts else None
+    if stored is None:
+        return common_width(records) if given is None else given
+    if given not in (None, stored):
+        raise ShapeError(f"the table is {stored} wide, not {given}")
+    return stored
+
+
+def _load_checksums(records: DataFrame) -> dict[str | None, list[int]]:
+    """Each load's number of records and a sum over their ids and times. The vectors are not read."""
+    figures = F.array(F.count("*"), F.sum(F.hash("row_id", "written_at"))).alias("checksum")
+    loads = records.groupBy(F.col("load_date").cast("string").alias("load")).agg(figures)
+    return {row["load"]: row["checksum"] for row in collect_small(loads, _MAX_LOADS, "loads")}
+
+
 def _stored_names(table: SnapshotTable) -> dict[str, _StoredName]:
     return {name: _StoredName(*noted) for name, noted in table.notes.get("names", {}).items()}
 

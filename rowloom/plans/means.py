@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from rowloom.cluster.scratch import materialize
+from rowloom.functions.rules import KEYED
+from rowloom.limits import fits_in_task
 from rowloom.matrix import Layout
 from rowloom.operators.centering import fit_scaling, standardize, subtract_vector
-from rowloom.operators.layout import to_dense
-from rowloom.operators.means import column_means, group_means
+from rowloom.operators.layout import fill_zeros, to_dense, to_sparse
+from rowloom.operators.means import group_means
 from rowloom.operators.profiling import column_quantiles
-from rowloom.operators.validation import screen
-from rowloom.plans.inputs import load_labelled_rows, load_rows, require_rows
+from rowloom.plans.inputs import load_labelled_rows, load_rows, require_rows, screen_input, width_like
+from rowloom.plans.one_scan import REJECTED, ScannedMeans, scan_means, with_stand_ins, write_apart
 from rowloom.plans.stages import Stages
 from rowloom.sources.binary_vectors import KeyType, stage_binary_vectors
 from rowloom.sources.matrices import read_records
 from rowloom.sources.output import StagedOutput, staged_output
-from rowloom.sources.side_files import SINGLE_VECTOR_KEY, as_offset_file, offset_file, read_offset
+from rowloom.sources.side_files import SINGLE_VECTOR_KEY, as_offset_file, offset_file, offset_width, read_offset
 
 SCALING_MEANS = "_means"
 SCALING_STDDEVS = "_stddevs"
@@ -32,17 +35,25 @@ def column_means_job(
     input_path: str,
     output_path: str,
     *,
+    sparse: bool = False,
     binary_keys: KeyType | None = None,
     layout: Layout | None = None,
     width: int | None = None,
 ) -> None:
-    """Write the column means of a matrix as one file with one dense vector, replacing any earlier output."""
+    """Write the column means of a matrix as one file with one vector, replacing any earlier output.
+
+    The vector is dense, unless `sparse` is set or no task could hold it that way. In Parquet, a sparse one comes
+    with the number of records `n`. The matrix is read once.
+    """
     with staged_output(spark, output_path, replace=True) as output:
-        means = column_means(load_rows(output, input_path, layout, width, finite=False))
+        means, _, rejected = scan_means(spark, input_path, layout, width, finite=False, also=())
+        output.quarantine(rejected)
+        means = to_sparse(means) if sparse or not fits_in_task(spark, means.width) else fill_zeros(means)
         if binary_keys:
-            stage_binary_vectors(output, means.keep(F.lit(SINGLE_VECTOR_KEY).alias("row_id")), binary_keys)
+            keyed = means.with_rows(means.rows.coalesce(1)).keep(F.lit(SINGLE_VECTOR_KEY).alias("row_id"))
+            stage_binary_vectors(output, keyed, binary_keys)
         else:
-            output.write(as_offset_file(means))
+            output.write(as_offset_file(means, "n") if means.is_sparse else as_offset_file(means))
 
 
 def subtract_vector_job(
@@ -55,14 +66,21 @@ def subtract_vector_job(
     layout: Layout | None = None,
     width: int | None = None,
 ) -> None:
-    """Subtract a stored vector from every row of a matrix, and write dense rows under their input keys."""
+    """Subtract a stored vector from every row of a matrix, and write dense rows under their input keys.
+
+    For Parquet output the matrix is read once.
+    """
     with staged_output(spark, output_path) as output:
-        matrix = load_rows(output, input_path, layout, width, finite=False).keep("row_id")
-        shifted = subtract_vector(matrix, read_offset(spark, vector_path, matrix.width))
+        find_width = width_like(partial(offset_width, spark, vector_path))
+        screening = screen_input(spark, input_path, layout, width, finite=False, find_width=find_width)
+        matrix = require_rows(screening.matrix, input_path).keep("row_id")
+        offset = read_offset(spark, vector_path, matrix.width)
         if binary_keys:
-            stage_binary_vectors(output, shifted, binary_keys)
+            output.quarantine(screening.rejected)
+            stage_binary_vectors(output, subtract_vector(matrix, offset), binary_keys)
         else:
-            output.write(shifted.rows)
+            shifted = subtract_vector(with_stand_ins(screening, input_path, "row_id"), offset)
+            write_apart(output, shifted.rows.select("row_id", "vec", REJECTED), screening, output.data_path)
 
 
 def center_columns_job(
@@ -76,21 +94,29 @@ def center_columns_job(
 ) -> None:
     """Prepare a matrix for PCA: write its column means, then its rows minus those means.
 
-    A rerun reuses whatever is finished. Rows with NaN or infinity are quarantined, since one of them
-    would spoil a whole column.
+    That reads the matrix twice, and a rerun reuses whatever is finished. Rows with NaN or infinity are
+    quarantined, since one of them would spoil a whole column.
     """
-    screening = screen(read_records(spark, input_path, layout), width, finite=True)
-    matrix = require_rows(screening.matrix, input_path).keep("row_id")
 
-    def write_centred(output: StagedOutput) -> None:
-        output.quarantine(screening.rejected)
+    def write_means(output: StagedOutput) -> ScannedMeans:
+        found = scan_means(spark, input_path, layout, width, finite=True, also=KEYED)
+        output.write(as_offset_file(fill_zeros(found.means)))
+        return found
+
+    def write_centred(scanned: ScannedMeans | None, output: StagedOutput) -> None:
+        if scanned:
+            _, screening, rejected = scanned
+        else:
+            find_width = width_like(partial(offset_width, spark, means_path))
+            screening = screen_input(spark, input_path, layout, width, finite=True, find_width=find_width)
+            rejected = screening.rejected
+        output.quarantine(rejected)
         # Only a matrix without rows has no means, and then there is nothing to subtract them from.
-        means = read_offset(spark, means_path, matrix.width, default=np.zeros(matrix.width))
-        output.write(subtract_vector(matrix, means).rows)
+        means = read_offset(spark, means_path, screening.width, default=np.zeros(screening.width))
+        output.write(subtract_vector(screening.matrix.keep("row_id"), means).rows)
 
-    stages = Stages(spark, input_path, screening.records, width=matrix.width)
-    stages.run(means_path, lambda output: output.write(as_offset_file(column_means(matrix))))
-    stages.run(output_path, write_centred)
+    stages = Stages(spark, input_path, width=width)
+    stages.run(output_path, partial(write_centred, stages.run(means_path, write_means)))
 
 
 def standardize_job(
@@ -117,7 +143,7 @@ def quantiles_job(
     """Write approximate percentiles of every column, and in `_medians` a vector to centre on despite outliers."""
     wanted = sorted({*percents, 50})
     with staged_output(spark, output_path) as output:
-        matrix = load_rows(output, input_path, layout, width, finite=True)
+        matrix = load_rows(output, input_path, layout, width, finite=True, also=())
         columns = materialize(column_quantiles(matrix, [percent / 100 for percent in wanted]), "quantiles")
         medians = columns.selectExpr("0L AS row_id", "col_id", f"quantiles[{wanted.index(50)}] AS value")
         output.attach(MEDIANS, as_offset_file(to_dense(medians, matrix.width)))

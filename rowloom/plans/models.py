@@ -22,10 +22,8 @@ from rowloom.models.qr import orthonormalize
 from rowloom.models.regression import ridge_regression, sparse_least_squares
 from rowloom.models.svd import stochastic_svd, truncated_svd
 from rowloom.operators.local import labelled_vectors, named_vectors
-from rowloom.operators.validation import screen
-from rowloom.plans.inputs import load_cells, load_labelled_rows, load_matrix, load_rows, require_rows
+from rowloom.plans.inputs import load_cells, load_labelled_rows, load_matrix, load_rows, require_rows, screen_input
 from rowloom.plans.stages import Stages
-from rowloom.sources.matrices import read_records
 from rowloom.sources.models import numbered_components, read_pca, stage_linear_model, stage_pca
 from rowloom.sources.output import StagedOutput, staged_output
 from rowloom.sources.side_files import read_weights
@@ -51,7 +49,7 @@ def pca_job(
 ) -> None:
     """Write a matrix's column `means` and leading `components`. Wide sparse matrices need `stochastic`."""
     with staged_output(spark, model_path) as output:
-        matrix = load_rows(output, input_path, layout, width, finite=True)
+        matrix = load_rows(output, input_path, layout, width, finite=True, also=())
         stage_pca(output, (fit_stochastic_pca if stochastic else fit_pca)(matrix, components))
 
 
@@ -67,7 +65,7 @@ def pca_reduce_job(
     width: int | None = None,
 ) -> None:
     """Fit principal components and write each row's coordinates along them. A rerun reuses what is finished."""
-    screening = screen(read_records(spark, input_path, layout), width, finite=True)
+    screening = screen_input(spark, input_path, layout, width, finite=True)
     matrix = require_rows(screening.matrix, input_path).keep("row_id")
     fit = fit_stochastic_pca if stochastic else fit_pca
 
@@ -76,7 +74,7 @@ def pca_reduce_job(
         output.write(reduce_rows(matrix, read_pca(spark, model_path, matrix.width)).rows)
 
     options = {"width": matrix.width, "components": components, "stochastic": stochastic}
-    stages = Stages(spark, input_path, screening.records, **options)
+    stages = Stages(spark, input_path, **options)
     stages.run(model_path, lambda output: stage_pca(output, fit(matrix, components)))
     stages.run(output_path, write_reduced)
 
@@ -105,7 +103,7 @@ def truncated_svd_job(
 ) -> None:
     """Write the leading right singular vectors of a row matrix as named vectors, with their singular values."""
     with staged_output(spark, output_path) as output:
-        values, vectors = truncated_svd(load_rows(output, input_path, layout, width, finite=True), rank)
+        values, vectors = truncated_svd(load_rows(output, input_path, layout, width, finite=True, also=()), rank)
         output.write(numbered_components(spark, vectors, singular_value=values))
 
 
@@ -132,7 +130,7 @@ def kmeans_job(
 ) -> None:
     """Cluster the rows from named starting centres, and write the final centres with their sizes `n`."""
     with staged_output(spark, output_path) as output:
-        matrix = load_rows(output, input_path, layout, width, finite=True)
+        matrix = load_rows(output, input_path, layout, width, finite=True, also=())
         output.write(kmeans(matrix, read_weights(spark, starts_path, matrix.width, finite=True), iterations).rows)
 
 

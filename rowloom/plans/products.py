@@ -5,20 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rowloom.cluster.scratch import materialize
 from rowloom.errors import ShapeError
-from rowloom.functions.rules import row_id_rule
+from rowloom.functions.rules import KEYED, row_id_rule
 from rowloom.functions.vectors import UNROLLED_WIDTH
-from rowloom.limits import require_fits_in_task
+from rowloom.limits import fits_in_task, require_fits_in_task
 from rowloom.matrix import Layout, RowMatrix
 from rowloom.operators.covariance import scatter_matrix
 from rowloom.operators.layout import assemble_rows, to_dense, to_sparse
-from rowloom.operators.products import gram, matmul, times_dense, transpose, transpose_times
+from rowloom.operators.products import Shape, gram, matmul, times_dense, transpose, transpose_times
 from rowloom.plans.inputs import load_matrix, load_rows
 from rowloom.sources.binary_vectors import KeyType, stage_binary_vectors
 from rowloom.sources.matrices import in_sorted_files
-from rowloom.sources.output import staged_output
-from rowloom.sources.shapes import UNDECLARED, Size, read_declared_sizes
+from rowloom.sources.output import StagedOutput, staged_output
+from rowloom.sources.shapes import UNDECLARED, Size, read_declared_sizes, stage_shape
 
 
 def transpose_job(
@@ -30,15 +32,22 @@ def transpose_job(
     rows: Size = UNDECLARED,
     cols: Size = UNDECLARED,
     num_files: int | None = None,
+    as_rows: bool = False,
     binary_keys: KeyType | None = None,
     layout: Layout | None = None,
 ) -> None:
-    """Write the transpose of a matrix as cells. Records outside the declared shape are quarantined."""
+    """Write the transpose of a matrix as cells. Records outside the declared shape are quarantined.
+
+    With `as_rows` or `binary_keys` it is written as sparse rows, which the row jobs read as they are. Their width
+    is the declared number of rows.
+    """
     with staged_output(spark, output_path) as output:
         num_rows, num_cols = map(read_declared_sizes(spark, shape_paths).resolve, (rows, cols))
-        bounds = [] if num_rows is None else [row_id_rule(num_rows)]
-        cells = transpose(load_matrix(output, input_path, layout, num_cols, finite=False, also=bounds))
-        _stage_cells(output, cells, num_rows, binary_keys, num_files)
+        cells = load_transposed(output, input_path, layout, (num_rows, num_cols), finite=False)
+        if as_rows or binary_keys:
+            stage_as_rows(output, cells, (num_cols, num_rows), binary_keys, num_files)
+        else:
+            output.write(in_sorted_files(cells, num_files))
 
 
 def transpose_times_job(
@@ -53,6 +62,7 @@ def transpose_times_job(
     rows_b: Size = UNDECLARED,
     cols_b: Size = UNDECLARED,
     finite: bool = False,
+    as_rows: bool = False,
     binary_keys: KeyType | None = None,
     layout_a: Layout | None = None,
     layout_b: Layout | None = None,
@@ -60,13 +70,18 @@ def transpose_times_job(
     """Write transpose(A) times B as cells, for two matrices with the same row keys.
 
     With `finite`, records that hold NaN or infinity are quarantined instead of spreading through the product.
+    With `as_rows` or `binary_keys` the result is written as sparse rows, which the row jobs read as they are.
     """
     with staged_output(spark, output_path) as output:
         sizes = read_declared_sizes(spark, shape_paths)
         height_a, width_a, height_b, width_b = map(sizes.resolve, (rows_a, cols_a, rows_b, cols_b))
         a = load_matrix(output, path_a, layout_a, width_a, finite=finite, side="a")
         b = load_matrix(output, path_b, layout_b, width_b, finite=finite, side="b")
-        _stage_cells(output, transpose_times(a, b, (height_a, width_a), (height_b, width_b)), width_b, binary_keys)
+        cells = transpose_times(a, b, (height_a, width_a), (height_b, width_b))
+        if as_rows or binary_keys:
+            stage_as_rows(output, cells, (width_a, b.width if isinstance(b, RowMatrix) else width_b), binary_keys)
+        else:
+            output.write(cells)
 
 
 def matmul_job(
@@ -87,8 +102,11 @@ def matmul_job(
         if isinstance(b, RowMatrix) and (not b.is_sparse or width <= UNROLLED_WIDTH):
             # Summing whole vectors yields the rows directly, where cells would need one more shuffle.
             output.write(to_sparse(times_dense(a, to_dense(b.keep("row_id"))).keep("row_id")).rows)
+            stage_shape(output, None, width)
+        elif width is None:
+            output.write(matmul(a, b))
         else:
-            output.write(matmul(a, b) if width is None else assemble_rows(matmul(a, b), width).rows)
+            stage_as_rows(output, matmul(a, b), (None, width))
 
 
 def gram_job(
@@ -102,19 +120,39 @@ def gram_job(
 ) -> None:
     """Write transpose(X) times X as cells, or with `centred` the scatter matrix. Every record is a row of X."""
     with staged_output(spark, output_path) as output:
-        matrix = load_rows(output, input_path, layout, width, finite=True)
+        matrix = load_rows(output, input_path, layout, width, finite=True, also=())
         output.write(scatter_matrix(matrix).withColumnRenamed("scatter", "value") if centred else gram(matrix))
 
 
-def _stage_cells(
-    output: StagedOutput, cells: DataFrame, width: int | None, binary_keys: KeyType | None, num_files: int | None = None
+def load_transposed(output: StagedOutput, path: str, layout: Layout | None, shape: Shape, *, finite: bool) -> DataFrame:
+    """The cells of the transpose of the records that fit `shape`. The others are quarantined."""
+    num_rows, num_cols = shape
+    id_rules = KEYED if num_rows is None else [row_id_rule(num_rows)]
+    return transpose(load_matrix(output, path, layout, num_cols, finite=finite, also=id_rules))
+
+
+def stage_as_rows(
+    output: StagedOutput,
+    cells: DataFrame,
+    shape: Shape,
+    binary_keys: KeyType | None = None,
+    num_files: int | None = None,
 ) -> None:
-    """Write cells, or binary vectors. A binary vector is a whole row, so its width must be declared and modest."""
-    if not binary_keys:
-        output.write(in_sorted_files(cells, num_files))
-        return
+    """Write distinct cells as sparse rows with their `_shape`, in Parquet or as binary vectors.
+
+    A row is one record, so a task must be able to hold it. Where the width alone does not promise that, the
+    longest row is measured first.
+    """
+    height, width = shape
     if width is None:
-        raise ShapeError("binary output needs the declared size that gives the width of its rows")
-    require_fits_in_task(output.spark, 2 * width, "one full row of the result")
+        raise ShapeError("output as rows needs the declared size that gives their width")
+    if not fits_in_task(output.spark, 2 * width):
+        cells = materialize(cells, "cells")
+        longest = cells.groupBy("row_id").count().agg(F.max("count")).first()[0] or 0
+        require_fits_in_task(output.spark, 2 * longest, "the longest row of the result, which cells would avoid,")
     rows = in_sorted_files(assemble_rows(cells, width).rows, num_files)
-    stage_binary_vectors(output, RowMatrix(rows, width), binary_keys)
+    stage_shape(output, height, width)
+    if binary_keys:
+        stage_binary_vectors(output, RowMatrix(rows, width), binary_keys)
+    else:
+        output.write(rows)

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from rowloom.errors import InputError
+from rowloom.functions.rules import CELL_IDS_RULE
 from rowloom.matrix import Layout
+from rowloom.operators.local import empty_frame
+from rowloom.operators.pair_scores import pair_scores
 from rowloom.operators.projection import project_rows
-from rowloom.operators.scoring import dot_products, keyed_scores
-from rowloom.plans.inputs import load_rows
+from rowloom.operators.scorer import Scorer
+from rowloom.operators.scoring import keyed_scores
+from rowloom.operators.validation import Screening
+from rowloom.plans.inputs import load_rows, screen_input, width_like
+from rowloom.plans.one_scan import REJECTED, with_stand_ins, write_apart
+from rowloom.sources.matrices import read_records
 from rowloom.sources.output import staged_output
-from rowloom.sources.scores import ScoreFormat, stage_scores
-from rowloom.sources.side_files import read_offset, read_weights
+from rowloom.sources.scores import SCORES_SCHEMA, ScoreFormat, stage_scores
+from rowloom.sources.side_files import read_offset, read_weights, weights_width
 
 
 def dot_products_job(
@@ -27,12 +38,51 @@ def dot_products_job(
 ) -> None:
     """Write the dot product of every row with every named vector, under the key "<row_id>_<name>".
 
-    Only `sort` causes a shuffle. With `finite`, rows and weights that hold NaN or infinity are not used.
+    The matrix is read once, and only `sort` causes a shuffle. With `finite`, rows and weights that hold NaN or
+    infinity are not used.
+    """
+    with staged_output(spark, output_path) as output:
+        find_width = width_like(partial(weights_width, spark, weights_path))
+        screening = screen_input(spark, input_path, layout, width, finite=finite, find_width=find_width)
+        matrix = with_stand_ins(screening, input_path, "row_id")
+        scorer = Scorer(read_weights(spark, weights_path, matrix.width, finite), matrix)
+        if (first_name := scorer.first_name()) is None:
+            output.quarantine(screening.rejected)
+            stage_scores(output, empty_frame(spark, SCORES_SCHEMA), file_format, sort=False)
+            return
+        # A faulty record comes back once per name.
+        scores = scorer.all_scores(matrix).where(F.col(REJECTED).isNull() | (F.col("name") == first_name))
+        is_final = ScoreFormat(file_format) is ScoreFormat.PARQUET and not sort
+        path = output.data_path if is_final else output.work_folder("scores").uri
+        write_apart(output, keyed_scores(scores, REJECTED), screening, path, carrier="key")
+        if not is_final:
+            stage_scores(output, spark.read.schema(SCORES_SCHEMA).parquet(path), file_format, sort)
+
+
+def pair_scores_job(
+    spark: SparkSession,
+    pairs_path: str,
+    rows_path: str,
+    weights_path: str,
+    output_path: str,
+    *,
+    layout: Layout | None = None,
+    width: int | None = None,
+) -> None:
+    """Write the `score` of each listed pair of a row and an item, for weights that are a matrix with a row per item.
+
+    The pairs are the distinct `row_id` and `col_id` of a table of cells, whatever its values. A row or an item
+    without a usable record scores 0.
     """
     with staged_output(spark, output_path) as output:
-        matrix = load_rows(output, input_path, layout, width, finite=finite).keep("row_id")
-        weights = read_weights(spark, weights_path, matrix.width, finite)
-        stage_scores(output, keyed_scores(dot_products(matrix, weights)), file_format, sort)
+        cells = read_records(spark, pairs_path, Layout.CELLS)
+        if Layout.of(cells) is not Layout.CELLS:
+            raise InputError(f"{pairs_path} holds rows, but the pairs must be cells")
+        pairs = Screening(cells, None, [CELL_IDS_RULE])
+        output.quarantine(pairs.rejected, "pairs")
+        weights = load_rows(output, weights_path, layout, width, finite=True, side="weights")
+        rows = load_rows(output, rows_path, layout, width, finite=True, side="rows")
+        output.write(pair_scores(pairs.accepted.withColumnRenamed("col_id", "item_id"), rows, weights))
 
 
 def project_rows_job(

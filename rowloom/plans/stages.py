@@ -2,39 +2,48 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Callable
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from rowloom.cluster.files import SharedPath
-from rowloom.errors import OutputExistsError
+from rowloom.errors import InputError, OutputExistsError
 from rowloom.sources.output import StagedOutput, staged_output
 
+Result = TypeVar("Result")
+
 _ORIGIN_FILE = "_origin.json"
 
 
-def input_fingerprint(spark: SparkSession, input_path: str, records: DataFrame) -> str:
-    """A digest of the names and the total size of the files behind `records`."""
-    description = [*sorted(records.inputFiles()), SharedPath(spark, input_path).total_bytes()]
-    return hashlib.sha256(json.dumps(description).encode()).hexdigest()
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the name, the length and the modification time of every file of an input. No file is opened."""
+    location = SharedPath(spark, path)
+    if not location.exists() and location.first_data_file() is None:
+        raise InputError(f"{path} does not exist")
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count} files, {digest}"
 
 
 class Stages:
     """Each finished stage records the input files and options it was made from, so that a stale one is not reused."""
 
-    def __init__(self, spark: SparkSession, input_path: str, records: DataFrame, **options: object):
+    def __init__(self, spark: SparkSession, *input_paths: str, **options: object):
         self._spark = spark
-        self._origin = json.dumps({"input": input_fingerprint(spark, input_path, records), **options}, sort_keys=True)
+        inputs = [input_fingerprint(spark, path) for path in input_paths]
+        self._origin = json.dumps({"inputs": inputs, **options}, sort_keys=True)
 
-    def run(self, path: str, build: Callable[[StagedOutput], None]) -> None:
+    def run(self, path: str, build: Callable[[StagedOutput], Result]) -> Result | None:
+        """What `build` returns, or None if the stage was already finished."""
         target = SharedPath(self._spark, path)
         if not target.exists():
             with staged_output(self._spark, path) as output:
-                build(output)
                 output.attach_text(_ORIGIN_FILE, self._origin)
-            return
+                return build(output)
         origin = target / _ORIGIN_FILE
         if not origin.exists() or origin.read_bytes().decode() != self._origin:
             raise OutputExistsError(f"{path} already exists, but was not made from this input with these options")
+        return None

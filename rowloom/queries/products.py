@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rowloom.matrix import CELLS_SCHEMA, Layout
 from rowloom.operators.layout import elements, to_dense
 from rowloom.operators.products import chain_product, gram, gram_times, swap_axes, weighted_means
+from rowloom.plans.chains import product_then_scores_job, transpose_then_means_job
 from rowloom.plans.products import matmul_job, transpose_job, transpose_times_job
 from rowloom.queries import sql
-from rowloom.queries.shop import FEATURES, INTERESTS, RESPONSES, TAGS, TERMS, Shop, Table
+from rowloom.queries.shop import FEATURES, INTERESTS, ITEM_TERMS, RESPONSES, TAGS, TERMS, Shop, Table
+from rowloom.sources.scores import SCORES_SCHEMA
 from rowloom.sources.shapes import Size
 
 _USERS = Size("numUsers")
@@ -50,6 +52,27 @@ def transposed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_transpose(Shop(spark, data_dir), FEATURES)
 
 
+ITEM_MEANS_OVER_TERMS_SQL = sql.statement(
+    sql.SIZES,
+    sql.sparse("k", "item_term_rows", sql.declared("numTerms")),
+    f"""stored AS (
+            SELECT col_id AS term, row_id AS item, sum(value) AS value FROM k_cells
+            WHERE row_id >= 0 AND row_id < {sql.declared("numItems")} GROUP BY ALL HAVING sum(value) <> 0)""",
+    f"""SELECT item AS col_id, {sql.declared("numItems")} AS size, n, sum(value) / n AS mean
+        FROM stored, (SELECT count(DISTINCT term) AS n FROM stored) GROUP BY item, n HAVING sum(value) <> 0""",
+)
+
+
+def item_means_over_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's mean over the search terms in use, from stored term vectors that are millions of items wide."""
+    shop = Shop(spark, data_dir)
+    transposed, means = shop.new_output("term-vectors"), shop.new_output("means")
+    shape = {"shape_paths": shop.shape_paths, "rows": _WIDTHS[INTERESTS], "cols": _WIDTHS[TERMS]}
+    transpose_then_means_job(spark, shop.path(ITEM_TERMS), transposed, means, layout=ITEM_TERMS.layout, **shape)
+    stored = shop.read_back(means, f"n bigint, {Layout.SPARSE.ddl}").selectExpr("size", "n", "inline(entries)")
+    return stored.selectExpr("col_id", "size", "n", "value AS mean")
+
+
 FEATURES_BY_RESPONSES_SQL = sql.statement(
     sql.SIZES,
     sql.dense("a", "dense_rows", sql.declared("numFeatures"), finite=False),
@@ -77,6 +100,31 @@ def terms_by_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_product(Shop(spark, data_dir), TERMS, INTERESTS, finite=True)
 
 
+ITEM_CLASS_SCORES_SQL = sql.statement(
+    sql.R,
+    sql.S,
+    sql.sparse_weights("w", "classes"),
+    """product AS (
+           SELECT r.col_id AS item, s.col_id, sum(r.value * s.value) AS value FROM r JOIN s_cells s USING (row_id)
+           GROUP BY ALL HAVING sum(r.value * s.value) <> 0)""",
+    """shared AS (
+           SELECT item, name, sum(p.value * w.value) AS score FROM product p JOIN w_cells w USING (col_id)
+           GROUP BY ALL)""",
+    """SELECT item || '_' || name AS key, coalesce(score, 0) AS score
+       FROM (SELECT DISTINCT item FROM product) CROSS JOIN w LEFT JOIN shared USING (item, name)""",
+)
+
+
+def item_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item described by what its users searched for, stored, and then scored against the class weights."""
+    shop = Shop(spark, data_dir)
+    inputs = shop.path(INTERESTS), shop.path(TERMS), shop.weights_path(TERMS, "classes")
+    product, scores = shop.new_output("item-vectors"), shop.new_output("scores")
+    declaration = {"layout_a": INTERESTS.layout, "layout_b": TERMS.layout, "width_b": TERMS.width}
+    product_then_scores_job(spark, *inputs, product, scores, **declaration)
+    return shop.read_back(scores, SCORES_SCHEMA)
+
+
 USER_TAG_PROFILES_SQL = sql.statement(
     sql.R,
     sql.T,
@@ -87,11 +135,20 @@ USER_TAG_PROFILES_SQL = sql.statement(
 
 def user_tag_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's interest in each tag: user by item times item by tag."""
-    shop = Shop(spark, data_dir)
-    output = shop.new_output("tag-profiles")
-    declaration = {"layout_a": INTERESTS.layout, "layout_b": TAGS.layout, "width_b": TAGS.width}
-    matmul_job(spark, shop.path(INTERESTS), shop.path(TAGS), output, **declaration)
-    return elements(shop.read_back(output, f"row_id bigint, {Layout.SPARSE.ddl}"))
+    return _stored_profiles(Shop(spark, data_dir), TAGS)
+
+
+USER_TERM_PROFILES_SQL = sql.statement(
+    sql.R,
+    sql.K,
+    """SELECT r.row_id, k.col_id, sum(r.value * k.value) AS value FROM r JOIN k_cells k ON r.col_id = k.row_id
+       GROUP BY ALL HAVING sum(r.value * k.value) <> 0""",
+)
+
+
+def user_term_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's interest in each search term: user by item times item by term, both wide and sparse."""
+    return _stored_profiles(Shop(spark, data_dir), ITEM_TERMS)
 
 
 RESPONSES_BY_TAGS_SQL = sql.statement(
@@ -188,3 +245,10 @@ def _stored_product(shop: Shop, a: Table, b: Table, finite: bool) -> DataFrame:
         layout_b=b.layout,
     )
     return shop.read_back(output, CELLS_SCHEMA)
+
+
+def _stored_profiles(shop: Shop, by_item: Table) -> DataFrame:
+    output = shop.new_output("profiles")
+    declaration = {"layout_a": INTERESTS.layout, "layout_b": by_item.layout, "width_b": by_item.width}
+    matmul_job(shop.spark, shop.path(INTERESTS), shop.path(by_item), output, **declaration)
+    return elements(shop.read_back(output, f"row_id bigint, {Layout.SPARSE.ddl}"))

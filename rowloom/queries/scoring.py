@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowloom.operators.evaluation import class_auc, confusion_matrix
-from rowloom.operators.ordering import with_positions
 from rowloom.operators.projection import project_rows, random_projection
 from rowloom.operators.scoring import classify, split_keys, top_names, top_rows
 from rowloom.plans.maintenance import read_score_table, rescore_job
-from rowloom.plans.scoring import dot_products_job
+from rowloom.plans.scoring import dot_products_job, pair_scores_job
 from rowloom.queries import sql
-from rowloom.queries.shop import FEATURES, TERMS, Shop, Table
+from rowloom.queries.shop import FEATURES, INTERESTS, ITEM_TERMS, TERMS, Shop, Table
 from rowloom.sources.scores import ScoreFormat, read_score_files
 
 SEGMENTS_PER_USER = 3
@@ -40,6 +39,29 @@ def term_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_scores(Shop(spark, data_dir), TERMS)
 
 
+INTEREST_PAIR_SCORES_SQL = sql.statement(
+    sql.S,
+    sql.K,
+    """pairs AS (
+           SELECT DISTINCT row_id, col_id AS item_id FROM user_item_cells
+           WHERE row_id IS NOT NULL AND col_id IS NOT NULL)""",
+    """wanted AS MATERIALIZED (
+           SELECT p.row_id, item_id, col_id, value FROM pairs p JOIN k_cells k ON item_id = k.row_id)""",
+    """shared AS (
+           SELECT row_id, item_id, sum(s.value * k.value) AS score FROM wanted k JOIN s_cells s USING (row_id, col_id)
+           GROUP BY ALL)""",
+    "SELECT row_id, item_id, coalesce(score, 0) AS score FROM pairs LEFT JOIN shared USING (row_id, item_id)",
+)
+
+
+def interest_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user and item in the log, how well the user's searches match the item's own search terms."""
+    shop = Shop(spark, data_dir)
+    output = shop.new_output("pair-scores")
+    pair_scores_job(spark, *map(shop.path, (INTERESTS, TERMS, ITEM_TERMS)), output, **TERMS.declaration)
+    return shop.read_back(output, "row_id bigint, item_id bigint, score double")
+
+
 EXPORTED_SCORES_SQL = sql.statement(
     *_CLASS_SCORES,
     """SELECT row_number() OVER (ORDER BY key, score) - 1 AS position, key, row_id, name, score
@@ -53,7 +75,7 @@ def exported_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     output = shop.new_output("exported-scores")
     options = {"file_format": ScoreFormat.SEQUENCE, "sort": True, "finite": True, **FEATURES.declaration}
     dot_products_job(spark, shop.path(FEATURES), shop.weights_path(FEATURES, "classes"), output, **options)
-    numbered = with_positions(read_score_files(spark, output), "position")
+    numbered = read_score_files(spark, output, numbered=True)
     return split_keys(numbered).select("position", "key", "row_id", "name", "score")
 
 

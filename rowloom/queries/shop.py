@@ -32,6 +32,7 @@ FEATURES = Table("dense_rows", Layout.DENSE, 24)
 RESPONSES = Table("response_rows", Layout.DENSE, 6)
 TERMS = Table("sparse_rows", Layout.SPARSE, 20_000)
 TAGS = Table("item_tag_rows", Layout.SPARSE, 48)
+ITEM_TERMS = Table("item_term_rows", Layout.SPARSE, 20_000)
 INTERESTS = Table("user_item_cells", Layout.CELLS, None)
 
 
@@ -44,15 +45,15 @@ class Shop:
         return f"{self.data_dir}/{table.name if isinstance(table, Table) else table}.parquet"
 
     def weights_path(self, table: Table, folder: str) -> str:
-        """A folder of named vectors for `table`."""
-        return f"{self.path('sparse_weights' if table.layout is Layout.SPARSE else 'weight_vectors')}#{folder}"
+        """A folder of named vectors for `table`. Like all of the shop's folders, it may be empty."""
+        return f"{self.path('sparse_weights' if table.layout is Layout.SPARSE else 'weight_vectors')}#{folder}?"
 
     def offset_path(self, folder: str) -> str:
-        return f"{self.path('offset_vectors')}#{folder}"
+        return f"{self.path('offset_vectors')}#{folder}?"
 
     @property
     def shape_paths(self) -> list[str]:
-        return [f"{self.path('shape_files')}#{folder}" for folder in ("dims", "dims2")]
+        return [f"{self.path('shape_files')}#{folder}?" for folder in ("dims", "dims2")]
 
     @property
     def labels_path(self) -> str:

@@ -74,6 +74,7 @@ Y = dense("y", "response_rows", 6)
 Y_WITH_NAN = dense("y", "response_rows", 6, finite=False)
 S = sparse("s", "sparse_rows", 20000)
 S_WITH_NAN = sparse("s", "sparse_rows", 20000, finite=False)
+K = sparse("k", "item_term_rows", 20000)
 T = sparse("t", "item_tag_rows", 48)
 T_WITH_NAN = sparse("t", "item_tag_rows", 48, finite=False)
 

@@ -27,7 +27,7 @@ class StagedOutput:
 
     def __init__(self, spark: SparkSession, staging: SharedPath):
         self.spark = spark
-        self._main, self._attachments = staging / "main", staging / "attachments"
+        self._staging, self._main, self._attachments = staging, staging / "main", staging / "attachments"
         self._pending: list[Future] = []
         self._tag = uuid.uuid4().hex
 
@@ -36,6 +36,10 @@ class StagedOutput:
         """Where a writer creates the folder's own files."""
         return self._main.uri
 
+    def work_folder(self, name: str) -> SharedPath:
+        """A place beside the output, from which files can be moved into it. It is removed when the job ends."""
+        return self._staging / f"work-{name}"
+
     def write(self, frame: DataFrame) -> None:
         frame.write.parquet(self.data_path)
 
@@ -70,6 +74,11 @@ class StagedOutput:
         return self._main
 
 
+def require_free(spark: SparkSession, path: str) -> None:
+    if SharedPath(spark, path).exists():
+        raise OutputExistsError(f"{path} already exists")
+
+
 @contextmanager
 def staged_output(spark: SparkSession, path: str, replace: bool = False) -> Iterator[StagedOutput]:
     """Publish what the block writes as `path`, which must be free unless `replace` is set.
@@ -77,8 +86,8 @@ def staged_output(spark: SparkSession, path: str, replace: bool = False) -> Iter
     Replacing deletes nothing: the earlier content moves to a hidden sibling `.<name>.replaced-<id>`.
     """
     target = SharedPath(spark, path)
-    if target.exists() and not replace:
-        raise OutputExistsError(f"{path} already exists")
+    if not replace:
+        require_free(spark, path)
     run = uuid.uuid4().hex[:12]
     staging = target.sibling(f".{target.name}.staging-{run}")
     output = StagedOutput(spark, staging)

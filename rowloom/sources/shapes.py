@@ -14,12 +14,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowloom.cluster.files import SharedPath
 from rowloom.cluster.sizes import collect_small
 from rowloom.errors import ShapeError
 from rowloom.sources.output import StagedOutput
-from rowloom.sources.side_files import split_location
+from rowloom.sources.side_files import packed_folder, split_location
 
 SHAPE = "_shape"
+_SHAPE_FILE = f"{SHAPE}/part-00000"
 _MAX_SHAPE_FILES = 100_000
 
 
@@ -72,9 +74,18 @@ def read_declared_sizes(spark: SparkSession, locations: Sequence[str]) -> Declar
     return DeclaredSizes(folders)
 
 
-def stage_shape(output: StagedOutput, num_rows: int, num_cols: int) -> None:
-    """Declare an output's shape in the fields `numRows` and `numCols` of a shape folder inside it."""
-    output.attach_text(f"{SHAPE}/part-00000", json.dumps({"numRows": num_rows, "numCols": num_cols}) + "\n")
+def stage_shape(output: StagedOutput, num_rows: int | None, num_cols: int) -> None:
+    """Declare an output's shape in the fields `numRows`, if its ids have a bound, and `numCols` of a folder in it."""
+    bound = {} if num_rows is None else {"numRows": num_rows}
+    output.attach_text(_SHAPE_FILE, json.dumps({**bound, "numCols": num_cols}) + "\n")
+
+
+def stored_width(spark: SparkSession, path: str) -> int | None:
+    """The width that the job which wrote this matrix declared for it, if any."""
+    folder = SharedPath(spark, path)
+    if folder.is_file() or not (folder / _SHAPE_FILE).exists():
+        return None
+    return _integer_fields((folder / _SHAPE_FILE).read_bytes().decode()).get("numCols")
 
 
 def _first_lines(spark: SparkSession, location: str, source: int) -> DataFrame:
@@ -83,7 +94,7 @@ def _first_lines(spark: SparkSession, location: str, source: int) -> DataFrame:
         files = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_name", "value AS content")
     else:
         packed = spark.read.schema("folder string, file_name string, content string").parquet(path)
-        files = packed.where(F.col("folder") == folder)
+        files = packed_folder(packed, folder)
     line = F.regexp_extract("content", r"^[^\r\n]*", 0)
     return files.select(F.lit(source).alias("source"), "file_name", line.alias("line"))
 

@@ -3,6 +3,9 @@
 A location is a file, a folder, a maintained table, or `TABLE#FOLDER`. The last names one of many small
 folders that are packed into a single Parquet table, whose `folder`, `file_name` and `pos` columns give each
 record's place. Records are ordered by file name and then position, and the last usable one wins.
+
+A packed table cannot tell an empty folder from a mistyped one, so a folder without records is an error
+unless it is written `TABLE#FOLDER?`.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from rowloom.functions.rules import filled_rule
 from rowloom.matrix import RowMatrix
 from rowloom.operators.layout import to_dense
 from rowloom.operators.local import empty_frame, labelled_vectors
-from rowloom.operators.validation import screen
+from rowloom.operators.validation import common_width, screen
 from rowloom.operators.versions import latest_records
 from rowloom.sources.binary_vectors import read_binary_vectors
 from rowloom.sources.matrices import stored_layout
@@ -39,6 +42,24 @@ def split_location(location: str) -> tuple[str, str | None]:
     return (table, folder) if mark and "/" not in folder else (location, None)
 
 
+def packed_folder(table: DataFrame, folder: str) -> DataFrame:
+    """The records of one folder in a packed table."""
+    records = table.where(F.col("folder") == folder.removesuffix("?"))
+    if not folder.endswith("?") and records.isEmpty():
+        raise InputError(f"the packed table has no folder {folder!r}")
+    return records
+
+
+def weights_width(spark: SparkSession, location: str) -> int:
+    """The width that most of the named vectors have."""
+    return common_width(_read_vectors(spark, location, "name string", PART_PREFIX))
+
+
+def offset_width(spark: SparkSession, location: str) -> int:
+    """The width that most of the stored offsets have."""
+    return common_width(_read_vectors(spark, location, "vec_key int", ""))
+
+
 def read_weights(spark: SparkSession, location: str, width: int, finite: bool = False) -> RowMatrix:
     """The vector that each name resolves to. In a folder, only the `part-` files count."""
     return latest_vectors(_read_vectors(spark, location, "name string", PART_PREFIX), width, finite).keep("name")
@@ -60,9 +81,9 @@ def read_offset(spark: SparkSession, location: str, width: int, default: np.ndar
     return default if last is None else np.array(last["vec"])
 
 
-def as_offset_file(vector: RowMatrix) -> DataFrame:
-    """A one-row dense matrix as the single file that `read_offset` loads."""
-    return vector.rows.select(F.lit(SINGLE_VECTOR_KEY).alias("vec_key"), "vec").coalesce(1)
+def as_offset_file(vector: RowMatrix, *labels: str) -> DataFrame:
+    """A one-row matrix as the single file that `read_offset` loads."""
+    return vector.keep(F.lit(SINGLE_VECTOR_KEY).alias("vec_key"), *labels).rows.coalesce(1)
 
 
 def offset_file(spark: SparkSession, vector: np.ndarray) -> DataFrame:
@@ -74,7 +95,7 @@ def _read_vectors(spark: SparkSession, location: str, key_field: str, prefix: st
     """The key, the vector and the place of each record in the files whose names start with `prefix`."""
     path, folder = split_location(location)
     if folder is not None:
-        return spark.read.parquet(path).where((F.col("folder") == folder) & F.col("file_name").startswith(prefix))
+        return packed_folder(spark.read.parquet(path), folder).where(F.col("file_name").startswith(prefix))
     stored = SharedPath(spark, path)
     if not stored.exists():
         raise InputError(f"{path} does not exist")

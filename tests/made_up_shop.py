@@ -21,6 +21,7 @@ SCHEMAS = {
     "response_rows": [("row_id", ID), ("vec", VEC), *LOAD],
     "sparse_rows": [("row_id", ID), ("size", ID), ("entries", ENTRIES), *LOAD],
     "item_tag_rows": [("row_id", ID), ("size", ID), ("entries", ENTRIES), *LOAD],
+    "item_term_rows": [("row_id", ID), ("size", ID), ("entries", ENTRIES), *LOAD],
     "user_item_cells": [("row_id", ID), ("col_id", ID), ("value", pa.float64()), *LOAD],
     "row_labels": [("row_id", ID), ("label", pa.string())],
     "embeddings": [("vec_id", ID), ("embedding", pa.list_(pa.float32()))],
@@ -104,6 +105,7 @@ def skewed_tables():
         "orders": [(key, None if key == 5 else pick(range(22))) for key in range(40)],
         "lineitem": [*lines, (1, None, 1.0), (1, 1, None), (1, 1, math.nan)],
         **_side_tables(random),
+        "item_term_rows": sparse_table(ITEMS, 50, 20000),
     }
 
 

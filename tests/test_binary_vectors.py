@@ -10,11 +10,12 @@ from numpy.testing import assert_array_equal
 import rowloom
 from rowloom import Layout
 from rowloom.cli import main
-from rowloom.functions.writables import DOUBLE_CLASS, INT_CLASS, TEXT_CLASS, VECTOR_CLASS
+from rowloom.functions.writables import DOUBLE_CLASS, INT_CLASS, TEXT_CLASS, VECTOR_CLASS, decode_texts
 from rowloom.limits import SPLIT_BYTES
 from rowloom.plans.scoring import dot_products_job
 from rowloom.sources.binary_vectors import KeyType, write_binary_vectors
 from rowloom.sources.scores import read_score_files
+from rowloom.sources.sequence_files import read_sequence_files
 from tests.builders import WEIGHTS, A, dense, sparse, vectors
 
 # The vector [0, 1.5, 0, -2] in each of the encodings, made up for the test.
@@ -27,8 +28,8 @@ ENCODINGS = {
 }
 
 
-def handmade_file(values):
-    classes = b"".join(bytes([len(name)]) + name.encode() for name in (INT_CLASS, VECTOR_CLASS))
+def handmade_file(values, key_class=INT_CLASS):
+    classes = b"".join(bytes([len(name)]) + name.encode() for name in (key_class, VECTOR_CLASS))
     records = b"".join(struct.pack(">iii", 4 + len(value), 4, -key) + value for key, value in enumerate(values))
     return b"SEQ\x06" + classes + bytes(6) + bytes(range(100, 116)) + records
 
@@ -74,6 +75,14 @@ def test_files_that_hadoop_wrote_are_read_in_order(spark, tmp_path, configure, k
     pairs = spark.sparkContext.parallelize(scores, 1)
     pairs.saveAsHadoopFile(str(tmp_path / "s"), file_format, TEXT_CLASS, DOUBLE_CLASS, conf=settings)
     assert read_score_files(spark, str(tmp_path / "s")).collect() == scores
+    raw = read_sequence_files(spark, str(tmp_path / "s"), lambda _, keys, __: {"key": decode_texts(keys)}, "key string")
+    assert [row.key for row in raw.collect()] == [key for key, _ in scores]
+
+
+def test_means_ignore_keys_of_any_class(spark, tmp_path):
+    (tmp_path / "rows").write_bytes(handmade_file(ENCODINGS.values(), "org.apache.hadoop.io.FloatWritable"))
+    assert main(["column-means", str(tmp_path / "rows"), str(tmp_path / "means")]) == 0
+    assert rowloom.read_offset(spark, str(tmp_path / "means"), 4).tolist() == [0, 1.5, 0, -2]
 
 
 def test_a_file_of_nothing_but_empty_rows(spark, tmp_path):

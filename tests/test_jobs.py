@@ -1,6 +1,7 @@
 """Whole jobs: their command line, their files, and what happens when they are stopped or run twice."""
 
 import math
+import os
 from datetime import date, datetime
 
 import numpy as np
@@ -10,7 +11,7 @@ from numpy.testing import assert_allclose
 import rowloom
 from rowloom.cli import COMMANDS, main
 from rowloom.cluster.files import SharedPath
-from rowloom.errors import OutputExistsError
+from rowloom.errors import InputError, OutputExistsError, ShapeError
 from rowloom.plans import maintenance, means, models, storage
 from rowloom.sources.models import read_linear_model
 from rowloom.sources.tables import SnapshotTable
@@ -296,3 +297,89 @@ def test_rescoring_another_matrix_keeps_no_old_score(spark, tmp_path, out):
     for value in (1, 5):
         maintenance.rescore_job(spark, write(tmp_path / f"{value}.parquet", dense_table([[value]])), weights, out)
     assert maintenance.read_score_table(spark, out).collect() == [(0, "w", 10, "updated")]
+
+
+def test_a_rewrite_of_the_same_size_is_noticed(spark, tmp_path, out):
+    rows, weights = write(tmp_path / "in" / "part-0", dense_table([[1], [3]])), tmp_path / "weights"
+    write(weights, dense_table({"w": [2]}, "name"))
+    commands = [
+        ["center-columns", rows, f"{out}-means", f"{out}-centred"],
+        ["pca-reduce", rows, f"{out}-model", f"{out}-reduced", "1"],
+        ["rescore", rows, str(weights), out],
+    ]
+    assert list(map(main, commands)) == [0, 0, 0]
+    size = os.path.getsize(rows)
+    assert os.path.getsize(write(tmp_path / "in" / "part-0", dense_table([[5], [7]]))) == size
+    assert list(map(main, commands)) == [1, 1, 0]
+    assert sorted(row.score for row in maintenance.read_score_table(spark, out).collect()) == [10, 14]
+
+
+def test_later_loads_are_held_to_the_width_of_the_table(spark, tmp_path, out):
+    first = write(tmp_path / "first", dense_table({1: [1, 2, 3]}, load_date=MARCH[:1]))
+    mostly_short = write(tmp_path / "second", dense_table({1: [9], 2: [9], 3: [4, 5, 6]}, load_date=[MARCH[1]] * 3))
+    for load in (first, mostly_short):
+        assert main(["upsert-rows", load, out]) == main(["summarise-loads", load, f"{out}-sums"]) == 0
+    assert vectors(rowloom.read_table(spark, out)) == [[1, 2, 3], [4, 5, 6]]
+    assert vectors(rowloom.read_table(spark, f"{out}/_quarantine")) == [[9], [9]]
+    assert max(rowloom.read_table(spark, f"{out}-sums").collect()) == (MARCH[1], 1, [4, 5, 6])
+    with pytest.raises(ShapeError):
+        maintenance.summarise_loads_job(spark, mostly_short, f"{out}-sums", width=1)
+
+
+def test_a_late_file_for_a_merged_load_is_refused(spark, tmp_path, out):
+    write(tmp_path / "in" / "part-0", dense_table({1: [1]}, load_date=MARCH[:1]))
+    maintenance.upsert_rows_job(spark, str(tmp_path / "in"), out)
+    late = write(tmp_path / "in" / "part-1", dense_table({2: [2]}, load_date=MARCH[:1]))
+    for offered in (late, str(tmp_path / "in")):
+        with pytest.raises(InputError, match="2024-03-01"):
+            maintenance.upsert_rows_job(spark, offered, out)
+
+
+def test_a_load_without_usable_records_loses_its_summary(spark, tmp_path, out):
+    maintenance.summarise_loads_job(spark, write(tmp_path / "a", dense_table([[1], [2]], load_date=MARCH[:2])), out)
+    maintenance.summarise_loads_job(spark, write(tmp_path / "b", dense_table([None], load_date=MARCH[:1])), out)
+    assert rowloom.read_table(spark, out).collect() == [(MARCH[1], 1, [2])]
+
+
+def test_null_ids_are_quarantined_wherever_ids_matter(spark, tmp_path, out):
+    rows = write(tmp_path / "rows", dense_table([(None, [1]), (7, [3])]))
+    assert main(["column-means", rows, out]) == 0
+    assert rowloom.read_offset(spark, out, 1).tolist() == [2]
+    weights = write(tmp_path / "weights", dense_table({"w": [2]}, "name"))
+    for command, *partners in (["dot-products", weights], ["subtract-vector", out], ["transpose"], ["validate"]):
+        assert main([command, rows, *partners, f"{out}-{command}"]) == 0
+        assert spark.read.parquet(f"{out}-{command}").count() == 1
+        assert quarantined(spark, f"{out}-{command}") == [(None, "null_row_id")]
+
+
+def test_a_transpose_and_a_product_feed_the_means_job_as_they_are(spark, a_path, out):
+    assert main(["transpose", a_path, f"{out}-t", "--rows-number", "4", "--as-rows"]) == 0
+    assert main(["transpose-times", a_path, a_path, f"{out}-p", "--as-rows"]) == 0
+    for stored, expected in ((f"{out}-t", np.transpose(A)), (f"{out}-p", np.transpose(A) @ A)):
+        assert main(["column-means", stored, out]) == 0
+        assert_allclose(rowloom.read_offset(spark, out, expected.shape[1]), expected.mean(axis=0))
+
+
+@pytest.mark.parametrize("form", [[], ["--binary-keys", "int"]], ids=["parquet", "binary"])
+def test_a_small_matrix_with_the_most_declared_rows_transposes_to_vectors(spark, tmp_path, out, form):
+    rows = write(tmp_path / "rows", sparse_table({0: [1, 0, 2], 2**31 - 2: [0, 0, 5]}))
+    for _ in range(2):
+        assert main(["transpose-then-means", rows, f"{out}-t", out, "--rows-number", str(2**31 - 1), *form]) == 0
+        assert spark.read.parquet(out).collect() == [(1, 2, 2**31 - 1, [(0, 1.5), (2**31 - 2, 2.5)])]
+
+
+def test_a_result_row_that_no_task_could_hold_is_refused(spark, a_path, out, configure, capsys):
+    configure("spark.rowloom.modelBytes", 50)
+    assert main(["transpose", a_path, out, "--rows-number", "1000", "--as-rows"]) == 1
+    assert "longest row" in capsys.readouterr().err
+
+
+def test_a_stopped_product_then_scores_job_can_be_run_again(spark, tmp_path, out, stop_before_publishing):
+    inputs = [write(tmp_path / name, sparse_table(rows)) for name, rows in (("b", B), ("a", A))]
+    weights = write(tmp_path / "weights", dense_table({"a": WEIGHTS["a"]}, "name"))
+    command = ["product-then-scores", *inputs, weights, f"{out}-product", out]
+    stop_before_publishing("/out")
+    with pytest.raises(Stopped):
+        main(command)
+    assert [main(command), main(command)] == [0, 1]
+    assert sorted(spark.read.parquet(out).collect()) == [("0_a", -5), ("1_a", -8)]

@@ -121,3 +121,20 @@ def test_sorted_scores_ascend_as_text_and_hadoop_can_read_them(spark, tmp_path,
 def test_scores_as_parquet(spark, tmp_path):
     rowloom.write_scores(spark.createDataFrame([("1_a", 1.5)], ["key", "score"]), str(tmp_path / "s"))
     assert spark.read.parquet(str(tmp_path / "s")).collect() == [("1_a", 1.5)]
+
+
+@pytest.mark.parametrize("codec", ["Snappy", "Lz4"])
+def test_compressed_score_files_are_numbered_across_files(spark, tmp_path, codec):
+    scores = [(f"{number}_a", number / 2) for number in range(100)]
+    pairs = spark.sparkContext.parallelize(scores, 12)
+    pairs.saveAsSequenceFile(str(tmp_path / "s"), f"org.apache.hadoop.io.compress.{codec}Codec")
+    found = read_score_files(spark, str(tmp_path / "s"), numbered=True).collect()
+    assert found == [(*pair, position) for position, pair in enumerate(scores)]
+
+
+def test_an_unknown_packed_folder_fails_unless_it_may_be_empty(spark, tmp_path):
+    packed = write(tmp_path / "packed", dense_table({"a": [1]}, "name", folder=["x"], file_name=["part-0"], pos=[0]))
+    assert rowloom.read_weights(spark, f"{packed}#x", 1).rows.collect() == [("a", [1])]
+    assert rowloom.read_weights(spark, f"{packed}#y?", 1).rows.collect() == []
+    with pytest.raises(InputError, match="no folder 'y'"):
+        rowloom.read_weights(spark, f"{packed}#y", 1)
