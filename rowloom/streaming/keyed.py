@@ -5,17 +5,27 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-
-from rowloom.functions.blocks import as_dense_block, dense_block, run_starts
-from rowloom.functions.rules import filled_rule
-from rowloom.matrix import CELLS_SCHEMA, Layout
+from pyspark.sql import functions as F
+
+from rowloom.cluster.joins import Lookup
+from rowloom.cluster.passes import fold
+from rowloom.cluster.scratch import materialize_counted, release
+from rowloom.functions.blocks import dense_block
+from rowloom.functions.rules import KEYED
+from rowloom.functions.vectors import element_terms
+from rowloom.matrix import CELLS_SCHEMA, Layout, RowMatrix
+from rowloom.operators.adding import add_rows
+from rowloom.operators.exact_sums import UNITS_PER_ONE, exact_column_sums
+from rowloom.operators.layout import to_dense
 from rowloom.operators.local import grid, labelled_vectors
+from rowloom.operators.versions import newest_rows
 from rowloom.sources.tables import KeyedTable, MergeRule, SnapshotTable
-from rowloom.streaming.row_state import contributions, keep_total
 from rowloom.streaming.runs import CATCH_UP, Pace, StreamRun, is_new_batch
 from rowloom.streaming.summaries import MEAN_SCHEMA
 
-_KEYED = [filled_rule("row_id")]
+CURRENT_ROWS = "rows"
+_CURRENT_ROWS_SCHEMA = "row_id bigint, written_at timestamp_ntz, vec array<double>, n_records bigint"
+_ID_ROW_BYTES = 16
 
 
 def stream_cell_upsert(spark: SparkSession, input_path: str, output_path: str, *, pace: Pace = CATCH_UP) -> StreamRun:
@@ -40,26 +50,24 @@ def stream_current_means(
     layout: Layout = Layout.DENSE,
     pace: Pace = CATCH_UP,
 ) -> StreamRun:
-    """Keep the number `n` of row ids and the mean `vec` of their newest versions current."""
+    """Keep the number `n` of row ids and the mean `vec` of their newest versions current.
+
+    Those versions are kept in the table `rows` of the output. A batch adds its new ones to a running total and
+    takes out the ones they replace. The total is never rounded, so a replaced row leaves no trace.
+    """
     run = StreamRun(spark, output_path, pace)
-    versions = run.read(input_path, layout, width, finite=True, also=_KEYED).keep("row_id", "written_at").rows
-    record_type = np.dtype([("row_id", np.int64), ("written_at", np.int64), ("vec", float, (width,))])
+    versions = to_dense(run.read(input_path, layout, width, finite=True, also=KEYED).keep("row_id", "written_at"))
+    current = KeyedTable(spark, run.path(CURRENT_ROWS), _CURRENT_ROWS_SCHEMA, ["row_id"])
     table = SnapshotTable(spark, run.path(), MEAN_SCHEMA)
 
-    def to_records(batch: pa.RecordBatch) -> np.ndarray:
-        records = np.empty(batch.num_rows, record_type)
-        records["row_id"], records["vec"] = batch["row_id"].to_numpy(), as_dense_block(batch, width)
-        records["written_at"] = batch["written_at"].cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
-        return records
+    def update(batch: DataFrame, number: int) -> None:
+        if is_new_batch(current, number):
+            _merge_versions(current, RowMatrix(batch, width), number)
+        if (n := current.notes["ids"]) and is_new_batch(table, number):
+            means = np.array([[int(total, 16) / (n * UNITS_PER_ONE) for total in current.notes["sums"]]])
+            table.replace(labelled_vectors(spark, means, n=pa.array([n])).rows, batch=number)
 
-    def count_and_sums(records: np.ndarray) -> np.ndarray:
-        return np.append(len(records), records["vec"].sum(axis=0))
-
-    def present(total: np.ndarray) -> DataFrame:
-        return labelled_vectors(spark, total[None, 1:] / total[0], n=pa.array([int(total[0])])).rows
-
-    changes = contributions(versions, record_type, to_records, _newest_per_id, count_and_sums)
-    return run.start_updating(table, changes, keep_total(table, 1 + width, present))
+    return run.start_updating(table, versions.rows, update)
 
 
 def stream_transpose_times(
@@ -75,51 +83,55 @@ def stream_transpose_times(
     """Keep transpose(A) times B current, with the number `n` of record pairs, while both dense matrices arrive.
 
     All pairs of an id add up to the outer product of its two sums. So where a stream-stream join would
-    keep every record and emit every pair, this keeps one count and one sum per id and side.
+    keep every record and emit every pair, a streaming aggregation keeps one count and one sum per id and side.
+    A batch costs only the ids that it touches, however they are spread.
     """
     run = StreamRun(spark, output_path, pace)
-    widths = {"a": width_a, "b": width_b}
-    a = run.read(path_a, Layout.DENSE, width_a, finite=True, also=_KEYED, side="a").rows
-    b = run.read(path_b, Layout.DENSE, width_b, finite=True, also=_KEYED, side="b").rows
-    # The other side is empty, not null: Spark's conversion to Arrow is quadratic in a run of null arrays.
-    both = a.selectExpr("row_id", "vec AS a", "array() AS b").union(b.selectExpr("row_id", "array()", "vec"))
-    # Each side's vector starts with its record count.
-    record_type = np.dtype([("row_id", np.int64), *((side, float, (1 + width,)) for side, width in widths.items())])
+    a = run.read(path_a, Layout.DENSE, width_a, finite=True, also=KEYED, side="a")
+    b = run.read(path_b, Layout.DENSE, width_b, finite=True, also=KEYED, side="b")
+    # A leading 1 on each side counts its records, and so makes the first cell of the product count the pairs.
+    counted = (RowMatrix(side.rows.withColumn("vec", F.array_prepend("vec", 1.0)), side.width + 1) for side in (a, b))
+    arrivals = _side_by_side(*counted)
+    sums = F.array(*(F.sum(F.expr(term)) for term in element_terms("vec", arrivals.width)))
+    totals = arrivals.with_rows(arrivals.rows.groupBy("row_id").agg(sums.alias("vec")))
+    changes = _side_by_side(totals, arrivals)
     table = SnapshotTable(spark, run.path(), "row_id bigint, col_id bigint, n bigint, value double")
-
-    def to_records(batch: pa.RecordBatch) -> np.ndarray:
-        records = np.zeros(batch.num_rows, record_type)
-        records["row_id"] = batch["row_id"].to_numpy()
-        for side, width in widths.items():
-            on_side = batch[side].value_lengths().to_numpy() > 0
-            records[side][on_side] = np.insert(dense_block(batch[side].filter(on_side), width), 0, 1.0, axis=1)
-        return records
-
-    def product(records: np.ndarray) -> np.ndarray:
-        return records["a"].T @ records["b"]
-
-    def present(total: np.ndarray) -> DataFrame:
-        values = total.reshape(1 + width_a, 1 + width_b)[1:, 1:]
-        return grid(spark, n=np.full(values.shape, int(total[0])), value=values).where("n > 0").coalesce(1)
-
-    changes = contributions(both, record_type, to_records, _sums_per_id, product)
-    return run.start_updating(table, changes, keep_total(table, (1 + width_a) * (1 + width_b), present))
-
-
-def _newest_per_id(records: np.ndarray) -> np.ndarray:
-    """The greatest `written_at` wins, and then the greater vector. Only ids with rivals need that costly sort."""
-    _, winners, owners = np.unique(records["row_id"], return_index=True, return_inverse=True)
-    counts = np.bincount(owners)
-    contested = np.flatnonzero(counts[owners] > 1)
-    rivals = records.take(contested)
-    best_first = contested[np.lexsort((*-rivals["vec"].T[::-1], ~rivals["written_at"], rivals["row_id"]))]
-    winners[counts > 1] = best_first[run_starts(owners[best_first])]
-    return records.take(winners)
-
-
-def _sums_per_id(records: np.ndarray) -> np.ndarray:
-    _, firsts, owners = np.unique(records["row_id"], return_index=True, return_inverse=True)
-    sums, repeats = records.take(firsts), np.delete(np.arange(len(records)), firsts)
-    for side in ("a", "b"):
-        np.add.at(sums[side], owners[repeats], records[side][repeats])
-    return sums
+    height, width = 1 + width_a, 1 + width_b
+
+    def new_pairs(batch: pa.RecordBatch) -> np.ndarray:
+        block = dense_block(batch["vec"], 2 * (height + width))
+        total_a, total_b, new_a, new_b = np.split(block, np.cumsum([height, width, height]), axis=1)
+        return new_a.T @ total_b + (total_a - new_a).T @ new_b
+
+    def update(batch: DataFrame, number: int) -> None:
+        # Even a batch that was added before must be computed, because only that commits its state.
+        change = fold(add_rows(changes.with_rows(batch), ["row_id"]).keep().rows, new_pairs, np.add, height * width)
+        if change is not None and is_new_batch(table, number):
+            total = change + table.notes.get("total", 0.0)
+            product = grid(spark, n=np.full((width_a, width_b), int(total[0, 0])), value=total[1:, 1:])
+            table.replace(product.where("n > 0").coalesce(1), batch=number, total=total.tolist())
+
+    return run.start_updating(table, changes.rows, update, mode="update")
+
+
+def _side_by_side(left: RowMatrix, right: RowMatrix) -> RowMatrix:
+    """The records of both, each padded with zeros for the other's columns, so that summing by id joins them."""
+    padded = [
+        left.rows.select("row_id", F.concat("vec", F.array_repeat(F.lit(0.0), right.width)).alias("vec")),
+        right.rows.select("row_id", F.concat(F.array_repeat(F.lit(0.0), left.width), "vec").alias("vec")),
+    ]
+    return RowMatrix(DataFrame.union(*padded), left.width + right.width)
+
+
+def _merge_versions(current: KeyedTable, versions: RowMatrix, number: int) -> None:
+    """Merge a batch into the current rows, and note their new count and exact sums in the same commit."""
+    arrived, arrived_ids = materialize_counted(newest_rows(versions.rows), "arrived")
+    stored = Lookup(current.read(current.parts), "row_id", arrived_ids * _ID_ROW_BYTES)
+    before, known_ids = materialize_counted(newest_rows(stored.join(arrived.select("row_id"), "semi")), "replaced")
+    taken_out = before.withColumn("vec", F.transform("vec", lambda value: -value))
+    change = exact_column_sums(versions.with_rows(newest_rows(before.union(arrived)).union(taken_out)))
+    earlier = (int(total, 16) for total in current.notes.get("sums", ["0"] * versions.width))
+    sums = [hex(total + more) for total, more in zip(earlier, change)]
+    ids = current.notes.get("ids", 0) + arrived_ids - known_ids
+    current.merge(arrived, MergeRule.NEWEST, batch=number, ids=ids, sums=sums)
+    release(arrived, before)

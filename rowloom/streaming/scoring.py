@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from rowloom.functions.rules import KEYED
 from rowloom.matrix import Layout
 from rowloom.operators.projection import project_rows
 from rowloom.operators.scoring import dot_products
@@ -23,7 +24,7 @@ def stream_dot_products(
 ) -> StreamRun:
     """Append the scores of arriving rows against named weights, which are read once when the run starts."""
     run = StreamRun(spark, output_path, pace)
-    matrix = run.read(input_path, layout, width, finite=False).keep("row_id", "load_date")
+    matrix = run.read(input_path, layout, width, finite=False, also=KEYED).keep("row_id", "load_date")
     return run.start_appending(dot_products(matrix, read_weights(spark, weights_path, width)))
 
 
@@ -40,6 +41,6 @@ def stream_project_rows(
 ) -> StreamRun:
     """Append the coordinates of arriving rows in an existing reduced space, given by a stored offset and basis."""
     run = StreamRun(spark, output_path, pace)
-    matrix = run.read(input_path, layout, width, finite=True).keep("row_id")
+    matrix = run.read(input_path, layout, width, finite=True, also=KEYED).keep("row_id")
     basis = read_weights(spark, basis_path, width, finite=True)
     return run.start_appending(project_rows(matrix, basis, read_offset(spark, offset_path, width)))

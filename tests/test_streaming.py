@@ -3,12 +3,15 @@
 import shutil
 import time
 from datetime import datetime
+from fractions import Fraction
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from rowloom import Layout, read_offset, screen
 from rowloom.limits import BUCKET_ROWS
+from rowloom.operators.exact_sums import UNITS_PER_ONE, exact_column_sums
 from rowloom.plans.products import transpose_job
 from rowloom.queries import streams
 from rowloom.queries.shop import FEATURES, Shop
@@ -16,7 +19,7 @@ from rowloom.streaming.keyed import stream_cell_upsert, stream_current_means, st
 from rowloom.streaming.runs import Pace
 from rowloom.streaming.scoring import stream_project_rows
 from rowloom.streaming.summaries import stream_column_means
-from tests.builders import WEIGHTS, A, arrow, dense_table, scores_by_name, sparse_table, write
+from tests.builders import WEIGHTS, A, arrow, dense, dense_table, scores_by_name, sparse_table, write
 from tests.comparison import assert_same_rows, run_sql
 
 STREAMED_TABLES = ["dense_rows", "response_rows", "sparse_rows", "user_item_cells"]
@@ -115,3 +118,22 @@ def test_a_failing_query_stops_the_whole_run(spark, tmp_path):
     with pytest.raises(Exception, match="rows.parquet"):
         run.wait()
     assert not any(query.isActive for query in run.queries)
+
+
+def test_exact_sums_lose_no_digit_at_any_magnitude(spark):
+    powers = 2.0 ** np.arange(-1074, 1024)
+    rows = np.column_stack([powers, -np.nextafter(powers, 0), powers * np.random.default_rng(0).random(len(powers))])
+    assert exact_column_sums(dense(spark, rows)) == [sum(map(Fraction, column)) * UNITS_PER_ONE for column in rows.T]
+
+
+def test_scattered_ids_cost_about_as_much_as_neighbouring_ones(spark, tmp_path):
+    def seconds_for(name, row_id, count):
+        rows, out = str(tmp_path / name), str(tmp_path / f"{name}-out")
+        spark.range(count).selectExpr(f"{row_id} AS row_id", "array_repeat(1D, 6) AS vec").write.parquet(rows)
+        start = time.perf_counter()
+        assert stream_current_means(spark, rows, f"{out}/means", 6).wait().result().first().n == count
+        assert stream_transpose_times(spark, rows, rows, f"{out}/product", 6, 6).wait().result().first().n == count
+        return time.perf_counter() - start
+
+    neighbouring = seconds_for("neighbouring", "id", 50_000)
+    assert seconds_for("scattered", "xxhash64(id)", 50_000) < 2 * neighbouring
