@@ -3,6 +3,6 @@
 A job reads its inputs with their declared schema, writes the records it cannot use to `_quarantine` inside
 its output, and publishes that output all at once. Some options mean the same everywhere:
 
-* `layout` and `width` declare the input. What is not declared is found from the files.
+* `layout` and `width` declare the input. What is not declared is found from the files; see `inputs`.
 * `binary_keys` asks for sequence files of binary vectors, under keys of that type, instead of Parquet.
 """
