@@ -37,7 +37,7 @@ def piece_count(rows: Column, limit: int) -> Column:
 
 
 class Lookup:
-    """Joins `facts` with tables that have one row per key and about `table_bytes` bytes.
+    """Joins `facts` with tables that have one row per key, or a few, and about `table_bytes` bytes.
 
     A table within the broadcast limit is broadcast, and the facts stay where they are. A larger one is
     joined by shuffle, with the facts of each heavy key spread over salted copies of that key's row. The

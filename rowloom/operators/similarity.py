@@ -6,11 +6,12 @@ All take distinct cells and read them several times, so pass a stored or materia
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.cluster.joins import lookup_join
 from rowloom.cluster.scratch import materialize
+from rowloom.functions.hashing import uniform
 from rowloom.functions.outer_products import Cells, top_per_row
 from rowloom.operators.ordering import top_per_group
 from rowloom.operators.products import swap_axes
@@ -18,7 +19,6 @@ from rowloom.operators.sparse_product import Finish, keep_all, sparse_product
 
 # Cosines are ranked by this many decimals, so that the order of summation cannot decide a tie.
 COSINE_DECIMALS = 9
-_LEVELS_PER_DOUBLING = 4
 
 
 def similar_columns(cells: DataFrame, count: int) -> DataFrame:
@@ -27,47 +27,37 @@ def similar_columns(cells: DataFrame, count: int) -> DataFrame:
     Each cell takes the length of its column along, and the lengths divide only the finished dot products.
     Products that cancel are thus exactly zero, and the tiniest cosine is kept.
     """
-    normed = lookup_join(cells, materialize(_column_norms(cells), "column-norms"), "col_id")
+    normed = lookup_join(cells, materialize(_column_sizes(cells).drop("cells"), "column-norms"), "col_id")
     ranked = _strongest(normed, normed, count, _off_diagonal, COSINE_DECIMALS)
     return ranked.selectExpr("row_id AS col_id", "rank", "col_id AS other_id", "value AS cosine")
 
 
-def similar_columns_approx(cells: DataFrame, threshold: float, error: float = 0.095) -> DataFrame:
-    """Pairs `col_id < other_id` whose estimated `cosine` reaches `threshold`. No estimate is off by more than `error`.
+def similar_columns_approx(cells: DataFrame, threshold: float, floor: float = 0.125, seed: int = 0) -> DataFrame:
+    """Pairs `col_id < other_id` whose `cosine` reaches `threshold`. The cosines are exact, but pairs can be missed.
 
-    The terms in which the tails of two columns meet are left out; see `split_columns`. By the Cauchy-Schwarz
-    inequality they add up to at most `error`, although they are most of the terms.
+    Candidates come from the product of a `sample_cells`, and are then verified. A pair's estimate has a standard
+    deviation of at most about `floor * sqrt(cosine)`, so only pairs that close to the threshold are at risk.
     """
-    split = materialize(split_columns(cells, error), "split-columns")
-
-    def under(part: DataFrame, meets_tail: Column) -> DataFrame:
-        return part.select(F.struct("row_id", meets_tail.alias("in_tail")).alias("row_id"), "col_id", "value")
 
     def strong_pairs(found: Cells) -> Cells:
         return found.take((found.row_id < found.col_id) & (found.value >= threshold))
 
-    # Each row becomes two: its head cells meet all its cells, and its tail cells only its head cells.
-    partners = under(split, F.lit(False)).union(under(split.where(~F.col("in_tail")), F.lit(True)))
-    pairs = sparse_product(under(split, F.col("in_tail")), partners, strong_pairs, upper_only=True)
-    return pairs.withColumn("value", F.least("value", F.lit(1.0))).toDF("col_id", "other_id", "cosine")
+    columns = materialize(_column_sizes(cells).where(F.col("norm") > 0), "column-sizes")
+    unit = lookup_join(cells, columns, "col_id").selectExpr("row_id", "col_id", "value / norm AS value")
+    sample = sample_cells(unit, floor, seed)
+    candidates = materialize(sparse_product(sample, sample, strong_pairs, upper_only=True), "candidates")
+    return _exact_cosines(unit, candidates, columns).where(F.col("cosine") >= threshold)
 
 
-def split_columns(cells: DataFrame, tail_share: float) -> DataFrame:
-    """Columns scaled to length 1, in which the cells `in_tail` hold at most that share of the squared length.
+def sample_cells(unit: DataFrame, floor: float, seed: int = 0) -> DataFrame:
+    """Importance sampling of columns of length 1, in the manner of Zadeh and Carlsson (2013).
 
-    The tail takes the cells that cost the most for what they weigh: small ones, in long rows. They are chosen
-    from a histogram per column, so a popular column is never sorted.
+    A cell smaller than `floor` is raised to it or dropped, at odds that keep its expected value. A column of n
+    cells keeps at most about `sqrt(n) / floor` of them.
     """
-    lengths = materialize(cells.groupBy("row_id").agg(F.count("*").alias("row_length")), "row-lengths")
-    level = F.floor(_LEVELS_PER_DOUBLING * (2 * F.log2(F.abs("value")) - F.log2("row_length")))
-    levelled = lookup_join(cells, lengths, "row_id").withColumn("level", level)
-    histogram = levelled.groupBy("col_id", "level").agg(F.sum(F.col("value") * F.col("value")).alias("squares"))
-    column = Window.partitionBy("col_id")
-    sums = {"total": F.sum("squares").over(column), "so_far": F.sum("squares").over(column.orderBy("level"))}
-    cuts = histogram.withColumns(sums).where(F.col("so_far") > tail_share * F.col("total")).groupBy("col_id")
-    cuts = materialize(cuts.agg(F.min("level").alias("head_level"), F.sqrt(F.max("total")).alias("length")), "cuts")
-    joined = lookup_join(levelled, cuts, "col_id", like=cells)
-    return joined.selectExpr("row_id", "col_id", "value / length AS value", "level < head_level AS in_tail")
+    size = F.abs("value")
+    kept = unit.where(uniform(seed, "row_id", "col_id") * floor < size)
+    return kept.withColumn("value", F.signum("value") * F.greatest(size, F.lit(floor)))
 
 
 def recommend(cells: DataFrame, neighbours: int, count: int) -> DataFrame:
@@ -85,8 +75,21 @@ def recommend(cells: DataFrame, neighbours: int, count: int) -> DataFrame:
     return ranked.select("row_id", "rank", "col_id", F.col("value").alias("score"))
 
 
-def _column_norms(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("col_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+def _column_sizes(cells: DataFrame) -> DataFrame:
+    norm = F.sqrt(F.sum(F.col("value") * F.col("value")))
+    return cells.groupBy("col_id").agg(norm.alias("norm"), F.count("*").alias("cells"))
+
+
+def _exact_cosines(unit: DataFrame, pairs: DataFrame, columns: DataFrame) -> DataFrame:
+    """The cells of each pair's shorter column look for partners in the longer one."""
+    sized = pairs
+    for key in ("row_id", "col_id"):
+        sized = lookup_join(sized, columns.selectExpr(f"col_id AS {key}", f"cells AS {key}_cells"), key, like=pairs)
+    ordered = F.expr("if(row_id_cells <= col_id_cells, array(row_id, col_id), array(col_id, row_id))")
+    probes = lookup_join(unit, sized.select(ordered[0].alias("col_id"), ordered[1].alias("other_id")), "col_id")
+    terms = probes.join(unit.toDF("row_id", "other_id", "other_value").hint("merge"), ["row_id", "other_id"])
+    pair = F.least("col_id", "other_id").alias("col_id"), F.greatest("col_id", "other_id").alias("other_id")
+    return terms.groupBy(*pair).agg(F.least(F.sum(F.col("value") * F.col("other_value")), F.lit(1.0)).alias("cosine"))
 
 
 def _off_diagonal(found: Cells) -> Cells:

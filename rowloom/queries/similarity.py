@@ -11,7 +11,7 @@ from rowloom.queries.shop import Shop
 SIMILAR_PER_ITEM = 10
 NEIGHBOURS_PER_ITEM = 20
 ITEMS_PER_USER = 10
-# Below the cosine of 0.3 that counts as strong by more than the error of an estimate, so no such pair is missed.
+# Well below the cosine of 0.3 that counts as strong, so that sampling noise rarely hides such a pair.
 REPORTED_COSINE = 0.2
 
 SIMILAR_ITEMS_SQL = sql.statement(
@@ -33,7 +33,7 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strongly_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of strongly similar items, with cosines estimated from the few terms that weigh the most."""
+    """The pairs of strongly similar items, found in a sample of their users and then verified on all."""
     pairs = similar_columns_approx(Shop(spark, data_dir).interest_cells(), REPORTED_COSINE)
     return pairs.withColumnRenamed("col_id", "item_id")
 

@@ -11,7 +11,7 @@ import rowloom
 from rowloom.errors import ShapeError
 from rowloom.limits import MODEL_BYTES, TILE_TERMS
 from rowloom.operators.products import gram_times
-from rowloom.operators.similarity import similar_columns, similar_columns_approx, split_columns
+from rowloom.operators.similarity import sample_cells, similar_columns, similar_columns_approx
 from rowloom.operators.sparse_product import parcels, plan_tiles, self_pairs, sparse_product
 from tests.builders import WEIGHTS, A, B, P, S, arrow, as_lists, cells, dense, sparse
 
@@ -125,12 +125,12 @@ def test_columns_whose_products_cancel_are_not_similar(spark, any_scale):
     assert similar_columns(cells(spark, orthogonal), 3).collect() == []
 
 
-def test_estimated_cosines_of_very_popular_columns_are_close(spark):
+def test_sampled_pairs_of_very_popular_columns_get_their_exact_cosines(spark):
     ratings = np.random.default_rng(0).integers(0, 3, (20_000, 4))
     unit = ratings / np.linalg.norm(ratings, axis=0)
     pairs = similar_columns_approx(cells(spark, ratings), threshold=0.2).collect()
     errors = [abs(pair.cosine - unit[:, pair.col_id] @ unit[:, pair.other_id]) for pair in pairs]
-    assert len(errors) == 6 and 1e-6 < max(errors) < 0.1
+    assert len(errors) == 6 and max(errors) < 1e-12
 
 
 def test_the_tiniest_positive_cosine_is_kept(spark, any_scale):
@@ -139,19 +139,17 @@ def test_the_tiniest_positive_cosine_is_kept(spark, any_scale):
     assert found == [(item, 1, item ^ 1, pytest.approx(1e-14, rel=1e-12, abs=0)) for item in range(8)]
 
 
-def test_estimated_cosines_keep_their_bound_with_a_fraction_of_the_terms(spark, any_scale):
+def test_strong_pairs_are_found_with_a_fraction_of_the_terms(spark, any_scale):
     random = np.random.default_rng(0)
-    activity = np.where(np.arange(1500) < 10, 0.9, 0.04)[:, None]
-    ratings = random.integers(1, 6, (1500, 60)) * (random.random((1500, 60)) < activity)
-    ratings[:, 1::4] += ratings[:, ::4]
+    activity = np.where(np.arange(3000) < 10, 0.9, 0.06)[:, None]
+    ratings = random.integers(1, 6, (3000, 40)) * (random.random((3000, 40)) < activity)
+    ratings[:, 1::4] += ratings[:, ::4] // 2
     unit = ratings / np.linalg.norm(ratings, axis=0)
-    estimates = similar_columns_approx(cells(spark, ratings), threshold=0.2).collect()
-    assert {pair[:2] for pair in estimates} >= set(zip(*np.nonzero(np.triu(unit.T @ unit, 1) >= 0.3))) != set()
-    assert all(abs(cosine - unit[:, item] @ unit[:, other]) <= 0.095 for item, other, cosine in estimates)
-
-    per_row = split_columns(cells(spark, ratings), 0.095).groupBy("row_id").agg(F.count("*"), F.count_if("in_tail"))
-    _, lengths, tails = np.array(per_row.collect()).T
-    assert (lengths @ (lengths + 1) - tails @ (tails + 1)) / 2 < 0.4 * lengths @ lengths
+    found = similar_columns_approx(cells(spark, ratings), threshold=0.2).collect()
+    assert {pair[:2] for pair in found} >= set(zip(*np.nonzero(np.triu(unit.T @ unit, 1) >= 0.3))) != set()
+    assert_allclose([pair.cosine for pair in found], [unit[:, item] @ unit[:, other] for item, other, _ in found])
+    lengths = sample_cells(cells(spark, unit), 0.125).groupBy("row_id").count().toArrow()["count"].to_numpy()
+    assert lengths @ lengths < 0.4 * np.square(np.count_nonzero(ratings, axis=1)).sum()
 
 
 @pytest.mark.parametrize("tile_terms", [10_000, 25_000], ids=["heavy rows", "light rows"])
