@@ -9,15 +9,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 import rowloom
 from rowloom.functions.blocks import sparse_block
-from rowloom.functions.outer_products import (
-    Cells,
-    Segments,
-    add_outer_products,
-    band_of,
-    open_parcels,
-    route_to_tiles,
-    top_per_row,
-)
+from rowloom.functions.outer_products import Cells, Segments, Tiling, finish_tile, pack_parcels, top_per_row
 from tests.builders import as_lists, cells, dense, sparse, sparse_table, vectors
 
 on_spark = settings(max_examples=5, deadline=None, derandomize=True, database=None)
@@ -60,18 +52,20 @@ def test_sparse_blocks_multiply_like_arrays(a, b):
 
 
 @locally
-@given(matrices, matrices, st.integers(1, 6), st.booleans())
-def test_each_cell_of_a_product_is_finished_in_exactly_one_tile(a, b, tiles, upper_only):
+@given(matrices, matrices, st.integers(1, 6), st.sets(st.integers(0, 30)), st.booleans())
+def test_each_cell_of_a_product_is_finished_in_exactly_one_tile(a, b, tiles, heavy, upper_only):
     left, right = (Segments.from_lists(sparse_table(array)["entries"].combine_chunks()) for array in (a, b))
-    routed = list(route_to_tiles(left, band_of(left.col_ids, tiles), right, upper_only))
+    tiling = Tiling(tiles, tiles * len(heavy), np.array(sorted(heavy), int), np.arange(1, len(heavy) + 1))
+    # Two tasks with the same segments, so that every tile has to add up what both send.
+    routed = list(pack_parcels(left, right, tiling, upper_only)) * 2
     product = np.zeros((a.shape[1], b.shape[1]))
     for tile in {tile for batch in routed for tile in batch["tile"].to_pylist()}:
         received = pa.Table.from_batches([batch.filter(batch["tile"].to_numpy() == tile) for batch in routed])
-        for found in add_outer_products(*open_parcels(received)):
+        for found in finish_tile(received, False, upper_only):
             assert found.value.all() and not product[found.row_id, found.col_id].any()
             product[found.row_id, found.col_id] = found.value
     wanted = np.triu if upper_only else np.asarray
-    assert_array_equal(wanted(product), wanted(a.T @ b))
+    assert_array_equal(product, wanted(2 * a.T @ b))
 
 
 @locally
