@@ -33,6 +33,8 @@ PATTERNS = (
     SecretPattern("hex", "[0-9a-f]{24,}"),
 )
 RANDOM = "random"
+# Testing a token takes some 200 bytes per character, so longer runs, such as embedded images, are cut into parts.
+MAX_TOKEN_LENGTH = 4096
 
 _TOKEN_CHARACTER = "[a-zA-Z0-9+/_-]"
 
@@ -46,24 +48,31 @@ def scan_secrets(
     """For every row, its `doc_id` and its `spans`: each a `kind`, a `start` and an exclusive `end`, in code points.
 
     Each pattern gives its leftmost matches that do not overlap. Every run of `min_token_length` or more base64
-    characters also takes the tests of `randomness`. Those that pass become spans of the kind `random`, unless a
-    pattern found just the same span. Spans are ordered by start, then as the patterns are, with `random` last.
+    characters also takes the tests of `randomness`, a very long one part by part. Those that pass become spans of
+    the kind `random`, unless a pattern found just the same span. Spans are ordered by start, then as the patterns
+    are, with `random` last.
 
     A text without secrets has an empty list. Null ids pass through, and repeated rows get equal spans. The texts
     are read once and never shuffled.
     """
-    if min_token_length < 2:
-        raise ValueError("randomness can only be tested on tokens of two or more characters")
-    kinds = [*patterns, SecretPattern(RANDOM, f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{min_token_length},}}")]
+    if not 2 <= min_token_length <= MAX_TOKEN_LENGTH:
+        raise ValueError(f"min_token_length must be from 2 to {MAX_TOKEN_LENGTH}")
+    kinds = [*patterns, _token_pattern(min_token_length)]
     scanned = materialize(_find_all(ids_and_texts(docs), kinds), "secret-candidates")
 
     candidates = scanned.select("row", F.inline("candidates")).withColumn("length", F.length("token"))
     tested = materialize(with_randomness(candidates).drop("token"), "secret-tests")
     passed = random_tokens(tested, false_discovery_rate).groupBy("row").agg(F.collect_list("place").alias("random"))
 
-    added = F.array_except(F.coalesce("random", F.array()), F.flatten("places"))
-    spans = _ordered_spans(F.concat("places", F.array(added)), [pattern.kind for pattern in kinds])
-    return scanned.join(passed, "row", "left").select("doc_id", spans.alias("spans"))
+    places = F.concat("places", F.array(F.coalesce("random", F.array())))
+    ordered = scanned.join(passed, "row", "left").withColumn("ordered", _in_order(places))
+    return ordered.select("doc_id", _named_spans(F.col("ordered"), [pattern.kind for pattern in kinds]).alias("spans"))
+
+
+def _token_pattern(min_length: int) -> SecretPattern:
+    """The last part of a long run takes along a rest that would be too short by itself."""
+    part = f"{_TOKEN_CHARACTER}{{{min_length},{MAX_TOKEN_LENGTH}}}+"
+    return SecretPattern(RANDOM, f"{part}(?:{_TOKEN_CHARACTER}{{1,{min_length - 1}}}+(?!{_TOKEN_CHARACTER}))?")
 
 
 def _find_all(texts: DataFrame, patterns: Sequence[SecretPattern]) -> DataFrame:
@@ -111,11 +120,23 @@ def _finds(ends: Column, pattern: SecretPattern) -> Column:
     return F.when(ends.isNotNull(), long_enough).otherwise(F.array())
 
 
-def _ordered_spans(places_by_kind: Column, kinds: list[str]) -> Column:
+def _in_order(places_by_kind: Column) -> Column:
     def ranked(places: Column, rank: Column) -> Column:
         return F.transform(places, lambda at: F.struct(at["start"], rank.alias("rank"), at["end"]))
 
+    return F.sort_array(F.flatten(F.transform(places_by_kind, ranked)))
+
+
+def _named_spans(ordered: Column, kinds: list[str]) -> Column:
+    """Leaves out spans of the last kind that repeat another, which the order puts just a few places before them."""
+    last = len(kinds) - 1
+
+    def is_new(span: Column, index: Column) -> Column:
+        earlier = F.slice(ordered, F.greatest(index - last, F.lit(0)) + 1, F.least(index, F.lit(last)))
+        repeats = F.exists(earlier, lambda other: other.dropFields("rank") == span.dropFields("rank"))
+        return (span["rank"] < last) | ~repeats
+
     def named(span: Column) -> Column:
         return F.struct(F.lit(kinds)[span["rank"]].alias("kind"), span["start"], span["end"])
 
-    return F.transform(F.sort_array(F.flatten(F.transform(places_by_kind, ranked))), named)
+    return F.transform(F.filter(ordered, is_new), named)

@@ -7,7 +7,7 @@ from collections import Counter
 
 from rowloom.llm import queries
 from rowloom.llm.randomness import ENCODINGS, random_tokens, with_randomness
-from rowloom.llm.secret_scan import scan_secrets
+from rowloom.llm.secret_scan import MAX_TOKEN_LENGTH, scan_secrets
 from tests.llm.made_up_corpus import ODD_ROWS, documents
 
 PLAIN_PATTERNS = [
@@ -78,6 +78,19 @@ def test_random_keys_are_found_and_long_words_are_not(spark):
     assert [token for n, token in enumerate(NOT_RANDOM, len(keys)) if found[n]] == []
 
 
+def test_a_very_long_run_is_tested_whole_in_parts(spark):
+    run = "".join(random.Random(3).choices(ENCODINGS["base64"][1], k=3 * MAX_TOKEN_LENGTH + 5))
+    [row] = scan_secrets(documents(spark, [(1, run)]), patterns=()).collect()
+    cuts = [0, MAX_TOKEN_LENGTH, 2 * MAX_TOKEN_LENGTH, len(run)]
+    assert spans_of(row, random_ones=True) == [("random", start, end) for start, end in zip(cuts, cuts[1:])]
+
+
+def test_a_random_token_is_not_reported_twice(spark):
+    key = "".join(random.Random(4).choices(ENCODINGS["base62"][1], k=40))
+    [row] = scan_secrets(documents(spark, [(1, f"token: {key} {key}")])).collect()
+    assert list(map(tuple, row.spans)) == [("assign", 7, 47), ("random", 48, 88)]
+
+
 def test_p_values_of_random_tokens_are_spread_evenly(spark):
     generator = random.Random(2)
     rows = [(name, "".join(generator.choices(ENCODINGS[name][1], k=300))) for name in ENCODINGS for _ in range(150)]
