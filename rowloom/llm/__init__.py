@@ -1,8 +1,8 @@
 """Operators that turn raw documents into training data for language models.
 
 They read the columns `doc_id` (an integer) and `text` of a DataFrame, and ignore all others whatever their
-names. A null text counts as empty, texts of any length are read whole, and an empty table gives an empty
-result. Each operator states what becomes of null ids and of repeated rows.
+names. A null text counts as empty, bytes that are not UTF-8 count as U+FFFD, texts of any length are read whole,
+and an empty table gives an empty result. Each operator states what becomes of null ids and of repeated rows.
 
 Nothing else in the library depends on this package.
 """

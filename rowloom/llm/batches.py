@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rowloom.cluster.tasks import map_batches, ship_package
+from rowloom.llm.documents import readable
 
 # NumPy's temporaries are many times the text that they come from, so kernels see this much at a time.
 SLICE_BYTES = 1 << 20
@@ -58,7 +59,7 @@ def map_texts(text: Column, function: Callable[[pa.Array], Sequence | np.ndarray
         sizes = pc.binary_length(texts).to_numpy()
         return pa.concat_arrays([pa.array(function(texts[rows])) for rows in slice_bounds(sizes)])
 
-    return F.arrow_udf(apply, result_type)(F.coalesce(text.cast("string"), F.lit("")))
+    return F.arrow_udf(apply, result_type)(readable(text))
 
 
 def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,12 @@ def id_column() -> Column:
 
 
 def text_column() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    return readable(F.col("text")).alias("text")
+
+
+def readable(text: Column) -> Column:
+    """Null becomes empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

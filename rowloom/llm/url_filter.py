@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rowloom.cluster.tasks import map_batches
 from rowloom.limits import require_fits_in_task
 from rowloom.llm.batches import byte_set, byte_view
-from rowloom.llm.documents import lower_ascii
+from rowloom.llm.documents import lower_ascii, readable
 
 Verdict = Literal["allow", "block"]
 
@@ -92,7 +92,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: Verdict = "a
         judged = batch.drop_columns("canonical").append_column("rule", rule_names.take(first))
         yield judged.append_column("verdict", rule_verdicts.take(first))
 
-    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
+    url = readable(F.col("url"))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     parts = pages.select(F.col("page_id").cast("bigint"), lower_ascii(host).alias("host"), path.alias("path"))
     schema = "page_id bigint, host string, path string, rule string, verdict string"

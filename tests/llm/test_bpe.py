@@ -79,6 +79,12 @@ def test_odd_rows_and_no_rows_decode_to_themselves(odd_docs, no_docs, path, pack
     assert bpe.decode(bpe.encode(no_docs, path, packed), path).collect() == []
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, path):
+    # A text that was cut in the middle of a character, made up for the test.
+    docs = spark.createDataFrame([(1, b"caf\xc3 ok")], "doc_id int, text binary")
+    assert bpe.encode_and_decode(docs, path).first().decoded == "caf\ufffd ok"
+
+
 def test_broken_sequences_decode_like_the_library_does(spark, path, library):
     sequences = [library.encode("😀 ok").ids[1:], [50256, 64, 99_999], []]
     rows = [*enumerate(sequences), (3, None), (4, [None, -1, 64])]
