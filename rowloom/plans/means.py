@@ -21,7 +21,6 @@ from rowloom.plans.inputs import load_labelled_rows, load_rows, require_rows, sc
 from rowloom.plans.one_scan import REJECTED, ScannedMeans, scan_means, with_stand_ins, write_apart
 from rowloom.plans.stages import Stages
 from rowloom.sources.binary_vectors import KeyType, stage_binary_vectors
-from rowloom.sources.matrices import read_records
 from rowloom.sources.output import StagedOutput, staged_output
 from rowloom.sources.side_files import SINGLE_VECTOR_KEY, as_offset_file, offset_file, offset_width, read_offset
 
