@@ -20,6 +20,18 @@ SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
 WHITE_SPACE = b" \t\n\v\f\r"
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few slices at a time, unless the session has a setting of its own.
+
+    A default batch of documents takes tens of megabytes, and is held several times outside the heap on both sides.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def byte_set(members: bytes) -> np.ndarray:
     """A table that says for each byte value whether it is among `members`."""
@@ -48,12 +60,15 @@ def map_slices(
     schema: str,
     columns: Sequence[str] = ("text",),
 ) -> DataFrame:
+    prefer_small_batches(frame.sparkSession)
     return map_batches(frame, lambda batch: map(function, slices(batch, columns)), schema)
 
 
 def map_texts(text: Column, function: Callable[[pa.Array], Sequence | np.ndarray], result_type: str) -> Column:
     """A column with one value per text, computed a slice at a time. A null text counts as empty."""
-    ship_package(SparkSession.active())
+    spark = SparkSession.active()
+    ship_package(spark)
+    prefer_small_batches(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         sizes = pc.binary_length(texts).to_numpy()

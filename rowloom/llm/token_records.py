@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rowloom.cluster.files import SharedPath
 from rowloom.cluster.scratch import materialize, release
 from rowloom.cluster.tasks import map_batches, map_partitions
-from rowloom.llm.batches import offsets_of, slice_bounds, slices
+from rowloom.llm.batches import offsets_of, prefer_small_batches, slice_bounds, slices
 from rowloom.llm.documents import ids_and_texts
 from rowloom.llm.framing import frame_record, read_record
 from rowloom.llm.token_ids import TOKEN, TokenIds, share_tokenizer, token_ids_field
@@ -44,6 +44,7 @@ def write_token_records(
     all at once, and a repeated task writes the same shards again.
     """
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     definition = share_tokenizer(spark, tokenizer_path)
     order = ["doc_id", F.xxhash64("text")]
     ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
