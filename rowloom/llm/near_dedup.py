@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.cluster.scratch import materialize, materialize_counted, release
-from rowloom.llm.batches import binary_array, map_slices
+from rowloom.llm.batches import map_slices
 from rowloom.llm.documents import join_decisions, kept_documents, row_key, sha256_bytes, text_column
 from rowloom.llm.joins import join_groups
 from rowloom.llm.near_links import NearSettings, link_classes, shared_buckets
@@ -37,9 +37,7 @@ def drop_near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings(
 def _classified_rows(docs: DataFrame, settings: NearSettings) -> DataFrame:
     rows, all_rows = materialize_counted(_sketches(docs, settings), "sketches")
     by_text = rows.groupBy("content").agg(
-        F.min("identifier").alias("identifier"),
-        F.count("*").alias("copies"),
-        *(F.first(name).alias(name) for name in ("buckets", "signature")),
+        F.min("identifier").alias("identifier"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
     )
     nodes = materialize(by_text.withColumn("node", F.monotonically_increasing_id()), "nodes")
     members, member_rows = materialize_counted(shared_buckets(nodes, all_rows * settings.bands), "bucket-members")
@@ -67,16 +65,16 @@ def _key() -> Column:
 
 
 def _sketches(docs: DataFrame, settings: NearSettings) -> DataFrame:
-    """Per row its `buckets`, and a `signature` that keeps one byte of each register."""
+    """Per row the hash of its `content`, its `buckets`, and a unique `identifier` that is smallest for the keeper."""
 
     def sketch(rows: pa.RecordBatch) -> pa.RecordBatch:
-        registers = signatures(weighted_shingles(rows["text"], settings.shingle_words), settings.registers)
+        shingles = weighted_shingles(rows["text"], settings.shingle_words)
+        registers = signatures(shingles, settings.bands * settings.band_rows)
         starts = np.arange(rows.num_rows + 1, dtype=np.int32)
         buckets = pa.ListArray.from_arrays(starts * settings.bands, band_keys(registers, settings.bands).ravel())
-        signature = binary_array(registers.astype(np.uint8).ravel(), starts * settings.registers)
-        return rows.drop_columns("text").append_column("buckets", buckets).append_column("signature", signature)
+        return rows.drop_columns("text").append_column("buckets", buckets)
 
-    schema = "doc_id bigint, content binary, buckets array<bigint>, signature binary"
+    schema = "doc_id bigint, content binary, buckets array<bigint>"
     sketched = map_slices(docs.select(_key(), text_column()).select("key.*", "text"), sketch, schema)
     order = [F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("content").alias("tie")]
     identifier = F.struct(*order, F.monotonically_increasing_id().alias("row"))
@@ -84,10 +82,10 @@ def _sketches(docs: DataFrame, settings: NearSettings) -> DataFrame:
 
 
 def _fetch_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """`node`, `signature` and `text`, taken from the first row of each node."""
-    keyed = nodes.select("*", "identifier.doc_id").select(row_key(F.col("content")), "node", "signature")
+    """`node` and `text`, taken from the first row of each node."""
+    keyed = nodes.select("*", "identifier.doc_id").select(row_key(F.col("content")), "node")
     wanted = materialize(keyed, "wanted")
     found = join_decisions(docs.select("doc_id", text_column()), _key(), wanted, "inner")
-    texts = materialize(found.select("node", "signature", "doc.text").distinct(), "texts")
+    texts = materialize(found.select("node", "doc.text").distinct(), "texts")
     release(wanted)
     return texts

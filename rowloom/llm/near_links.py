@@ -1,32 +1,37 @@
 """From the buckets of ProbMinHash bands to classes of texts, without listing the pairs of a bucket.
 
-1. Each bucket's most central text is verified against the others. That links groups of copies of any size.
-2. A bucket stays open while its other texts are in different classes, typically because they share a passage.
-   A text with too much weight on shingles that no other class has cannot link, and leaves. This bound is exact.
-3. What remains is compared by signature, in tiles of bounded size, and the close pairs are verified.
+1. Each bucket's most central text is its pivot. All texts with one pivot form a star, and are verified against
+   it. That links groups of copies of any size, with one comparison per copy.
+2. A star stays open while its texts are in different classes, typically because they share a passage. A text
+   with too much weight on shingles that no other class has cannot link, and leaves. This bound is exact.
+3. The texts that remain meet in tiles of bounded size, which return only the links that join classes.
 
-No bucket is capped or skipped, so the classes are those that verifying all close pairs would give.
+No bucket is capped or skipped, so no link is lost between texts that share a band.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowloom.cluster.joins import salted_join
 from rowloom.cluster.scratch import materialize_counted, release
 from rowloom.cluster.tasks import map_groups
-from rowloom.llm.batches import byte_view, map_slices, owners_of, segment_sums
+from rowloom.functions.blocks import factorize
+from rowloom.llm.batches import SLICE_ROWS, map_slices, owners_of
 from rowloom.llm.components import connected_components
-from rowloom.llm.probminhash import probability_jaccard, weighted_shingles
+from rowloom.llm.probminhash import Shingles, probability_jaccard, weighted_shingles
 
+_LINKS_SCHEMA = "left bigint, right bigint"
+_BLOCK_BYTES = 2 << 20
+_SHINGLES_PER_PRODUCT = 4096
 _ROUNDING = 1e-9
+_SINGLE_PRECISION_ROUNDING = 1e-3
 
 
 @dataclass(frozen=True)
@@ -34,32 +39,23 @@ class NearSettings:
     """Texts are linked if the probability Jaccard similarity of their shingles is at least `threshold`.
 
     With the defaults, the bands miss a pair right at the threshold with probability 3e-6, and one at 0.9 with 4e-13.
+    A tile compares two blocks of about `tile_texts` texts, or fewer long ones.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     band_rows: int = 5
-    tile_texts: int = 1024
+    tile_texts: int = 512
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows, self.tile_texts) < 1:
+        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows) < 1:
             raise ValueError("the threshold must be above 0 and at most 1, and all sizes positive")
+        if not 0 < self.tile_texts <= SLICE_ROWS:
+            raise ValueError(f"tile_texts must be from 1 to {SLICE_ROWS}")
 
-    @property
-    def registers(self) -> int:
-        return self.bands * self.band_rows
-
-    @property
-    def min_agreement(self) -> float:
-        """Equal registers that make a pair close. A pair at the threshold has more, by five standard deviations."""
-        expected = self.registers * self.threshold
-        return expected - 5 * math.sqrt(expected * (1 - self.threshold))
-
-    @property
-    def max_private_odds(self) -> float:
-        """If two texts hold the odds p and q of their weight alone, their similarity is at most 1 / (1 + p + q)."""
-        return 1 / self.threshold - 1 + _ROUNDING
+    def links(self, shingles: Shingles, left: int, right: int) -> bool:
+        return probability_jaccard(shingles.of_text(left), shingles.of_text(right)) >= self.threshold - _ROUNDING
 
 
 def shared_buckets(nodes: DataFrame, most_rows: int) -> DataFrame:
@@ -71,104 +67,127 @@ def shared_buckets(nodes: DataFrame, most_rows: int) -> DataFrame:
 
 
 def link_classes(members: DataFrame, member_rows: int, texts: DataFrame, settings: NearSettings) -> DataFrame:
-    """`node` and `root` for `shared_buckets`, given the `text` and the `signature` of each of their nodes."""
+    """`node` and `root` for `shared_buckets`, given the `text` of each of their nodes."""
     pivots = members.groupBy("bucket").agg(F.max_by("node", F.struct("centrality", "node")).alias("pivot"))
-    others = salted_join(members, pivots, "bucket", most_rows=member_rows).where("node != pivot").drop("centrality")
-    others, rows = materialize_counted(others, "bucket-stars")
-    stars = others.select(F.col("node").alias("left"), F.col("pivot").alias("right"))
-    classes = connected_components(_verified(stars, texts, settings))
+    rays = salted_join(members, pivots, "bucket", most_rows=member_rows).where("node != pivot").select("node", "pivot")
+    stars, rows = materialize_counted(rays.distinct(), "stars")
+    classes = connected_components(_links_to_pivots(stars, rows, texts, settings))
 
-    undecided, rows = materialize_counted(_open_buckets(others, rows, classes), "open-buckets")
-    release(others)
+    undecided, rows = materialize_counted(_open_stars(stars, rows, classes), "open-stars")
+    release(stars)
     if not rows:
         return classes
-    doubtful = _doubtful_texts(undecided, texts, settings)
-    remaining, rows = materialize_counted(undecided.join(doubtful, "node"), "doubtful")
+    remaining, rows = materialize_counted(_doubtful(undecided, texts, settings).join(texts, "node"), "doubtful")
     release(undecided)
     if not rows:
         return classes
-    bridges, found = materialize_counted(_verified(_close_pairs(remaining, rows, settings), texts, settings), "bridges")
+    tiles = _tiles(remaining, rows, settings)
+    links = map_groups(tiles, "tile", lambda batches: _link_tile(batches, settings), _LINKS_SCHEMA)
+    bridges, found = materialize_counted(links, "bridges")
     release(remaining)
     return connected_components(bridges.union(classes)) if found else classes
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
-    """The distinct pairs of `left` and `right` whose exact similarity reaches the threshold."""
-
-    def verify(rows: pa.RecordBatch) -> pa.RecordBatch:
-        sides = pa.concat_arrays([rows["left_text"], rows["right_text"]]).dictionary_encode()
+def _links_to_pivots(stars: DataFrame, rows: int, texts: DataFrame, settings: NearSettings) -> DataFrame:
+    def verify(pairs: pa.RecordBatch) -> pa.RecordBatch:
+        sides = pa.concat_arrays([pairs["text"], pairs["pivot_text"]]).dictionary_encode()
         shingles = weighted_shingles(sides.dictionary, settings.shingle_words)
-        numbers = sides.indices.to_numpy().reshape(2, -1).T
-        similarity = [probability_jaccard(shingles.of_text(left), shingles.of_text(right)) for left, right in numbers]
-        return rows.select(["left", "right"]).filter(np.array(similarity) >= settings.threshold - _ROUNDING)
+        linked = [settings.links(shingles, *numbers) for numbers in sides.indices.to_numpy().reshape(2, -1).T]
+        return pa.record_batch({"left": pairs["node"], "right": pairs["pivot"]}).filter(linked)
 
-    pairs, count = materialize_counted(pairs.distinct(), "pairs")
-    joined = pairs
-    for side in ("left", "right"):
-        own_text = texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_text"))
-        joined = salted_join(joined, own_text, side, most_rows=count, like=pairs)
-    return map_slices(joined, verify, "left bigint, right bigint", ("left_text", "right_text"))
+    pivot_texts = texts.selectExpr("node AS pivot", "text AS pivot_text")
+    joined = salted_join(stars.join(texts, "node"), pivot_texts, "pivot", most_rows=rows, like=stars)
+    return map_slices(joined, verify, _LINKS_SCHEMA, ("text", "pivot_text"))
 
 
-def _open_buckets(others: DataFrame, rows: int, classes: DataFrame) -> DataFrame:
-    """`bucket`, `node` and `root` in the buckets that hold several classes even without their pivot."""
-    labelled = others.join(classes, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-    mixed = labelled.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
-    return salted_join(labelled, mixed, "bucket", "semi", rows, like=others)
+def _open_stars(stars: DataFrame, rows: int, classes: DataFrame) -> DataFrame:
+    """`pivot`, `node` and `root` in the stars whose nodes are in several classes."""
+    labelled = stars.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = labelled.groupBy("pivot").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
+    return salted_join(labelled, mixed, "pivot", "semi", rows, like=stars)
 
 
-def _doubtful_texts(undecided: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
-    """The nodes that the bound leaves in doubt, with the `odds` of their weight on shingles of their class alone."""
+def _doubtful(undecided: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
+    """A similarity cannot exceed the share of either text's weight that lies on shingles of the other."""
 
     def spell_out(rows: pa.RecordBatch) -> pa.RecordBatch:
         shingles = weighted_shingles(rows["text"], settings.shingle_words)
-        owners = owners_of(shingles.offsets)
-        shares = shingles.weights / segment_sums(shingles.weights, shingles.offsets)[owners]
-        holders = rows.select(["node", "root"]).take(owners)
-        return holders.append_column("shingle", shingles.hashes.view(np.int64)).append_column("share", shares)
+        holders = rows.select(["node", "root"]).take(owners_of(shingles.offsets))
+        return holders.append_column("shingle", shingles.hashes.view(np.int64)).append_column("share", shingles.shares)
 
-    involved = texts.join(undecided.select("node", "root").distinct(), "node").select("node", "root", "text")
+    involved = texts.join(undecided.select("node", "root").distinct(), "node")
     uses = map_slices(involved, spell_out, "node bigint, root bigint, shingle bigint, share double")
     common = uses.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("common")).where("common")
-    odds = salted_join(uses, common, "shingle", "semi").groupBy("node").agg((1 / F.sum("share") - 1).alias("odds"))
-    return odds.where(F.col("odds") <= settings.max_private_odds).join(texts.select("node", "signature"), "node")
+    exposed = salted_join(uses, common, "shingle", "semi").groupBy("node").agg(F.sum("share").alias("share"))
+    return undecided.join(exposed.where(F.col("share") >= settings.threshold - _ROUNDING), "node", "semi")
 
 
-def _close_pairs(remaining: DataFrame, rows: int, settings: NearSettings) -> DataFrame:
-    """Pairs of one bucket and different classes that pass the bound and agree in enough registers.
+def _tiles(remaining: DataFrame, rows: int, settings: NearSettings) -> DataFrame:
+    """Seat the texts of each star so that any two of different classes share a `tile`.
 
-    The texts of a bucket's largest class need not meet each other. So only the others are seekers, and each block
-    of seekers meets each block of the whole bucket in one tile.
+    The texts of a star's largest class need not meet each other. So only the others are seekers, and each block
+    of seekers meets each block of the whole star.
     """
-    by_class = remaining.groupBy("bucket", "root").count()
-    layout = by_class.groupBy("bucket").agg(
-        F.max_by("root", F.struct("count", "root")).alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / settings.tile_texts).alias("seeker_blocks"),
-        F.ceil(F.sum("count") / settings.tile_texts).alias("blocks"),
+    load = F.greatest(F.lit(_BLOCK_BYTES // settings.tile_texts), F.least(F.octet_length("text"), F.lit(_BLOCK_BYTES)))
+    by_class = remaining.groupBy("pivot", "root").agg(F.sum(load).alias("load"))
+    layout = by_class.groupBy("pivot").agg(
+        F.max_by("root", F.struct("load", "root")).alias("largest"),
+        F.ceil((F.sum("load") - F.max("load")) / _BLOCK_BYTES).alias("seeker_blocks"),
+        F.ceil(F.sum("load") / _BLOCK_BYTES).alias("blocks"),
     )
-    placed = salted_join(remaining, layout.where("seeker_blocks > 0"), "bucket", most_rows=rows)
 
-    def seats(members: DataFrame, own: str, other: str, seeks: bool) -> DataFrame:
-        spread = members.withColumns(
-            {own: F.pmod(F.xxhash64("node"), F.col(own)), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
-        )
-        tile = F.struct("bucket", "seeker_blocks", "blocks").alias("tile")
-        return spread.select(tile, F.lit(seeks).alias("seeks"), "node", "root", "odds", "signature")
+    def seat(seeker_block: Column, block: Column, seeks: bool) -> Column:
+        tile = F.struct("pivot", seeker_block.alias("seeker_block"), block.alias("block"))
+        return F.struct(tile.alias("tile"), F.lit(seeks).alias("seeks"))
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+    def every(blocks: str) -> Column:
+        return F.sequence(F.lit(0), F.col(blocks) - 1)
 
-    seekers = seats(placed.where("root != largest"), "seeker_blocks", "blocks", True)
-    tiles = seekers.union(seats(placed, "blocks", "seeker_blocks", False))
-    return map_groups(tiles, "tile", lambda batches: _compare_tile(batches, settings), "left bigint, right bigint")
+    sought = F.transform(every("seeker_blocks"), lambda block: seat(block, own("blocks"), False))
+    seeking = F.transform(every("blocks"), lambda block: seat(own("seeker_blocks"), block, True))
+    seats = F.when(F.col("root") == F.col("largest"), sought).otherwise(F.concat(sought, seeking))
+    placed = salted_join(remaining, layout.where("seeker_blocks > 0"), "pivot", most_rows=rows)
+    return placed.select(F.inline_outer(seats), "node", "root", "text")
 
 
-def _compare_tile(batches: Iterator[pa.RecordBatch], settings: NearSettings) -> Iterator[pa.RecordBatch]:
+def _link_tile(batches: Iterator[pa.RecordBatch], settings: NearSettings) -> Iterator[pa.RecordBatch]:
+    """Verify the pairs that may be links, unless an earlier link has already joined their classes."""
     tile = pa.concat_batches(list(batches))
-    seeks, nodes, roots, odds = (np.asarray(tile[name]) for name in ("seeks", "node", "root", "odds"))
-    registers = byte_view(tile["signature"])[0].reshape(len(nodes), -1)
-    pairs = [np.zeros((0, 2), np.int64)]
-    for seeker in np.flatnonzero(seeks):
-        within_bound = odds + odds[seeker] <= settings.max_private_odds
-        possible = np.flatnonzero(~seeks & (roots != roots[seeker]) & within_bound)
-        close = possible[(registers[possible] == registers[seeker]).sum(axis=1) >= settings.min_agreement]
-        pairs.append(np.column_stack([nodes[close], np.full(len(close), nodes[seeker])]))
-    left, right = np.sort(np.concatenate(pairs)).T
+    seeks, nodes, classes = (np.array(tile[name]) for name in ("seeks", "node", "root"))
+    shingles = weighted_shingles(tile["text"], settings.shingle_words)
+    possible = _similarity_bounds(shingles, classes, seeks) >= settings.threshold - _SINGLE_PRECISION_ROUNDING
+    sought, links = np.flatnonzero(~seeks), []
+    for seeker, candidates in zip(np.flatnonzero(seeks), possible):
+        for other in sought[candidates & (classes[sought] != classes[seeker])]:
+            if classes[other] != classes[seeker] and settings.links(shingles, seeker, other):
+                links.append((nodes[seeker], nodes[other]))
+                classes[classes == classes[other]] = classes[seeker]
+    left, right = np.array(links, np.int64).reshape(-1, 2).T
     yield pa.record_batch({"left": left, "right": right})
+
+
+def _similarity_bounds(shingles: Shingles, classes: np.ndarray, seeks: np.ndarray) -> np.ndarray:
+    """For each seeker and each other text of a different class, a bound that is exact if no shingle repeats.
+
+    If two texts have the shares a and b of their weight on common shingles, their similarity is at most
+    1 / (1/a + 1/b - 1). Two matrix products give all those shares, over the shingles that several classes have.
+    """
+    owners, shares = owners_of(shingles.offsets), shingles.shares
+    distinct, columns = factorize(shingles.hashes)
+    some_class, common = np.empty(len(distinct), np.int64), np.zeros(len(distinct), bool)
+    some_class[columns] = classes[owners]
+    common[columns[some_class[columns] != classes[owners]]] = True
+    entries = np.flatnonzero(common[columns])
+    parts, slots = np.divmod(np.cumsum(common)[columns[entries]] - 1, _SHINGLES_PER_PRODUCT)
+
+    a, b = np.zeros((2, seeks.sum(), (~seeks).sum()))
+    for part in range(parts.max(initial=-1) + 1):
+        chosen = parts == part
+        weighted = np.zeros((len(seeks), slots[chosen].max() + 1), np.float32)
+        weighted[owners[entries[chosen]], slots[chosen]] = shares[entries[chosen]]
+        a += weighted[seeks] @ np.sign(weighted[~seeks]).T
+        b += np.sign(weighted[seeks]) @ weighted[~seeks].T
+    return np.divide(a * b, a + b - a * b, out=np.zeros_like(a), where=a > 0)

@@ -19,6 +19,7 @@ from rowloom.llm.batches import (
     offsets_of,
     owners_of,
     scramble,
+    segment_sums,
     split_words,
     word_hashes,
 )
@@ -38,6 +39,11 @@ class Shingles(NamedTuple):
     weights: np.ndarray
     offsets: np.ndarray
 
+    @property
+    def shares(self) -> np.ndarray:
+        """The weights, scaled to add up to 1 in each text."""
+        return self.weights / np.repeat(segment_sums(self.weights, self.offsets), np.diff(self.offsets))
+
     def of_text(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         own = slice(self.offsets[number], self.offsets[number + 1])
         return self.hashes[own], self.weights[own]
