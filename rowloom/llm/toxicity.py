@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowloom.cluster.scratch import materialize, release
+from rowloom.functions.vectors import literal
 from rowloom.llm.batches import map_texts
-from rowloom.llm.documents import id_column, ids_and_texts, row_key
+from rowloom.llm.documents import id_column, ids_and_texts
 from rowloom.llm.subwords import SubwordClassifier, Training, train_classifier
 
 THRESHOLD = 0.7
@@ -33,12 +34,8 @@ def train_toxicity(
     lots = lots.withColumn("lot", F.xxhash64("doc_id", F.lit(settings.seed)))
     clean, toxic = (lots.where(F.col("toxic") == label).orderBy("lot").limit(rows_per_class) for label in (0, 1))
     drawn = ids_and_texts(docs).join(F.broadcast(clean.union(toxic)), "doc_id")
-    drawn = materialize(drawn.select(row_key(F.xxhash64("text")), "text", "toxic", "lot").distinct(), "examples")
-
-    sizes = drawn.select("key", "toxic", "lot", F.octet_length("text").alias("bytes"))
-    so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("lot", "key"))
-    fitting = sizes.where(F.col("bytes") <= bytes_per_class).select("key", (so_far <= bytes_per_class).alias("fits"))
-    sample = drawn.join(F.broadcast(fitting.where("fits")), "key").select("lot", "text", "toxic").toArrow()
+    drawn = materialize(drawn.select("lot", "text", "toxic").distinct(), "examples")
+    sample = drawn.where(F.array_contains(_fitting_lots(drawn, bytes_per_class), F.col("lot"))).toArrow()
     release(drawn)
 
     sample = sample.sort_by([("lot", "ascending"), ("text", "ascending")])
@@ -60,3 +57,13 @@ def score_toxicity(docs: DataFrame, model: SubwordClassifier, threshold: float =
 def drop_toxic(docs: DataFrame, model: SubwordClassifier, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below `threshold`, with all their columns unchanged. Nothing is shuffled."""
     return docs.where(toxicity(F.col("text"), model) < threshold)
+
+
+def _fitting_lots(drawn: DataFrame, bytes_per_class: int) -> Column:
+    """The lots, of which there is one per drawn id, whose texts still fit when they are taken in order."""
+    room, fitting = [bytes_per_class, bytes_per_class], []
+    for lot, label, size in sorted(drawn.groupBy("lot", "toxic").agg(F.sum(F.octet_length("text"))).collect()):
+        if size <= room[label]:
+            room[label] -= size
+            fitting.append(lot)
+    return literal(fitting, "array<bigint>")
