@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import re
-import struct
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
@@ -26,7 +25,7 @@ from rowloom.errors import InputError
 from rowloom.llm.backtracking import BacktrackingEncoder
 from rowloom.llm.batches import binary_array, map_slices, offsets_of, slice_bounds
 from rowloom.llm.documents import id_column, ids_and_texts
-from rowloom.llm.token_ids import TokenIds, WordwiseEncoder, share_tokenizer, token_ids_field
+from rowloom.llm.token_ids import TokenIds, WordwiseEncoder, pack_ids, share_tokenizer, token_ids_field
 
 # Byte-level vocabularies write these bytes as the Latin-1 characters, and the others as U+0100 and onwards.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -111,9 +110,9 @@ class BytePairCodec:
                     continue
                 for piece, _ in splitter.pre_tokenize_str(part):
                     ids += [id_of_rank[rank] for rank in merger.encode(piece)]
-            return struct.pack(f"<{len(ids)}I", *ids)
+            return pack_ids(ids)
 
-        return WordwiseEncoder(lambda words: map(encode_word, words), special_ids)
+        return WordwiseEncoder(encode_word, special_ids)
 
     def decode(self, tokens: TokenIds) -> pa.Array:
         ids = np.minimum(tokens.ids, len(self._offsets) - 2)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import string
+import struct
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
@@ -49,6 +50,10 @@ class TokenIds(NamedTuple):
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.ids.view("<i4")))
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def token_ids_field(packed: bool) -> str:
     """Ids are an array of integers or, packed, a binary value of little-endian unsigned 32-bit integers."""
     return f"token_ids {'binary' if packed else 'array<int>'}"
@@ -75,11 +80,11 @@ class WordwiseEncoder:
     """Cuts texts where the tokenizer would cut them anyway, and remembers the ids of the words in between.
 
     The cuts lie before a run of white space, and between an ASCII letter and an ASCII punctuation mark. No cut
-    lies before a character of a special token. `encode_words` returns the packed ids of each word that it gets.
+    lies before a character of a special token. `encode_word` returns the packed ids of a word.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], special_tokens: Iterable[str]):
-        self._encode_words = encode_words
+    def __init__(self, encode_word: Callable[[str], bytes], special_tokens: Iterable[str]):
+        self._encode_word = encode_word
         reserved = byte_set("".join(special_tokens).encode())
         self._may_start = byte_set(WHITE_SPACE + string.punctuation.encode()) & ~reserved
         self._known: dict[bytes, bytes] = {}
@@ -109,8 +114,9 @@ class WordwiseEncoder:
             # Frequent words were met early, so the latest ones are the cheapest to forget.
             for _ in range(len(known) // 4):
                 known.popitem()
-        for index, ids in zip(new, self._encode_words([words[index].decode() for index in new])):
-            packed[index] = ids
-            if len(words[index]) <= _LONGEST_CACHED_WORD:
-                known[words[index]] = ids
+        for index in new:
+            word = words[index]
+            packed[index] = self._encode_word(word.decode())
+            if len(word) <= _LONGEST_CACHED_WORD:
+                known[word] = packed[index]
         return packed

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import json
 import os
-import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from rowloom.llm.token_ids import TokenIds, WordwiseEncoder
+from rowloom.llm.token_ids import TokenIds, WordwiseEncoder, pack_ids
 
+_LOWERCASE = {"type": "Lowercase"}
 # Steps that look at no more than one word, and never join a letter with the punctuation after it.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
-    {"type": "Lowercase"},
+    _LOWERCASE,
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _WORD_SPLITTER = {
@@ -25,7 +25,6 @@ _WORD_SPLITTER = {
     "behavior": "Removed",
     "invert": True,
 }
-_TEXTS_PER_CALL = 1024
 
 
 @lru_cache(maxsize=1)
@@ -40,16 +39,21 @@ def batch_encoder(definition: str) -> Callable[[pa.Array], TokenIds]:
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    model, lowers = tokenizer.model, _LOWERCASE in _steps(settings["normalizer"], "normalizers")
 
-    def encode_each(texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            part = texts[start : start + _TEXTS_PER_CALL]
-            for encoding in tokenizer.encode_batch_fast(part, add_special_tokens=False):
-                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
+    def encode_text(text: str) -> bytes:
+        return pack_ids(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def encode_word(word: str) -> bytes:
+        letters = word.lstrip(" \n")
+        if not (letters.isascii() and letters.isalpha()):
+            return encode_text(word)
+        # The steps before the model cost four times as much as it does, and could only change the case of this word.
+        return pack_ids([token.id for token in model.tokenize(letters.lower() if lowers else letters)])
 
     if _is_wordwise(settings):
-        return WordwiseEncoder(encode_each, (token["content"] for token in settings["added_tokens"])).encode
-    return lambda texts: TokenIds.of(pa.array(encode_each(texts.to_pylist()), pa.large_binary()))
+        return WordwiseEncoder(encode_word, (token["content"] for token in settings["added_tokens"])).encode
+    return lambda texts: TokenIds.of(pa.array(map(encode_text, texts.to_pylist()), pa.large_binary()))
 
 
 def _is_wordwise(settings: dict) -> bool:
