@@ -13,7 +13,7 @@ from functools import lru_cache
 import ahocorasick
 
 _NONE = -1
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 16
 
 
 class BacktrackingEncoder:

@@ -16,7 +16,7 @@ from rowloom.cluster.tasks import map_batches, ship_package
 from rowloom.llm.documents import readable
 
 # NumPy's temporaries are many times the text that they come from, so kernels see this much at a time.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 SLICE_ROWS = 2048
 WHITE_SPACE = b" \t\n\v\f\r"
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from rowloom.errors import InputError
 from rowloom.llm.backtracking import BacktrackingEncoder
 from rowloom.llm.batches import binary_array, map_slices, offsets_of, slice_bounds
 from rowloom.llm.documents import id_column, ids_and_texts
-from rowloom.llm.token_ids import TokenIds, WordwiseEncoder, pack_ids, share_tokenizer, token_ids_field
+from rowloom.llm.token_ids import TokenIds, WordwiseEncoder, pack_ids, read_tokenizer, token_ids_field
 
 # Byte-level vocabularies write these bytes as the Latin-1 characters, and the others as U+0100 and onwards.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -37,10 +37,10 @@ def encode(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFr
 
     No special token is added, but one that a text spells out gets its id. Nothing is truncated or padded.
     """
-    definition = _share_checked(docs.sparkSession, tokenizer_path)
+    codec = _shared_codec(docs.sparkSession, tokenizer_path)
 
     def encode_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return _token_rows(rows, _codec(definition.value).encoder.encode(rows["text"]), packed)
+        return _token_rows(rows, codec.value.encoder.encode(rows["text"]), packed)
 
     return map_slices(ids_and_texts(docs), encode_slice, _token_schema(packed))
 
@@ -50,7 +50,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Null and unknown ids are skipped, and a null list gives an empty text. Bytes that are not UTF-8 become U+FFFD.
     """
-    definition = _share_checked(encoded.sparkSession, tokenizer_path)
+    codec = _shared_codec(encoded.sparkSession, tokenizer_path)
     if isinstance(encoded.schema["token_ids"].dataType, BinaryType):
         ids = F.coalesce("token_ids", F.lit(b""))
     else:
@@ -58,7 +58,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def decode_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for rows in slice_bounds(np.diff(TokenIds.of(batch["token_ids"]).offsets)):
-            texts = _codec(definition.value).decode(TokenIds.of(batch["token_ids"][rows]))
+            texts = codec.value.decode(TokenIds.of(batch["token_ids"][rows]))
             yield pa.record_batch({"doc_id": batch["doc_id"][rows], "text": texts})
 
     return map_batches(encoded.select(id_column(), ids.alias("token_ids")), decode_batch, "doc_id bigint, text string")
@@ -66,18 +66,17 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFrame:
     """The columns of `encode`, and as `decoded` what `decode` makes of them, in a single pass."""
-    definition = _share_checked(docs.sparkSession, tokenizer_path)
+    codec = _shared_codec(docs.sparkSession, tokenizer_path)
 
     def both_ways(rows: pa.RecordBatch) -> pa.RecordBatch:
-        codec = _codec(definition.value)
-        tokens = codec.encoder.encode(rows["text"])
-        return _token_rows(rows, tokens, packed).append_column("decoded", codec.decode(tokens))
+        tokens = codec.value.encoder.encode(rows["text"])
+        return _token_rows(rows, tokens, packed).append_column("decoded", codec.value.decode(tokens))
 
     return map_slices(ids_and_texts(docs), both_ways, f"{_token_schema(packed)}, decoded string")
 
 
 class BytePairCodec:
-    """The tables of one tokenizer, from the text of its JSON file."""
+    """The tables of one tokenizer, from the text of its JSON file. Those for encoding are built where they are used."""
 
     def __init__(self, definition: str):
         self._definition = definition
@@ -127,15 +126,10 @@ class BytePairCodec:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
-@lru_cache(maxsize=1)
-def _codec(definition: str) -> BytePairCodec:
-    """Built once per Python worker, so that its tables and the words it has seen serve many tasks."""
-    return BytePairCodec(definition)
-
-
-def _share_checked(spark: SparkSession, path: str) -> Broadcast[str]:
-    definition = share_tokenizer(spark, path)
-    settings = json.loads(definition.value)
+def _shared_codec(spark: SparkSession, path: str) -> Broadcast[BytePairCodec]:
+    """A Python worker keeps a broadcast value for as long as its tasks use it, and so the words that it has seen."""
+    definition = read_tokenizer(spark, path)
+    settings = json.loads(definition)
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     options = [
         settings["normalizer"],
@@ -146,7 +140,7 @@ def _share_checked(spark: SparkSession, path: str) -> Broadcast[str]:
     ]
     if "merges" not in model or splitter.get("type") != "ByteLevel" or any(options):
         raise InputError(f"{path} is not a plain byte-level BPE tokenizer")
-    return definition
+    return spark.sparkContext.broadcast(BytePairCodec(definition))
 
 
 def _token_schema(packed: bool) -> str:

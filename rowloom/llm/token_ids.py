@@ -10,18 +10,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from rowloom.cluster.files import SharedPath
 from rowloom.errors import InputError, TooLargeError
 from rowloom.limits import BROADCAST_BYTES
-from rowloom.llm.batches import WHITE_SPACE, binary_array, byte_set, byte_view, offsets_of
+from rowloom.llm.batches import WHITE_SPACE, binary_array, byte_set, byte_view, offsets_of, word_hashes
 
 TOKEN = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 48
+# The cache of words is one array of 27 MB. Nearly all words fit an entry, and the others are encoded each time.
+_CACHED_WORDS = 1 << 19
+_ENTRY_BYTES, _ENTRY_IDS = 20, 8
+_ENTRY = np.dtype([("word", f"S{_ENTRY_BYTES}"), ("length", "u1"), ("count", "u1"), ("ids", TOKEN, _ENTRY_IDS)])
 _SPACES = byte_set(WHITE_SPACE)
 _LETTERS = byte_set(string.ascii_letters.encode())
 # The last two bytes of each white space character beyond ASCII. Unicode has none after U+3000.
@@ -66,14 +68,14 @@ def tokenizer_file(name: str) -> str:
     return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Send the text of a tokenizer's JSON file to the executors, which need no copy of their own."""
+def read_tokenizer(spark: SparkSession, path: str) -> str:
+    """The text of a tokenizer's JSON file, checked to be small enough for a broadcast."""
     file = SharedPath(spark, path)
     if not file.is_file():
         raise InputError(f"there is no tokenizer at {path}")
     if file.total_bytes() > BROADCAST_BYTES.default:
         raise TooLargeError(f"{path} is too large for a tokenizer")
-    return spark.sparkContext.broadcast(file.read_bytes().decode())
+    return file.read_bytes().decode()
 
 
 class WordwiseEncoder:
@@ -87,14 +89,13 @@ class WordwiseEncoder:
         self._encode_word = encode_word
         reserved = byte_set("".join(special_tokens).encode())
         self._may_start = byte_set(WHITE_SPACE + string.punctuation.encode()) & ~reserved
-        self._known: dict[bytes, bytes] = {}
+        self._cache = np.zeros(_CACHED_WORDS, _ENTRY)
 
     def encode(self, texts: pa.Array) -> TokenIds:
         data, text_offsets = byte_view(texts)
         cuts = self._cuts(data, text_offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        packed = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        by_word = TokenIds.of(packed.take(words.indices))
+        by_word = TokenIds.of(self._look_up(words.dictionary).take(words.indices))
         return TokenIds(by_word.ids, by_word.offsets[np.searchsorted(cuts, text_offsets)])
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -106,17 +107,22 @@ class WordwiseEncoder:
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        known = self._known
-        packed = list(map(known.get, words))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        if len(known) > _CACHED_WORDS:
-            # Frequent words were met early, so the latest ones are the cheapest to forget.
-            for _ in range(len(known) // 4):
-                known.popitem()
-        for index in new:
-            word = words[index]
-            packed[index] = self._encode_word(word.decode())
-            if len(word) <= _LONGEST_CACHED_WORD:
-                known[word] = packed[index]
-        return packed
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Each word has one slot in the cache, and takes it from whichever had it."""
+        slots, lengths = word_hashes(words).view(np.int64) % len(self._cache), pc.binary_length(words).to_numpy()
+        spelt = words.to_numpy(zero_copy_only=False)
+        entries = self._cache.take(slots)
+        known = (entries["length"] == lengths) & (entries["word"] == spelt.astype(_ENTRY["word"]))
+        counts = entries["count"][known]
+        old = binary_array(entries["ids"][known][np.arange(_ENTRY_IDS) < counts[:, None]], offsets_of(counts))
+        new = pa.array([self._encode_word(word.decode()) for word in spelt[~known]], pa.binary())
+        self._remember(slots[~known], spelt[~known], lengths[~known], TokenIds.of(new))
+        return pa.concat_arrays([old, new]).take(np.where(known, known.cumsum(), len(old) + (~known).cumsum()) - 1)
+
+    def _remember(self, slots: np.ndarray, words: np.ndarray, lengths: np.ndarray, tokens: TokenIds) -> None:
+        counts = np.diff(tokens.offsets)
+        fits = (lengths <= _ENTRY_BYTES) & (counts <= _ENTRY_IDS)
+        entries = np.zeros(fits.sum(), _ENTRY)
+        entries["word"], entries["length"], entries["count"] = words[fits], lengths[fits], counts[fits]
+        entries["ids"][np.arange(_ENTRY_IDS) < counts[fits, None]] = tokens.ids[np.repeat(fits, counts)]
+        self._cache.put(slots[fits], entries)

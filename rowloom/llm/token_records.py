@@ -27,8 +27,8 @@ from rowloom.cluster.tasks import map_batches, map_partitions
 from rowloom.llm.batches import offsets_of, prefer_small_batches, slice_bounds, slices
 from rowloom.llm.documents import ids_and_texts
 from rowloom.llm.framing import frame_record, read_record
-from rowloom.llm.token_ids import TOKEN, TokenIds, share_tokenizer, token_ids_field
-from rowloom.llm.tokenizing import batch_encoder
+from rowloom.llm.token_ids import TOKEN, TokenIds, read_tokenizer, token_ids_field
+from rowloom.llm.tokenizing import BatchEncoder
 from rowloom.sources.output import staged_output
 
 _ENTRY_SCHEMA = "doc_id bigint, task int, shard string, offset bigint, length bigint, start bigint, n_tokens bigint"
@@ -45,7 +45,7 @@ def write_token_records(
     """
     spark = docs.sparkSession
     prefer_small_batches(spark)
-    definition = share_tokenizer(spark, tokenizer_path)
+    encoder = spark.sparkContext.broadcast(BatchEncoder(read_tokenizer(spark, tokenizer_path)))
     order = ["doc_id", F.xxhash64("text")]
     ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     with staged_output(spark, path) as output:
@@ -55,7 +55,7 @@ def write_token_records(
         def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             writer = _ShardWriter(folder, TaskContext.get().partitionId(), shard_bytes)
             for rows in (rows for batch in batches for rows in slices(batch)):
-                yield writer.append(rows["doc_id"], _with_end(batch_encoder(definition.value)(rows["text"]), end_id))
+                yield writer.append(rows["doc_id"], _with_end(encoder.value.encode(rows["text"]), end_id))
             writer.finish_shard()
 
         entries = materialize(map_partitions(ordered, write_range, _ENTRY_SCHEMA), "record-entries")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property
 
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -27,13 +27,22 @@ _WORD_SPLITTER = {
 }
 
 
-@lru_cache(maxsize=1)
-def batch_encoder(definition: str) -> Callable[[pa.Array], TokenIds]:
-    """Encodes whole texts without added special tokens, truncation or padding. Built once per Python worker.
+class BatchEncoder:
+    """Encodes whole texts without added special tokens, truncation or padding. Made to be broadcast.
 
     Most words of a corpus are repeats. If the tokenizer is known to treat each word on its own, it is only
     asked about new ones, which gives the same ids several times faster.
     """
+
+    def __init__(self, definition: str):
+        self._definition = definition
+
+    @cached_property
+    def encode(self) -> Callable[[pa.Array], TokenIds]:
+        return _build_encoder(self._definition)
+
+
+def _build_encoder(definition: str) -> Callable[[pa.Array], TokenIds]:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)

@@ -14,7 +14,7 @@ from rowloom.llm import queries
 from rowloom.llm.framing import DamagedRecordError, frame_record, read_record
 from rowloom.llm.token_ids import tokenizer_file
 from rowloom.llm.token_records import read_token_records, shuffled_index, write_token_records
-from rowloom.llm.tokenizing import batch_encoder
+from rowloom.llm.tokenizing import BatchEncoder
 from tests.llm.made_up_corpus import ODD_ROWS, tally
 from tests.llm.tricky_texts import tricky_texts
 
@@ -41,7 +41,7 @@ def records_in_file_order(folder):
 def test_batches_are_encoded_like_whole_texts(name):
     definition = Path(tokenizer_file(name).removeprefix("file://")).read_text()
     tokenizer, texts = Tokenizer.from_str(definition), tricky_texts(5000)
-    found = batch_encoder(definition)(pa.array(texts)).column(packed=False).to_pylist()
+    found = BatchEncoder(definition).encode(pa.array(texts)).column(packed=False).to_pylist()
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
