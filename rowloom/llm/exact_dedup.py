@@ -51,7 +51,8 @@ def exact_duplicates(
         narrower_bits = (node_rows // segment_entries).bit_length()
         runs = _merge_siblings(_split_segments(runs, range_bits, narrower_bits), level_bits)
         range_bits = narrower_bits
-    groups = materialize(runs.select(F.inline("run")).where("copies > 1"), "duplicate-groups")
+    # For the inner form, Spark would add a test for empty runs that repeats the last merge for every entry.
+    groups = materialize(runs.select(F.inline_outer("run")).where("copies > 1"), "duplicate-groups")
 
     winner = F.coalesce("winner", "identifier")
     return join_groups(rows, groups, "content", "copies", all_rows, "left").select(
