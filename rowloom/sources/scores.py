@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from enum import Enum
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowloom.cluster.files import SharedPath
+from rowloom.cluster.tasks import ship_package
 from rowloom.errors import InputError
 from rowloom.functions.writables import DOUBLE_CLASS, TEXT_CLASS
 from rowloom.operators.local import empty_frame
@@ -61,7 +64,18 @@ def read_score_files(spark: SparkSession, path: str, numbered: bool = False) ->
     schema = f"{SCORES_SCHEMA}, position bigint" if numbered else SCORES_SCHEMA
     if not files:
         return empty_frame(spark, schema)
+    ship_package(spark)
     records = spark.sparkContext.hadoopFile(files, _INPUT_FORMAT, TEXT_CLASS, DOUBLE_CLASS, conf=_LIST_IN_ORDER)
+    records = records.mapPartitions(_require_scores)
     if numbered:
         records = records.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
-    return spark.createDataFrame(records, schema)
+    return spark.createDataFrame(records, schema, verifySchema=False)
+
+
+def _require_scores(split: Iterable[tuple]) -> Iterator[tuple[str, float]]:
+    """All records of a file have the same classes, so the first one of each split answers for the others."""
+    records = iter(split)
+    first = list(islice(records, 1))
+    if not all(isinstance(key, str) and isinstance(score, float) for key, score in first):
+        raise InputError("score files must have text keys and double values")
+    return chain(first, records)
