@@ -24,6 +24,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.rowloom.broadcastBytes", 64 << 20)
 # Largest dense array (a mean, a covariance, a block of vectors) that a task works on.
 MODEL_BYTES = Limit("spark.rowloom.modelBytes", 128 << 20)
+# Most that an eigenvector search may keep of its basis, in the process that submits the passes.
+BASIS_BYTES = Limit("spark.rowloom.basisBytes", 1 << 30)
 # A join key with more rows than this is split over several tasks.
 KEY_ROWS = Limit("spark.rowloom.keyRows", 1_000_000)
 # Sparse products cut rows into segments of about this many entries.

@@ -12,11 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rowloom.cluster.passes import cached_blocks
-from rowloom.errors import ConvergenceError
+from rowloom.errors import ConvergenceError, TooLargeError
 from rowloom.functions.blocks import SparseBlock, sparse_block
+from rowloom.limits import BASIS_BYTES, DOUBLE_BYTES
 
 # Multiplies each row of an array by a symmetric, positive semi-definite matrix.
 Multiply = Callable[[np.ndarray], np.ndarray]
@@ -72,6 +73,20 @@ def gram_operator(
         yield multiply
 
 
+def require_room_for_basis(spark: SparkSession, width: int, count: int) -> None:
+    """Fail before the first pass if the search for `count` pairs could outgrow `BASIS_BYTES`.
+
+    It holds a basis and the images of its vectors, and each of the two twice while a block is added.
+    """
+    vectors = min(width, (_MAX_BASIS_BLOCKS + 1) * (count + _EXTRA_VECTORS))
+    needed = 4 * vectors * width * DOUBLE_BYTES
+    if needed > BASIS_BYTES.of(spark):
+        raise TooLargeError(
+            f"{count} eigenvectors of width {width} take up to {needed} bytes, more than {BASIS_BYTES.key} allows; "
+            "the stochastic SVD of cells has no such limit"
+        )
+
+
 def leading_eigenpairs(
     multiply: Multiply, width: int, count: int, tolerance: float, seed: int = 0, noise: float = 0.0
 ) -> Spectrum:

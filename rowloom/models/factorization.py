@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from rowloom.cluster.joins import lookup_join
 from rowloom.cluster.scratch import materialize, release
 from rowloom.cluster.tasks import map_vectors
-from rowloom.cluster.threads import run_together
 from rowloom.functions.blocks import dense_block
 from rowloom.functions.hashing import random_vector
 from rowloom.functions.vectors import dense_dot, divided, element_terms
 from rowloom.matrix import RowMatrix
 from rowloom.operators.adding import add_rows
-from rowloom.operators.products import RepeatedProduct, swap_axes
+from rowloom.operators.products import RepeatedProduct, products_both_ways, swap_axes
 
 
 class Factors(NamedTuple):
@@ -40,17 +39,15 @@ def factorize(
     [(mean, spread)] = ratings.agg(F.avg("value"), F.stddev_pop("value")).collect()
     mean, spread = mean or 0.0, spread or 1.0
     residuals = ratings.select("row_id", "col_id", (F.col("value") - mean).alias("value"))
-    by_row, by_col = run_together(
-        ratings.sparkSession, lambda: _clustered(residuals, rank), lambda: _clustered(swap_axes(residuals), rank)
-    )
     penalties = np.array([offset_penalty, *[penalty * spread] * rank])
     cols = _first_guess(swap_axes(residuals), rank, offset_penalty, spread, seed)
-    rows = _best_fit(by_row, cols, penalties)
-    for _ in range(iterations):
-        release(cols.rows)
-        cols = _best_fit(by_col, rows, penalties)
-        release(rows.rows)
+    with products_both_ways(residuals, rank + 1) as (by_row, by_col):
         rows = _best_fit(by_row, cols, penalties)
+        for _ in range(iterations):
+            release(cols.rows)
+            cols = _best_fit(by_col, rows, penalties)
+            release(rows.rows)
+            rows = _best_fit(by_row, cols, penalties)
     return Factors(mean, rows, cols)
 
 
@@ -63,11 +60,6 @@ def predict(positions: DataFrame, factors: Factors) -> DataFrame:
     return joined.select(*positions.columns, (factors.mean + F.coalesce(effect, F.lit(0.0))).alias("prediction"))
 
 
-def _clustered(cells: DataFrame, rank: int) -> RepeatedProduct:
-    """Keep each row's cells together, so that they combine before the shuffle, while still splitting huge rows."""
-    return RepeatedProduct(materialize(cells.repartitionByRange("row_id", "col_id"), "ratings"), rank + 1)
-
-
 def _first_guess(cells: DataFrame, rank: int, offset_penalty: float, spread: float, seed: int) -> RowMatrix:
     """Each row's damped mean as its offset, and a small random vector."""
     offsets = cells.groupBy("row_id").agg((F.sum("value") / (F.count("*") + offset_penalty)).alias("offset"))

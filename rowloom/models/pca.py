@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from rowloom.cluster.tasks import map_vectors
 from rowloom.functions.blocks import as_dense_block, dense_block
 from rowloom.matrix import RowMatrix
-from rowloom.models.eigen import NOISE_RATIO, gram_operator, leading_eigenpairs, with_fixed_signs
+from rowloom.models.eigen import (
+    NOISE_RATIO,
+    gram_operator,
+    leading_eigenpairs,
+    require_room_for_basis,
+    with_fixed_signs,
+)
 from rowloom.operators.centering import subtract_vector
 from rowloom.operators.covariance import column_moments, moments
 from rowloom.operators.layout import to_sparse
@@ -47,6 +53,7 @@ def fit_stochastic_pca(matrix: RowMatrix, count: int, tolerance: float = 0.02, s
     Variances are exact for the returned vectors and within about `tolerance` of the true eigenvalues.
     Components beyond the rank of the covariance are left out.
     """
+    require_room_for_basis(matrix.spark, matrix.width, count)
     matrix = matrix if matrix.is_sparse else to_sparse(matrix)
     summary = column_moments(matrix)
     if summary is None or summary.n < 2:

@@ -15,16 +15,22 @@ from pyspark.sql import functions as F
 
 from rowloom.cluster.scratch import materialize, release
 from rowloom.cluster.sizes import collect_up_to
-from rowloom.cluster.threads import run_together
 from rowloom.errors import ConvergenceError
 from rowloom.functions.hashing import random_vector
 from rowloom.functions.vectors import divided
 from rowloom.limits import MODEL_BYTES
 from rowloom.matrix import RowMatrix
-from rowloom.models.eigen import NOISE_RATIO, Spectrum, gram_operator, leading_eigenpairs, with_fixed_signs
+from rowloom.models.eigen import (
+    NOISE_RATIO,
+    Spectrum,
+    gram_operator,
+    leading_eigenpairs,
+    require_room_for_basis,
+    with_fixed_signs,
+)
 from rowloom.models.qr import triangular_factor
 from rowloom.operators.layout import gather_entries, to_sparse
-from rowloom.operators.products import RepeatedProduct, swap_axes
+from rowloom.operators.products import products_both_ways
 from rowloom.operators.projection import times_array
 
 _EXTRA_VECTORS = 10
@@ -41,6 +47,7 @@ class Decomposition(NamedTuple):
 
 def truncated_svd(matrix: RowMatrix, rank: int, tolerance: float = 1e-5, seed: int = 0) -> Spectrum:
     """The leading singular values and right vectors, where every record is a row. Stops at the matrix's rank."""
+    require_room_for_basis(matrix.spark, matrix.width, rank)
     with gram_operator((matrix if matrix.is_sparse else to_sparse(matrix)).rows) as multiply:
         squares, vectors = leading_eigenpairs(multiply, matrix.width, rank, tolerance, seed)
     return Spectrum(np.sqrt(squares), with_fixed_signs(vectors))
@@ -55,20 +62,18 @@ def stochastic_svd(
     not, it fails. Whatever the tolerance, both factors are orthonormal and `matrix * right == left * singular_values`.
     """
     width = rank + _EXTRA_VECTORS
-    forward, backward = run_together(
-        cells.sparkSession, lambda: RepeatedProduct(cells, width), lambda: RepeatedProduct(swap_axes(cells), width)
-    )
     start = RowMatrix(_column_keys(cells).withColumn("vec", random_vector(seed, "row_id", width)), width)
-    left = _thin_svd(forward.times(start))
-    for _ in range(max_iterations):
-        right = _thin_svd(backward.times(left.vectors()))
-        release(left.table.rows)
-        left = _thin_svd(forward.times(right.vectors()))
-        values = left.values[:rank]
-        if np.all(values - right.values[: len(values)] <= tolerance / 4 * values):
-            leading = np.eye(len(left.values), len(values))
-            return Decomposition(left.vectors(leading), values, right.vectors(left.rotation @ leading))
-        release(right.table.rows)
+    with products_both_ways(cells, width) as (forward, backward):
+        left = _thin_svd(forward.times(start))
+        for _ in range(max_iterations):
+            right = _thin_svd(backward.times(left.vectors()))
+            release(left.table.rows)
+            left = _thin_svd(forward.times(right.vectors()))
+            values = left.values[:rank]
+            if np.all(values - right.values[: len(values)] <= tolerance / 4 * values):
+                leading = np.eye(len(left.values), len(values))
+                return Decomposition(left.vectors(leading), values, right.vectors(left.rotation @ leading))
+            release(right.table.rows)
     raise ConvergenceError(f"the singular values did not settle to {tolerance} in {max_iterations} iterations")
 
 
@@ -99,19 +104,20 @@ def _column_ids(cells: DataFrame) -> np.ndarray | None:
 
 
 def _power_iteration_by_joins(cells: DataFrame, iterations: int) -> DataFrame:
-    forward, backward = RepeatedProduct(cells, 1), RepeatedProduct(swap_axes(cells), 1)
     vector = RowMatrix(_column_keys(cells).withColumn("vec", F.array(F.lit(1.0))), 1)
     image = vector
-    for _ in range(iterations):
-        scores = _stored(forward.times(vector))
-        release(image.rows)
-        image = _stored(backward.times(scores))
-        release(scores.rows)
-        vector = image.with_rows(image.rows.withColumn("vec", divided(F.col("vec"), F.lit(_length(image) or 1.0))))
+    with products_both_ways(cells, 1) as (forward, backward):
+        for _ in range(iterations):
+            scores = _stored(forward.times(vector))
+            release(image.rows)
+            image = _stored(backward.times(scores))
+            release(scores.rows)
+            vector = image.with_rows(image.rows.withColumn("vec", divided(F.col("vec"), F.lit(_length(image) or 1.0))))
+        singular_value = _length(forward.times(vector))
     return vector.rows.select(
         F.col("row_id").alias("col_id"),
         F.col("vec")[0].alias("loading"),
-        F.lit(_length(forward.times(vector))).alias("singular_value"),
+        F.lit(singular_value).alias("singular_value"),
     )
 
 

@@ -7,6 +7,7 @@ one factor has contributes nothing. That first sum is also what disarms a heavil
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.cluster.joins import Lookup
-from rowloom.cluster.scratch import materialize
+from rowloom.cluster.scratch import materialize, release
 from rowloom.cluster.sizes import byte_size
 from rowloom.cluster.tasks import map_partitions
+from rowloom.cluster.threads import run_together
 from rowloom.errors import ShapeError
 from rowloom.functions.blocks import dense_block, sparse_block, vector_column
 from rowloom.functions.rules import row_id_rule
@@ -94,13 +96,19 @@ class RepeatedProduct:
     """Distinct cells that an iterative solver multiplies by one dense matrix after another.
 
     Each of those has at most `width` columns and one row per column id of the cells, so the way to join
-    them is settled once, from the number of `columns`. That is counted if it is not given.
+    them is settled once, from the number of columns.
+
+    The cells are stored once more, in ranges of rows. Where the vectors are broadcast, a product then shuffles one
+    sum per row instead of nearly one per cell. A huge row spans several ranges.
     """
 
-    def __init__(self, cells: DataFrame, width: int, columns: int | None = None):
-        if columns is None:
-            columns = cells.select("col_id").distinct().count()
-        self._lookup = Lookup(cells, "col_id", columns * (width + _ROW_OVERHEAD_WORDS) * DOUBLE_BYTES)
+    def __init__(self, cells: DataFrame, width: int):
+        self._cells, columns = run_together(
+            cells.sparkSession,
+            lambda: materialize(cells.orderBy("row_id", "col_id"), "cells-by-row"),
+            cells.select("col_id").distinct().count,
+        )
+        self._lookup = Lookup(self._cells, "col_id", columns * (width + _ROW_OVERHEAD_WORDS) * DOUBLE_BYTES)
 
     def pairs(self, dense: RowMatrix) -> DataFrame:
         """Each cell beside the `vec` that its column names."""
@@ -109,6 +117,19 @@ class RepeatedProduct:
     def times(self, dense: RowMatrix) -> RowMatrix:
         return add_scaled_rows(dense.with_rows(self.pairs(dense)), ["row_id"], F.col("value")).keep("row_id")
 
+    def close(self) -> None:
+        release(self._cells)
+
+
+@contextmanager
+def products_both_ways(cells: DataFrame, width: int) -> Iterator[tuple[RepeatedProduct, RepeatedProduct]]:
+    """Repeated products with distinct cells and with their transpose. Store their results before the block ends."""
+    forward, backward = run_together(
+        cells.sparkSession, lambda: RepeatedProduct(cells, width), lambda: RepeatedProduct(swap_axes(cells), width)
+    )
+    with closing(forward), closing(backward):
+        yield forward, backward
+
 
 def weighted_means(weights: Matrix, dense: RowMatrix) -> DataFrame:
     """For each row of `weights`, the weighted mean of the `dense` records that its columns name.

@@ -11,9 +11,9 @@ from pyspark.ml.functions import array_to_vector
 
 import rowloom
 from rowloom.cluster.scratch import scratch_path
-from rowloom.errors import ConvergenceError
-from rowloom.limits import MODEL_BYTES
-from rowloom.models.eigen import leading_eigenpairs
+from rowloom.errors import ConvergenceError, TooLargeError
+from rowloom.limits import BASIS_BYTES, MODEL_BYTES
+from rowloom.models.eigen import leading_eigenpairs, require_room_for_basis
 from rowloom.models.factorization import factorize, predict
 from rowloom.models.kmeans import kmeans
 from rowloom.models.logistic import logistic_regression
@@ -167,7 +167,7 @@ def test_an_svd_collects_nothing_that_grows_with_the_columns(spark, configure):
     [
         (lambda ratings: stochastic_svd(ratings, 2, tolerance=1e-3), 2),
         (lambda ratings: power_iteration(ratings, 3), 1),
-        (lambda ratings: factorize(ratings, 2, 2), 4),
+        (lambda ratings: factorize(ratings, 2, 2), 2),
     ],
     ids=["svd", "power iteration", "factorization"],
 )
@@ -177,3 +177,22 @@ def test_solvers_leave_a_fixed_number_of_scratch_tables(spark, configure, solve,
     before = set(folder.glob("*/"))
     solve(cells(spark, random(0).normal(size=(40, 30))))
     assert len(set(folder.glob("*/")) - before) == tables
+
+
+@pytest.mark.parametrize("solve", [truncated_svd, fit_stochastic_pca])
+def test_a_basis_beyond_its_limit_is_refused(spark, configure, solve):
+    configure(BASIS_BYTES, 10_000)
+    with pytest.raises(TooLargeError, match=BASIS_BYTES.key):
+        solve(sparse(spark, np.eye(40)), 3)
+
+
+def test_the_limit_covers_what_a_long_search_holds(spark, configure):
+    diagonal = np.pad(np.linspace(2, 1, 200), (0, 2800))
+    tracemalloc.start()
+    try:
+        leading_eigenpairs(lambda block: block * diagonal, len(diagonal), 4, tolerance=1e-6)
+        configure(BASIS_BYTES, tracemalloc.get_traced_memory()[1])
+    finally:
+        tracemalloc.stop()
+    with pytest.raises(TooLargeError):
+        require_room_for_basis(spark, len(diagonal), 4)

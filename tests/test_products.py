@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 import rowloom
 from rowloom.errors import ShapeError
 from rowloom.limits import MODEL_BYTES, TILE_TERMS
-from rowloom.operators.products import gram_times
+from rowloom.operators.products import gram_times, products_both_ways
 from rowloom.operators.similarity import sample_cells, similar_columns, similar_columns_approx
 from rowloom.operators.sparse_product import parcels, plan_tiles, self_pairs, sparse_product
 from tests.builders import WEIGHTS, A, B, P, S, arrow, as_lists, cells, dense, sparse
+from tests.metrics import stages_of
 
 LAYOUT_PAIRS = [(dense, dense), (dense, sparse), (sparse, dense), (sparse, cells), (cells, dense), (cells, sparse)]
 
@@ -163,3 +164,12 @@ def test_many_tiles_get_partial_sums_instead_of_pairs(spark, configure, tile_ter
     shuffled = parcels(pairs, tiling).agg(F.sum(F.length(F.concat("left", "right", "lengths")))).first()[0]
     assert shuffled < 0.6 * terms
     assert_array_equal(as_lists(rowloom.gram(matrix), (300, 300)), rows.T @ rows.astype(float))
+
+
+def test_a_repeated_product_shuffles_one_sum_per_row(spark):
+    scattered = spark.range(0, 60_000, 1, 8).selectExpr("id % 300 AS row_id", "id div 300 AS col_id", "1D AS value")
+    ones, found = dense(spark, np.ones((200, 2))), []
+    with products_both_ways(scattered, 2) as (forward, _):
+        stages = stages_of(spark, lambda: found.extend(forward.times(ones).rows.select("row_id", "vec").collect()))
+    assert sorted(found) == [(row_id, [200, 200]) for row_id in range(300)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) <= 300 + 8

@@ -10,22 +10,18 @@ import rowloom
 from rowloom.cli import main
 from tests.builders import dense_table, sparse_table, write
 from tests.comparison import assert_same_rows
+from tests.metrics import stages_of
 
 RECORDS = 100_000
 
 
 def records_read_by(spark, command):
     """Run a command, and ask Spark how many records its tasks read from files."""
-    context, group = spark.sparkContext, command[-1]
-    context.setJobGroup(group, "counted")
-    try:
+
+    def run():
         assert main(command) == 0
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return sum(stage.inputRecords() for stage in stages_of(spark, run))
 
 
 @pytest.mark.parametrize("build", [dense_table, sparse_table])
