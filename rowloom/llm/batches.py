@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from rowloom.llm.documents import readable
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 2048
 WHITE_SPACE = b" \t\n\v\f\r"
+_ANY_SPACE = re.compile(b"[%b]" % WHITE_SPACE)
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
@@ -112,6 +114,28 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+class Pieces(NamedTuple):
+    """With the pieces of all `slices` numbered in turn, text `i` consists of those in `offsets[i]:offsets[i + 1]`."""
+
+    slices: list[pa.Array]
+    offsets: np.ndarray
+
+
+def cut_into_pieces(texts: pa.Array, gap: re.Pattern[bytes] = _ANY_SPACE) -> Pieces:
+    """Cut long texts where a match of `gap` starts, so that a kernel on words never sees much more than a slice.
+
+    No byte is copied or left out. A stretch without a gap stays whole, and there is always at least one slice.
+    """
+    data, offsets = byte_view(texts)
+    cuts, position = [], 0
+    while found := gap.search(data, position + SLICE_BYTES):
+        cuts.append(position := found.start())
+    bounds = np.sort(np.concatenate([offsets, np.array(cuts, np.int64)]))
+    pieces = binary_array(data, bounds).view(pa.string())
+    parts = [pieces[rows] for rows in slice_bounds(np.diff(bounds))]
+    return Pieces(parts or [pieces], np.arange(len(offsets)) + np.searchsorted(cuts, offsets))
+
+
 class Words(NamedTuple):
     """Text `i` consists of the entries `codes[offsets[i]:offsets[i + 1]]` of `vocabulary`."""
 

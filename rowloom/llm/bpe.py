@@ -23,7 +23,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from rowloom.cluster.tasks import map_batches
 from rowloom.errors import InputError
 from rowloom.llm.backtracking import BacktrackingEncoder
-from rowloom.llm.batches import binary_array, map_slices, offsets_of, slice_bounds
+from rowloom.llm.batches import binary_array, byte_view, map_slices, offsets_of, slice_bounds
 from rowloom.llm.documents import id_column, ids_and_texts
 from rowloom.llm.token_ids import TokenIds, WordwiseEncoder, pack_ids, read_tokenizer, token_ids_field
 
@@ -115,10 +115,7 @@ class BytePairCodec:
 
     def decode(self, tokens: TokenIds) -> pa.Array:
         ids = np.minimum(tokens.ids, len(self._offsets) - 2)
-        starts = self._offsets.take(ids)
-        lengths = self._offsets.take(ids + 1) - starts
-        targets = offsets_of(lengths)
-        data = self._bytes.take(np.repeat(starts - targets[:-1], lengths) + np.arange(targets[-1]))
+        data, targets = byte_view(binary_array(self._bytes, self._offsets).take(ids))
         texts = binary_array(data, targets[tokens.offsets])
         try:
             return texts.cast(pa.string())

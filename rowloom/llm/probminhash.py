@@ -16,6 +16,7 @@ from rowloom.llm.batches import (
     SLICE_ROWS,
     WHITE_SPACE,
     byte_set,
+    cut_into_pieces,
     offsets_of,
     owners_of,
     scramble,
@@ -54,10 +55,9 @@ def weighted_shingles(texts: pa.Array, length: int) -> Shingles:
 
     A shingle that occurs n times weighs 1 + ln n, so a much repeated line counts but cannot drown the rest.
     """
-    words = split_words(texts, _SEPARATORS)
-    word_counts = np.diff(words.offsets)
+    words, word_counts = _hashed_words(texts)
     padding = np.maximum(length - word_counts, 0)
-    stream = np.insert(word_hashes(words.vocabulary).take(words.codes), np.repeat(words.offsets[1:], padding), 0)
+    stream = np.insert(words, np.repeat(word_counts.cumsum(), padding), 0)
     rolling = np.zeros(len(stream) - length + 1, np.uint64)
     for position in range(length):
         rolling = rolling * _GOLDEN_RATIO + stream[position : position + len(rolling)]
@@ -69,6 +69,16 @@ def weighted_shingles(texts: pa.Array, length: int) -> Shingles:
     return Shingles(keys << _TEXT_BITS >> _TEXT_BITS, 1 + np.log(counts), offsets)
 
 
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all texts in turn, and how many each text has."""
+    pieces, hashes, counts = cut_into_pieces(texts), [], []
+    for part in pieces.slices:
+        words = split_words(part, _SEPARATORS)
+        hashes.append(word_hashes(words.vocabulary).take(words.codes))
+        counts.append(np.diff(words.offsets))
+    return np.concatenate(hashes), segment_sums(np.concatenate(counts), pieces.offsets)
+
+
 def signatures(shingles: Shingles, size: int) -> np.ndarray:
     """`size` registers per text. Two texts agree in each with a probability equal to their similarity.
 

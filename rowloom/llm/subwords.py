@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from rowloom.llm.batches import (
     WHITE_SPACE,
     byte_set,
+    cut_into_pieces,
     offsets_of,
     owners_of,
     scramble,
@@ -44,10 +45,10 @@ class SubwordBags:
         self._word_offsets = offsets_of(per_word)
         self._sizes = segment_sums(per_word.take(self._codes), self._text_offsets)
 
-    def means(self, per_bucket: np.ndarray) -> np.ndarray:
-        """For each text, the mean of a value over its subwords; 0 if it has none."""
+    def totals(self, per_bucket: np.ndarray) -> np.ndarray:
+        """Two rows: for each text the sum of a value over its subwords, and their number."""
         per_word = segment_sums(per_bucket.take(self._buckets).astype(float), self._word_offsets)
-        return segment_sums(per_word.take(self._codes), self._text_offsets) / np.maximum(self._sizes, 1)
+        return np.stack([segment_sums(per_word.take(self._codes), self._text_offsets), self._sizes])
 
     def shares(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each distinct pair of a text and a bucket, and the share of that text's subwords that it stands for."""
@@ -69,7 +70,10 @@ class SubwordClassifier:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Of class 1, for each text of a slice. One without words gets what the bias alone says."""
-        margins = SubwordBags(texts).means(self._margin_per_bucket) + self.bias[1] - self.bias[0]
+        pieces = cut_into_pieces(texts)
+        by_piece = np.hstack([SubwordBags(part).totals(self._margin_per_bucket) for part in pieces.slices])
+        sums, subwords = (segment_sums(values, pieces.offsets) for values in by_piece)
+        margins = sums / np.maximum(subwords, 1) + self.bias[1] - self.bias[0]
         return np.exp(-np.logaddexp(0, -margins))
 
     @cached_property

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 import struct
 from collections.abc import Callable, Iterable
@@ -16,7 +17,7 @@ from pyspark.sql import SparkSession
 from rowloom.cluster.files import SharedPath
 from rowloom.errors import InputError, TooLargeError
 from rowloom.limits import BROADCAST_BYTES
-from rowloom.llm.batches import WHITE_SPACE, binary_array, byte_set, byte_view, offsets_of, word_hashes
+from rowloom.llm.batches import WHITE_SPACE, binary_array, byte_set, byte_view, cut_into_pieces, offsets_of, word_hashes
 
 TOKEN = np.dtype("<u4")
 
@@ -27,9 +28,9 @@ _ENTRY = np.dtype([("word", f"S{_ENTRY_BYTES}"), ("length", "u1"), ("count", "u1
 _SPACES = byte_set(WHITE_SPACE)
 _LETTERS = byte_set(string.ascii_letters.encode())
 # The last two bytes of each white space character beyond ASCII. Unicode has none after U+3000.
-_WIDE_SPACE_ENDINGS = np.isin(
-    np.arange(1 << 16), [int.from_bytes(c.encode()[-2:]) for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
-)
+_WIDE_SPACE_TAILS = [c.encode()[-2:] for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
+_WIDE_SPACE_ENDINGS = np.isin(np.arange(1 << 16), [int.from_bytes(tail) for tail in _WIDE_SPACE_TAILS])
+_NOT_AFTER_SPACE = b"(?<![%b])(?<!%b)" % (WHITE_SPACE, b"|".join(_WIDE_SPACE_TAILS))
 
 
 class TokenIds(NamedTuple):
@@ -46,6 +47,12 @@ class TokenIds(NamedTuple):
         data, offsets = byte_view(column)
         return cls(data.view(TOKEN), offsets // TOKEN.itemsize)
 
+    @classmethod
+    def joined(cls, parts: list[TokenIds]) -> TokenIds:
+        """The texts of all parts, one after another."""
+        lengths = np.concatenate([np.diff(part.offsets) for part in parts])
+        return cls(np.concatenate([part.ids for part in parts]), offsets_of(lengths))
+
     def column(self, packed: bool) -> pa.Array:
         if packed:
             return binary_array(self.ids, self.offsets)
@@ -89,9 +96,16 @@ class WordwiseEncoder:
         self._encode_word = encode_word
         reserved = byte_set("".join(special_tokens).encode())
         self._may_start = byte_set(WHITE_SPACE + string.punctuation.encode()) & ~reserved
+        spaces = bytes(space for space in WHITE_SPACE if self._may_start[space])
+        self._gap = re.compile(b"%b[%b]" % (_NOT_AFTER_SPACE, spaces) if spaces else b"(?!)")
         self._cache = np.zeros(_CACHED_WORDS, _ENTRY)
 
     def encode(self, texts: pa.Array) -> TokenIds:
+        pieces = cut_into_pieces(texts, self._gap)
+        by_piece = TokenIds.joined([self._encode_slice(part) for part in pieces.slices])
+        return TokenIds(by_piece.ids, by_piece.offsets[pieces.offsets])
+
+    def _encode_slice(self, texts: pa.Array) -> TokenIds:
         data, text_offsets = byte_view(texts)
         cuts = self._cuts(data, text_offsets)
         words = binary_array(data, cuts).dictionary_encode()
