@@ -25,11 +25,14 @@ from rowloom.errors import InputError
 from rowloom.llm.backtracking import BacktrackingEncoder
 from rowloom.llm.batches import binary_array, byte_view, map_slices, offsets_of, slice_bounds
 from rowloom.llm.documents import id_column, ids_and_texts
-from rowloom.llm.token_ids import TokenIds, WordwiseEncoder, pack_ids, read_tokenizer, token_ids_field
-
-# Byte-level vocabularies write these bytes as the Latin-1 characters, and the others as U+0100 and onwards.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF_CHARACTER = dict(enumerate((byte for byte in range(256) if byte not in _PRINTABLE_BYTES), 0x100))
+from rowloom.llm.token_ids import (
+    BYTE_OF_CHARACTER,
+    TokenIds,
+    WordwiseEncoder,
+    pack_ids,
+    read_tokenizer,
+    token_ids_field,
+)
 
 
 def encode(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFrame:
@@ -83,7 +86,7 @@ class BytePairCodec:
         settings = json.loads(definition)
         self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         spellings = {
-            number: token.translate(_BYTE_OF_CHARACTER).encode("latin-1")
+            number: token.translate(BYTE_OF_CHARACTER).encode("latin-1")
             for token, number in settings["model"]["vocab"].items()
             if token not in self._special_ids
         } | {number: token.encode() for token, number in self._special_ids.items()}

@@ -21,6 +21,10 @@ from rowloom.llm.batches import WHITE_SPACE, binary_array, byte_set, byte_view,
 
 TOKEN = np.dtype("<u4")
 
+# Byte-level vocabularies write these bytes as the Latin-1 characters, and the others as U+0100 and onwards.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_OF_CHARACTER = dict(enumerate((byte for byte in range(256) if byte not in _PRINTABLE_BYTES), 0x100))
+
 # The cache of words is one array of 27 MB. Nearly all words fit an entry, and the others are encoded each time.
 _CACHED_WORDS = 1 << 19
 _ENTRY_BYTES, _ENTRY_IDS = 20, 8

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from collections.abc import Callable
 from functools import cached_property
 
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from rowloom.llm.token_ids import TokenIds, WordwiseEncoder, pack_ids
+from rowloom.llm.token_ids import BYTE_OF_CHARACTER, TokenIds, WordwiseEncoder, pack_ids
 
 _LOWERCASE = {"type": "Lowercase"}
 # Steps that look at no more than one word, and never join a letter with the punctuation after it.
@@ -25,6 +26,13 @@ _WORD_SPLITTER = {
     "behavior": "Removed",
     "invert": True,
 }
+# Latin, Greek and Cyrillic letters that are already composed, and whose lower case is one letter wherever they stand.
+_PLAIN_LETTERS = frozenset(
+    letter
+    for letter in map(chr, range(0x500))
+    if letter.lower().isalpha() and unicodedata.is_normalized("NFC", letter) and letter != "Σ"
+)
+_CHARACTER_OF_BYTE = {byte: byte for byte in range(256)} | {byte: point for point, byte in BYTE_OF_CHARACTER.items()}
 
 
 class BatchEncoder:
@@ -49,16 +57,20 @@ def _build_encoder(definition: str) -> Callable[[pa.Array], TokenIds]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     model, lowers = tokenizer.model, _LOWERCASE in _steps(settings["normalizer"], "normalizers")
+    spells_bytes = len(_steps(settings["pre_tokenizer"], "pretokenizers")) > 1
 
     def encode_text(text: str) -> bytes:
         return pack_ids(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
     def encode_word(word: str) -> bytes:
         letters = word.lstrip(" \n")
-        if not (letters.isascii() and letters.isalpha()):
+        if not (letters and _PLAIN_LETTERS.issuperset(letters)):
             return encode_text(word)
-        # The steps before the model cost four times as much as it does, and could only change the case of this word.
-        return pack_ids([token.id for token in model.tokenize(letters.lower() if lowers else letters)])
+        # The steps before the model cost four times as much as it does, and could only respell this word.
+        letters = letters.lower() if lowers else letters
+        if spells_bytes and not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_CHARACTER_OF_BYTE)
+        return pack_ids([token.id for token in model.tokenize(letters)])
 
     if _is_wordwise(settings):
         return WordwiseEncoder(encode_word, (token["content"] for token in settings["added_tokens"])).encode
@@ -72,8 +84,10 @@ def _is_wordwise(settings: dict) -> bool:
     return (
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and splitters[:1] == [_WORD_SPLITTER]
+        and len(splitters) <= 2
         and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splitters[1:])
         and not any(token[flag] for token in settings["added_tokens"] for flag in flags)
+        and not any(token["content"].isalpha() for token in settings["added_tokens"])
         and not settings["model"].get("dropout")
     )
 
