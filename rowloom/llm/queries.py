@@ -60,7 +60,7 @@ FROM lowered WINDOW copies AS (PARTITION BY text)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts by kind, a digest of the spans that patterns found, and all spans."""
+    """Each document's secrets: counts by kind, a digest of the spans that patterns matched, and all spans."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
@@ -68,7 +68,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
-    return scan_secrets(read_text_table(spark, data_dir)).select(
+    return scan_secrets(read_text_table(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(count(pattern.kind) for pattern in PATTERNS),
         F.sha2(listed(F.filter("spans", lambda span: span["kind"] != RANDOM)), 256).alias("base_sha256"),

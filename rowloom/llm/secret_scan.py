@@ -44,13 +44,14 @@ def scan_secrets(
     patterns: Sequence[SecretPattern] = PATTERNS,
     min_token_length: int = 20,
     false_discovery_rate: float = 0.05,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """For every row, its `doc_id` and its `spans`: each a `kind`, a `start` and an exclusive `end`, in code points.
 
     Each pattern gives its leftmost matches that do not overlap. Every run of `min_token_length` or more base64
     characters also takes the tests of `randomness`, a very long one part by part. Those that pass become spans of
     the kind `random`, unless a pattern found just the same span. Spans are ordered by start, then as the patterns
-    are, with `random` last.
+    are, with `random` last. A span covers only the secret, or with `whole_matches` also the name it is assigned to.
 
     A text without secrets has an empty list. Null ids pass through, and repeated rows get equal spans. The texts
     are read once and never shuffled.
@@ -58,7 +59,7 @@ def scan_secrets(
     if not 2 <= min_token_length <= MAX_TOKEN_LENGTH:
         raise ValueError(f"min_token_length must be from 2 to {MAX_TOKEN_LENGTH}")
     kinds = [*patterns, _token_pattern(min_token_length)]
-    scanned = materialize(_find_all(ids_and_texts(docs), kinds), "secret-candidates")
+    scanned = materialize(_find_all(ids_and_texts(docs), kinds, whole_matches), "secret-candidates")
 
     candidates = scanned.select("row", F.inline("candidates")).withColumn("length", F.length("token"))
     tested = materialize(with_randomness(candidates).drop("token"), "secret-tests")
@@ -75,7 +76,7 @@ def _token_pattern(min_length: int) -> SecretPattern:
     return SecretPattern(RANDOM, f"{part}(?:{_TOKEN_CHARACTER}{{1,{min_length - 1}}}+(?!{_TOKEN_CHARACTER}))?")
 
 
-def _find_all(texts: DataFrame, patterns: Sequence[SecretPattern]) -> DataFrame:
+def _find_all(texts: DataFrame, patterns: Sequence[SecretPattern], whole_matches: bool) -> DataFrame:
     """Per text, a list of `places` for each pattern but the last, whose finds are the `candidates`.
 
     Spark's regular expressions return no positions. They follow from the lengths of the matches and of the gaps
@@ -85,7 +86,7 @@ def _find_all(texts: DataFrame, patterns: Sequence[SecretPattern]) -> DataFrame:
     found = (
         texts.withColumns({f"matches{n}": F.regexp_extract_all("text", F.lit(p.regex), 0) for n, p in numbered})
         .withColumns({f"ends{n}": _match_ends(F.col(f"matches{n}"), p) for n, p in numbered})
-        .withColumns({f"finds{n}": _finds(F.col(f"ends{n}"), p) for n, p in numbered})
+        .withColumns({f"finds{n}": _finds(f"matches{n}", f"ends{n}", p, whole_matches) for n, p in numbered})
     )
     *finds, candidates = (F.col(f"finds{n}") for n, _ in numbered)
     places = F.array(*(find["place"] for find in finds)).cast("array<array<struct<start:int,end:int>>>")
@@ -110,14 +111,15 @@ def _prefix_sums(values: Column, count: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.log2(count).cast("int")), values, widen)
 
 
-def _finds(ends: Column, pattern: SecretPattern) -> Column:
-    def find(token: Column, end: Column) -> Column:
-        place = F.struct((end - F.length(token)).alias("start"), end.alias("end"))
+def _finds(matches: str, ends: str, pattern: SecretPattern, whole_matches: bool) -> Column:
+    def find(token: Column, index: Column) -> Column:
+        covered, end = F.get(matches, index) if whole_matches else token, F.get(ends, index)
+        place = F.struct((end - F.length(covered)).alias("start"), end.alias("end"))
         return F.struct(place.alias("place"), token.alias("token"))
 
-    finds = F.zip_with(F.regexp_extract_all("text", F.lit(pattern.regex), pattern.group), ends, find)
+    finds = F.transform(F.regexp_extract_all("text", F.lit(pattern.regex), pattern.group), find)
     long_enough = F.filter(finds, lambda one: F.length(one["token"]) >= pattern.min_length)
-    return F.when(ends.isNotNull(), long_enough).otherwise(F.array())
+    return F.when(F.isnotnull(ends), long_enough).otherwise(F.array())
 
 
 def _in_order(places_by_kind: Column) -> Column:

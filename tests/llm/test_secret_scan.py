@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from rowloom.llm import queries
 from rowloom.llm.randomness import ENCODINGS, random_tokens, with_randomness
 from rowloom.llm.secret_scan import MAX_TOKEN_LENGTH, scan_secrets
@@ -32,9 +34,9 @@ NOT_RANDOM = [
 ]
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     found = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(0 if whole_matches else group), rank, match.end(group), kind)
         for rank, (kind, pattern, group, length) in enumerate(PLAIN_PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -46,12 +48,14 @@ def spans_of(row, random_ones=False):
     return [tuple(span) for span in row.spans if (span.kind == "random") == random_ones]
 
 
-def test_patterns_match_python_on_tangled_texts(spark):
+@pytest.mark.parametrize("whole_matches", [False, True])
+def test_patterns_match_python_on_tangled_texts(spark, whole_matches):
     generator = random.Random(0)
     texts = ["".join(generator.choices(FRAGMENTS, k=80)) for _ in range(400)]
     texts += ["token=token : abcdefgh", "😀 token=0123456789abcdef01234567 " * 3000]
-    found = {row.doc_id: spans_of(row) for row in scan_secrets(documents(spark, enumerate(texts))).collect()}
-    assert found == dict(enumerate(map(plain_spans, texts)))
+    scanned = scan_secrets(documents(spark, enumerate(texts)), whole_matches=whole_matches)
+    found = {row.doc_id: spans_of(row) for row in scanned.collect()}
+    assert found == {number: plain_spans(text, whole_matches) for number, text in enumerate(texts)}
     assert {span[0] for spans in found.values() for span in spans} == {"assign", "access", "hex"}
 
 
@@ -59,7 +63,7 @@ def test_query_counts_and_digests_the_spans(spark, given_shop, given_documents):
     found = {row.doc_id: row for row in queries.secret_spans(spark, given_shop).collect()}
     assert len(found) == len(given_documents)
     for document in given_documents:
-        spans, row = plain_spans(document["text"]), found[document["doc_id"]]
+        spans, row = plain_spans(document["text"], whole_matches=True), found[document["doc_id"]]
         listed = [":".join(map(str, span)) for span in spans]
         kinds = Counter(span[0] for span in spans)
         assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
