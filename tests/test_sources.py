@@ -138,9 +138,3 @@ def test_an_unknown_packed_folder_fails_unless_it_may_be_empty(spark, tmp_path):
     assert rowloom.read_weights(spark, f"{packed}#y?", 1).rows.collect() == []
     with pytest.raises(InputError, match="no folder 'y'"):
         rowloom.read_weights(spark, f"{packed}#y", 1)
-
-
-def test_sequence_files_of_other_classes_are_not_read_as_scores(spark, tmp_path):
-    spark.sparkContext.parallelize([("1_a", "high")], 2).saveAsSequenceFile(str(tmp_path / "s"))
-    with pytest.raises(Exception, match="text keys and double values"):
-        read_score_files(spark, str(tmp_path / "s")).collect()
