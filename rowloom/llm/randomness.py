@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,18 +51,23 @@ def with_randomness(frame: DataFrame) -> DataFrame:
     )
 
 
-def random_tokens(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
+def random_tokens(tested: DataFrame, false_discovery_rate: float, identity: Sequence[str] = ()) -> DataFrame:
     """The rows, given with `encoding`, `length` and `p_value`, that can be called random at that error rate.
 
     The tests are weak on short tokens, so each encoding and each doubling of the length has its own cutoff.
     Random tokens have evenly spread p-values, and those above the last cutoff tell how many there are (Storey,
     2002). Any surplus above a lower cutoff is not random, and the lowest cutoff with a small enough surplus is
-    taken. The counts cover all rows, and their table has a few thousand rows at most.
+    taken. The counts cover all distinct tokens, and their table has a few thousand rows at most.
+
+    Rows that agree in the `identity` columns, by default all, are copies of one token. A copy is no new test,
+    so they count once, and the cutoff then applies to each of them.
     """
     stratum = ["encoding", "_length_class"]
     reached = F.greatest(*(F.when(F.col("p_value") >= cutoff, cutoff) for cutoff in CUTOFFS))
     placed = tested.withColumns({"_length_class": F.floor(F.log2("length")), "_reached": reached})
-    histogram = placed.where(F.col("_reached").isNotNull()).groupBy(*stratum, "_reached").count()
+    token = F.struct(*(identity or tested.columns))
+    distinct = placed.where(F.col("_reached").isNotNull()).select(*stratum, "_reached", token).distinct()
+    histogram = distinct.groupBy(*stratum, "_reached").count()
 
     whole = Window.partitionBy(*stratum)
     clearly_random = F.sum(F.when(F.col("_reached") == CUTOFFS[-1], F.col("count")).otherwise(0)).over(whole)

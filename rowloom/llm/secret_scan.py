@@ -53,8 +53,8 @@ def scan_secrets(
     the kind `random`, unless a pattern found just the same span. Spans are ordered by start, then as the patterns
     are, with `random` last. A span covers only the secret, or with `whole_matches` also the name it is assigned to.
 
-    A text without secrets has an empty list. Null ids pass through, and repeated rows get equal spans. The texts
-    are read once and never shuffled.
+    A text without secrets has an empty list. Null ids pass through, and repeated rows get equal spans. How often
+    a token occurs has no bearing on which ones pass. The texts are read once and never shuffled.
     """
     if not 2 <= min_token_length <= MAX_TOKEN_LENGTH:
         raise ValueError(f"min_token_length must be from 2 to {MAX_TOKEN_LENGTH}")
@@ -62,8 +62,10 @@ def scan_secrets(
     scanned = materialize(_find_all(ids_and_texts(docs), kinds, whole_matches), "secret-candidates")
 
     candidates = scanned.select("row", F.inline("candidates")).withColumn("length", F.length("token"))
-    tested = materialize(with_randomness(candidates).drop("token"), "secret-tests")
-    passed = random_tokens(tested, false_discovery_rate).groupBy("row").agg(F.collect_list("place").alias("random"))
+    hashed = with_randomness(candidates).withColumn("token_hash", F.xxhash64("token"))
+    tested = materialize(hashed.drop("token"), "secret-tests")
+    accepted = random_tokens(tested, false_discovery_rate, identity=["token_hash"])
+    passed = accepted.groupBy("row").agg(F.collect_list("place").alias("random"))
 
     places = F.concat("places", F.array(F.coalesce("random", F.array())))
     ordered = scanned.join(passed, "row", "left").withColumn("ordered", _in_order(places))

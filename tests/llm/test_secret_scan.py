@@ -113,6 +113,32 @@ def test_a_length_class_full_of_doubtful_tokens_gets_a_stricter_cutoff(spark):
     assert passed == {(70, True): 500, (20, True): 485}
 
 
+@pytest.mark.parametrize(("others", "copies"), [(1000, 500), (0, 20)])
+def test_copies_of_a_key_remove_no_span(spark, others, copies):
+    generator = random.Random(5)
+    keys = ["".join(generator.choices(ENCODINGS["base62"][1], k=40)) for _ in range(1000)]
+    tested = with_randomness(spark.createDataFrame([(key,) for key in keys], "token string"))
+    copied = next(row.token for row in tested.collect() if 0.44 < row.p_value < 0.46)
+
+    def spans_by_row(tokens):
+        return {row.doc_id: row.spans for row in scan_secrets(documents(spark, enumerate(tokens))).collect()}
+
+    tokens = [copied, *keys[:others]]
+    once = spans_by_row(tokens)
+    assert once[0] == [("random", 0, 40)]
+    expected = once | dict.fromkeys(range(len(tokens), len(tokens) + copies), once[0])
+    found = spans_by_row(tokens + [copied] * copies)
+    assert sum(map(len, found.values())) == sum(map(len, expected.values()))
+    assert found == expected
+
+
+def test_tokens_count_once_each_even_with_equal_p_values(spark):
+    doubtful = [(n, 0.002) for n in range(100)]
+    rows = [("hex", 20, *row) for row in doubtful + [(-1, 0.9)] * 500]
+    tested = spark.createDataFrame(rows, ["encoding", "length", "token", "p_value"])
+    assert Counter(row.token for row in random_tokens(tested, 0.05).collect()) == {-1: 500}
+
+
 def test_odd_rows_have_no_secrets(odd_docs, no_docs):
     found = scan_secrets(odd_docs).collect()
     assert Counter(row.doc_id for row in found) == Counter(row[0] for row in ODD_ROWS)
