@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple, TypeVar
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from numpy.typing import DTypeLike
 from pyspark.sql import Column
 
 from rowloom.functions.blocks import chunks_by_cost, concatenated_ranges, factorize, run_starts, sparse_block
+from rowloom.functions.packing import pack, unpack
 
 Ids = TypeVar("Ids", Column, np.ndarray)
 
@@ -51,12 +53,12 @@ class Norms:
     """The norm of each column, from entries that carry the norm of theirs."""
 
     def __init__(self, col_ids: np.ndarray, norms: np.ndarray):
-        self._ids, slots = factorize(col_ids)
-        self._norms = np.empty(len(self._ids))
+        ids, slots = factorize(col_ids)
+        self._ids, self._norms = pd.Index(ids), np.empty(len(ids))
         self._norms[slots] = norms
 
     def __getitem__(self, col_ids: np.ndarray) -> np.ndarray:
-        return self._norms[self._ids.searchsorted(col_ids)]
+        return self._norms[self._ids.get_indexer(col_ids)]
 
 
 class Segments(NamedTuple):
@@ -78,6 +80,10 @@ class Segments(NamedTuple):
     def col_ids(self) -> np.ndarray:
         return self.entries["col_id"]
 
+    @property
+    def fields(self) -> list[np.ndarray]:
+        return [self.entries[name] for name in self.entries.dtype.names]
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
@@ -109,6 +115,7 @@ class Tiling(NamedTuple):
     heavy_tiles: int
     heavy_ids: np.ndarray
     heavy_terms: np.ndarray
+    light_terms: int = 0
 
     def is_heavy(self, row_ids: np.ndarray) -> np.ndarray:
         return self.heavy_ids.searchsorted(row_ids, "left") < self.heavy_ids.searchsorted(row_ids, "right")
@@ -148,11 +155,8 @@ def pack_parcels(left: Segments, right: Segments, tiling: Tiling, upper_only: bo
 
 def finish_tile(parcels: pa.Table, normed: bool, upper_only: bool) -> Iterator[Cells]:
     """The complete sums of one tile. If the entries are `normed`, each is divided by the norms of both its ids."""
-    lengths = _from_bytes(parcels["lengths"], np.int64).reshape(-1, 2)
-    left, right = (
-        Segments(_running_totals(lengths[:, index]), _from_bytes(parcels[side], _NORMED_ENTRY if normed else _ENTRY))
-        for index, side in enumerate(("left", "right"))
-    )
+    lengths = np.hstack([unpack(value.as_buffer()) for value in parcels["lengths"]])
+    left, right = _unpacked(parcels["left"], lengths[0], normed), _unpacked(parcels["right"], lengths[1], normed)
     row_norms, col_norms = left.norms(), right.norms()
     for row_ids, col_ids, sums in add_outer_products(left, right, upper_only):
         yield Cells(row_ids, col_ids, sums / (row_norms[row_ids] * col_norms[col_ids]) if normed else sums)
@@ -177,7 +181,7 @@ def _terms_worth_summing(left: Segments, right: Segments, tiles: int) -> float:
 def _route_to_tiles(left: Segments, targets: np.ndarray, right: Segments, upper_only: bool) -> Iterator[pa.RecordBatch]:
     """Send each tile the left entries whose target it is, each segment's share together with its right partners.
 
-    All that a tile gets travels as one parcel of bytes, or a few, because Spark's cost is mostly per record.
+    All that a tile gets travels as one compressed parcel, or a few, because Spark's cost is mostly per record.
     With `upper_only`, partners that lie below all of a share's entries are left behind.
     """
     order = np.argsort(targets, kind="stable")
@@ -190,7 +194,7 @@ def _route_to_tiles(left: Segments, targets: np.ndarray, right: Segments, upper_
     for chunk in chunks_by_cost(lengths.sum(axis=1), _ENTRIES_PER_BATCH):
         cuts = np.append(run_starts(tiles[chunk]), chunk.stop - chunk.start)
         sides = shares.slices(starts[chunk], lengths[chunk, 0]), right.slices(firsts[chunk], lengths[chunk, 1])
-        contents = [*(_to_bytes(side.entries, side.offsets[cuts]) for side in sides), _to_bytes(lengths[chunk], cuts)]
+        contents = [*(_packed(side.fields, side.offsets[cuts]) for side in sides), _packed(lengths[chunk].T, cuts)]
         addresses = pa.array(tiles[chunk][cuts[:-1]], pa.int32())
         yield pa.record_batch([addresses, *contents], ["tile", "left", "right", "lengths"])
 
@@ -236,14 +240,20 @@ def _entries(col_ids: np.ndarray, values: np.ndarray | float, norms: Norms | Non
     return entries
 
 
-def _to_bytes(array: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """The memory of an array's rows between each cut and the next."""
-    offsets = pa.array(cuts * array[:1].nbytes, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(array.view(np.uint8))])
+def _packed(fields: Sequence[np.ndarray], cuts: np.ndarray) -> pa.Array:
+    """One payload for the stretch of the fields between each cut and the next."""
+    return pa.array([pack(*(field[start:stop] for field in fields)) for start, stop in pairwise(cuts)], pa.binary())
 
 
-def _from_bytes(column: pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
-    return np.frombuffer(b"".join(value.as_buffer() for value in column), dtype)
+def _unpacked(payloads: pa.ChunkedArray, lengths: np.ndarray, normed: bool) -> Segments:
+    segments = Segments(_running_totals(lengths), np.empty(lengths.sum(), _NORMED_ENTRY if normed else _ENTRY))
+    start = 0
+    for payload in payloads:
+        parts = unpack(payload.as_buffer())
+        for field, part in zip(segments.fields, parts):
+            field[start : start + len(part)] = part
+        start += len(parts[0])
+    return segments
 
 
 def _running_totals(counts: np.ndarray) -> np.ndarray:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.cluster.joins import lookup_join
-from rowloom.cluster.scratch import materialize
+from rowloom.cluster.scratch import materialize, materialize_counted
 from rowloom.functions.hashing import uniform
-from rowloom.functions.outer_products import Cells, top_per_row
+from rowloom.functions.outer_products import Cells, Norms, top_per_row
+from rowloom.limits import BROADCAST_BYTES, DOUBLE_BYTES
 from rowloom.operators.ordering import top_per_group
 from rowloom.operators.products import swap_axes
 from rowloom.operators.sparse_product import Finish, keep_all, sparse_product
@@ -24,11 +25,22 @@ COSINE_DECIMALS = 9
 def similar_columns(cells: DataFrame, count: int) -> DataFrame:
     """For each `col_id`, the `count` other columns with the highest positive `cosine`, by `rank`. Exact.
 
-    Each cell takes the length of its column along, and the lengths divide only the finished dot products.
-    Products that cancel are thus exactly zero, and the tiniest cosine is kept.
+    The lengths of the columns divide only the finished dot products. Products that cancel are thus exactly zero,
+    and the tiniest cosine is kept. The lengths are broadcast; if there are too many, each cell takes its own along.
     """
-    normed = lookup_join(cells, materialize(_column_sizes(cells).drop("cells"), "column-norms"), "col_id")
-    ranked = _strongest(normed, normed, count, _off_diagonal, COSINE_DECIMALS)
+    spark, cells = cells.sparkSession, cells.where(F.col("col_id").isNotNull())
+    norms, columns = materialize_counted(_column_sizes(cells).drop("cells"), "column-norms")
+    if 2 * columns * DOUBLE_BYTES > BROADCAST_BYTES.of(spark):
+        normed = lookup_join(cells, norms, "col_id")
+        ranked = _strongest(normed, normed, count, _off_diagonal, COSINE_DECIMALS)
+    else:
+        shared = spark.sparkContext.broadcast(Norms(*(column.to_numpy() for column in norms.toArrow().columns)))
+
+        def cosines(found: Cells) -> Cells:
+            lengths = shared.value[found.row_id] * shared.value[found.col_id]
+            return _off_diagonal(found._replace(value=found.value / lengths))
+
+        ranked = _strongest(cells, cells, count, cosines, COSINE_DECIMALS)
     return ranked.selectExpr("row_id AS col_id", "rank", "col_id AS other_id", "value AS cosine")
 
 

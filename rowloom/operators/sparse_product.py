@@ -39,6 +39,8 @@ _MAX_HEAVY_ROWS = 2_000_000
 _MAX_TASKS = 100_000
 # A task adds up this much of its segments at a time. The more it sees, the fewer partial sums it sends.
 _COMBINED_BYTES = 24 << 20
+# A task routes the terms of about this many tiles at most. What it sends then fits in memory and is not spilled.
+_TILES_PER_SENDER = 8
 
 
 def keep_all(cells: Cells) -> Cells:
@@ -93,7 +95,7 @@ def sum_outer_products(
         return (finish(cells).to_batch() for cells in finish_tile(pa.Table.from_batches(batches), normed, upper_only))
 
     tasks = min(tiling.light_tiles + tiling.heavy_tiles, _MAX_TASKS)
-    routed = parcels(pairs, tiling, upper_only, multiply_zeros).repartitionById(tasks, "tile")
+    routed = parcels(_spread(pairs, tiling), tiling, upper_only, multiply_zeros).repartitionById(tasks, "tile")
     return map_groups(routed, "tile", add_tile, CELLS_SCHEMA)
 
 
@@ -114,7 +116,7 @@ def plan_tiles(pairs: DataFrame) -> Tiling:
     heavy_ids, heavy_terms = (column.to_numpy() for column in found.drop_null().sort_by("row_id").columns)
     light_terms = found["terms"].to_numpy().sum() - heavy_terms.sum()
     light_tiles = max(spark.sparkContext.defaultParallelism, math.ceil(light_terms / tile_terms))
-    return Tiling(light_tiles, math.ceil(heavy_terms.sum() / tile_terms), heavy_ids, heavy_terms)
+    return Tiling(light_tiles, math.ceil(heavy_terms.sum() / tile_terms), heavy_ids, heavy_terms, light_terms)
 
 
 def parcels(pairs: DataFrame, tiling: Tiling, upper_only: bool = False, multiply_zeros: bool = False) -> DataFrame:
@@ -129,6 +131,15 @@ def parcels(pairs: DataFrame, tiling: Tiling, upper_only: bool = False, multiply
     return map_partitions(pairs, pack, PARCEL_SCHEMA)
 
 
+def _spread(pairs: DataFrame, tiling: Tiling) -> DataFrame:
+    """Spark splits a table by its bytes, but what a task sends grows with its terms."""
+    terms = tiling.light_terms + tiling.heavy_terms.sum()
+    senders = min(math.ceil(terms / (_TILES_PER_SENDER * TILE_TERMS.of(pairs.sparkSession))), _MAX_TASKS)
+    if senders <= 2 or senders <= 2 * pairs.rdd.getNumPartitions():
+        return pairs
+    return pairs.repartition(senders)
+
+
 def _sided_entries(left: DataFrame, right: DataFrame | None) -> DataFrame:
     """One record per cell, with its entry in the column of its side."""
     entry = F.struct("col_id", "value", *(["norm"] if "norm" in left.columns else []))

@@ -14,6 +14,8 @@ pytest.register_assert_rewrite("tests.comparison")
 LOCAL_SETTINGS = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "8",
+    # Past this many stages Spark forgets the skipped ones first, even those of the action that a test is counting.
+    "spark.ui.retainedStages": "100000",
     # Saves a fixed delay per Python task, which adds up over thousands of tiny ones.
     "spark.python.unix.domain.socket.enabled": "true",
 }
