@@ -44,6 +44,16 @@ def chunks_by_cost(costs: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(costs)]))
 
 
+def tables_up_to(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
+    """Join consecutive batches into tables of about `max_bytes`."""
+    for first in batches:
+        group, size = [first], first.nbytes
+        while size < max_bytes and (batch := next(batches, None)) is not None:
+            group.append(batch)
+            size += batch.nbytes
+        yield pa.Table.from_batches(group)
+
+
 class SparseBlock(NamedTuple):
     """Sparse rows as coordinates, sorted by row and column, with repeated entries added up.
 

@@ -26,6 +26,8 @@ BROADCAST_BYTES = Limit("spark.rowloom.broadcastBytes", 64 << 20)
 MODEL_BYTES = Limit("spark.rowloom.modelBytes", 128 << 20)
 # Most that an eigenvector search may keep of its basis, in the process that submits the passes.
 BASIS_BYTES = Limit("spark.rowloom.basisBytes", 1 << 30)
+# What one task of an iterative solver holds of a sparse matrix: the cells of some rows, and a vector for each row.
+BAND_BYTES = Limit("spark.rowloom.bandBytes", 512 << 20)
 # A join key with more rows than this is split over several tasks.
 KEY_ROWS = Limit("spark.rowloom.keyRows", 1_000_000)
 # Sparse products cut rows into segments of about this many entries.

@@ -1,11 +1,12 @@
 """Leading singular values and vectors.
 
 A matrix of cells may be large in both directions, so its SVD keeps the vectors of both sides distributed. Each
-multiplication is a join and an aggregation, and only arrays of the rank's size squared are ever collected.
+iteration is one pass over bands of its rows, and only arrays of the rank's size squared are ever collected.
 """
 
 from __future__ import annotations
 
+from contextlib import closing
 from typing import NamedTuple
 
 import numpy as np
@@ -32,9 +33,12 @@ from rowloom.models.qr import triangular_factor
 from rowloom.operators.layout import gather_entries, to_sparse
 from rowloom.operators.products import products_both_ways
 from rowloom.operators.projection import times_array
+from rowloom.operators.repeated_product import RepeatedProduct
 
 _EXTRA_VECTORS = 10
 _GATHERED_ENTRY_BYTES = 96
+# Rounding errors of a Gram product grow with the square of the ratio between its singular values.
+_MAX_SPREAD = 1e3
 
 
 class Decomposition(NamedTuple):
@@ -63,17 +67,26 @@ def stochastic_svd(
     """
     width = rank + _EXTRA_VECTORS
     start = RowMatrix(_column_keys(cells).withColumn("vec", random_vector(seed, "row_id", width)), width)
-    with products_both_ways(cells, width) as (forward, backward):
-        left = _thin_svd(forward.times(start))
+    with closing(RepeatedProduct(cells, width)) as product:
+        basis, image = start, _stored(product.gram_times(start))
+        left = _thin_svd(_inner_factors(image))
         for _ in range(max_iterations):
-            right = _thin_svd(backward.times(left.vectors()))
-            release(left.table.rows)
-            left = _thin_svd(forward.times(right.vectors()))
+            if left.values.max(initial=0.0) <= _MAX_SPREAD * left.values.min(initial=np.inf):
+                kept, right = image, _thin_svd(times_array(_column_sums(image), left.scaling))
+            else:
+                kept = _stored(product.gram_times(times_array(basis, left.scaling)))
+                right = _thin_svd(_column_sums(kept))
+                release(image.rows)
+            release(basis.rows)
+            basis = _stored(right.vectors())
+            release(kept.rows)
+            image = _stored(product.gram_times(basis))
+            left = _thin_svd(_inner_factors(image))
             values = left.values[:rank]
             if np.all(values - right.values[: len(values)] <= tolerance / 4 * values):
-                leading = np.eye(len(left.values), len(values))
-                return Decomposition(left.vectors(leading), values, right.vectors(left.rotation @ leading))
-            release(right.table.rows)
+                release(image.rows)
+                left_vectors = _stored(product.times(times_array(basis, left.scaling[:, :rank])))
+                return Decomposition(left_vectors, values, times_array(basis, left.rotation[:, :rank]))
     raise ConvergenceError(f"the singular values did not settle to {tolerance} in {max_iterations} iterations")
 
 
@@ -122,25 +135,35 @@ def _power_iteration_by_joins(cells: DataFrame, iterations: int) -> DataFrame:
 
 
 class _ThinSvd(NamedTuple):
-    """A stored narrow matrix with its singular values and its right vectors, as columns, up to its rank."""
+    """A narrow matrix with its singular values and its right vectors, as columns, up to its rank."""
 
     table: RowMatrix
     values: np.ndarray
     rotation: np.ndarray
 
-    def vectors(self, mixture: np.ndarray | None = None) -> RowMatrix:
-        """The left vectors, or their combinations that the columns of `mixture` give."""
-        scaled = self.rotation / self.values
-        return times_array(self.table, scaled if mixture is None else scaled @ mixture)
+    @property
+    def scaling(self) -> np.ndarray:
+        """What the matrix is multiplied by to give its left vectors."""
+        return self.rotation / self.values
+
+    def vectors(self) -> RowMatrix:
+        return times_array(self.table, self.scaling)
 
 
 def _thin_svd(tall: RowMatrix) -> _ThinSvd:
-    tall = _stored(tall)
     _, values, right = np.linalg.svd(triangular_factor(tall))
     significant = values > np.sqrt(NOISE_RATIO) * values.max(initial=0.0)
     return _ThinSvd(tall, values[significant], right[significant].T)
 
 
+def _column_sums(image: RowMatrix) -> RowMatrix:
+    return image.with_rows(image.rows.where(F.col("row_id").isNotNull()))
+
+
+def _inner_factors(image: RowMatrix) -> RowMatrix:
+    return image.with_rows(image.rows.where(F.col("row_id").isNull()))
+
+
 def _column_keys(cells: DataFrame) -> DataFrame:
     return cells.select(F.col("col_id").alias("row_id")).distinct()
 

@@ -25,6 +25,7 @@ from rowloom.cluster.scratch import materialize
 from rowloom.cluster.sizes import collect_up_to
 from rowloom.cluster.tasks import map_groups, map_partitions
 from rowloom.cluster.threads import run_together
+from rowloom.functions.blocks import tables_up_to
 from rowloom.functions.outer_products import PARCEL_SCHEMA, Cells, Segments, Tiling, band_of, finish_tile, pack_parcels
 from rowloom.functions.vectors import merged_entries
 from rowloom.limits import SEGMENT_ENTRIES, TILE_TERMS
@@ -124,7 +125,7 @@ def parcels(pairs: DataFrame, tiling: Tiling, upper_only: bool = False, multiply
     shared = pairs.sparkSession.sparkContext.broadcast(tiling)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _tables_up_to(batches, _COMBINED_BYTES):
+        for table in tables_up_to(batches, _COMBINED_BYTES):
             sides = [Segments.from_lists(column.combine_chunks(), multiply_zeros) for column in table.columns]
             yield from pack_parcels(sides[0], sides[-1], shared.value, upper_only)
 
@@ -175,12 +176,3 @@ def _segments_met(side: str, limit: int) -> Column:
     segments = piece_count(F.col(f"n_{side}"), limit)
     own = F.array(band_of(F.col(f"{side}.col_id"), segments))
     return F.when(F.col(side).isNotNull(), own).otherwise(F.sequence(F.lit(0), segments - 1))
-
-
-def _tables_up_to(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
-    for first in batches:
-        group, size = [first], first.nbytes
-        while size < max_bytes and (batch := next(batches, None)) is not None:
-            group.append(batch)
-            size += batch.nbytes
-        yield pa.Table.from_batches(group)

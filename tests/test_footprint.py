@@ -4,9 +4,10 @@ import numpy as np
 from numpy.testing import assert_allclose
 
 from rowloom.functions.packing import pack, unpack
-from rowloom.limits import TILE_TERMS
+from rowloom.limits import BAND_BYTES, BROADCAST_BYTES, TILE_TERMS
+from rowloom.models.svd import stochastic_svd
 from rowloom.operators.similarity import similar_columns
-from tests.builders import arrow
+from tests.builders import arrow, vectors
 from tests.metrics import stages_of
 
 
@@ -35,3 +36,14 @@ def test_similar_columns_shuffle_a_few_bytes_per_term(spark, configure):
     unit = array / np.linalg.norm(array, axis=0)
     assert_allclose([row.cosine for row in sorted(found)], (unit.T @ unit - np.eye(2000)).max(axis=1))
     assert shuffled < 3 * np.square(np.count_nonzero(array, axis=1)).sum()
+
+
+def test_an_svd_shuffles_no_vector_per_cell(spark, configure):
+    configure(BROADCAST_BYTES, 100)
+    configure(BAND_BYTES, 8 << 20)
+    (array, cells), found = ratings(spark, 110_000, 20, 2), []
+    shuffled = shuffled_bytes(spark, lambda: found.extend(stochastic_svd(cells, 10)))
+    left, values, right = found
+    assert_allclose(values, np.linalg.svd(array, compute_uv=False)[:10])
+    assert_allclose(array[array.any(axis=1)] @ vectors(right), vectors(left) * values, atol=1e-9)
+    assert shuffled < 40 * np.count_nonzero(array)
