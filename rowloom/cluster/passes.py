@@ -24,7 +24,7 @@ from rowloom.limits import DOUBLE_BYTES, require_fits_in_task
 
 Summary = TypeVar("Summary")
 
-_TASKS_PER_CORE = 2
+TASKS_PER_CORE = 2
 _MAX_FAN_IN = 256
 _MAX_MERGED_BYTES = 256 << 20
 
@@ -65,7 +65,7 @@ class BlockCache:
         finally:
             shared.destroy()
         # Every task returns a whole total, so once the blocks are cached, a few tasks per core are enough.
-        self._tasks = self._blocks.coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        self._tasks = self._blocks.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
         return np.zeros(shape) if total is None else total
 
 

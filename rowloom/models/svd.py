@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowloom.cluster.passes import TASKS_PER_CORE
 from rowloom.cluster.scratch import materialize, release
 from rowloom.cluster.sizes import collect_up_to
 from rowloom.errors import ConvergenceError
 from rowloom.functions.hashing import random_vector
 from rowloom.functions.vectors import divided
-from rowloom.limits import MODEL_BYTES
+from rowloom.limits import BROADCAST_BYTES, DOUBLE_BYTES, MODEL_BYTES
 from rowloom.matrix import RowMatrix
 from rowloom.models.eigen import (
     NOISE_RATIO,
@@ -31,7 +32,6 @@ from rowloom.models.eigen import (
 )
 from rowloom.models.qr import triangular_factor
 from rowloom.operators.layout import gather_entries, to_sparse
-from rowloom.operators.products import products_both_ways
 from rowloom.operators.projection import times_array
 from rowloom.operators.repeated_product import RepeatedProduct
 
@@ -96,9 +96,9 @@ def power_iteration(cells: DataFrame, iterations: int) -> DataFrame:
     Starting from all ones, the vector is multiplied by the Gram matrix and scaled to length 1 a fixed
     number of times. A vector that becomes zero stays zero.
     """
-    columns = _column_ids(cells)
+    columns = _column_ids(cells, iterations + 1)
     if columns is None:
-        return _power_iteration_by_joins(cells, iterations)
+        return _power_iteration_in_bands(cells, iterations)
     vector = np.ones((1, len(columns)))
     with gram_operator(gather_entries(cells), columns) as multiply:
         for _ in range(iterations):
@@ -109,24 +109,27 @@ def power_iteration(cells: DataFrame, iterations: int) -> DataFrame:
     return loadings.withColumn("singular_value", F.lit(singular_value))
 
 
-def _column_ids(cells: DataFrame) -> np.ndarray | None:
-    """The ascending column ids, or None if a task could not hold a full row and a few vectors over them."""
-    most = MODEL_BYTES.of(cells.sparkSession) // _GATHERED_ENTRY_BYTES
+def _column_ids(cells: DataFrame, passes: int) -> np.ndarray | None:
+    """The ascending column ids, or None if there are too many to collect vectors over them.
+
+    A task must hold a full row and a few such vectors, and every task returns one in every pass.
+    """
+    spark = cells.sparkSession
+    returned = passes * TASKS_PER_CORE * spark.sparkContext.defaultParallelism * DOUBLE_BYTES
+    most = min(MODEL_BYTES.of(spark) // _GATHERED_ENTRY_BYTES, BROADCAST_BYTES.of(spark) // returned)
     table = collect_up_to(cells.select("col_id").distinct(), most)
     return None if table is None else np.sort(table["col_id"].to_numpy())
 
 
-def _power_iteration_by_joins(cells: DataFrame, iterations: int) -> DataFrame:
+def _power_iteration_in_bands(cells: DataFrame, iterations: int) -> DataFrame:
     vector = RowMatrix(_column_keys(cells).withColumn("vec", F.array(F.lit(1.0))), 1)
     image = vector
-    with products_both_ways(cells, 1) as (forward, backward):
+    with closing(RepeatedProduct(cells, 1)) as product:
         for _ in range(iterations):
-            scores = _stored(forward.times(vector))
-            release(image.rows)
-            image = _stored(backward.times(scores))
-            release(scores.rows)
+            earlier, image = image, _stored(_column_sums(product.gram_times(vector)))
+            release(earlier.rows)
             vector = image.with_rows(image.rows.withColumn("vec", divided(F.col("vec"), F.lit(_length(image) or 1.0))))
-        singular_value = _length(forward.times(vector))
+        singular_value = _length(product.times(vector))
     return vector.rows.select(
         F.col("row_id").alias("col_id"),
         F.col("vec")[0].alias("loading"),

@@ -5,7 +5,7 @@ from numpy.testing import assert_allclose
 
 from rowloom.functions.packing import pack, unpack
 from rowloom.limits import BAND_BYTES, BROADCAST_BYTES, TILE_TERMS
-from rowloom.models.svd import stochastic_svd
+from rowloom.models.svd import power_iteration, stochastic_svd
 from rowloom.operators.similarity import similar_columns
 from tests.builders import arrow, vectors
 from tests.metrics import stages_of
@@ -47,3 +47,13 @@ def test_an_svd_shuffles_no_vector_per_cell(spark, configure):
     assert_allclose(values, np.linalg.svd(array, compute_uv=False)[:10])
     assert_allclose(array[array.any(axis=1)] @ vectors(right), vectors(left) * values, atol=1e-9)
     assert shuffled < 40 * np.count_nonzero(array)
+
+
+def test_power_iteration_collects_no_vectors_beyond_the_limit(spark, configure):
+    configure(BROADCAST_BYTES, limit := 2 << 20)
+    wide, found = spark.range(200_000).selectExpr("id % 50 AS row_id", "id AS col_id", "1D AS value"), []
+    stages = stages_of(spark, lambda: found.append(power_iteration(wide, 2)))
+    assert sum(stage.resultSize() for stage in stages) < limit
+    loadings = found[0].toArrow()
+    assert_allclose(loadings["loading"], np.full(200_000, 200_000**-0.5))
+    assert_allclose(loadings["singular_value"], 4000**0.5)
