@@ -80,10 +80,10 @@ def recommend(cells: DataFrame, neighbours: int, count: int) -> DataFrame:
     """
     owned = cells.where(F.col("value") > 0)
     marks = owned.withColumn("value", F.lit(1.0))
-    links = _strongest(marks, marks, neighbours, _off_diagonal).drop("rank")
+    links = _strongest(marks, marks, neighbours + 1, _self_first)
     # A link of minus infinity from each column to itself rules out what a row has, with no anti-join.
-    vetoes = owned.select(F.col("col_id").alias("row_id"), "col_id", F.lit(-np.inf).alias("value")).distinct()
-    ranked = _strongest(swap_axes(owned), materialize(links.unionByName(vetoes), "neighbours"), count)
+    weight = F.when(F.col("row_id") == F.col("col_id"), -np.inf).otherwise(F.col("value")).alias("value")
+    ranked = _strongest(swap_axes(owned), materialize(links.select("row_id", "col_id", weight), "neighbours"), count)
     return ranked.select("row_id", "rank", "col_id", F.col("value").alias("score"))
 
 
@@ -108,6 +108,10 @@ def _off_diagonal(found: Cells) -> Cells:
     return found._replace(value=np.where(found.row_id == found.col_id, 0.0, found.value))
 
 
+def _self_first(found: Cells) -> Cells:
+    return found._replace(value=np.where(found.row_id == found.col_id, np.inf, found.value))
+
+
 def _strongest(
     left: DataFrame, right: DataFrame, count: int, prepare: Finish = keep_all, decimals: int | None = None
 ) -> DataFrame:

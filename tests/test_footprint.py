@@ -6,7 +6,7 @@ from numpy.testing import assert_allclose
 from rowloom.functions.packing import pack, unpack
 from rowloom.limits import BAND_BYTES, BROADCAST_BYTES, TILE_TERMS
 from rowloom.models.svd import power_iteration, stochastic_svd
-from rowloom.operators.similarity import similar_columns
+from rowloom.operators.similarity import recommend, similar_columns
 from tests.builders import arrow, vectors
 from tests.metrics import stages_of
 
@@ -57,3 +57,14 @@ def test_power_iteration_collects_no_vectors_beyond_the_limit(spark, configure):
     loadings = found[0].toArrow()
     assert_allclose(loadings["loading"], np.full(200_000, 200_000**-0.5))
     assert_allclose(loadings["singular_value"], 4000**0.5)
+
+
+def test_recommendations_shuffle_a_few_bytes_per_term(spark, configure):
+    configure(TILE_TERMS, 100_000)
+    (array, cells), found = ratings(spark, 2000, 2000, 50), []
+    shuffled = shuffled_bytes(spark, lambda: found.extend(recommend(cells, 3, 1).collect()))
+    links = np.sign(array).T @ np.sign(array) * (1 - np.eye(2000))
+    np.put_along_axis(links, np.argsort(-links, kind="stable")[:, 3:], 0, axis=1)
+    scores = array @ links * (array == 0)
+    assert sorted(found) == [(row_id, 1, row.argmax(), row.max()) for row_id, row in enumerate(scores)]
+    assert shuffled < 2 * np.square(np.count_nonzero(array, axis=1)).sum()
