@@ -54,16 +54,24 @@ class Lookup:
         if not self._broadcast:
             self._heavy = heavy_keys(facts if like is None else like, key, self._key_rows, _rows=F.lit(True))
 
-    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, table: DataFrame, how: str = "inner", tasks: int | None = None) -> DataFrame:
+        """Spark sizes tasks by what they read. If the joined rows are much wider, say over how many `tasks` to go."""
+
+        def spread(frame: DataFrame, *keys: str) -> DataFrame:
+            return frame.repartition(tasks, *keys) if tasks else frame
+
+        def merged(facts: DataFrame, partners: DataFrame, *keys: str) -> DataFrame:
+            return spread(facts, *keys).join(spread(partners, *keys).hint("merge"), list(keys), how)
+
         if self._broadcast:
-            return self._facts.join(F.broadcast(table), self._key, how)
+            return spread(self._facts, *self._facts.columns).join(F.broadcast(table), self._key, how)
         if self._heavy is None:
-            return self._facts.join(table.hint("merge"), self._key, how)
+            return merged(self._facts, table, self._key)
         pieces = piece_count(F.col("_rows"), self._key_rows)
         # The partition id also separates exact copies, and a retried task gets the same one again.
         facts = self._salted(self._facts, F.spark_partition_id() % pieces)
         copies = self._salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return facts.join(copies.hint("merge"), [self._key, "_salt"], how).drop("_salt")
+        return merged(facts, copies, self._key, "_salt").drop("_salt")
 
     def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
         return frame.join(self._heavy, self._key, "left").withColumn("_salt", salt).drop("_rows")

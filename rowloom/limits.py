@@ -28,6 +28,8 @@ MODEL_BYTES = Limit("spark.rowloom.modelBytes", 128 << 20)
 BASIS_BYTES = Limit("spark.rowloom.basisBytes", 1 << 30)
 # What one task of an iterative solver holds of a sparse matrix: the cells of some rows, and a vector for each row.
 BAND_BYTES = Limit("spark.rowloom.bandBytes", 512 << 20)
+# Scaled vectors that one task of a product with dense rows adds up, on average.
+SUM_BYTES = Limit("spark.rowloom.sumBytes", 128 << 20)
 # A join key with more rows than this is split over several tasks.
 KEY_ROWS = Limit("spark.rowloom.keyRows", 1_000_000)
 # Sparse products cut rows into segments of about this many entries.

@@ -6,6 +6,7 @@ one factor has contributes nothing. That first sum is also what disarms a heavil
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -23,7 +24,7 @@ from rowloom.errors import ShapeError
 from rowloom.functions.blocks import dense_block, sparse_block, vector_column
 from rowloom.functions.rules import row_id_rule
 from rowloom.functions.vectors import entry
-from rowloom.limits import DOUBLE_BYTES, fits_in_task
+from rowloom.limits import DOUBLE_BYTES, SUM_BYTES, fits_in_task
 from rowloom.matrix import Matrix, RowMatrix, records_of
 from rowloom.operators.adding import add_cells, add_rows, add_scaled_rows
 from rowloom.operators.layout import elements, to_cells
@@ -86,9 +87,15 @@ def times_dense(matrix: Matrix, dense: RowMatrix) -> RowMatrix:
     """The ordinary product with dense rows, as dense rows: each cell looks up one vector and scales it.
 
     Each result row's `n` is its total weight: the sum of its cells, each once per record that it met.
+
+    A task may hold a partial sum for each of its cells, so the number of tasks follows from the size of those sums.
     """
-    partners = materialize(add_rows(dense, ["row_id"]).rows.withColumnRenamed("row_id", "col_id"), "summed-rows")
-    paired = Lookup(to_cells(matrix), "col_id", byte_size(partners), like=_as_log(matrix)).join(partners)
+    spark, log = dense.spark, _as_log(matrix)
+    summed = add_rows(dense, ["row_id"]).rows.withColumnRenamed("row_id", "col_id")
+    partners, records = run_together(spark, lambda: materialize(summed, "summed-rows"), log.count)
+    tasks = math.ceil(records * (dense.width + _ROW_OVERHEAD_WORDS) * DOUBLE_BYTES / SUM_BYTES.of(spark))
+    tasks = max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
+    paired = Lookup(to_cells(matrix), "col_id", byte_size(partners), like=log).join(partners, tasks=tasks)
     return add_scaled_rows(dense.with_rows(paired), ["row_id"], F.col("value"), count=F.col("value") * F.col("n"))
 
 

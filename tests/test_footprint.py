@@ -1,13 +1,15 @@
 """What products and solvers shuffle, collect and hold in memory. All matrices are made up for these tests."""
 
 import numpy as np
+import pytest
 from numpy.testing import assert_allclose
 
 from rowloom.functions.packing import pack, unpack
-from rowloom.limits import BAND_BYTES, BROADCAST_BYTES, TILE_TERMS
+from rowloom.limits import BAND_BYTES, BROADCAST_BYTES, SUM_BYTES, TILE_TERMS
 from rowloom.models.svd import power_iteration, stochastic_svd
+from rowloom.operators.products import times_dense
 from rowloom.operators.similarity import recommend, similar_columns
-from tests.builders import arrow, vectors
+from tests.builders import arrow, dense, vectors
 from tests.metrics import stages_of
 
 
@@ -68,3 +70,13 @@ def test_recommendations_shuffle_a_few_bytes_per_term(spark, configure):
     scores = array @ links * (array == 0)
     assert sorted(found) == [(row_id, 1, row.argmax(), row.max()) for row_id, row in enumerate(scores)]
     assert shuffled < 2 * np.square(np.count_nonzero(array, axis=1)).sum()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [100, 1 << 20])
+def test_a_product_with_dense_rows_has_tasks_in_proportion_to_its_sums(spark, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    configure(SUM_BYTES, limit := 30_000)
+    (array, cells), factor, found = ratings(spark, 500, 40, 10), np.arange(40.0 * 48).reshape(40, 48), []
+    stages = stages_of(spark, lambda: found.extend(vectors(times_dense(cells, dense(spark, factor)))))
+    assert found == (array @ factor).tolist()
+    assert max(stage.numTasks() for stage in stages) >= np.count_nonzero(array) * factor[0].nbytes / limit
