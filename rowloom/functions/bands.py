@@ -48,6 +48,15 @@ class Band(NamedTuple):
                 add_products(totals[:, stretch], rows, vectors, cols, values)
         return totals
 
+    def row_totals(self, groups: dict[int, np.ndarray], add: AddTerms, width: int) -> Iterator[np.ndarray]:
+        """For each stretch, the `width` sums that its rows get from their cells and from vectors over the columns."""
+        for index, stretch in enumerate(self.stretches):
+            totals = np.zeros((width, len(self.row_ids[stretch])))
+            for group, vectors in groups.items():
+                rows, cols, values = unpack(self.blocks[group][index])
+                add(totals, rows, vectors, cols, values)
+            yield totals
+
     def column_totals(self, vectors: np.ndarray, add: AddTerms, width: int) -> Iterator[tuple[int, np.ndarray]]:
         """For each group, the `width` sums that its columns get from their cells and from vectors over the rows."""
         for group, blocks in self.blocks.items():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -12,12 +14,13 @@ from pyspark.sql import functions as F
 from rowloom.cluster.joins import lookup_join
 from rowloom.cluster.scratch import materialize, release
 from rowloom.cluster.tasks import map_vectors
+from rowloom.functions.bands import Band
 from rowloom.functions.blocks import dense_block
 from rowloom.functions.hashing import random_vector
-from rowloom.functions.vectors import dense_dot, divided, element_terms
+from rowloom.functions.vectors import dense_dot, divided
 from rowloom.matrix import RowMatrix
-from rowloom.operators.adding import add_rows
-from rowloom.operators.products import RepeatedProduct, products_both_ways, swap_axes
+from rowloom.operators.products import swap_axes
+from rowloom.operators.repeated_product import Groups, RepeatedProduct
 
 
 class Factors(NamedTuple):
@@ -33,21 +36,32 @@ def factorize(
 ) -> Factors:
     """Fit distinct cells. The penalties are relative to the spread of the values, so units do not matter.
 
-    Each half-step sums every id's normal equations in an ordinary aggregation. The cells of a popular id
-    are thus reduced in the tasks that hold them, and only one small system per id is ever solved.
+    An iteration is one pass. Each band of rows fits its own rows, and from them sums its part of every column's
+    normal equations. The cells of a popular column are thus reduced in the tasks that hold them.
     """
     [(mean, spread)] = ratings.agg(F.avg("value"), F.stddev_pop("value")).collect()
     mean, spread = mean or 0.0, spread or 1.0
     residuals = ratings.select("row_id", "col_id", (F.col("value") - mean).alias("value"))
     penalties = np.array([offset_penalty, *[penalty * spread] * rank])
     cols = _first_guess(swap_axes(residuals), rank, offset_penalty, spread, seed)
-    with products_both_ways(residuals, rank + 1) as (by_row, by_col):
-        rows = _best_fit(by_row, cols, penalties)
+    unknowns, terms = rank + 1, len(_term_positions(rank + 1)[0])
+
+    def fit_rows(band: Band, groups: Groups) -> np.ndarray:
+        fitted = np.empty((unknowns, len(band.row_ids)))
+        for stretch, sums in zip(band.stretches, band.row_totals(dict(groups), _add_equations, terms)):
+            fitted[:, stretch] = _solve(sums.T, penalties).T
+        return fitted
+
+    def column_equations(band: Band, groups: Groups) -> Groups:
+        return band.column_totals(fit_rows(band, groups), _add_equations, terms)
+
+    with closing(RepeatedProduct(residuals, unknowns)) as product:
         for _ in range(iterations):
-            release(cols.rows)
-            cols = _best_fit(by_col, rows, penalties)
-            release(rows.rows)
-            rows = _best_fit(by_row, cols, penalties)
+            equations = product.to_columns(_offset_first(cols), column_equations, terms)
+            solved = map_vectors(equations, lambda batch: _solve(dense_block(batch["vec"], terms), penalties), unknowns)
+            earlier, cols = cols, _stored_factors(solved)
+            release(earlier.rows)
+        rows = _stored_factors(product.to_rows(_offset_first(cols), fit_rows, unknowns))
     return Factors(mean, rows, cols)
 
 
@@ -67,25 +81,33 @@ def _first_guess(cells: DataFrame, rank: int, offset_penalty: float, spread: flo
     return RowMatrix(offsets.withColumn("vec", vec), rank)
 
 
-def _best_fit(cells: RepeatedProduct, partners: RowMatrix, penalties: np.ndarray) -> RowMatrix:
-    """The offset and vector of each row of `cells`, given those of its columns.
+def _term_positions(unknowns: int) -> list[np.ndarray]:
+    """The upper triangle of the normal equations, whose last column is their right-hand side."""
+    return [side[:-1] for side in np.triu_indices(unknowns + 1)]
 
-    A cell's variables are 1, its partner's vector, and the target. The sums of their pairwise products
-    are the normal equations, of which only the upper triangle is aggregated.
-    """
-    rank, unknowns = partners.width, partners.width + 1
-    packed = RowMatrix(partners.rows.selectExpr("row_id", "array_append(vec, offset) AS vec"), unknowns)
-    *vector, offset = element_terms("vec", unknowns)
-    variables = ["1D", *vector, f"(value - {offset})"]
-    first, second = (side[:-1] for side in np.triu_indices(len(variables)))
-    products = ", ".join(f"{variables[i]} * {variables[j]}" for i, j in zip(first, second))
-    terms = RowMatrix(cells.pairs(packed).selectExpr("row_id", f"array({products}) AS vec"), len(first))
-
-    def solve(batch: pa.RecordBatch) -> np.ndarray:
-        sums = np.zeros((batch.num_rows, unknowns + 1, unknowns + 1))
-        sums[:, first, second] = sums[:, second, first] = dense_block(batch["vec"], len(first))
-        return np.linalg.solve(sums[:, :-1, :-1] + np.diag(penalties), sums[:, :-1, -1:])[:, :, 0]
-
-    solved = map_vectors(add_rows(terms, ["row_id"]).keep("row_id"), solve, unknowns).rows
-    factors = solved.selectExpr("row_id", "vec[0] AS offset", f"slice(vec, 2, {rank}) AS vec")
+
+def _add_equations(
+    totals: np.ndarray, targets: np.ndarray, partners: np.ndarray, sources: np.ndarray, values: np.ndarray
+) -> None:
+    """A cell's variables are 1, its partner's vector, and the target. Their pairwise products are its terms."""
+    offset, *vector = (partner.take(sources) for partner in partners)
+    for total, (first, second) in zip(totals, combinations_with_replacement([1.0, *vector, values - offset], 2)):
+        np.add.at(total, targets, first * second)
+
+
+def _solve(terms: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """The offset and vector of each id, from its row of summed terms."""
+    first, second = _term_positions(len(penalties))
+    sums = np.zeros((len(terms), len(penalties) + 1, len(penalties) + 1))
+    sums[:, first, second] = sums[:, second, first] = terms
+    return np.linalg.solve(sums[:, :-1, :-1] + np.diag(penalties), sums[:, :-1, -1:])[:, :, 0]
+
+
+def _offset_first(factors: RowMatrix) -> RowMatrix:
+    return RowMatrix(factors.rows.selectExpr("row_id", "array_prepend(vec, offset) AS vec"), factors.width + 1)
+
+
+def _stored_factors(solved: RowMatrix) -> RowMatrix:
+    rank = solved.width - 1
+    factors = solved.rows.selectExpr("row_id", "vec[0] AS offset", f"slice(vec, 2, {rank}) AS vec")
     return RowMatrix(materialize(factors, "factors"), rank)

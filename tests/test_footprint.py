@@ -6,6 +6,7 @@ from numpy.testing import assert_allclose
 
 from rowloom.functions.packing import pack, unpack
 from rowloom.limits import BAND_BYTES, BROADCAST_BYTES, SUM_BYTES, TILE_TERMS
+from rowloom.models.factorization import factorize
 from rowloom.models.svd import power_iteration, stochastic_svd
 from rowloom.operators.products import times_dense
 from rowloom.operators.similarity import recommend, similar_columns
@@ -80,3 +81,17 @@ def test_a_product_with_dense_rows_has_tasks_in_proportion_to_its_sums(spark, co
     stages = stages_of(spark, lambda: found.extend(vectors(times_dense(cells, dense(spark, factor)))))
     assert found == (array @ factor).tolist()
     assert max(stage.numTasks() for stage in stages) >= np.count_nonzero(array) * factor[0].nbytes / limit
+
+
+def test_a_factorization_shuffles_no_equations_per_cell(spark, configure):
+    configure(BROADCAST_BYTES, 100)
+    configure(BAND_BYTES, 200_000)
+    (array, cells), found = ratings(spark, 6000, 30, 12), []
+    shuffled = shuffled_bytes(spark, lambda: found.extend(factorize(cells, 2, 1)))
+    mean, (row, *_), cols = found[0], sorted(found[1].rows.collect()), sorted(found[2].rows.collect())
+    seen = [col for col in cols if array[0, col.row_id]]
+    design, target = np.array([[1, *col.vec] for col in seen]), [array[0, col.row_id] - col.offset for col in seen]
+    penalties = np.diag([2, *[4 * array[array > 0].std()] * 2])
+    best = np.linalg.solve(design.T @ design + penalties, design.T @ np.subtract(target, mean))
+    assert_allclose([row.offset, *row.vec], best)
+    assert shuffled < 20 * np.count_nonzero(array)
