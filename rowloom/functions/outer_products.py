@@ -15,6 +15,7 @@ from rowloom.functions.blocks import chunks_by_cost, concatenated_ranges, factor
 from rowloom.functions.packing import pack, unpack
 
 Ids = TypeVar("Ids", Column, np.ndarray)
+_Mapping = Callable[[np.ndarray], np.ndarray]
 
 PARCEL_SCHEMA = "tile int, left binary, right binary, lengths binary"
 
@@ -207,12 +208,12 @@ def add_outer_products(left: Segments, right: Segments, upper_only: bool) -> Ite
     lengths = right.offsets[owners + 1] - firsts
     bounds = np.append(run_starts(factors["col_id"]), len(order))
     row_ids, row_terms = factors["col_id"][bounds[:-1]], np.add.reduceat(lengths, bounds[:-1])
-    width, col_slots, id_of_slot = _number_columns(right.col_ids, compactly=row_terms.sum() >= 2 * len(right.entries))
-    right_values = np.ascontiguousarray(right.entries["value"])
+    width, slots_at, id_of_slot = _number_columns(right.col_ids, compactly=row_terms.sum() >= 2 * len(right.entries))
+    right_values = right.entries["value"]
     for rows in chunks_by_cost(row_terms + 1, _TERMS_PER_STEP):
         step, height = slice(bounds[rows.start], bounds[rows.stop]), rows.stop - rows.start
         partners = concatenated_ranges(firsts[step], lengths[step])
-        keys = np.repeat(np.arange(height) * width, row_terms[rows]) + col_slots[partners]
+        keys = np.repeat(np.arange(height) * width, row_terms[rows]) + slots_at(partners)
         terms = np.repeat(factors["value"][step], lengths[step]) * right_values[partners]
         keys, sums = _non_zero_sums(keys, terms, height * width)
         row, col = np.divmod(keys, width)
@@ -262,13 +263,16 @@ def _running_totals(counts: np.ndarray) -> np.ndarray:
 
 def _first_reaching(segments: Segments, owners: np.ndarray, lowest: np.ndarray) -> np.ndarray:
     """Where each of the sorted segments `owners` reaches its `lowest` column."""
-    ids, ranks = factorize(np.concatenate([lowest, segments.col_ids]))
-    keys = segments.owners * len(ids) + ranks[len(lowest) :]
-    return keys.searchsorted(owners * len(ids) + ranks[: len(lowest)])
+    firsts, stops, col_ids = segments.offsets[owners], segments.offsets[owners + 1], segments.col_ids
+    # All searches halve their ranges together, which needs no array as long as the entries.
+    for power in reversed(range(int(segments.lengths.max(initial=0)).bit_length())):
+        ahead = np.minimum(firsts + (1 << power), stops)
+        np.copyto(firsts, ahead, where=col_ids[ahead - 1] < lowest)
+    return firsts
 
 
-def _number_columns(ids: np.ndarray, compactly: bool) -> tuple[int, np.ndarray, Callable[[np.ndarray], np.ndarray]]:
-    """The number of slots, each id's slot, and the way back.
+def _number_columns(ids: np.ndarray, compactly: bool) -> tuple[int, _Mapping, _Mapping]:
+    """The number of slots, the way from a position in `ids` to its slot, and the way from a slot to its id.
 
     Leaving out unused ids takes a hash table. That pays if each entry serves in several terms, and is
     needed if the ids lie so far apart that a row and a slot would not fit one key.
@@ -277,8 +281,8 @@ def _number_columns(ids: np.ndarray, compactly: bool) -> tuple[int, np.ndarray,
     span = int(ids.max(initial=0)) - lowest + 1
     if compactly or span * _TERMS_PER_STEP >= 2**63:
         distinct, slots = factorize(ids)
-        return len(distinct), slots, distinct.take
-    return span, ids - lowest, lambda slots: slots + lowest
+        return len(distinct), slots.take, distinct.take
+    return span, lambda positions: ids[positions] - lowest, lambda slots: slots + lowest
 
 
 def _non_zero_sums(keys: np.ndarray, terms: np.ndarray, key_range: int) -> tuple[np.ndarray, np.ndarray]:

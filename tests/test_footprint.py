@@ -1,9 +1,12 @@
 """What products and solvers shuffle, collect and hold in memory. All matrices are made up for these tests."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from rowloom.functions.outer_products import Segments, add_outer_products
 from rowloom.functions.packing import pack, unpack
 from rowloom.limits import BAND_BYTES, BROADCAST_BYTES, SUM_BYTES, TILE_TERMS
 from rowloom.models.factorization import factorize
@@ -95,3 +98,24 @@ def test_a_factorization_shuffles_no_equations_per_cell(spark, configure):
     best = np.linalg.solve(design.T @ design + penalties, design.T @ np.subtract(target, mean))
     assert_allclose([row.offset, *row.vec], best)
     assert shuffled < 20 * np.count_nonzero(array)
+
+
+def segments_of_ones(count, length):
+    entries = np.ones(count * length, [("col_id", np.int64), ("value", np.float64)])
+    entries["col_id"] = np.random.default_rng(0).integers(1, 5000, (count, length)).cumsum(axis=1).ravel()
+    return Segments(np.arange(count + 1) * length, entries)
+
+
+def with_peak_bytes(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_an_upper_triangle_is_summed_without_copies_of_the_entries():
+    left, right = segments_of_ones(50_000, 1), segments_of_ones(50_000, 60)
+    total, peak = with_peak_bytes(lambda: sum(cells.value.sum() for cells in add_outer_products(left, right, True)))
+    assert total == np.count_nonzero(right.col_ids >= np.repeat(left.col_ids, 60))
+    assert peak < right.entries.nbytes / 2
