@@ -24,7 +24,7 @@ _NORMED_ENTRY = np.dtype([*_ENTRY.descr, ("norm", np.float64)])
 _HASH_PRIME = 2**31 - 1
 _HASH_MULTIPLIER = 1_327_217_885
 _TERMS_PER_STEP = 1 << 17
-_ENTRIES_PER_BATCH = 1 << 20
+_ROUTED_PER_STEP = 1 << 17
 # Terms are added in a dense array while it has at most this many slots per term, and sorted otherwise.
 _MAX_SLOTS_PER_TERM = 8
 
@@ -186,13 +186,22 @@ def _route_to_tiles(left: Segments, targets: np.ndarray, right: Segments, upper_
     With `upper_only`, partners that lie below all of a share's entries are left behind.
     """
     order = np.argsort(targets, kind="stable")
-    owners, tiles = left.owners[order], targets[order]
-    starts = run_starts(tiles * len(left.offsets) + owners)
+    owners = left.owners[order]
+    for window in (slice(start, start + _ROUTED_PER_STEP) for start in range(0, len(order), _ROUTED_PER_STEP)):
+        entries, tiles = left.entries.take(order[window]), targets[order[window]]
+        yield from _parcels_of(entries, owners[window], tiles, right, upper_only)
+
+
+def _parcels_of(
+    entries: np.ndarray, owners: np.ndarray, tiles: np.ndarray, right: Segments, upper_only: bool
+) -> Iterator[pa.RecordBatch]:
+    """The parcels for some left entries that are sorted by their tiles, and then by the segments that own them."""
+    starts = run_starts(tiles * len(right.offsets) + owners)
     owners, tiles = owners[starts], tiles[starts]
-    shares = Segments(np.append(starts, len(order)), left.entries.take(order))
+    shares = Segments(np.append(starts, len(entries)), entries)
     firsts = _first_reaching(right, owners, shares.col_ids[starts]) if upper_only else right.offsets[owners]
     lengths = np.column_stack([shares.lengths, right.offsets[owners + 1] - firsts])
-    for chunk in chunks_by_cost(lengths.sum(axis=1), _ENTRIES_PER_BATCH):
+    for chunk in chunks_by_cost(lengths.sum(axis=1), _ROUTED_PER_STEP):
         cuts = np.append(run_starts(tiles[chunk]), chunk.stop - chunk.start)
         sides = shares.slices(starts[chunk], lengths[chunk, 0]), right.slices(firsts[chunk], lengths[chunk, 1])
         contents = [*(_packed(side.fields, side.offsets[cuts]) for side in sides), _packed(lengths[chunk].T, cuts)]

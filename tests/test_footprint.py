@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from rowloom.functions.outer_products import Segments, add_outer_products
+from rowloom.functions.outer_products import Segments, Tiling, add_outer_products, pack_parcels
 from rowloom.functions.packing import pack, unpack
 from rowloom.limits import BAND_BYTES, BROADCAST_BYTES, SUM_BYTES, TILE_TERMS
 from rowloom.models.factorization import factorize
@@ -119,3 +119,15 @@ def test_an_upper_triangle_is_summed_without_copies_of_the_entries():
     total, peak = with_peak_bytes(lambda: sum(cells.value.sum() for cells in add_outer_products(left, right, True)))
     assert total == np.count_nonzero(right.col_ids >= np.repeat(left.col_ids, 60))
     assert peak < right.entries.nbytes / 2
+
+
+def test_routing_to_many_tiles_holds_a_few_times_its_input():
+    rows, nothing = segments_of_ones(100_000, 10), np.empty(0, np.int64)
+
+    def routed_terms():
+        batches = pack_parcels(rows, rows, Tiling(200, 0, nothing, nothing), upper_only=False)
+        return sum(np.dot(*unpack(lengths.as_buffer())) for batch in batches for lengths in batch["lengths"])
+
+    terms, peak = with_peak_bytes(routed_terms)
+    assert terms == 10_000_000
+    assert peak < 5 * rows.entries.nbytes
