@@ -45,12 +45,15 @@ def chunks_by_cost(costs: np.ndarray, budget: int) -> Iterator[slice]:
 
 
 def tables_up_to(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
-    """Join consecutive batches into tables of about `max_bytes`."""
-    for first in batches:
-        group, size = [first], first.nbytes
-        while size < max_bytes and (batch := next(batches, None)) is not None:
-            group.append(batch)
-            size += batch.nbytes
+    """Regroup batches into tables of about `max_bytes`. Batches of long lists can be far larger, and are cut."""
+    group, size = [], 0
+    for part in (part for batch in batches for part in _parts_up_to(batch, max_bytes)):
+        if group and size + part.nbytes > max_bytes:
+            yield pa.Table.from_batches(group)
+            group, size = [], 0
+        group.append(part)
+        size += part.nbytes
+    if group:
         yield pa.Table.from_batches(group)
 
 
@@ -102,6 +105,12 @@ def as_dense_block(batch: pa.RecordBatch, width: int) -> np.ndarray:
     return sparse_block(batch["entries"]).to_dense(width)
 
 
+def _parts_up_to(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    lists = (column for column in batch.columns if pa.types.is_list(column.type))
+    sizes = sum((np.diff(column.offsets.to_numpy()) for column in lists), np.ones(batch.num_rows, np.int64))
+    return (batch[rows] for rows in chunks_by_cost(sizes, max(1, sizes.sum() * max_bytes // max(1, batch.nbytes))))
+
+
 def _scatter_products(
     vectors: np.ndarray, sources: np.ndarray, values: np.ndarray, targets: np.ndarray, length: int
 ) -> np.ndarray:

@@ -3,9 +3,11 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
+from rowloom.functions.blocks import tables_up_to
 from rowloom.functions.outer_products import Segments, Tiling, add_outer_products, pack_parcels
 from rowloom.functions.packing import pack, unpack
 from rowloom.limits import BAND_BYTES, BROADCAST_BYTES, SUM_BYTES, TILE_TERMS
@@ -131,3 +133,10 @@ def test_routing_to_many_tiles_holds_a_few_times_its_input():
     terms, peak = with_peak_bytes(routed_terms)
     assert terms == 10_000_000
     assert peak < 5 * rows.entries.nbytes
+
+
+def test_a_batch_of_long_rows_is_worked_on_in_parts():
+    batch = pa.record_batch({"left": [[1.0] * 1000] * 100 + [[2.0]] * 900})
+    tables = list(tables_up_to(iter([batch, batch]), 100_000))
+    assert pa.concat_tables(tables).equals(pa.Table.from_batches([batch, batch]))
+    assert max(table.nbytes for table in tables) < 110_000
